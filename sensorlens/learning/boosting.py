@@ -2,15 +2,16 @@
 
 MLlib's `GBTClassifier` cannot stop on AUC or micro-F1, has no L2 weight, leaf limit or missing
 values, and runs several Spark jobs for every tree of every fold. Here all fits share each pass
-over the data, and a fit has several trees under construction at different depths. A tree's upper
-splits are then chosen on gradients that are a few passes old; its last splits and all its leaf
-values use the current ones. `trees_at_once=1` gives strictly sequential boosting.
+over the data, and a fit has several groves of trees under construction at different depths. A
+tree's upper splits are then chosen on gradients that are a few passes old; its last splits and
+its leaf values use the current ones. `trees_at_once=1` gives strictly sequential boosting.
 """
 
 import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -18,23 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.functions.metrics import ROC_AUC, Metric, micro_f1
-from sensorlens.learning import boosting_passes as passes
 from sensorlens.learning.binning import MAX_BINS, Binning, encode
-from sensorlens.learning.boosting_passes import Fit, Layout
+from sensorlens.learning.boosting_passes import Fit, Layout, TrainingRows
 from sensorlens.learning.stopping import EarlyStopping
-from sensorlens.learning.trees import SEEDLING, TreeSettings, probability, tree_output
+from sensorlens.learning.trees import TreeSettings, is_grown, probability, seedlings, tree_outputs
 from sensorlens.operators.frames import literal_table
-from sensorlens.session import materialize, session_settings
+from sensorlens.session import session_settings
 
 logger = logging.getLogger(__name__)
 
 TRAINING_CUT = 0.5
 
-# By default the trees that one pass finishes have learning rates that add up to this.
-_STEP_PER_PASS = 0.3
+# By default a grove has as many trees as it takes for their learning rates to add up to this.
+_STEP_PER_GROVE = 0.3
+_MAX_GROVE_SIZE = 25
 # After this many new trees the metrics are checked and the margins are stored.
 _ROUNDS_PER_CHECK = 50
-# A pass's shuffle is of no use once its trees are back, and there are hundreds of passes.
+# A pass's shuffle is of no use once its trees are back, and there are many passes.
 _PASS_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -60,22 +61,23 @@ class BoostedTrees:
     def __post_init__(self) -> None:
         if not 2 <= self.max_bins <= MAX_BINS:
             raise ValueError(f"max_bins must be from 2 to {MAX_BINS}.")
-        if not self.stop_on:
-            raise ValueError("stop_on needs at least one metric.")
+        if not self.stop_on or min(self.max_rounds, self.patience, self.report_every) < 1:
+            raise ValueError("Boosting needs a metric to stop on and positive numbers of rounds.")
 
 
 @dataclass(frozen=True)
 class Booster:
-    """One fold's trees up to its best round, and its metrics for every round that was tried."""
+    """One fold's model, which is its first `rounds` trees, and its metrics for every round tried."""
 
-    base_margin: float
-    trees: tuple[bytes, ...]
+    base_margin: int
+    groves: tuple[bytes, ...]
+    rounds: int
     curve: tuple[dict, ...] = ()
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of bins."""
-        margin = np.full(len(bins), self.base_margin)
-        return probability(sum((tree_output(tree, bins) for tree in self.trees), margin))
+        steps = (step for grove in self.groves for step in tree_outputs(grove, bins))
+        return probability(sum(islice(steps, self.rounds), self.base_margin))
 
 
 @dataclass(frozen=True)
@@ -91,8 +93,7 @@ class BoostedModels:
 
     def score(self, samples: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns and the score of the row's `fold` model; for null, the mean of all."""
-        binning = self.binning
-        boosters = [Booster(fold.base_margin, fold.trees) for fold in self.folds]
+        binning, boosters = self.binning, [replace(fold, curve=()) for fold in self.folds]
 
         @F.pandas_udf("double")
         def predict(fold: pd.Series, features: pd.DataFrame) -> pd.Series:
@@ -110,109 +111,122 @@ class BoostedModels:
         """Per fold and boosting round: `train_` and `valid_` metrics, `best_round` and `kept`."""
         metrics = [name for name in self.folds[0].curve[0] if name != "best_round"]
         rows = [
-            (fold, number, *map(point.get, metrics), point["best_round"], number == len(booster.trees))
+            (fold, number, *map(point.get, metrics), point["best_round"], number == booster.rounds)
             for fold, booster in enumerate(self.folds)
             for number, point in enumerate(booster.curve, start=1)
         ]
-        columns = "".join(f"`{name}` double, " for name in metrics)
-        return literal_table(spark, rows, f"fold int, round int, {columns}best_round int, kept boolean")
+        columns = ", ".join(f"`{name}` double" for name in metrics)
+        schema = f"fold int, round int, {columns}, best_round int, kept boolean"
+        return literal_table(spark, rows, schema)
 
 
-class _Progress:
-    """The trees of one fit: those that are finished, in order, and those still growing."""
+@dataclass(frozen=True)
+class Job:
+    """A fit, the learner that it follows and a name for the log."""
+
+    name: str
+    learner: BoostedTrees
+    fit: Fit
 
-    def __init__(self, learner: BoostedTrees) -> None:
-        self.finished: list[bytes] = []
-        self.growing: dict[int, bytes] = {}
-        self.curve: list[dict] = []
+
+class _Progress:
+    """The groves of one fit: those that are finished, in order, and those still growing."""
+
+    def __init__(self, job: Job) -> None:
+        learner, tree = job.learner, job.learner.tree
+        self._job = job
+        self._checked: list[tuple[int, bytes]] = []
+        self._unchecked: list[tuple[int, bytes]] = []
+        self._planted = self._finished = 0
+        self._curve: list[dict] = []
+        self.growing: dict[range, bytes] = {}
         self.stopping = EarlyStopping(learner.stop_on, learner.patience, learner.max_rounds)
-        self._learner = learner
-        levels = math.ceil(math.log2(learner.tree.max_leaves))
-        levels = max(1, min(levels, learner.tree.max_depth or levels))
-        usual_pace = min(round(_STEP_PER_PASS / learner.tree.learning_rate), _ROUNDS_PER_CHECK // 2)
-        self._at_once = learner.trees_at_once or max(1, usual_pace) * levels
-        self._per_pass = math.ceil(self._at_once / levels)
+
+        levels = min(math.ceil(math.log2(tree.max_leaves)), tree.max_depth or tree.max_leaves)
+        usual_size = min(max(round(_STEP_PER_GROVE / tree.learning_rate), 1), _MAX_GROVE_SIZE)
+        self._at_once = learner.trees_at_once or usual_size * levels
+        self._grove_size = math.ceil(self._at_once / levels)
 
     @property
     def unchecked(self) -> list[bytes]:
-        """The finished trees that are in neither the metrics nor the stored margins yet."""
-        return self.finished[self.stopping.rounds :]
+        """The finished groves that are in neither the metrics nor the stored margins yet."""
+        return [grove for _, grove in self._unchecked]
 
     @property
     def is_due(self) -> bool:
         """Whether it is time to check the metrics."""
-        return (
-            len(self.unchecked) >= min(_ROUNDS_PER_CHECK, self._learner.patience)
-            or len(self.finished) == self._learner.max_rounds
-        )
+        learner = self._job.learner
+        next_check = self.stopping.rounds + min(_ROUNDS_PER_CHECK, learner.patience)
+        return self._finished >= min(next_check, learner.max_rounds)
 
     def plant(self) -> None:
-        """Start the next trees."""
-        started = len(self.finished) + len(self.growing)
-        room = min(self._at_once - len(self.growing), self._learner.max_rounds - started)
-        self.growing |= dict.fromkeys(range(started, started + min(self._per_pass, room)), SEEDLING)
-
-    def update(self, tree: int, nodes: bytes, is_finished: bool) -> None:
-        """Take a tree back from a pass."""
-        self.growing[tree] = bytes(nodes)
-        if is_finished:
-            self.finished.append(self.growing.pop(tree))
-
-    def check(self, metrics: Mapping[tuple[int, bool], Mapping]) -> None:
+        """Start the next grove, if there is room for one."""
+        end = min(
+            self._planted + self._grove_size,
+            self._finished + self._at_once,
+            self._job.learner.max_rounds,
+        )
+        if trees := range(self._planted, end):
+            self.growing[trees], self._planted = seedlings(len(trees)), end
+
+    def update(self, trees: range, grove: bytes) -> None:
+        """Take a grove back from a pass. Trees count as rounds in the order that they finish."""
+        self.growing[trees] = grove
+        if is_grown(grove):
+            self._unchecked.append((self._finished, self.growing.pop(trees)))
+            self._finished += len(trees)
+
+    def check(self, metrics: Mapping[tuple[int, bool], Mapping[str, float]]) -> None:
         """Follow the metrics, keyed by (round, held out), until they end or call for a stop."""
-        while self.unchecked and not self.stopping.stopped:
+        self._checked, self._unchecked = self._checked + self._unchecked, []
+        while self.stopping.rounds < self._finished and not self.stopping.stopped:
             number = self.stopping.rounds + 1
             train, valid = (metrics.get((number, held_out), {}) for held_out in (False, True))
             self.stopping.observe(valid)
             point = {
                 f"{side}_{metric.name}": values.get(metric.name)
                 for side, values in (("train", train), ("valid", valid))
-                for metric in self._learner.stop_on
+                for metric in self._job.learner.stop_on
             }
-            self.curve.append(point | {"best_round": self.stopping.best_round})
+            self._curve.append(point | {"best_round": self.stopping.best_round})
+            if train:
+                logger.info("%s, %d trees: %s", self._job.name, number, point)
+
+    def booster(self) -> Booster:
+        """The model as of the best round."""
+        rounds = self.stopping.best_round
+        groves = tuple(grove for earlier_trees, grove in self._checked if earlier_trees < rounds)
+        return Booster(self._job.fit.base_margin, groves, rounds, tuple(self._curve))
 
 
 def boost(
-    train: DataFrame,
-    jobs: Sequence[tuple[BoostedTrees, Fit]],
-    samples: int,
-    layout: Layout = Layout(),
+    train: DataFrame, samples: int, jobs: Sequence[Job], layout: Layout
 ) -> Iterator[dict[int, Booster]]:
-    """Train all fits on the `samples` rows of `train`, yielding them by position as they stop.
+    """Train all jobs on the `samples` rows of `train`, yielding them by position as they stop.
 
-    The learners must agree in `stop_on` and `report_every`.
+    Their learners must agree in `stop_on` and `report_every`.
     """
-    spark, (common, _) = train.sparkSession, jobs[0]
-    fits = {number: fit for number, (_, fit) in enumerate(jobs)}
-    active = {number: _Progress(learner) for number, (learner, _) in enumerate(jobs)}
+    rows = TrainingRows(train, samples, [job.fit for job in jobs], layout)
+    active, learner = dict(enumerate(map(_Progress, jobs))), jobs[0].learner
 
     def unchecked() -> dict[int, list[bytes]]:
         return {number: progress.unchecked for number, progress in active.items()}
 
-    rows, needs_spreading = passes.training_rows(train, fits), True
     while active:
-        with session_settings(spark, _PASS_SETTINGS):
-            if needs_spreading:
-                partitions = layout.partitions(samples * len(active), spark.sparkContext.defaultParallelism)
-                rows = passes.spread(rows, list(active), partitions)
-            rows = materialize(rows)
+        with session_settings(train.sparkSession, _PASS_SETTINGS):
             while not any(progress.is_due for progress in active.values()):
                 for progress in active.values():
                     progress.plant()
                 growing = {number: progress.growing for number, progress in active.items()}
-                grown = passes.grow_one_level(rows, fits, unchecked(), growing, partitions, layout.fan_in)
-                for fit, tree, nodes, is_finished in sorted(grown):
-                    active[fit].update(tree, nodes, is_finished)
+                for number, trees, grove in rows.grow_one_level(unchecked(), growing):
+                    active[number].update(trees, grove)
+            added = unchecked()
             checked = {number: progress.stopping.rounds for number, progress in active.items()}
-            results = passes.evaluate_rounds(rows, unchecked(), checked, common.report_every, common.stop_on)
-
-        stopped = {}
-        for number, progress in list(active.items()):
-            progress.check({(r.round, r.held_out): r.asDict() for r in results if r.fit == number})
-            if progress.stopping.stopped:
-                kept = tuple(progress.finished[: progress.stopping.best_round])
-                stopped[number] = Booster(fits[number].base_margin, kept, tuple(progress.curve))
-                del active[number]
-        if stopped:
-            yield stopped
-        rows, needs_spreading = passes.add_trees(rows, unchecked()), bool(stopped)
+            metrics = rows.evaluate(added, checked, learner.stop_on, learner.report_every)
+
+        for number, progress in active.items():
+            progress.check(metrics[number])
+        if stopped := [number for number, progress in active.items() if progress.stopping.stopped]:
+            yield {number: active.pop(number).booster() for number in stopped}
+        if active:
+            rows.advance({number: added[number] for number in active})

@@ -1,65 +1,73 @@
 """The Spark jobs of boosting. Each serves all folds of all runs that are being trained.
 
 They work on a table with one row per fit and train sample: the sample's bins, label and margin.
-Tasks sum gradients over their share of the rows, a shuffle brings each tree's sums together, and
-the tree is split there. Only trees and metrics ever leave the executors.
+Tasks sum gradients over their share of the rows, a shuffle brings each grove's sums together, and
+its trees are split there. Only trees and metrics ever leave the executors.
 """
 
 import math
-import pickle
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sensorlens.functions.metrics import Metric
 from sensorlens.learning.binning import Binning, encode
+from sensorlens.learning.tallies import TALLY_COLUMNS, Tally, finish_tallies, tally_of, tally_row
 from sensorlens.learning.trees import (
     TreeSettings,
-    gradient_sums,
+    gradient_tally,
     gradients,
     grow,
     probability,
-    tree_output,
+    tree_outputs,
 )
 from sensorlens.operators.evaluation import evaluate
+from sensorlens.session import concurrently, materialize
 
-_ROW_COLUMNS = "fit int, label byte, held_out boolean, draw long, margin double, bins binary"
-_SUM_COLUMNS = "fit int, tree int, shard int, sums binary"
-_SCORE_COLUMNS = "fit int, round int, held_out boolean, label byte, score double"
-_ROWS_PER_CHUNK = 32_768
+_ROW_COLUMNS = "fit long, label byte, held_out boolean, draw long, margin long, bins binary"
+_SCORE_COLUMNS = "fit long, item long, label byte, score double"
+
+# Fit -> finished groves that its stored margins do not include yet.
+Added = Mapping[int, Sequence[bytes]]
+# Fit -> the numbers of a growing grove's trees -> that grove.
+Growing = Mapping[int, Mapping[range, bytes]]
 
 
 @dataclass(frozen=True)
 class Fit:
-    """One model: trained on the samples whose `fold_column` is not `fold`."""
+    """One model, trained on the samples whose `fold_column` is not `fold`."""
 
     binning: Binning
     settings: TreeSettings
     seed: int
     fold_column: str
     fold: int
-    base_margin: float
+    base_margin: int
+
+    def columns_of(self, trees: range) -> np.ndarray:
+        """For each tree, a seeded choice of the features that it may split on."""
+        width = len(self.binning)
+        lots = self._random(np.arange(trees.start * width, trees.stop * width)).reshape(-1, width)
+        return lots.argsort(axis=1)[:, : math.ceil(self.settings.column_share * width)]
 
-    def columns_of(self, tree: int) -> np.ndarray:
-        """The seeded choice of features that a tree may split on."""
-        count = max(1, math.ceil(self.settings.column_share * len(self.binning)))
-        generator = np.random.default_rng([self.seed, self.fold, tree, 0])
-        return np.sort(generator.permutation(len(self.binning))[:count])
+    def rows_of(self, trees: range, draws: np.ndarray) -> np.ndarray:
+        """For each tree, flags for a seeded choice of samples, from the hashes of their names."""
+        multipliers = self._random(~(np.array(trees) // self.settings.rounds_per_row_draw)) | 1
+        return np.outer(multipliers, draws.view(np.uint64)) <= self.settings.row_share * 2**64
 
-    def rows_of(self, tree: int, draws: np.ndarray) -> np.ndarray:
-        """The seeded choice of samples that a tree learns from, by the hashes of their names."""
-        turn = tree // self.settings.rounds_per_row_draw
-        mixer = np.random.SeedSequence([self.seed, self.fold, turn, 1]).generate_state(1, np.uint64)
-        return np.flatnonzero(draws.view(np.uint64) * (mixer | 1) <= self.settings.row_share * 2**64)
+    def _random(self, counters: np.ndarray) -> np.ndarray:
+        stream = hash_array(hash_array(np.array([self.seed])) + np.uint64(self.fold))
+        return hash_array(stream + counters.astype(np.uint64))
 
 
 @dataclass(frozen=True)
@@ -67,13 +75,14 @@ class Layout:
     """How the training rows are spread over tasks."""
 
     min_task_rows: int = 500
-    max_task_rows: int = 1_000_000
-    # One task adds up at most this many partial sums of a tree; more take another shuffle.
-    fan_in: int = 128
+    max_task_rows: int = 250_000
+    # One task adds up at most this many partial sums of a grove; more take another shuffle.
+    fan_in: int = 64
 
     def partitions(self, rows: int, cores: int) -> int:
         """Enough partitions to bound a task's memory and, if the rows allow, to fill the cores."""
-        return max(math.ceil(rows / self.max_task_rows), min(cores, math.ceil(rows / self.min_task_rows)))
+        worthwhile = min(cores, math.ceil(rows / self.min_task_rows))
+        return max(worthwhile, math.ceil(rows / self.max_task_rows))
 
 
 class _Share(NamedTuple):
@@ -85,17 +94,25 @@ class _Share(NamedTuple):
     margin: np.ndarray
     bins: np.ndarray
 
-    def only(self, rows: np.ndarray) -> "_Share":
-        return _Share(*(column[rows] for column in self))
+    def side(self, held_out: bool) -> Self:
+        return self._make(column[self.held_out == held_out] for column in self)
+
+    def after(self, groves: Iterable[bytes]) -> Self:
+        steps = (tree_outputs(grove, self.bins).sum(axis=0) for grove in groves)
+        return self._replace(margin=sum(steps, self.margin))
 
-    def after(self, added: Iterable[bytes]) -> "_Share":
-        return self._replace(margin=sum((tree_output(t, self.bins) for t in added), self.margin))
+    def margins_along(self, groves: Iterable[bytes]) -> Iterator[np.ndarray]:
+        margin = self.margin
+        for grove in groves:
+            for step in tree_outputs(grove, self.bins):
+                margin = margin + step
+                yield margin
 
     def to_batch(self, fit: int) -> pa.RecordBatch:
         rows, width = self.bins.shape
         bins = pa.Array.from_buffers(pa.binary(width), rows, [None, pa.py_buffer(self.bins)])
         columns = self._asdict() | {"bins": bins.cast(pa.binary())}
-        return pa.record_batch({"fit": np.full(rows, fit, np.int32), **columns})
+        return pa.record_batch({"fit": np.full(rows, fit), **columns})
 
 
 def _shares(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Share]]:
@@ -109,170 +126,137 @@ def _shares(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Share]]:
         yield fit, _Share(*(rows[name].to_numpy() for name in _Share._fields[:-1]), bins)
 
 
-@contextmanager
-def _broadcast(rows: DataFrame, value: object) -> Iterator[Broadcast]:
-    """Share trees with the executors for one job. Their number and size are set by the learner."""
-    shared = rows.sparkSession.sparkContext.broadcast(value)
-    try:
-        yield shared
-    finally:
-        shared.destroy()
-
-
-def training_rows(train: DataFrame, fits: Mapping[int, Fit]) -> DataFrame:
-    """Bin the train samples and repeat them for every fit, at its base margin."""
-
-    def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            binned = {binning: encode(binning, batch) for binning in {f.binning for f in fits.values()}}
-            label, draw = batch["label"].to_numpy(), batch["draw"].to_numpy()
-            for number, fit in fits.items():
-                held_out = batch[fit.fold_column].to_numpy() == fit.fold
-                margin = np.full(len(label), fit.base_margin)
-                yield _Share(label, held_out, draw, margin, binned[fit.binning]).to_batch(number)
-
-    features = {bins.name for fit in fits.values() for bins in fit.binning}
-    return train.select(
-        F.col("label").cast("byte"),
-        F.xxhash64("sample_id").alias("draw"),
-        *sorted({fit.fold_column for fit in fits.values()}),
-        *[F.col(name).cast("double") for name in sorted(features)],
-    ).mapInArrow(repeat, _ROW_COLUMNS)
-
-
-def spread(rows: DataFrame, fits: Sequence[int], partitions: int) -> DataFrame:
-    """Keep the given fits' rows and cut them, fit after fit, into equal partitions."""
-    place = F.array_position(F.lit(np.array(fits, np.int32)), F.col("fit")) - 1
-    within_fit = F.shiftrightunsigned("draw", 32) / 2**32
-    partition = F.floor((place + within_fit) * partitions / len(fits)).cast("int")
-    return rows.where(place >= 0).repartitionById(partitions, partition)
-
-
-def add_trees(rows: DataFrame, added: Mapping[int, list[bytes]]) -> DataFrame:
-    """The rows of the fits in `added`, with those trees added to their margins."""
-
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit, share in _shares(batches):
-            if fit in added:
-                yield share.after(added[fit]).to_batch(fit)
-
-    return rows.mapInArrow(advance, _ROW_COLUMNS)
-
-
-def _pack(fit: int, tree: int, shard: int, sums: np.ndarray) -> pa.RecordBatch:
-    """Sums travel as their non-empty cells, in the narrowest integers that hold them."""
-    filled = sums[2] > 0
-    values = sums.take(np.flatnonzero(filled), axis=1)
-    narrowed = [v.astype(np.min_scalar_type(-1 - int(np.abs(v).max(initial=0)))) for v in values]
-    packed = pickle.dumps((len(filled), np.packbits(filled), narrowed))
-    keys = {"fit": fit, "tree": tree, "shard": shard}
-    columns = {name: pa.array([key], pa.int32()) for name, key in keys.items()}
-    return pa.record_batch(columns | {"sums": pa.array([packed], pa.binary())})
-
-
-def _added_up(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[list[int], np.ndarray]]:
-    """The total of the packed sums for each key of a sorted partition."""
-    parts = (part for batch in batches for part in batch.to_pylist())
-    for key, group in groupby(parts, key=lambda part: [part[name] for name in keys]):
-        total = None
-        for part in group:
-            size, filled, values = pickle.loads(part["sums"])
-            total = np.zeros((3, size)) if total is None else total
-            cells = np.flatnonzero(np.unpackbits(filled).view(bool))
-            for sums, part_sums in zip(total, values):
-                sums[cells] += part_sums
-        yield key, total
-
-
-def grow_one_level(
-    rows: DataFrame,
-    fits: Mapping[int, Fit],
-    added: Mapping[int, list[bytes]],
-    growing: Mapping[int, Mapping[int, bytes]],
-    partitions: int,
-    fan_in: int,
-) -> list[Row]:
-    """Deepen every growing tree by one level, on the margins of `rows` plus the `added` trees.
-
-    Returns each tree's `fit`, number (`tree`), new `nodes` and whether it is `finished`.
-    """
-
-    def sum_gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        added_trees, growing_trees = shared.value
-        for number, share in _shares(batches):
-            fit, share = fits[number], share.only(~share.held_out).after(added_trees[number])
-            derivatives = gradients(share.label, share.margin)
-            for tree, nodes in growing_trees[number].items():
-                drawn, columns = fit.rows_of(tree, share.draw), fit.columns_of(tree)
-                parts = (
-                    gradient_sums(nodes, share.bins[chunk], derivatives[:, chunk], columns)
-                    for chunk in np.array_split(drawn, len(drawn) // _ROWS_PER_CHUNK + 1)
-                )
-                yield _pack(number, tree, 0, sum(parts, next(parts)))
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, sums in _added_up(batches, ["fit", "tree", "shard"]):
-            yield _pack(*key, sums)
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grown = []
-        for (number, tree), sums in _added_up(batches, ["fit", "tree"]):
-            fit, nodes = fits[number], shared.value[1][number][tree]
-            unordered = np.array([bins.unordered for bins in fit.binning])
-            nodes, finished = grow(nodes, sums, fit.columns_of(tree), unordered, fit.settings)
-            grown.append({"fit": number, "tree": tree, "nodes": nodes, "finished": finished})
-        if grown:
-            yield pa.RecordBatch.from_pylist(grown)
-
-    with _broadcast(rows, (added, growing)) as shared:
-        sums = rows.mapInArrow(sum_gradients, _SUM_COLUMNS).withColumn("shard", F.spark_partition_id())
-        shards = partitions / len(growing)
-        while shards > fan_in:
-            shards /= fan_in
-            sums = (
-                sums.withColumn("shard", F.floor(F.col("shard") / fan_in).cast("int"))
-                .repartition(partitions, "fit", "tree", "shard")
-                .sortWithinPartitions("fit", "tree", "shard")
-                .mapInArrow(combine, _SUM_COLUMNS)
-            )
-        reducers = min(partitions, sum(map(len, growing.values())))
-        return (
-            sums.repartitionById(reducers, F.pmod(F.hash("fit"), F.lit(reducers)) + F.col("tree"))
-            .sortWithinPartitions("fit", "tree")
-            .mapInArrow(split, "fit long, tree long, nodes binary, finished boolean")
-            .collect()
-        )
+def _area_under_curve(fit: int, item: int, labels_by_margin: Tally) -> float:
+    negatives, positives = labels_by_margin.sums.astype(float)
+    wins = np.sum(positives * (negatives.cumsum() - negatives / 2))
+    return float(wins / (positives.sum() * negatives.sum() or math.nan))
 
 
-def evaluate_rounds(
-    rows: DataFrame,
-    added: Mapping[int, list[bytes]],
-    earlier_rounds: Mapping[int, int],
-    report_every: int,
-    metrics: Sequence[Metric],
-) -> list[Row]:
-    """The metrics after each added tree, per `fit`, `round` and `held_out`.
-
-    Held-out samples are scored after every tree, training samples every `report_every` trees.
-    """
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit, share in _shares(batches):
-            for number, tree in enumerate(shared.value[fit], start=earlier_rounds[fit] + 1):
-                share = share.after([tree])
-                scored = np.flatnonzero(share.held_out | (number % report_every == 0))
-                yield pa.record_batch(
-                    {
-                        "fit": np.full(len(scored), fit, np.int32),
-                        "round": np.full(len(scored), number, np.int32),
-                        "held_out": share.held_out[scored],
-                        "label": share.label[scored],
-                        "score": probability(share.margin[scored]),
-                    }
-                )
-
-    with _broadcast(rows, added) as shared:
-        scores = rows.mapInArrow(score, _SCORE_COLUMNS)
-        return evaluate(scores, ["fit", "round", "held_out"], metrics).collect()
+class TrainingRows:
+    """The stored rows of the fits that are still being trained, and the passes over them."""
+
+    def __init__(self, train: DataFrame, samples: int, fits: Sequence[Fit], layout: Layout) -> None:
+        self._spark, self._samples, self._fits, self._layout = train.sparkSession, samples, fits, layout
+
+        def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                binned = {binning: encode(binning, batch) for binning in {f.binning for f in fits}}
+                label, draw = batch["label"].to_numpy(), batch["draw"].to_numpy()
+                for number, fit in enumerate(fits):
+                    held_out = batch[fit.fold_column].to_numpy() == fit.fold
+                    margin = np.full(len(label), fit.base_margin)
+                    yield _Share(label, held_out, draw, margin, binned[fit.binning]).to_batch(number)
+
+        features = sorted({bins.name for fit in fits for bins in fit.binning})
+        needed = train.select(
+            F.col("label").cast("byte"),
+            F.xxhash64("sample_id").alias("draw"),
+            *sorted({fit.fold_column for fit in fits}),
+            *[F.col(name).cast("double") for name in features],
+        )
+        self._spread(needed.mapInArrow(repeat, _ROW_COLUMNS), range(len(fits)))
+
+    def _spread(self, rows: DataFrame, fits: Iterable[int]) -> None:
+        """Cut the rows, fit after fit, into equal partitions. Fold order mixes heavy and light runs."""
+        self._active = sorted(fits, key=lambda number: self._fits[number].fold)
+        cores = self._spark.sparkContext.defaultParallelism
+        self._partitions = self._layout.partitions(self._samples * len(self._active), cores)
+        place = F.array_position(F.lit(np.array(self._active)), F.col("fit")) - 1
+        share = (place + F.shiftrightunsigned("draw", 32) / 2**32) / len(self._active)
+        partition = F.floor(share * self._partitions).cast("int")
+        self._rows = materialize(rows.repartitionById(self._partitions, partition))
+
+    @contextmanager
+    def _broadcast(self, groves: object) -> Iterator[Broadcast]:
+        """Share groves for one pass. Their number and size follow from settings, not from data."""
+        shared = self._spark.sparkContext.broadcast(groves)
+        try:
+            yield shared
+        finally:
+            shared.destroy()
+
+    def _total(self, tally: Callable, finish: Callable, result_type: str) -> list[Row]:
+        parts = self._rows.mapInArrow(tally, TALLY_COLUMNS)
+        tasks = min(self._partitions, self._spark.sparkContext.defaultParallelism)
+        per_fit = self._partitions / len(self._active)
+        return finish_tallies(parts, finish, result_type, tasks, per_fit, self._layout.fan_in).collect()
+
+    def advance(self, added: Added) -> None:
+        """Store the margins with these groves added, and drop the fits that are not named."""
+
+        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for fit, share in _shares(batches):
+                if fit in shared.value:
+                    yield share.after(shared.value[fit]).to_batch(fit)
+
+        with self._broadcast(added) as shared:
+            rows = self._rows.mapInArrow(advance, _ROW_COLUMNS)
+            if len(added) < len(self._active):
+                self._spread(rows, added)
+            else:
+                self._rows = materialize(rows)
+
+    def grow_one_level(self, added: Added, growing: Growing) -> list[tuple[int, range, bytes]]:
+        """Deepen every growing grove by one level, on the stored margins plus the added groves."""
+        fits = self._fits
+        tree_numbers = {(fit, trees.start): trees for fit in growing for trees in growing[fit]}
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, share in _shares(batches):
+                fit, (finished, groves) = fits[number], shared.value[number]
+                share = share.side(held_out=False).after(finished)
+                derivatives = gradients(share.label, share.margin)
+                for trees, grove in groves.items():
+                    drawn, columns = fit.rows_of(trees, share.draw), fit.columns_of(trees)
+                    sums = gradient_tally(grove, share.bins, derivatives, drawn, columns)
+                    yield tally_row(number, trees.start, sums)
+
+        def split(number: int, first_tree: int, sums: Tally) -> bytes:
+            fit, trees = fits[number], tree_numbers[number, first_tree]
+            _, groves = shared.value[number]
+            unordered = np.array([bins.unordered for bins in fit.binning])
+            return grow(groves[trees], sums, fit.columns_of(trees), unordered, fit.settings)
+
+        with self._broadcast({fit: (added[fit], growing[fit]) for fit in growing}) as shared:
+            grown = sorted(self._total(tally, split, "binary"))
+        return [(fit, tree_numbers[fit, first], bytes(grove)) for fit, first, grove in grown]
+
+    def evaluate(
+        self, added: Added, rounds_before: Mapping[int, int], metrics: Sequence[Metric], every: int
+    ) -> dict[int, dict[tuple[int, bool], dict[str, float]]]:
+        """Each fit's metrics by (round, held out), leaving out those that are undefined.
+
+        Held-out samples are scored after each added tree, training samples after `every` trees.
+        """
+
+        def scorings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for fit, share in _shares(batches):
+                for held_out in (False, True):
+                    side = share.side(held_out)
+                    margins = side.margins_along(shared.value[fit])
+                    for number, margin in enumerate(margins, start=rounds_before[fit] + 1):
+                        if held_out or number % every == 0:
+                            yield fit, 2 * number + held_out, side.label, margin
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for fit, item, label, margin in scorings(batches):
+                yield tally_row(fit, item, tally_of(margin, np.array([1 - label, label], np.int64)))
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for fit, item, label, margin in scorings(batches):
+                keys = {"fit": np.full(len(label), fit), "item": np.full(len(label), item)}
+                yield pa.record_batch(keys | {"label": label, "score": probability(margin)})
+
+        def measure(metric: Metric) -> list[Row]:
+            if metric.rule is None:
+                return self._total(tally, _area_under_curve, "double")
+            scores = self._rows.mapInArrow(score, _SCORE_COLUMNS)
+            return evaluate(scores, ["fit", "item"], [metric]).collect()
+
+        results = {fit: defaultdict(dict) for fit in added}
+        with self._broadcast(added) as shared:
+            for metric, values in zip(metrics, concurrently(self._spark, measure, metrics)):
+                for fit, item, value in values:
+                    if value is not None and not math.isnan(value):
+                        results[fit][divmod(item, 2)][metric.name] = value
+        return results

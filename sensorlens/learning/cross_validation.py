@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.learning.binning import Binning, fit_category_bins, fit_numeric_bins
-from sensorlens.learning.boosting import BoostedModels, BoostedTrees, boost
+from sensorlens.learning.boosting import BoostedModels, BoostedTrees, Job, boost
 from sensorlens.learning.boosting_passes import Fit, Layout
 from sensorlens.learning.classifiers import Classifier, ClassifierModels, fit_folds
+from sensorlens.learning.trees import MARGIN_UNIT
 from sensorlens.operators.folds import Folds, with_folds
 from sensorlens.schema import SAMPLE_KEY, SPLITS, TEST, TRAIN, VAL
 from sensorlens.session import materialize
@@ -100,7 +101,7 @@ def _binnings(train: DataFrame, runs: Sequence[Run]) -> list[Binning]:
     ]
 
 
-def _base_margins(train: DataFrame, plans: Sequence[Folds]) -> dict[tuple[Folds, int], float]:
+def _base_margins(train: DataFrame, plans: Sequence[Folds]) -> dict[tuple[Folds, int], int]:
     """For each plan and fold, the smoothed log-odds of failure in the other folds."""
     folds = F.posexplode(F.array(*[plan.column for plan in plans])).alias("plan", "fold")
     sizes = train.select("label", folds).groupBy("plan", "fold", "label").count().collect()
@@ -113,7 +114,7 @@ def _base_margins(train: DataFrame, plans: Sequence[Folds]) -> dict[tuple[Folds,
         return math.log(counts[1] / counts[0])
 
     return {
-        (plan, fold): log_odds(position, fold)
+        (plan, fold): round(log_odds(position, fold) / MARGIN_UNIT)
         for position, plan in enumerate(plans)
         for fold in range(plan.count)
     }
@@ -127,12 +128,11 @@ def _boost_runs(
     for run, binning in zip(runs, _binnings(train, runs)):
         learner, folds = run.learner, run.folds
         waiting.append((run, binning, range(len(jobs), len(jobs) + folds.count)))
-        jobs += [
-            (learner, Fit(binning, learner.tree, learner.seed, folds.column, k, margins[folds, k]))
-            for k in range(folds.count)
-        ]
+        for fold in range(folds.count):
+            fit = Fit(binning, learner.tree, learner.seed, folds.column, fold, margins[folds, fold])
+            jobs.append(Job(f"{run.family} {run.number}, fold {fold}", learner, fit))
     boosters = {}
-    for stopped in boost(train, jobs, samples, layout):
+    for stopped in boost(train, samples, jobs, layout):
         boosters |= stopped
         finished = [
             (run, BoostedModels(binning, tuple(boosters[number] for number in numbers)))

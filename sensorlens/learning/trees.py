@@ -1,33 +1,38 @@
-"""What a boosting task does with one tree: sum gradients over its rows, or split on such sums.
+"""What a boosting task does with trees: sum gradients over its rows, or split on such sums.
 
-Splits and leaf values follow the second-order objective of Chen and Guestrin (2016).
+Splits and leaf values follow the second-order objective of Chen and Guestrin (2016). Trees are
+handled in groves: a few trees that grow in step, packed as one array of nodes with the roots first.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from sensorlens.learning.binning import MAX_BINS, MISSING_BIN
+from sensorlens.learning.tallies import Tally
 
 _BINS = MAX_BINS + 1
 
-# A tree is an array of nodes with the root first. A row moves on to node `left` or, if the bit
-# for its bin is set in `goes_right`, to the node after that. A leaf points to itself, and is
-# `open` while it may still be split.
+# A row moves on to node `left` or, if the bit for its bin is set in `goes_right`, to the node
+# after that. A leaf points to itself, and is `open` while it may still be split.
 NODE = np.dtype(
     [
+        ("tree", "i2"),
+        ("depth", "i2"),
         ("feature", "i2"),
         ("left", "i4"),
-        ("depth", "i2"),
         ("open", "?"),
-        ("value", "f8"),
+        ("value", "i8"),
         ("goes_right", "u1", _BINS // 8),
     ]
 )
-SEEDLING = np.array([(0, 0, 0, True, 0.0, 0)], NODE).tobytes()
 
-# Gradients are whole multiples of this, so their sums are exact in any order and partitioning.
-_UNIT = 2.0**-20
+# Leaf values, and so margins, are whole multiples of this. That bounds the number of different
+# scores, so a tally of them gives the exact AUC however many samples there are.
+MARGIN_UNIT = 2.0**-16
+# Gradients are whole multiples of this, so that they can be tallied.
+_GRADIENT_UNIT = 2.0**-20
 # Within a node, a category with fewer samples goes with the missing values; the others are
 # ordered by their leaf value, shrunk by the smoothing weight.
 _MIN_CATEGORY_SAMPLES = 10
@@ -52,150 +57,198 @@ class TreeSettings:
 
 
 def probability(margin: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(margin / 2)
+    """The logistic function of margins given in units, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(margin * (MARGIN_UNIT / 2))
 
 
 def gradients(labels: np.ndarray, margin: np.ndarray) -> np.ndarray:
-    """First and second derivatives of the logistic loss, as (2, rows) whole units."""
+    """First and second derivatives of the logistic loss, as (2, rows) units."""
     p = probability(margin)
-    return np.rint(np.array([p - labels, p * (1 - p)]) / _UNIT)
+    return np.rint(np.array([p - labels, p * (1 - p)]) / _GRADIENT_UNIT).astype(np.int64)
+
 
+def seedlings(count: int) -> bytes:
+    """A grove of trees that are all root."""
+    nodes = np.zeros(count, NODE)
+    nodes["tree"] = nodes["left"] = np.arange(count)
+    nodes["open"] = True
+    return nodes.tobytes()
 
-def _leaves(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    onward = (tree["left"][:, None] + np.unpackbits(tree["goes_right"], axis=1)).astype(np.intp)
-    feature = tree["feature"].astype(np.intp)
-    row_start = np.arange(0, bins.size, bins.shape[1])
-    node = np.zeros(len(bins), np.intp)
-    for _ in range(tree["depth"].max()):
+
+def _leaves(nodes: np.ndarray, bins: np.ndarray, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches in the tree it is paired with."""
+    onward = (nodes["left"][:, None] + np.unpackbits(nodes["goes_right"], axis=1)).astype(np.intp)
+    feature, row_start = nodes["feature"].astype(np.intp), row * bins.shape[1]
+    node = tree + np.zeros_like(row)
+    for _ in range(nodes["depth"].max()):
         node = onward.take(node * _BINS + bins.take(row_start + feature.take(node)))
     return node
 
 
-def tree_output(packed: bytes, bins: np.ndarray) -> np.ndarray:
-    """What the tree adds to the margin of each row of bins."""
-    tree = np.frombuffer(packed, NODE)
-    return tree["value"].take(_leaves(tree, bins))
+def tree_outputs(grove: bytes, bins: np.ndarray) -> np.ndarray:
+    """What each tree adds to each row's margin, as (trees, rows) units."""
+    nodes = np.frombuffer(grove, NODE)
+    roots = np.flatnonzero(nodes["depth"] == 0)
+    return nodes["value"].take(_leaves(nodes, bins, roots[:, None], np.arange(len(bins))))
+
+
+def gradient_tally(
+    grove: bytes, bins: np.ndarray, derivatives: np.ndarray, drawn: np.ndarray, columns: np.ndarray
+) -> Tally:
+    """Both derivatives and the row count per node and, after that, per column, open leaf and bin.
 
+    Each tree has a row of `drawn` flags for the rows and a row of the `columns` it may split on.
+    """
+    nodes = np.frombuffer(grove, NODE)
+
+    def tally(cell: np.ndarray, weights: np.ndarray, offset: int) -> Tally:
+        counts = np.bincount(cell)
+        filled = np.flatnonzero(counts > 0)
+        sums = [np.bincount(cell, weight).take(filled) for weight in weights]
+        return Tally(offset + filled, np.array([*sums, counts.take(filled)], np.int64))
+
+    tree, row = np.nonzero(drawn)
+    node, weights = _leaves(nodes, bins, tree, row), derivatives.astype(float).take(row, axis=1)
+    parts = [tally(node, weights, 0)]
 
-def gradient_sums(
-    packed: bytes, bins: np.ndarray, derivatives: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    """Both derivatives and the row count, summed per node, then per open leaf, column and bin."""
-    tree = np.frombuffer(packed, NODE)
-    node = _leaves(tree, bins)
-    rows = np.flatnonzero(tree["open"].take(node))
-    slot = np.cumsum(tree["open"]) - 1
-    first_cell = len(tree) + slot.take(node[rows]) * (len(columns) * _BINS)
-    cells = bins[rows].T[columns] + first_cell
-    cells += np.arange(len(columns))[:, None] * _BINS
-    cells = np.concatenate([node, cells.ravel()])
-    size = len(tree) + (slot[-1] + 1) * len(columns) * _BINS
-    weights = [np.concatenate([d, *[d[rows]] * len(columns)]) for d in derivatives]
-    return np.array([np.bincount(cells, weight, size) for weight in (*weights, None)])
+    in_open_leaf = np.flatnonzero(nodes["open"].take(node))
+    tree, row_start = tree.take(in_open_leaf), row.take(in_open_leaf) * bins.shape[1]
+    leaf_start = ((nodes["open"].cumsum() - 1) * _BINS).take(node.take(in_open_leaf))
+    weights, cells_per_column = weights.take(in_open_leaf, axis=1), nodes["open"].sum() * _BINS
+    for position, column in enumerate(columns.T):
+        cell = leaf_start + bins.take(row_start + column.take(tree))
+        parts.append(tally(cell, weights, len(nodes) + position * cells_per_column))
+    return Tally(*map(np.hstack, zip(*parts)))
 
 
-def _leaf_value(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    gradient, weight = sums[0] * _UNIT, np.maximum(sums[1] * _UNIT + settings.l2, _UNIT)
-    return (gradient.clip(-settings.l1, settings.l1) - gradient) / weight
+def _newton_terms(sums: np.ndarray, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient less its L1 penalty, and the second derivative plus its L2 penalty."""
+    gradient = sums[0] * _GRADIENT_UNIT
+    if settings.l1:
+        gradient -= gradient.clip(-settings.l1, settings.l1)
+    return gradient, sums[1] * _GRADIENT_UNIT + max(settings.l2, _GRADIENT_UNIT)
+
+
+def _leaf_values(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    gradient, weight = _newton_terms(sums, settings)
+    return np.rint(-settings.learning_rate * gradient / weight / MARGIN_UNIT)
 
 
 def _merit(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    """How far a leaf with these sums lowers the loss, or minus infinity if it is too small."""
-    weight = sums[1] * _UNIT
-    allowed = (sums[2] >= max(settings.min_leaf_samples, 1)) & (weight >= settings.min_leaf_weight)
-    return np.where(allowed, _leaf_value(sums, settings) ** 2 * (weight + settings.l2), -np.inf)
+    """Twice the amount by which a leaf with these sums lowers the loss."""
+    gradient, weight = _newton_terms(sums, settings)
+    return gradient * gradient / weight
+
 
+def _is_large_enough(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    least_weight = int(settings.min_leaf_weight / _GRADIENT_UNIT)
+    return (sums[2] >= max(settings.min_leaf_samples, 1)) & (sums[1] >= least_weight)
 
-def _order_categories(histogram: np.ndarray) -> np.ndarray:
-    """Sort a column's (3, leaves, bins) sums in place, and return the new place of every bin."""
-    pooled = histogram[2] < _MIN_CATEGORY_SAMPLES
-    pooled[:, MISSING_BIN] = True
-    missing = histogram.sum(axis=2, where=pooled)
-    histogram[:, pooled] = 0
-    tendency = histogram[0] / (histogram[1] + _CATEGORY_SMOOTHING / _UNIT)
-    order = np.where(pooled, -np.inf, tendency).argsort(axis=1, kind="stable")
-    histogram[:] = np.take_along_axis(histogram, order[None], axis=2)
-    histogram[:, :, MISSING_BIN] = missing
-    return np.where(pooled, MISSING_BIN, order.argsort(axis=1))
+
+class _Splits(NamedTuple):
+    """The best allowed split of each open leaf that has one."""
+
+    leaf: np.ndarray
+    feature: np.ndarray
+    goes_right: np.ndarray
+    left_sums: np.ndarray
+    gain: np.ndarray
 
 
 def _best_splits(
-    histograms: np.ndarray, totals: np.ndarray, unordered: np.ndarray, settings: TreeSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each leaf: its children's merit, the column, the bins going right and the left sums."""
-    places = {c: _order_categories(histograms[:, :, c]) for c in np.flatnonzero(unordered)}
-    # Only a bin that holds samples can end the left side. Every column covers the whole leaf, so
-    # one running sum serves them all once the earlier leaves and columns are taken off.
-    cells = np.flatnonzero(histograms[2])
-    series = cells // _BINS
-    series_totals = totals.repeat(len(unordered), axis=1)
-    before_series = series_totals.cumsum(axis=1) - series_totals
-    left = histograms.reshape(3, -1).take(cells, 1).cumsum(axis=1) - before_series.take(series, 1)
-    # So far missing values go left. Where there are any, also try them on the right.
-    missing = histograms[..., MISSING_BIN].reshape(3, -1)
-    again = np.flatnonzero(missing[2].take(series))
-    left = np.hstack([left, left.take(again, 1) - missing.take(series[again], 1)])
-    candidates = np.concatenate([2 * cells, 2 * cells[again] + 1])
-    whole = series_totals.take(np.concatenate([series, series[again]]), 1)
-    merit = _merit(left, settings) + _merit(whole - left, settings)
-
-    shape = (*histograms.shape[1:], 2)
-    owner = candidates // np.prod(shape[1:])
-    highest = np.full(shape[0], -np.inf)
+    histograms: Tally,
+    totals: np.ndarray,
+    features: np.ndarray,
+    unordered: np.ndarray,
+    settings: TreeSettings,
+) -> _Splits:
+    """Try a cut after every non-empty bin. A series is one column of one leaf.
+
+    `totals` has a column of sums per leaf, `features` the feature of every series.
+    """
+    series, bins = np.divmod(histograms.cells, _BINS)
+    sums, leaves = histograms.sums, totals.shape[1]
+    pooled = bins == MISSING_BIN
+    coded = np.flatnonzero(unordered[features].take(series))
+    pooled[coded] |= sums[2, coded] < _MIN_CATEGORY_SAMPLES
+    tendency = sums[0, coded] / (sums[1, coded] + _CATEGORY_SMOOTHING / _GRADIENT_UNIT)
+    order = coded[np.lexsort((tendency, ~pooled[coded], series[coded]))]
+    bins[coded], pooled[coded], sums[:, coded] = bins[order], pooled[order], sums[:, order]
+
+    # Every series covers its whole leaf, so one running sum serves them all.
+    whole = np.tile(totals, len(features) // leaves)
+    so_far = sums.cumsum(axis=1) - (whole.cumsum(axis=1) - whole).take(series, axis=1)
+    missing = np.zeros_like(whole)
+    np.add.at(missing.T, series[pooled], sums.T[pooled])
+    # Pooled cells come first and stay together. Where there are any, they are tried on both sides.
+    with_missing = np.flatnonzero((series[1:] == series[:-1]) & ~pooled[1:])
+    without = with_missing[missing[2].take(series.take(with_missing)) > 0]
+    cut = np.concatenate([with_missing, without])
+    left = so_far.take(cut, axis=1)
+    left[:, len(with_missing) :] -= missing.take(series.take(without), axis=1)
+    right = whole.take(series.take(cut), axis=1) - left
+    allowed = _is_large_enough(left, settings) & _is_large_enough(right, settings)
+    merit = (_merit(left, settings) + _merit(right, settings)) * allowed
+
+    owner, highest = np.resize(np.arange(leaves), len(features)).take(series.take(cut)), np.zeros(leaves)
     np.maximum.at(highest, owner, merit)
-    winners = np.flatnonzero(merit == highest[owner])
-    best = winners[np.unique(owner[winners], return_index=True)[1]]
-    leaf, column, last_left, missing_right = np.unravel_index(candidates[best], shape)
+    winners = np.flatnonzero(allowed & (merit == highest.take(owner)))
+    leaf, first = np.unique(owner[winners], return_index=True)
+    best = winners[first]
+    chosen = series[cut[best]]
 
-    place = np.tile(np.arange(_BINS), (len(leaf), 1))
-    for c, category_places in places.items():
-        place[column == c] = category_places[column == c]
     # A leaf that has seen no missing value sends later ones with the majority.
-    saw_missing = histograms[2, leaf, column, MISSING_BIN] > 0
-    missing_right = np.where(saw_missing, missing_right, 2 * left[2, best] < totals[2])
-    goes_right = np.where(place == MISSING_BIN, missing_right[:, None], place > last_left[:, None])
-    return highest, column, goes_right, left[:, best]
+    missing_right = np.where(missing[2, chosen], best >= len(with_missing), right[2, best] > left[2, best])
+    like_missing = unordered[features[chosen], None] | (np.arange(_BINS) == MISSING_BIN)
+    goes_right = np.where(like_missing, missing_right[:, None], np.arange(_BINS) > bins[cut[best], None])
+    own = coded[~pooled[coded] & np.isin(series[coded], chosen)]
+    split = leaf.searchsorted(series[own] % leaves)
+    goes_right[split, bins[own]] = own > cut[best][split]
+    gain = merit[best] - _merit(totals[:, leaf], settings)
+    return _Splits(leaf, features[chosen], goes_right, left[:, best].T, gain)
 
 
 def grow(
-    packed: bytes,
-    sums: np.ndarray,
-    columns: np.ndarray,
-    unordered: np.ndarray,
-    settings: TreeSettings,
-) -> tuple[bytes, bool]:
-    """Split the open leaves on the `gradient_sums` of all rows; say whether the tree is finished.
+    grove: bytes, tally: Tally, columns: np.ndarray, unordered: np.ndarray, settings: TreeSettings
+) -> bytes:
+    """Split the open leaves on the `gradient_tally` of all rows, and renew all leaf values.
 
-    If not all splits fit within `max_leaves`, those with the highest gain are made. Every leaf's
-    value is renewed from the sums.
+    Where a tree's splits do not all fit within `max_leaves`, those with the highest gain are made.
     """
-    tree = np.frombuffer(packed, NODE).copy()
-    totals, leaves = sums[:, : len(tree)], np.flatnonzero(tree["open"])
-    tree["open"] = False
-    tree["value"] = settings.learning_rate * _leaf_value(totals, settings)
-    own_merit = _merit(totals[:, leaves], settings)
-    if np.isinf(own_merit).all():
-        return tree.tobytes(), True
-
-    histograms = sums[:, len(tree) :].reshape(3, len(leaves), len(columns), _BINS)
-    merit, column, goes_right, left = _best_splits(
-        histograms, totals[:, leaves], unordered[columns], settings
-    )
-    gain = merit - own_merit.clip(min=0)
-    room = settings.max_leaves - (len(tree) + 1) // 2
-    chosen = np.argsort(-gain, kind="stable")[: min(room, np.sum(gain > settings.min_split_gain))]
-    parents, left = leaves[chosen], left[:, chosen]
-    tree["feature"][parents] = columns[column[chosen]]
-    tree["goes_right"][parents] = np.packbits(goes_right[chosen], axis=1)
-    tree["left"][parents] = len(tree) + 2 * np.arange(len(parents))
-
-    child_sums = np.stack([left, totals[:, parents] - left], axis=2).reshape(3, -1)
+    nodes = np.frombuffer(grove, NODE).copy()
+    of_nodes = tally.cells.searchsorted(len(nodes))
+    totals = np.zeros((3, len(nodes)), np.int64)
+    totals[:, tally.cells[:of_nodes]] = tally.sums[:, :of_nodes]
+    leaves = np.flatnonzero(nodes["open"])
+    nodes["open"], nodes["value"] = False, _leaf_values(totals, settings)
+
+    histograms = Tally(tally.cells[of_nodes:] - len(nodes), tally.sums[:, of_nodes:])
+    features = columns[nodes["tree"][leaves]].T.ravel()
+    splits = _best_splits(histograms, totals[:, leaves], features, unordered, settings)
+    tree = nodes["tree"][leaves[splits.leaf]]
+    order = np.lexsort((-splits.gain, tree))
+    rank = np.arange(len(order)) - tree[order].searchsorted(tree[order])
+    room = settings.max_leaves - (np.bincount(nodes["tree"]) + 1) // 2
+    made = order[(rank < room[tree[order]]) & (splits.gain[order] > settings.min_split_gain)]
+    splits, tree = _Splits(*(part[made] for part in splits)), tree[made]
+
+    parents = leaves[splits.leaf]
+    nodes["feature"][parents] = splits.feature
+    nodes["goes_right"][parents] = np.packbits(splits.goes_right, axis=1)
+    nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
+    sums = np.hstack([splits.left_sums, totals.T[parents] - splits.left_sums]).reshape(-1, 3).T
     children = np.zeros(2 * len(parents), NODE)
-    children["left"] = len(tree) + np.arange(len(children))
-    children["depth"] = tree["depth"][parents].repeat(2) + 1
-    children["value"] = settings.learning_rate * _leaf_value(child_sums, settings)
-    if len(parents) < room:
-        may_deepen = children["depth"] < (settings.max_depth or settings.max_leaves)
-        children["open"] = may_deepen & (child_sums[2] >= 2 * settings.min_leaf_samples)
-    return tree.tobytes() + children.tobytes(), not children["open"].any()
+    children["tree"], children["depth"] = tree.repeat(2), nodes["depth"][parents].repeat(2) + 1
+    children["left"] = len(nodes) + np.arange(len(children))
+    children["value"] = _leaf_values(sums, settings)
+    children["open"] = (
+        (np.bincount(tree, minlength=len(room)) < room)[children["tree"]]
+        & (children["depth"] < (settings.max_depth or settings.max_leaves))
+        & (sums[2] >= 2 * settings.min_leaf_samples)
+    )
+    return nodes.tobytes() + children.tobytes()
+
+
+def is_grown(grove: bytes) -> bool:
+    """Whether no tree has a leaf left to split."""
+    return not np.frombuffer(grove, NODE)["open"].any()
