@@ -4,6 +4,8 @@ A constant series is recognised by `min = max`. Its variance would not do: mergi
 aggregates leaves rounding noise there, which the higher moments turn into arbitrary values.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,11 @@ def kurtosis(values: Column) -> Column:
     return F.when(flat, 0.0).otherwise(_zero_below(corrected, NOISE_FLOOR))
 
 
+def _let(value: Column, formula: Callable[[Column], Column]) -> Column:
+    """`formula(value)`, without the value's expression being copied to every place it is used."""
+    return F.transform(F.array(value), formula)[0]
+
+
 def _skewness_score(skew: Column, n: Column) -> Column:
     """D'Agostino's (1970) normal score of the uncorrected skewness."""
     y = skew * F.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
@@ -60,12 +67,14 @@ def _kurtosis_score(excess: Column, n: Column) -> Column:
     """Anscombe and Glynn's (1983) normal score of the uncorrected kurtosis."""
     variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
     x = (excess + 6 / (n + 1)) / F.sqrt(variance)
-    root_beta = (6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))) * F.sqrt(
-        6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))
-    )
-    a = 6 + 8 * (2 + F.sqrt(root_beta**2 + 4)) / root_beta**2
-    cube_root = F.cbrt(F.try_divide(1 - 2 / a, 1 + x * F.sqrt(2 / (a - 4))))
-    return (1 - 2 / (9 * a) - cube_root) / F.sqrt(2 / (9 * a))
+    beta = (6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))) ** 2
+    beta *= 6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))
+
+    def score(a: Column) -> Column:
+        cube_root = F.cbrt(F.try_divide(1 - 2 / a, 1 + x * F.sqrt(2 / (a - 4))))
+        return (1 - 2 / (9 * a) - cube_root) / F.sqrt(2 / (9 * a))
+
+    return _let(6 + 8 * (2 + F.sqrt(beta + 4)) / beta, score)
 
 
 def normality_p_value(values: Column) -> Column:
@@ -73,12 +82,15 @@ def normality_p_value(values: Column) -> Column:
 
     Null for a series that is shorter than eight rows, constant or has a missing value.
     """
-    n = _count_from(values, NORMALITY_MIN_ROWS)
-    chi_squared = (
-        _skewness_score(F.skewness(values), n) ** 2 + _kurtosis_score(F.kurtosis(values), n) ** 2
-    )
+
+    def p_value(moments: Column) -> Column:
+        n, skew, excess = (moments[position] for position in range(3))
+        return F.exp(-(_skewness_score(skew, n) ** 2 + _kurtosis_score(excess, n) ** 2) / 2)
+
     testable = (F.count(values) == F.count("*")) & ~_is_constant(values)
-    return F.when(testable, _zero_below(F.exp(-chi_squared / 2), SMALLEST_P_VALUE))
+    n = F.when(testable, _count_from(values, NORMALITY_MIN_ROWS))
+    p = _let(F.array(n, F.skewness(values), F.kurtosis(values)), p_value)
+    return _let(p, lambda value: _zero_below(value, SMALLEST_P_VALUE))
 
 
 def pair_count(x: Column, y: Column) -> Column:

@@ -86,6 +86,8 @@ def evaluate(
     also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per group: the named aggregates in `also`, then a column for each metric."""
+    if not groups:
+        return evaluate(scored.withColumn("_all", F.lit(0)), ["_all"], metrics, also).drop("_all")
     label, score = F.col("label"), F.col("score")
     ruled = [metric.rule(label, score).alias(metric.name) for metric in metrics if metric.rule]
     blocks = [scored.groupBy(*groups).agg(*also, *ruled)] if also or ruled else []

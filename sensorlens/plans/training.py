@@ -18,6 +18,7 @@ from sensorlens.plans.reports import report_path, write_reports
 from sensorlens.recipe import REPORT_CUT
 from sensorlens.schema import RUN_KEY, TEST, TRAIN, VAL
 from sensorlens.session import materialize
+from sensorlens.sources.model_store import save_models
 from sensorlens.sources.score_store import ScoreStore
 from sensorlens.sources.storage import read_table, replace_partitions
 
@@ -41,6 +42,11 @@ def score_store(spark: SparkSession, output: str) -> ScoreStore:
     return ScoreStore(spark, f"{output}/scores")
 
 
+def models_path(output: str, run: Run) -> str:
+    """Where training keeps a run's fold models in this output folder."""
+    return f"{output}/models/{run.family}-{run.number}"
+
+
 def model_inputs(samples: DataFrame, runs: Sequence[Run]) -> DataFrame:
     """Add the encodings that the runs learn from, made for train and test together."""
     encoded = with_device_indicators(samples)
@@ -75,13 +81,18 @@ def fit_run(samples: DataFrame, run: Run) -> FittedRun:
 
 
 def train_runs(
-    samples: DataFrame, runs: Sequence[Run], output: str, resume: bool = True
+    samples: DataFrame,
+    runs: Sequence[Run],
+    output: str,
+    resume: bool = True,
+    keep_models: bool = False,
 ) -> Training:
     """Cross-validate the runs on stored or materialized feature rows and save their scores.
 
     Each run is saved as soon as it is done and replaces only its own earlier scores. With
     `resume`, runs that are already stored whole are not fitted again; pass False after changing
-    a run's settings or the samples' values. Boosted runs also leave their learning curves.
+    a run's settings or the samples' values. Boosted runs also leave their learning curves, and
+    with `keep_models` every fitted run leaves its fold models at `models_path`.
     """
     spark = samples.sparkSession
     store = score_store(spark, output)
@@ -89,7 +100,10 @@ def train_runs(
     logger.info("Fitting %d of %d runs", len(pending), len(runs))
     models = {}
     for finished in cross_validate(model_inputs(samples, pending), pending):
+        # Scores go last, because they are what marks a run as finished.
         _save_curves(spark, finished, output)
+        for fitted in finished if keep_models else ():
+            save_models(spark, fitted.models, models_path(output, fitted.run))
         store.save(union_all(fitted.scores for fitted in finished))
         models |= {fitted.run.key: fitted.models for fitted in finished}
 

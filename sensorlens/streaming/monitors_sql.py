@@ -1,4 +1,4 @@
-"""The final tables of the streaming queries that have no batch twin, in DuckDB SQL."""
+"""The tables that the two monitoring jobs end with, in DuckDB SQL."""
 
 from sensorlens.queries.inputs_sql import DEVICE_CODE, OUT_OF_FOLD, READINGS, confusion, for_each
 

@@ -26,19 +26,19 @@ _SCHEMAS = {
 }
 _NAMES = [
     *("a.csv", "A.csv", "a.csv ", "b c+d%20.csv", 'q"uo,te.csv', "back\\slash", "#hash"),
-    *("补传.csv", "Ｚ.csv", "\U0001f69b.csv", "é.csv", "é.csv"),
+    *("补传.csv", "Ｚ.csv", "\U0001f69b.csv", "é.csv", "e\u0301.csv"),
     *(f"{number:03x}.csv" for number in range(30)),
 ]
 
 FILES = {
     "a.csv": f"{HEADER}\n{LINE}\n{LINE}\n",
-    "A.csv": f"﻿{HEADER}\r\n{LINE}\r\n\r\n{LINE}",
+    "A.csv": f"\ufeff{HEADER}\r\n{LINE}\r\n\r\n{LINE}",
     "b c+d%20.csv": f"{','.join(reversed(HEADERS))}\n{','.join(reversed(LINE.split(',')))}\n",
     "000.csv": f"{HEADER}\n",
     "001.csv": "",
     "002.csv": f"{HEADER}\n{LINE.replace('16.3', 'ERR')}\n",
-    "blank-start": f"﻿\n\r\n{HEADER}\n{LINE}\n",
-    "only-mark.txt": "﻿",
+    "blank-start": f"\ufeff\n\r\n{HEADER}\n{LINE}\n",
+    "only-mark.txt": "\ufeff",
     "glob[1]{a,b}*?.csv": f"{HEADER}\n{LINE}\n{HEADER}\n{LINE}{LINE}\n812.5,15\n,\n \n{LINE},\n",
     "numbers.csv": "\n".join(
         [f"{HEADERS[1]},{HEADERS[8]}"]
@@ -108,7 +108,7 @@ def _scores(rng: random.Random, runs: list[tuple[str, int]], splits: list[str])
     return rows
 
 
-def _write(folder: Path, tables: dict[str, list[dict]]) -> str:
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, declared in _SCHEMAS.items():
         table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(declared))
         pq.write_table(table, folder / f"{name}.parquet")
@@ -131,8 +131,8 @@ def write_awkward_tables(folder: Path) -> str:
         "rerun_scores": _scores(rng, [("gbt", 1), ("7", 1), ("", 1), ("rf", 9)], ["test"])[::2],
         "earlier_decisions": _labels(rng),
     }
-    return _write(folder, tables)
+    return write_tables(folder, tables)
 
 
 def write_empty_tables(folder: Path) -> str:
-    return _write(folder, {})
+    return write_tables(folder, {})

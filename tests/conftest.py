@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from sensorlens.session import CHECKPOINT_SETTING, build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.planted_tables import PlantedTables, write_planted_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +53,8 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def planted(tmp_path_factory: pytest.TempPathFactory) -> PlantedTables:
+    return write_planted_tables(tmp_path_factory.mktemp("planted"))

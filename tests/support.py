@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -59,3 +60,8 @@ def physical_plan(frame: DataFrame) -> str:
 def stored_files(folder: Path) -> dict[Path, int]:
     """The data files below a folder and when each was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+def read_exported(folder: Path) -> pd.DataFrame:
+    """An exported CSV table, as another tool would read it."""
+    return pd.concat(map(pd.read_csv, folder.glob("part-*")))
