@@ -30,7 +30,7 @@ class Folds:
 
 
 def _deal(items: DataFrame, item: str, strata: Sequence[str], plans: Sequence[Folds]) -> DataFrame:
-    """Shuffle each stratum's items by a seeded hash and deal them out in turn, once per plan."""
+    """Shuffle the items by a seeded hash and deal them out, stratum after stratum, per plan."""
     settings = [
         F.struct(F.lit(plan.count).alias("n_folds"), F.lit(plan.seed).alias("split_seed"))
         for plan in plans
@@ -38,7 +38,7 @@ def _deal(items: DataFrame, item: str, strata: Sequence[str], plans: Sequence[Fo
     draws = items.select(F.inline(F.array(*settings)), item, *strata).withColumn(
         "draw", F.xxhash64(F.col("split_seed").cast("long"), item)
     )
-    dealt = with_position(draws, ["n_folds", "split_seed", *strata], ["draw", item], "turn")
+    dealt = with_position(draws, ["n_folds", "split_seed"], [*strata, "draw", item], "turn")
     fold = (F.col("turn") % F.col("n_folds")).cast("int")
     return dealt.select("n_folds", "split_seed", item, *strata, fold.alias("fold"))
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from sensorlens.session import session_settings
 
+# A longer backlog is worked off in several batches.
+FILES_PER_BATCH = 50_000
+
 # Keeps state that grows with the number of samples off the executors' heap.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,14 +24,13 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-def watcher(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+def watcher(spark: SparkSession, max_files: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader of arriving files that skips none for its age, as Spark would after a week."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=max_files)
 
 
 def watch_table(
-    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files arriving in a folder, read against a declared schema."""
     return watcher(spark, max_files).schema(schema).parquet(folder)

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from sensorlens.operators.parsing import lines_of_blocks
 from sensorlens.plans.scoring import score_readings
 from sensorlens.recipe import REPORT_CUT
 from sensorlens.schema import DELIVERY_SCORES
 from sensorlens.sources.batch_tables import AppendTable
 from sensorlens.sources.model_store import load_models
-from sensorlens.sources.sample_files import SMALL_FILE_SETTINGS, Folders, scan_blocks
+from sensorlens.sources.sample_files import (
+    SMALL_FILE_SETTINGS,
+    Folders,
+    read_listed_lines,
+    watch_listing,
+)
 from sensorlens.sources.stacked import PARTITIONING, STACKED, accepted, stack
-from sensorlens.streaming.common import start, watcher
+from sensorlens.streaming.common import FILES_PER_BATCH, start, watcher
 
 _WARNINGS = StructType([*DELIVERY_SCORES, StructField("warning", BooleanType())])
 
@@ -33,15 +37,15 @@ def start_stacking(
     folders: Folders,
     output: str,
     every: str | None = None,
-    max_files: int | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append each arriving file to the stacked readings once, quarantining its bad lines."""
     table = stacked_table(spark, output)
 
-    def store(scanned: DataFrame, batch: int) -> None:
-        table.write(stack(lines_of_blocks(scanned)), batch)
+    def store(listing: DataFrame, batch: int) -> None:
+        table.write(stack(read_listed_lines(listing)), batch)
 
-    files = scan_blocks(watcher(spark, max_files), folders)
+    files = watch_listing(watcher(spark, max_files), folders)
     return start(files, store, output, every, SMALL_FILE_SETTINGS)
 
 
@@ -52,16 +56,16 @@ def start_scoring(
     output: str,
     cut: float = REPORT_CUT,
     every: str | None = None,
-    max_files: int | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Stack each arriving file and score it with saved models, with a warning above the cut."""
     models = load_models(spark, models_path)
     stacked, warnings = stacked_table(spark, output), warnings_table(spark, output)
 
-    def store(scanned: DataFrame, batch: int) -> None:
-        stacked.write(stack(lines_of_blocks(scanned)), batch)
+    def store(listing: DataFrame, batch: int) -> None:
+        stacked.write(stack(read_listed_lines(listing)), batch)
         scores = score_readings(accepted(stacked.read([batch])), models)
         warnings.write(scores.withColumn("warning", F.col("score") > cut), batch)
 
-    files = scan_blocks(watcher(spark, max_files), folders)
+    files = watch_listing(watcher(spark, max_files), folders)
     return start(files, store, output, every, SMALL_FILE_SETTINGS)

@@ -37,7 +37,7 @@ FILES = {
     "000.csv": f"{HEADER}\n",
     "001.csv": "",
     "002.csv": f"{HEADER}\n{LINE.replace('16.3', 'ERR')}\n",
-    "blank-start": f"\ufeff\n\r\n{HEADER}\n{LINE}\n",
+    "blank-start.gz": f"\ufeff\n\r\n{HEADER}\n{LINE}\n",
     "only-mark.txt": "\ufeff",
     "glob[1]{a,b}*?.csv": f"{HEADER}\n{LINE}\n{HEADER}\n{LINE}{LINE}\n812.5,15\n,\n \n{LINE},\n",
     "numbers.csv": "\n".join(

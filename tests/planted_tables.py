@@ -69,7 +69,7 @@ def write_planted_tables(folder: Path) -> PlantedTables:
                 readings += [key | {"row_pos": place} | row for place, row in enumerate(rows)]
             else:
                 lines = [",".join("" if v is None else str(v) for v in r.values()) for r in rows]
-                contents[split, name] = "\n".join([HEADER, *lines])
+                contents[split, name] = "\n".join([HEADER, *lines]).replace("nan", "NaN")
     labels = [{"sample_id": name, "label": truth[name]} for name in truth if "train" in name]
     files = [
         {"split": split, "file_name": name, "modified_at": datetime(2024, 5, 1), "content": content}
