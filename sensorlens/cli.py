@@ -60,7 +60,8 @@ def _all(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stack a delivery and upsert its features into a stored feature table."""
     readings = stacking.stack_delivery(spark, _folders(args), args.output)
-    merged = feature_tables.merge_delivery(feature_tables.feature_store(spark, args.store), readings)
+    store = feature_tables.feature_store(spark, args.store)
+    merged = feature_tables.merge_delivery(store, readings)
     merged.groupBy("action").count().show()
 
 

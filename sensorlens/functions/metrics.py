@@ -36,7 +36,11 @@ def micro_f1(cut: float, name: str = "micro_f1") -> Metric:
 
 def negated(metric: Metric, name: str) -> Metric:
     """The metric with its sign and direction turned, which makes a loss of a gain."""
-    return Metric(name, lambda label, score: -metric.rule(label, score), not metric.higher_is_better)
+
+    def rule(label: Column, score: Column) -> Column:
+        return -metric.rule(label, score)
+
+    return Metric(name, rule, not metric.higher_is_better)
 
 
 def true_label_probability(label: Column, score: Column) -> Column:

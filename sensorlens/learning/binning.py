@@ -56,7 +56,8 @@ def fit_numeric_bins(
     values = train.select(*[usable(name).cast("float").alias(name) for name in features])
     ranked = running_totals(value_counts(values, [], features), ["series"], ["value"], ["count"])
     middle_share = (F.col("count_before") + F.col("count") / 2) / F.col("count_total")
-    tops = ranked.groupBy("series", F.floor(middle_share * max_bins)).agg(F.max("value").alias("top"))
+    by_bin = ranked.groupBy("series", F.floor(middle_share * max_bins))
+    tops = by_bin.agg(F.max("value").alias("top"))
     edges = defaultdict(list)
     for row in tops.collect():
         edges[features[row.series]].append(row.top)

@@ -67,7 +67,7 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class Booster:
-    """One fold's model, which is its first `rounds` trees, and its metrics for every round tried."""
+    """One fold's model, which is its first `rounds` trees, and the metrics of all rounds tried."""
 
     base_margin: int
     groves: tuple[bytes, ...]

@@ -136,7 +136,8 @@ class TrainingRows:
     """The stored rows of the fits that are still being trained, and the passes over them."""
 
     def __init__(self, train: DataFrame, samples: int, fits: Sequence[Fit], layout: Layout) -> None:
-        self._spark, self._samples, self._fits, self._layout = train.sparkSession, samples, fits, layout
+        self._spark = train.sparkSession
+        self._samples, self._fits, self._layout = samples, fits, layout
 
         def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -145,7 +146,8 @@ class TrainingRows:
                 for number, fit in enumerate(fits):
                     held_out = batch[fit.fold_column].to_numpy() == fit.fold
                     margin = np.full(len(label), fit.base_margin)
-                    yield _Share(label, held_out, draw, margin, binned[fit.binning]).to_batch(number)
+                    share = _Share(label, held_out, draw, margin, binned[fit.binning])
+                    yield share.to_batch(number)
 
         features = sorted({bins.name for fit in fits for bins in fit.binning})
         needed = train.select(
@@ -157,7 +159,7 @@ class TrainingRows:
         self._spread(needed.mapInArrow(repeat, _ROW_COLUMNS), range(len(fits)))
 
     def _spread(self, rows: DataFrame, fits: Iterable[int]) -> None:
-        """Cut the rows, fit after fit, into equal partitions. Fold order mixes heavy and light runs."""
+        """Store the rows in equal partitions, fit after fit. Going by fold mixes the runs."""
         self._active = sorted(fits, key=lambda number: self._fits[number].fold)
         cores = self._spark.sparkContext.defaultParallelism
         self._partitions = self._layout.partitions(self._samples * len(self._active), cores)
@@ -179,7 +181,8 @@ class TrainingRows:
         parts = self._rows.mapInArrow(tally, TALLY_COLUMNS)
         tasks = min(self._partitions, self._spark.sparkContext.defaultParallelism)
         per_fit = self._partitions / len(self._active)
-        return finish_tallies(parts, finish, result_type, tasks, per_fit, self._layout.fan_in).collect()
+        results = finish_tallies(parts, finish, result_type, tasks, per_fit, self._layout.fan_in)
+        return results.collect()
 
     def advance(self, added: Added) -> None:
         """Store the margins with these groves added, and drop the fits that are not named."""

@@ -54,13 +54,17 @@ class ClassifierModels:
         return votes.groupBy(*keep).agg(mean.alias("score"))
 
     def feature_importances(self) -> dict[str, float]:
-        """For forests: each feature's mean share of the impurity decrease, over trees that split."""
+        """For forests: each feature's mean share of the impurity decrease in trees that split."""
         forests = [model.stages[-1] for model in self.folds]
         splitting = [sum(tree.numNodes > 1 for tree in forest.trees) for forest in forests]
         shares = np.array([forest.featureImportances.toArray() for forest in forests])
         return dict(zip(self.features, (splitting @ shares / max(sum(splitting), 1)).tolist()))
 
 
+def _filled(feature: str) -> str:
+    return f"{feature}_filled"
+
+
 def _median_filler(training: DataFrame, features: Sequence[str]) -> SQLTransformer:
     """Fills missing values with the training medians, or 0 for a feature that has no value.
 
@@ -68,10 +72,11 @@ def _median_filler(training: DataFrame, features: Sequence[str]) -> SQLTransform
     """
     values = F.array(*features).cast("array<double>")
     stacked = training.select(F.posexplode(values).alias("feature", "value"))
-    medians = dict(stacked.groupBy("feature").agg(F.percentile_approx(usable("value"), 0.5)).collect())
+    median = F.percentile_approx(usable("value"), 0.5)
+    medians = dict(stacked.groupBy("feature").agg(median).collect())
     filled = [
         f"coalesce(nanvl(double(`{name}`), NULL), double('{medians.get(position) or 0.0}'))"
-        f" AS `{name}_filled`"
+        f" AS `{_filled(name)}`"
         for position, name in enumerate(features)
     ]
     return SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")
@@ -92,7 +97,7 @@ def fit_folds(
         training = arranged.where(F.col(folds.column) != fold)
         stages = [
             _median_filler(training, features),
-            VectorAssembler(inputCols=[f"{name}_filled" for name in features], outputCol="features"),
+            VectorAssembler(inputCols=list(map(_filled, features)), outputCol="features"),
             learner.estimator(**learner.settings),
         ]
         return Pipeline(stages=stages).fit(training)

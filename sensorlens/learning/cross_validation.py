@@ -15,10 +15,13 @@ from sensorlens.learning.classifiers import Classifier, ClassifierModels, fit_fo
 from sensorlens.learning.trees import MARGIN_UNIT
 from sensorlens.operators.folds import Folds, with_folds
 from sensorlens.schema import SAMPLE_KEY, SPLITS, TEST, TRAIN, VAL
-from sensorlens.session import materialize
+from sensorlens.session import in_background, materialize
 
 FoldModels = BoostedModels | ClassifierModels
 
+# MLlib leaves the executors idle between its many short jobs; other runs fill those gaps.
+_CLASSIFIER_RUNS_AT_ONCE = 3
+
 
 @dataclass(frozen=True)
 class Run:
@@ -50,7 +53,7 @@ def cross_validate(
     """Fit the runs and yield them as they finish, so that the caller can save them early.
 
     `samples` has one row per labelled train sample and per test sample. Boosted runs are trained
-    together. The fold that stops a boosted model also gets its scores, which flatters them a little.
+    together. The fold that stops a boosted model is also scored by it, which flatters the score.
     """
     if len({run.key for run in runs}) < len(runs):
         raise ValueError("Two runs have the same family and number.")
@@ -70,14 +73,18 @@ def cross_validate(
     for boosted_runs in together.values():
         for finished in _boost_runs(train, boosted_runs, count, layout):
             yield [_fitted(samples, run, models) for run, models in finished]
-    for run in runs:
-        if isinstance(run.learner, Classifier):
-            models = fit_folds(train, run.features, run.learner, run.folds, count)
-            yield [_fitted(samples, run, models)]
+
+    def classify(run: Run) -> list[FittedRun]:
+        models = fit_folds(train, run.features, run.learner, run.folds, count)
+        return [_fitted(samples, run, models)]
+
+    others = [run for run in runs if isinstance(run.learner, Classifier)]
+    yield from in_background(samples.sparkSession, classify, others, _CLASSIFIER_RUNS_AT_ONCE)
 
 
 def _fitted(samples: DataFrame, run: Run, models: FoldModels) -> FittedRun:
-    scored = models.score(samples.withColumn("fold", F.col(run.folds.column)), [*SAMPLE_KEY, "fold"])
+    assigned = samples.withColumnRenamed(run.folds.column, "fold")
+    scored = models.score(assigned, [*SAMPLE_KEY, "fold"])
     scores = scored.select(
         F.lit(run.family).alias("family"),
         F.lit(run.number).alias("run"),
@@ -96,7 +103,7 @@ def _binnings(train: DataFrame, runs: Sequence[Run]) -> list[Binning]:
     numbers = fit_numeric_bins(train, sorted(name for name, coded in uses if not coded), max_bins)
     categories = fit_category_bins(train, [name for name, coded in uses if coded], max_bins)
     return [
-        tuple((categories if name in run.learner.unordered else numbers)[name] for name in run.features)
+        tuple(categories[f] if f in run.learner.unordered else numbers[f] for f in run.features)
         for run in runs
     ]
 

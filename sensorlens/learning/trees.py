@@ -5,7 +5,7 @@ handled in groves: a few trees that grow in step, packed as one array of nodes w
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -55,6 +55,12 @@ class TreeSettings:
     row_share: float = 0.8
     rounds_per_row_draw: int = 2
 
+    def __post_init__(self) -> None:
+        if not all(0 < x <= 1 for x in (self.learning_rate, self.column_share, self.row_share)):
+            raise ValueError("The learning rate and both shares must be above 0 and at most 1.")
+        if self.max_leaves < 2 or (self.max_depth is not None and self.max_depth < 1):
+            raise ValueError("A tree needs room for at least one split.")
+
 
 def probability(margin: np.ndarray) -> np.ndarray:
     """The logistic function of margins given in units, in a form that cannot overflow."""
@@ -145,67 +151,97 @@ def _is_large_enough(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
     return (sums[2] >= max(settings.min_leaf_samples, 1)) & (sums[1] >= least_weight)
 
 
-class _Splits(NamedTuple):
-    """The best allowed split of each open leaf that has one."""
+class _Cells(NamedTuple):
+    """Histogram cells in the order in which cuts between them are tried.
+
+    A series is one column of one open leaf. Within it come first the `pooled` cells, which are
+    missing values and rare categories, then numbers by size or categories by leaf value.
+    """
+
+    series: np.ndarray
+    bin: np.ndarray
+    pooled: np.ndarray
+    is_category: np.ndarray
+    sums: np.ndarray
 
-    leaf: np.ndarray
-    feature: np.ndarray
-    goes_right: np.ndarray
+
+class _Cuts(NamedTuple):
+    """Ways to split a series: the last cell that goes left, and where the pooled cells go."""
+
+    after: np.ndarray
+    pooled_right: np.ndarray
     left_sums: np.ndarray
-    gain: np.ndarray
+    right_sums: np.ndarray
 
+    def only(self, chosen: np.ndarray) -> Self:
+        return self._make(part.take(chosen, axis=-1) for part in self)
 
-def _best_splits(
-    histograms: Tally,
-    totals: np.ndarray,
-    features: np.ndarray,
-    unordered: np.ndarray,
-    settings: TreeSettings,
-) -> _Splits:
-    """Try a cut after every non-empty bin. A series is one column of one leaf.
 
-    `totals` has a column of sums per leaf, `features` the feature of every series.
-    """
-    series, bins = np.divmod(histograms.cells, _BINS)
-    sums, leaves = histograms.sums, totals.shape[1]
-    pooled = bins == MISSING_BIN
-    coded = np.flatnonzero(unordered[features].take(series))
-    pooled[coded] |= sums[2, coded] < _MIN_CATEGORY_SAMPLES
+def _ordered_cells(histograms: Tally, is_unordered_series: np.ndarray) -> _Cells:
+    (series, bins), sums = np.divmod(histograms.cells, _BINS), histograms.sums.copy()
+    is_category = is_unordered_series.take(series)
+    pooled = (bins == MISSING_BIN) | (is_category & (sums[2] < _MIN_CATEGORY_SAMPLES))
+    coded = np.flatnonzero(is_category)
     tendency = sums[0, coded] / (sums[1, coded] + _CATEGORY_SMOOTHING / _GRADIENT_UNIT)
     order = coded[np.lexsort((tendency, ~pooled[coded], series[coded]))]
     bins[coded], pooled[coded], sums[:, coded] = bins[order], pooled[order], sums[:, order]
-
-    # Every series covers its whole leaf, so one running sum serves them all.
-    whole = np.tile(totals, len(features) // leaves)
-    so_far = sums.cumsum(axis=1) - (whole.cumsum(axis=1) - whole).take(series, axis=1)
-    missing = np.zeros_like(whole)
-    np.add.at(missing.T, series[pooled], sums.T[pooled])
-    # Pooled cells come first and stay together. Where there are any, they are tried on both sides.
-    with_missing = np.flatnonzero((series[1:] == series[:-1]) & ~pooled[1:])
-    without = with_missing[missing[2].take(series.take(with_missing)) > 0]
-    cut = np.concatenate([with_missing, without])
-    left = so_far.take(cut, axis=1)
-    left[:, len(with_missing) :] -= missing.take(series.take(without), axis=1)
-    right = whole.take(series.take(cut), axis=1) - left
-    allowed = _is_large_enough(left, settings) & _is_large_enough(right, settings)
-    merit = (_merit(left, settings) + _merit(right, settings)) * allowed
-
-    owner, highest = np.resize(np.arange(leaves), len(features)).take(series.take(cut)), np.zeros(leaves)
+    return _Cells(series, bins, pooled, is_category, sums)
+
+
+def _all_cuts(cells: _Cells, series_sums: np.ndarray) -> _Cuts:
+    """Every cut with the pooled cells on the left and, in series that have any, on the right."""
+    pooled_sums = np.zeros_like(series_sums)
+    np.add.at(pooled_sums.T, cells.series[cells.pooled], cells.sums.T[cells.pooled])
+    after = np.flatnonzero((cells.series[1:] == cells.series[:-1]) & ~cells.pooled[1:])
+    series = cells.series.take(after)
+    # One running sum serves all series, once that of the earlier series is taken off.
+    earlier = series_sums.cumsum(axis=1) - series_sums
+    left = cells.sums.cumsum(axis=1).take(after, axis=1) - earlier.take(series, axis=1)
+    right = series_sums.take(series, axis=1) - left
+    has_pooled = pooled_sums[2].take(series) > 0
+    # Where no value was missing, later ones go with the majority.
+    cuts = _Cuts(after, ~has_pooled & (right[2] > left[2]), left, right)
+
+    after, pooled_right, left, right = cuts.only(np.flatnonzero(has_pooled))
+    moved = pooled_sums.take(cells.series.take(after), axis=1)
+    twins = _Cuts(after, ~pooled_right, left - moved, right + moved)
+    return _Cuts(*map(np.hstack, zip(cuts, twins)))
+
+
+def _best_cuts(
+    cells: _Cells, cuts: _Cuts, leaf_sums: np.ndarray, settings: TreeSettings
+) -> tuple[np.ndarray, _Cuts, np.ndarray]:
+    """The open leaves that have an allowed cut, the best such cut of each, and its gain."""
+    sides = cuts.left_sums, cuts.right_sums
+    allowed = np.logical_and(*(_is_large_enough(side, settings) for side in sides))
+    merit = sum(_merit(side, settings) for side in sides) * allowed
+    owner = cells.series.take(cuts.after) % leaf_sums.shape[1]
+    highest = np.zeros(leaf_sums.shape[1])
     np.maximum.at(highest, owner, merit)
     winners = np.flatnonzero(allowed & (merit == highest.take(owner)))
-    leaf, first = np.unique(owner[winners], return_index=True)
-    best = winners[first]
-    chosen = series[cut[best]]
-
-    # A leaf that has seen no missing value sends later ones with the majority.
-    missing_right = np.where(missing[2, chosen], best >= len(with_missing), right[2, best] > left[2, best])
-    like_missing = unordered[features[chosen], None] | (np.arange(_BINS) == MISSING_BIN)
-    goes_right = np.where(like_missing, missing_right[:, None], np.arange(_BINS) > bins[cut[best], None])
-    own = coded[~pooled[coded] & np.isin(series[coded], chosen)]
-    split = leaf.searchsorted(series[own] % leaves)
-    goes_right[split, bins[own]] = own > cut[best][split]
-    gain = merit[best] - _merit(totals[:, leaf], settings)
-    return _Splits(leaf, features[chosen], goes_right, left[:, best].T, gain)
+    leaves, first = np.unique(owner[winners], return_index=True)
+    gain = highest[leaves] - _merit(leaf_sums[:, leaves], settings)
+    return leaves, cuts.only(winners[first]), gain
+
+
+def _goes_right(cells: _Cells, cuts: _Cuts) -> np.ndarray:
+    """For each cut, the packed flags of the bins that it sends right."""
+    flags = np.arange(_BINS) > cells.bin[cuts.after, None]
+    flags[:, MISSING_BIN] = cuts.pooled_right
+    for cut in np.flatnonzero(cells.is_category[cuts.after]):
+        series = cells.series[cuts.after[cut]]
+        own = np.arange(*cells.series.searchsorted([series, series + 1]))
+        own = own[~cells.pooled[own]]
+        flags[cut] = cuts.pooled_right[cut]
+        flags[cut, cells.bin[own]] = own > cuts.after[cut]
+    return np.packbits(flags, axis=1)
+
+
+def _highest_gains(tree: np.ndarray, gain: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """The positions of each tree's highest gains, as many as it has room for."""
+    order = np.lexsort((-gain, tree))
+    rank = np.arange(len(order)) - tree[order].searchsorted(tree[order])
+    return order[rank < room[tree[order]]]
 
 
 def grow(
@@ -216,35 +252,37 @@ def grow(
     Where a tree's splits do not all fit within `max_leaves`, those with the highest gain are made.
     """
     nodes = np.frombuffer(grove, NODE).copy()
-    of_nodes = tally.cells.searchsorted(len(nodes))
-    totals = np.zeros((3, len(nodes)), np.int64)
-    totals[:, tally.cells[:of_nodes]] = tally.sums[:, :of_nodes]
-    leaves = np.flatnonzero(nodes["open"])
-    nodes["open"], nodes["value"] = False, _leaf_values(totals, settings)
-
-    histograms = Tally(tally.cells[of_nodes:] - len(nodes), tally.sums[:, of_nodes:])
-    features = columns[nodes["tree"][leaves]].T.ravel()
-    splits = _best_splits(histograms, totals[:, leaves], features, unordered, settings)
-    tree = nodes["tree"][leaves[splits.leaf]]
-    order = np.lexsort((-splits.gain, tree))
-    rank = np.arange(len(order)) - tree[order].searchsorted(tree[order])
+    boundary = tally.cells.searchsorted(len(nodes))
+    node_sums = np.zeros((3, len(nodes)), np.int64)
+    node_sums[:, tally.cells[:boundary]] = tally.sums[:, :boundary]
+    histograms = Tally(tally.cells[boundary:] - len(nodes), tally.sums[:, boundary:])
+    open_leaves = np.flatnonzero(nodes["open"])
+    nodes["open"], nodes["value"] = False, _leaf_values(node_sums, settings)
+
+    leaf_sums = node_sums[:, open_leaves]
+    feature_of_series = columns[nodes["tree"][open_leaves]].T.ravel()
+    cells = _ordered_cells(histograms, unordered[feature_of_series])
+    cuts = _all_cuts(cells, np.tile(leaf_sums, columns.shape[1]))
+    leaves, cuts, gain = _best_cuts(cells, cuts, leaf_sums, settings)
     room = settings.max_leaves - (np.bincount(nodes["tree"]) + 1) // 2
-    made = order[(rank < room[tree[order]]) & (splits.gain[order] > settings.min_split_gain)]
-    splits, tree = _Splits(*(part[made] for part in splits)), tree[made]
-
-    parents = leaves[splits.leaf]
-    nodes["feature"][parents] = splits.feature
-    nodes["goes_right"][parents] = np.packbits(splits.goes_right, axis=1)
+    made = _highest_gains(nodes["tree"][open_leaves[leaves]], gain, room)
+    made = made[gain[made] > settings.min_split_gain]
+    parents, cuts = open_leaves[leaves[made]], cuts.only(made)
+    nodes["feature"][parents] = feature_of_series[cells.series[cuts.after]]
+    nodes["goes_right"][parents] = _goes_right(cells, cuts)
     nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
-    sums = np.hstack([splits.left_sums, totals.T[parents] - splits.left_sums]).reshape(-1, 3).T
+
+    child_sums = np.stack([cuts.left_sums, cuts.right_sums], axis=2).reshape(3, -1)
+    has_room = np.bincount(nodes["tree"][parents], minlength=len(room)) < room
     children = np.zeros(2 * len(parents), NODE)
-    children["tree"], children["depth"] = tree.repeat(2), nodes["depth"][parents].repeat(2) + 1
+    children["tree"] = nodes["tree"][parents].repeat(2)
+    children["depth"] = nodes["depth"][parents].repeat(2) + 1
     children["left"] = len(nodes) + np.arange(len(children))
-    children["value"] = _leaf_values(sums, settings)
+    children["value"] = _leaf_values(child_sums, settings)
     children["open"] = (
-        (np.bincount(tree, minlength=len(room)) < room)[children["tree"]]
+        has_room[children["tree"]]
         & (children["depth"] < (settings.max_depth or settings.max_leaves))
-        & (sums[2] >= 2 * settings.min_leaf_samples)
+        & (child_sums[2] >= 2 * settings.min_leaf_samples)
     )
     return nodes.tobytes() + children.tobytes()
 

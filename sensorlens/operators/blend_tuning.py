@@ -41,8 +41,9 @@ def search_weights(
     # that spares rounding every sample under every weighting.
     unrounded_cut = float(np.nextafter(round(cut + 0.5 / 10**DECIMALS, DECIMALS + 1), 0))
     is_right = predicted_label(weighted_sum(families, weights), unrounded_cut) == F.col("label")
+    numbers = F.sequence(F.lit(0), F.lit(len(weightings) - 1))
     tallies = (
-        labelled.withColumn("weighting", F.explode(F.sequence(F.lit(0), F.lit(len(weightings) - 1))))
+        labelled.withColumn("weighting", F.explode(numbers))
         .groupBy("weighting")
         .agg(F.count_if(is_right).alias("correct"), F.count("*").alias("samples"))
     )
@@ -149,7 +150,8 @@ def select_runs(labelled: DataFrame, runs: Sequence[tuple[str, int]], steps: int
     if moments is not None:
         products, picks = moments[1], np.zeros(len(runs))
         for step in range(1, steps + 1):
-            brier = (picks @ products @ picks + 2 * products @ picks + products.diagonal()) / step**2
+            squared_sums = picks @ products @ picks + 2 * products @ picks + products.diagonal()
+            brier = squared_sums / step**2
             best = np.flatnonzero(brier <= brier.min() + _LOSS_TOLERANCE)[0]
             picks[best] += 1
             chosen.append((step, *runs[best], brier[best]))

@@ -71,12 +71,14 @@ def first_readings(readings: DataFrame, rows: int) -> DataFrame:
 
     Sample sizes settle which samples are reached, so only their readings are ever sorted.
     """
-    sizes = running_totals(readings.groupBy(*SAMPLE_KEY).count(), ["split"], ["sample_id"], ["count"])
+    sizes = readings.groupBy(*SAMPLE_KEY).count()
+    sizes = running_totals(sizes, ["split"], ["sample_id"], ["count"])
     is_reached = F.col("count_before") < rows
     reached = sizes.where(is_reached).select(*SAMPLE_KEY)
     if rows <= MAX_BROADCAST_SAMPLES:
         reached = F.broadcast(reached)
-    copies = readings.join(reached, list(SAMPLE_KEY), "left_semi").groupBy(*readings.columns).count()
+    candidates = readings.join(reached, list(SAMPLE_KEY), "left_semi")
+    copies = candidates.groupBy(*readings.columns).count()
     kept_copies = F.least("count", rows - F.col("count_before"))
     return (
         running_totals(copies, ["split"], ["sample_id", "row_pos"], ["count"])

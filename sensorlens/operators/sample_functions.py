@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from sensorlens.functions.series import Piecewise
 from sensorlens.operators.frames import join_blocks
 from sensorlens.operators.ranking import RANGE
-from sensorlens.operators.skew import SMALL_GROUP_ROWS, split_by_size
+from sensorlens.operators.skew import IS_LARGE, SMALL_GROUP_ROWS, flag_large_groups
 from sensorlens.operators.statistics import sample_statistics
 from sensorlens.schema import SAMPLE_KEY
 
@@ -50,8 +50,8 @@ def apply_per_sample(
     if whole_rows is None:
         whole_rows = SMALL_GROUP_ROWS if piecewise else WHOLE_SAMPLE_ROWS
     keys = list(keys)
-    short, long = split_by_size(readings, keys, whole_rows)
-    if long is not None and not piecewise:
+    flagged = flag_large_groups(readings, keys, whole_rows)
+    if flagged is not None and not piecewise:
         raise ValueError(
             f"A sample has more than {whole_rows:,} readings; pass the function as a Piecewise."
         )
@@ -75,17 +75,19 @@ def apply_per_sample(
         results = ((key, function.finish(merged(parts))) for key, parts in _samples(batches, keys))
         return _result_batches(results, keys, schema.names)
 
+    short = readings if flagged is None else flagged.where(~F.col(IS_LARGE))
     of_short = (
         short.repartition(*keys)
         .sortWithinPartitions(*keys, order)
         .select(*keys, *columns)
         .mapInPandas(call, schema)
     )
-    if long is None:
+    if flagged is None:
         return of_short
     # Copies of one reading tie in `order`; their input partition lets them part ways too.
     of_long = (
-        long.withColumn("_source", F.spark_partition_id())
+        flagged.where(IS_LARGE)
+        .withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*keys, order, "_source")
         .sortWithinPartitions(*keys, order)
         .select(*keys, *columns)
@@ -117,7 +119,8 @@ def aggregate_column(
     if own:
         output = ", ".join(f"`{name}` double" for name in own)
         function = _bundle(column, own)
-        blocks.append(apply_per_sample(readings, [column], function, output, keys, order, whole_rows))
+        applied = apply_per_sample(readings, [column], function, output, keys, order, whole_rows)
+        blocks.append(applied)
     return join_blocks(blocks, keys).select(*keys, *aggregates)
 
 

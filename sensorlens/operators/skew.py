@@ -1,7 +1,6 @@
 """Ways to keep one oversized group from landing in one task."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,36 +13,29 @@ MAX_LISTED_GROUPS = 100_000
 MAX_SALTED_KEYS = 1_000
 ROWS_PER_SALT = 100_000
 
+IS_LARGE = "_is_large"
 
-class BySize(NamedTuple):
-    """The rows of the small groups, and those of the rest: None if all groups are small."""
 
-    small: DataFrame
-    large: DataFrame | None
-
-
-def split_by_size(
+def flag_large_groups(
     frame: DataFrame,
     keys: Sequence[str],
     small_rows: int = SMALL_GROUP_ROWS,
     max_listed: int = MAX_LISTED_GROUPS,
-) -> BySize:
-    """Separate the groups that are proven to have at most `small_rows` rows, without a shuffle.
+) -> DataFrame | None:
+    """Add `IS_LARGE`, false just for groups proven to have at most `small_rows` rows.
 
-    Counting reads the key columns only, which must not be null. If there are too many large
-    groups to list, no group is vouched for and all rows come back as `large`.
+    Returns None if that holds for all. Counting reads only the key columns, which must not be
+    null, and the rows are not shuffled. With too many large groups to list, all rows are flagged.
     """
     oversized = frame.groupBy(*keys).count().where(F.col("count") > small_rows).select(*keys)
     listed = oversized.limit(max_listed + 1).toArrow()
     if listed.num_rows == 0:
-        return BySize(frame, None)
+        return None
     if listed.num_rows > max_listed:
-        return BySize(frame.limit(0), frame)
-    large_keys = F.broadcast(frame.sparkSession.createDataFrame(listed, oversized.schema))
-    return BySize(
-        frame.join(large_keys, list(keys), "left_anti"),
-        frame.join(large_keys, list(keys), "left_semi"),
-    )
+        return frame.withColumn(IS_LARGE, F.lit(True))
+    large_keys = frame.sparkSession.createDataFrame(listed, oversized.schema)
+    flags = F.broadcast(large_keys.withColumn(IS_LARGE, F.lit(True)))
+    return frame.join(flags, list(keys), "left").withColumn(IS_LARGE, F.col(IS_LARGE).isNotNull())
 
 
 def lookup(

@@ -15,7 +15,7 @@ from sensorlens.functions import statistics
 from sensorlens.functions.values import usable
 from sensorlens.operators.frames import union_all
 from sensorlens.operators.ranking import running_totals
-from sensorlens.operators.skew import SMALL_GROUP_ROWS, lookup, split_by_size
+from sensorlens.operators.skew import IS_LARGE, SMALL_GROUP_ROWS, flag_large_groups, lookup
 from sensorlens.schema import SAMPLE_KEY
 from sensorlens.session import materialize
 
@@ -25,12 +25,11 @@ class Statistic:
     """An aggregate of one column.
 
     If `aggregate` holds the values in memory, `from_counts` computes the same `result` for each
-    series from its rows of `value` and `count`, and `when_empty` is that of a series without any.
+    series from its rows of `value` and `count`.
     """
 
     aggregate: Callable[[Column], Column]
     from_counts: Callable[[DataFrame, list[str]], DataFrame] | None = None
-    when_empty: int | None = None
 
 
 def _distinct_from_counts(counts: DataFrame, series: list[str]) -> DataFrame:
@@ -61,14 +60,14 @@ STATISTICS = {
     "min": Statistic(F.min),
     "max": Statistic(F.max),
     "mean": Statistic(F.avg),
-    "nuni": Statistic(statistics.distinct_count, _distinct_from_counts, when_empty=0),
+    "nuni": Statistic(statistics.distinct_count, _distinct_from_counts),
     "median": Statistic(statistics.median, _median_from_counts),
     "approx_median": Statistic(statistics.approximate_median),
     "std": Statistic(statistics.standard_deviation),
     "skew": Statistic(statistics.skewness),
     "kurtosis": Statistic(statistics.kurtosis),
     "normaltest": Statistic(statistics.normality_p_value),
-    "num_bins": Statistic(statistics.occupied_bins, _occupied_bins_from_counts, when_empty=0),
+    "num_bins": Statistic(statistics.occupied_bins, _occupied_bins_from_counts),
 }
 
 # Output column name -> (name in STATISTICS, input column).
@@ -98,31 +97,31 @@ def sample_statistics(
     `also` adds aggregate expressions of the caller's own; they must not hold values in memory.
     """
     readings = readings.withColumns({column: usable(column) for _, column in wanted.values()})
-    aggregates = {
-        output: STATISTICS[name].aggregate(F.col(column))
-        for output, (name, column) in wanted.items()
-    } | dict(also or {})
-    aggregates = {output: aggregate.alias(output) for output, aggregate in aggregates.items()}
     by_value = {output: what for output, what in wanted.items() if STATISTICS[what[0]].from_counts}
+    flagged = flag_large_groups(readings, keys, small_rows) if by_value else None
 
-    short, long = split_by_size(readings, keys, small_rows) if by_value else (readings, None)
-    of_short = short.groupBy(*keys).agg(*aggregates.values())
-    if long is None:
-        return of_short
+    def aggregate(output: str) -> Column:
+        name, column = wanted[output]
+        values = F.col(column)
+        if flagged is not None and output in by_value:
+            values = F.when(~F.col(IS_LARGE), values)
+        return STATISTICS[name].aggregate(values).alias(output)
 
-    merged = [aggregate for output, aggregate in aggregates.items() if output not in by_value]
-    of_long = long.groupBy(*keys).agg(*merged) if merged else long.select(*keys).distinct()
-    of_long = of_long.join(_from_value_counts(long, keys, by_value), list(keys), "left")
+    aggregates = [*map(aggregate, wanted), *[own.alias(name) for name, own in (also or {}).items()]]
+    if flagged is None:
+        return readings.groupBy(*keys).agg(*aggregates)
+
+    samples = flagged.groupBy(*keys).agg(*aggregates)
+    of_long = _from_value_counts(flagged.where(IS_LARGE), keys, by_value)
     completed = {
-        output: F.coalesce(output, F.lit(STATISTICS[name].when_empty)).cast(
-            of_short.schema[output].dataType
-        )
-        for output, (name, _) in by_value.items()
+        output: F.coalesce(F.col("results")[position].cast(samples.schema[output].dataType), output)
+        for position, output in enumerate(by_value)
     }
-    return of_short.unionByName(of_long.withColumns(completed))
+    return samples.join(of_long, list(keys), "left").withColumns(completed).drop("results")
 
 
 def _from_value_counts(readings: DataFrame, keys: Sequence[str], wanted: Wanted) -> DataFrame:
+    """Per key, an array of `results` in the wanted order, null for a series without values."""
     columns = list(dict.fromkeys(column for _, column in wanted.values()))
     counts = value_counts(readings, keys, columns)
     names = list(dict.fromkeys(name for name, _ in wanted.values()))
@@ -137,6 +136,5 @@ def _from_value_counts(readings: DataFrame, keys: Sequence[str], wanted: Wanted)
         is_wanted = (F.col("name") == name) & (F.col("series") == columns.index(column))
         return F.max(F.when(is_wanted, F.col("result")))
 
-    return results.groupBy(*keys).agg(
-        *[pick(name, column).alias(output) for output, (name, column) in wanted.items()]
-    )
+    picked = F.array(*[pick(name, column) for name, column in wanted.values()])
+    return results.groupBy(*keys).agg(picked.alias("results"))

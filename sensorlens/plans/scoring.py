@@ -22,7 +22,8 @@ def score_readings(readings: DataFrame, models: FoldModels) -> DataFrame:
         raise ValueError("Machine ids are coded per training table and do not carry over.")
     uses_optional = any(name in OPTIONAL_FEATURES for name in models.features)
     features = extended_features(readings) if uses_optional else sample_features(readings)
-    unassigned = materialize(with_device_indicators(features)).withColumn("fold", F.lit(None).cast("int"))
+    inputs = materialize(with_device_indicators(features))
+    unassigned = inputs.withColumn("fold", F.lit(None).cast("int"))
     return models.score(unassigned, [*SAMPLE_KEY, "num_samples"])
 
 

@@ -17,7 +17,6 @@ from sensorlens.operators.labels import out_of_fold
 from sensorlens.plans.reports import report_path, write_reports
 from sensorlens.recipe import REPORT_CUT
 from sensorlens.schema import RUN_KEY, TEST, TRAIN, VAL
-from sensorlens.session import materialize
 from sensorlens.sources.model_store import save_models
 from sensorlens.sources.score_store import ScoreStore
 from sensorlens.sources.storage import read_table, replace_partitions
@@ -65,7 +64,8 @@ def unfinished_runs(store: ScoreStore, samples: DataFrame, runs: Sequence[Run])
     if not units:
         return list(runs)
     stored = {(family, run, split): tuple(covered) for family, run, split, covered in units}
-    wanted = {split: tuple(covered) for split, covered in samples.groupBy("split").agg(names).collect()}
+    splits = samples.groupBy("split").agg(names).collect()
+    wanted = {split: tuple(covered) for split, covered in splits}
     return [
         run
         for run in runs
@@ -121,7 +121,9 @@ def train_runs(
 
 def _save_curves(spark: SparkSession, finished: Sequence[FittedRun], output: str) -> None:
     curves = [
-        fitted.models.learning_curve(spark).withColumns(dict(zip(RUN_KEY, map(F.lit, fitted.run.key))))
+        fitted.models.learning_curve(spark).withColumns(
+            {"family": F.lit(fitted.run.family), "run": F.lit(fitted.run.number)}
+        )
         for fitted in finished
         if isinstance(fitted.models, BoostedModels)
     ]

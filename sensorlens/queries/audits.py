@@ -32,7 +32,7 @@ def approx_channel_nunique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Which names attaching labels keeps, and which it drops as unlabelled, conflicting or orphan."""
+    """Which names attaching labels keeps, and which it drops: unlabelled, conflicting or orphan."""
     tables = PumpTables(spark, folder)
     return label_coverage(tables.readings, tables.labels)
 

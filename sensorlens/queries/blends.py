@@ -10,8 +10,9 @@ from sensorlens.operators.labels import out_of_fold
 from sensorlens.plans.deciding import decide
 from sensorlens.queries.inputs import decisions, in_split, sample_entities
 from sensorlens.recipe import ENSEMBLE, TARGET_SHARE
-from sensorlens.schema import DECISIONS, TEST, TRAIN
+from sensorlens.schema import DECISIONS, LABELS, TEST, TRAIN
 from sensorlens.session import scratch_folder
+from sensorlens.sources.csv_tables import read_csv, write_csv
 from sensorlens.sources.tables import PumpTables
 
 DENSITY_PAIRS = (("gbt", "rf"), ("gbt", "gbt_entity"), ("gbt_entity", "rf"))
@@ -101,6 +102,13 @@ def blend_and_decide(spark: SparkSession, folder: str) -> DataFrame:
     return decided.select(*DECISIONS.names)
 
 
+def write_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The decisions as a receiver loads them from the exported CSV."""
+    output = scratch_folder(spark, "decisions")
+    write_csv(decisions(PumpTables(spark, folder)).select(*LABELS.names), output)
+    return read_csv(spark, output, LABELS, multi_line=True)
+
+
 def decision_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of decisions per predicted label."""
     return reconciliation.label_counts(decisions(PumpTables(spark, folder)))

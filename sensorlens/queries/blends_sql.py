@@ -73,15 +73,17 @@ RANKED_WEIGHTINGS = f"""
 WITH weightings AS (
     SELECT gbt_pct::int AS gbt_pct, unnest(generate_series(0, 100 - gbt_pct, 5))::int AS entity_pct
     FROM generate_series(0, 100, 5) AS steps(gbt_pct)
-), outcomes AS (
-    SELECT gbt_pct, entity_pct, 100 - gbt_pct - entity_pct AS rf_pct,
-        (round((gbt_pct * gbt + entity_pct * gbt_entity + rf_pct * rf) / 100, 9) > 0.4588::double)
-            = (label = 1) AS is_right
-    FROM weightings LEFT JOIN {_LABELLED} ON true
+), labelled AS {_LABELLED}, outcomes AS (
+    SELECT *, (
+        SELECT count(*) FROM labelled WHERE (label = 1) = (
+            round((gbt_pct * gbt + entity_pct * gbt_entity + rf_pct * rf) / 100, 9) > 0.4588::double
+        )
+    ) AS correct
+    FROM (SELECT *, 100 - gbt_pct - entity_pct AS rf_pct FROM weightings)
 )
-SELECT gbt_pct, entity_pct, rf_pct, count(*) FILTER (is_right) AS correct,
-    avg(is_right::int) AS micro_f1, (rank() OVER (ORDER BY correct DESC))::int AS place
-FROM outcomes GROUP BY gbt_pct, entity_pct, rf_pct
+SELECT *, correct / (SELECT nullif(count(*), 0) FROM labelled) AS micro_f1,
+    (rank() OVER (ORDER BY correct DESC))::int AS place
+FROM outcomes
 """
 
 CUT_SWEEP = f"""
@@ -104,13 +106,16 @@ SELECT count(*) AS samples, count(*) * 23900 // 52250 AS target, min(cut) AS cut
     count(*) FILTER (blend > cut) AS positives
 FROM (
     SELECT blend,
-        (SELECT list(blend ORDER BY blend DESC)[count(*) * 23900 // 52250 + 1] FROM {_DECIDED}) AS cut
+        (SELECT list(blend ORDER BY blend DESC)[count(*) * 23900 // 52250 + 1] FROM {_DECIDED})
+            AS cut
     FROM {_DECIDED}
 )
 """
 
 DECISIONS = f"SELECT sample_id, blend, label FROM {_DECIDED}"
 
+EXPORTED_DECISIONS = f"SELECT sample_id, label FROM {_DECIDED}"
+
 LABEL_COUNTS = f"""
 SELECT label, count(*) AS samples, count(*) / sum(count(*)) OVER () AS share,
     (row_number() OVER (ORDER BY count(*) DESC, label))::int AS place

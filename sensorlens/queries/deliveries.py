@@ -39,7 +39,7 @@ def infer_file_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_delivery_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored feature table after the new delivery is merged in, with what became of each row."""
+    """The stored feature table with the new delivery merged in, and what became of each row."""
     tables, output = PumpTables(spark, folder), scratch_folder(spark, "merge")
     store = feature_store(spark, f"{output}/features")
     store.replace_all(sample_features(tables.readings))

@@ -31,6 +31,7 @@ _LINES = f"""(
         WHEN len(fields) > len(header) THEN 'too_many_fields'
         WHEN {for_each(f"NOT regexp_full_match(@, {_DECIMAL})", MEASURES, " OR ")}
           OR {for_each(f"NOT regexp_full_match(@, {_INTEGER})", SWITCHES, " OR ")}
+          OR {for_each("@ IS NOT NULL AND try_cast(@ AS int) IS NULL", SWITCHES, " OR ")}
           OR fields = header THEN 'mistyped' END AS problem
     FROM (
         SELECT *, {_FIELDS}

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlens.functions import series
+from sensorlens.functions.values import usable
 from sensorlens.operators import features, screening
 from sensorlens.operators.labels import attach_labels
 from sensorlens.operators.sample_functions import aggregate_column, apply_per_sample
 from sensorlens.operators.statistics import per_channel, sample_statistics
-from sensorlens.plans.feature_tables import make_feature_tables
+from sensorlens.plans.feature_tables import DEBUG_ROWS, make_feature_tables
 from sensorlens.queries.inputs import in_split
-from sensorlens.schema import CHANNELS, TRAIN
+from sensorlens.schema import CHANNELS, MEASURES, READINGS, TRAIN
 from sensorlens.session import scratch_folder
 from sensorlens.sources.tables import PumpTables
 
@@ -32,6 +33,13 @@ def build_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
     return make_feature_tables(tables.readings, tables.labels, output)
 
 
+def head_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that the feature job's debug mode works on: the first ones of each split."""
+    readings = PumpTables(spark, folder).readings.select(*READINGS.names)
+    without_nan = readings.withColumns({measure: usable(measure) for measure in MEASURES})
+    return features.first_readings(without_nan, DEBUG_ROWS)
+
+
 def debug_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The feature tables as the job's debug mode makes them, from each split's first readings."""
     tables, output = PumpTables(spark, folder), scratch_folder(spark, "features")
@@ -112,7 +120,8 @@ def feature_label_auc(spark: SparkSession, folder: str) -> DataFrame:
     """How well each feature alone separates failed from sound pistons."""
     tables = PumpTables(spark, folder)
     train = features.sample_features(in_split(tables.readings, TRAIN))
-    return screening.feature_label_auc(attach_labels(train, tables.labels), features.NUMERIC_FEATURES)
+    labelled = attach_labels(train, tables.labels)
+    return screening.feature_label_auc(labelled, features.NUMERIC_FEATURES)
 
 
 def failure_rate_by_work_time(spark: SparkSession, folder: str) -> DataFrame:

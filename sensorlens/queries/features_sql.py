@@ -11,7 +11,7 @@ from sensorlens.queries.inputs_sql import (
     pearson,
     with_midranks,
 )
-from sensorlens.schema import CHANNELS
+from sensorlens.schema import CHANNELS, SENSOR_HEADERS
 
 SAMPLE_FEATURES = f"SELECT * FROM {FEATURES}"
 
@@ -22,6 +22,10 @@ _FIRST_READINGS = f"""(
     QUALIFY row_number() OVER (PARTITION BY split ORDER BY sample_id, row_pos) <= 200000
 )"""
 
+HEAD_READINGS = f"""
+SELECT split, sample_id, row_pos, {for_each("@", tuple(SENSOR_HEADERS))} FROM {_FIRST_READINGS}
+"""
+
 DEBUG_FEATURE_TABLES = f"SELECT * FROM {labelled(features_of(_FIRST_READINGS))}"
 
 
@@ -153,7 +157,8 @@ WITH shares AS (
     WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY score)
 )
 SELECT feature,
-    count(*) FILTER (split = 'train') AS train_count, count(*) FILTER (split = 'test') AS test_count,
+    count(*) FILTER (split = 'train') AS train_count,
+    count(*) FILTER (split = 'test') AS test_count,
     avg(score) FILTER (split = 'train') AS train_mean,
     avg(score) FILTER (split = 'test') AS test_mean,
     max(abs(gap)) AS ks

@@ -135,7 +135,7 @@ def boosting_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
     runs = []
     for number, depth, leaf_size in grid:
         tree = replace(run.learner.tree, max_depth=depth, min_leaf_samples=leaf_size)
-        runs.append(replace(run, family="search", number=number, learner=replace(run.learner, tree=tree)))
+        runs.append(Run("search", number, run.features, replace(run.learner, tree=tree), run.folds))
     best_first = Window.orderBy(F.desc("micro_f1"), "max_depth", F.desc("min_leaf_samples"))
     return (
         literal_table(spark, grid, "run int, max_depth int, min_leaf_samples int")

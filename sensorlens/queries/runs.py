@@ -7,8 +7,8 @@ from sensorlens.functions.metrics import BRIER, LOG_LOSS, ROC_AUC, micro_f1
 from sensorlens.learning.boosting import TRAINING_CUT
 from sensorlens.operators import evaluation
 from sensorlens.operators.labels import out_of_fold
-from sensorlens.recipe import F1_LOSS, REPORT_CUT
-from sensorlens.schema import RUN_KEY
+from sensorlens.recipe import ENSEMBLE, F1_LOSS, REPORT_CUT
+from sensorlens.schema import RUN_KEY, TEST
 from sensorlens.session import scratch_folder
 from sensorlens.sources.score_store import ScoreStore
 from sensorlens.sources.tables import PumpTables
@@ -27,6 +27,13 @@ def replace_run_scores(spark: SparkSession, folder: str) -> DataFrame:
     return store.load()
 
 
+def read_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The test scores of the blended runs, loaded from a store that holds other scores too."""
+    store = ScoreStore(spark, scratch_folder(spark, "scores"))
+    store.save(PumpTables(spark, folder).scores)
+    return store.load(ENSEMBLE.runs, TEST)
+
+
 def oof_micro_f1(spark: SparkSession, folder: str) -> DataFrame:
     """Every run's micro-F1 at the report cut and the training cut, and the latter as a loss."""
     metrics = [micro_f1(REPORT_CUT), micro_f1(TRAINING_CUT, "micro_f1_half"), F1_LOSS]

@@ -1,6 +1,6 @@
 """The results of `runs` in DuckDB SQL."""
 
-from sensorlens.queries.inputs_sql import AUC, OUT_OF_FOLD, share_right, with_midranks
+from sensorlens.queries.inputs_sql import AUC, OUT_OF_FOLD, PLANNED_RUNS, share_right, with_midranks
 
 REPLACED_SCORES = """
 SELECT family, run, split, sample_id, fold, score
@@ -9,6 +9,11 @@ UNION ALL
 SELECT family, run, split, sample_id, fold, score FROM rerun_scores
 """
 
+PLANNED_TEST_SCORES = f"""
+SELECT family, run, split, sample_id, fold, score
+FROM run_scores SEMI JOIN {PLANNED_RUNS} USING (family, run) WHERE split = 'test'
+"""
+
 RUN_MICRO_F1 = f"""
 SELECT family, run, count(*) AS samples, {share_right(0.46)} AS micro_f1,
     {share_right(0.5)} AS micro_f1_half, -{share_right(0.5)} AS f1_loss

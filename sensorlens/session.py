@@ -1,17 +1,27 @@
 """The Spark session and the shared folder in which jobs cut their lineage."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SMALL_FILE_SETTINGS = {
+    # Spark charges 4 MB for opening a file, which would give a task just 32 logger files.
+    "spark.sql.files.openCostInBytes": str(64 * 2**10),
+    # It would also look up each named file in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
 DEFAULT_SETTINGS = {
+    **SMALL_FILE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -72,10 +82,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def concurrently[T, R](
-    spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int = 8
-) -> list[R]:
-    """Submit independent Spark jobs side by side and return their results in order."""
+def in_background[T, R](
+    spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int
+) -> Iterator[R]:
+    """Run independent Spark jobs side by side, yielding their results in order as they come."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]
+        # Each job gets its own copy of the caller's job group and other local properties.
+        calls = [partial(inheritable_thread_target(spark)(job), item) for item in items]
+        yield from pool.map(operator.call, calls)
+
+
+def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run a few independent Spark jobs side by side and wait for all their results."""
+    return list(in_background(spark, job, items, at_once=10))

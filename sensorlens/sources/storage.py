@@ -1,25 +1,45 @@
 """Parquet tables and folder listings on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Spark writes this file last, so it tells a whole table from a half-written one.
 _COMMIT_MARKER = "_SUCCESS"
 COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# What Spark puts into a table's folder: markers, data files and partition folders.
+_TABLE_ENTRY = re.compile(r"[_.]|part-|\w+=")
+_INSPECTED_ENTRIES = 20
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its terms."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The existing paths that match a pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or []]
+    file_system, path = _locate(spark, pattern)
+    return (match.getPath().toString() for match in file_system.globStatus(path) or [])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    return bool(glob(spark, path))
+    return any(glob(spark, path))
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds something other than an earlier table, such as logger files."""
+    entries = list(islice(glob(spark, f"{path}/*"), _INSPECTED_ENTRIES))
+    foreign = [entry for entry in entries if not _TABLE_ENTRY.match(entry.rpartition("/")[2])]
+    file_system, hadoop_path = _locate(spark, path)
+    if foreign or file_system.isFile(hadoop_path):
+        raise FileExistsError(f"{path} is not an earlier table and will not be replaced.")
 
 
 def committed(spark: SparkSession, pattern: str) -> list[str]:
@@ -30,6 +50,7 @@ def committed(spark: SparkSession, pattern: str) -> list[str]:
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet table, replacing the whole of an earlier one."""
+    check_replaceable(frame.sparkSession, path)
     writer = frame.write.options(partitionOverwriteMode="static", **COMMIT_OPTIONS)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
@@ -37,7 +58,8 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions of a Parquet table that occur in `frame`, and no others."""
     # Rebalancing gives a small partition one file and still splits a large one over many tasks.
-    writer = frame.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
+    balanced = frame.hint("rebalance", *partition_by)
+    writer = balanced.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 

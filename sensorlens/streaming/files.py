@@ -8,14 +8,10 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from sensorlens.plans.scoring import score_readings
 from sensorlens.recipe import REPORT_CUT
 from sensorlens.schema import DELIVERY_SCORES
+from sensorlens.session import SMALL_FILE_SETTINGS
 from sensorlens.sources.batch_tables import AppendTable
 from sensorlens.sources.model_store import load_models
-from sensorlens.sources.sample_files import (
-    SMALL_FILE_SETTINGS,
-    Folders,
-    read_listed_lines,
-    watch_listing,
-)
+from sensorlens.sources.sample_files import Folders, read_listed_lines, watch_listing
 from sensorlens.sources.stacked import PARTITIONING, STACKED, accepted, stack
 from sensorlens.streaming.common import FILES_PER_BATCH, start, watcher
 

@@ -1,4 +1,4 @@
-"""Small pump tables full of edge cases. All content, broken lines included, is made up for tests."""
+"""Small pump tables full of edge cases. All their content is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -30,6 +30,7 @@ _NAMES = [
     *(f"{number:03x}.csv" for number in range(30)),
 ]
 
+# Logger files whose faults and free text are made up for the tests.
 FILES = {
     "a.csv": f"{HEADER}\n{LINE}\n{LINE}\n",
     "A.csv": f"\ufeff{HEADER}\r\n{LINE}\r\n\r\n{LINE}",
@@ -44,7 +45,7 @@ FILES = {
         [f"{HEADERS[1]},{HEADERS[8]}"]
         + [f"{number},1" for number in ("1e3", "-.5", "+7.", "-0.0", "NaN", '"2.5"', '""')]
         + [f"{junk},1" for junk in ("12.4.7", "1d", " 1", "Infinity", "nan", "0x1F", ".", "１")]
-        + [f"1,{switch}" for switch in ("+1", "-0", "007", "1.0", "1e0", "on", "NaN")]
+        + [f"1,{switch}" for switch in ("+1", "-0", "007", "1.0", "1e0", "on", "NaN", "9" * 10)]
     ),
     "notes.csv": "\n".join(
         [
@@ -65,6 +66,7 @@ def _readings(rng: random.Random) -> list[dict]:
         return [rng.choice(drawn) for _ in range(size)]
 
     clean = [0.0, -0.0, 0.1, 0.2, 0.3, 0.7, 1.0, 52.2, -40.0, 65535.0]
+    times = [datetime(2024, 3, 1) - timedelta(seconds=seconds) for seconds in (0, 1, 900_000)]
     rows = []
     for split, names in (("train", _NAMES[:34]), ("test", _NAMES[:8] + _NAMES[30:])):
         for name in names:
@@ -75,9 +77,7 @@ def _readings(rng: random.Random) -> list[dict]:
                 **{c: series(size, clean + rng.choice([[], [None, NAN]])) for c in schema.CHANNELS},
                 **{switch: series(size, [0, 1, None]) for switch in schema.SWITCHES},
                 "device_type": series(size, ["ZV573", "ZV252", "zv573", " ZVfd4 ", "", None]),
-                "logged_at": series(
-                    size, [None, *(datetime(2024, 3, 1) - timedelta(seconds=s) for s in (0, 1, 9e5))]
-                ),
+                "logged_at": series(size, [None, *times]),
             }
             if split == "test":
                 columns["oil_temp"] = [None] * size

@@ -14,8 +14,9 @@ def test_stages_hand_over_through_the_output_folder(spark, planted, tmp_path, mo
     monkeypatch.setattr(cli, "RUNS", QUICK_RUNS)
     monkeypatch.setattr(cli, "ENSEMBLE", QUICK_ENSEMBLE)
     labels = tmp_path / "labels.csv"
-    pd.DataFrame(planted.truth.items(), columns=["sample_file_name", "label"]).to_csv(labels, index=False)
-    folders = [f"--{split}={path}" for split, path in delivery_folders(PumpTables(spark, planted.folder)).items()]
+    pd.Series(planted.truth, name="label").to_csv(labels, index_label="sample_file_name")
+    delivery = delivery_folders(PumpTables(spark, planted.folder))
+    folders = [f"--{split}={path}" for split, path in delivery.items()]
 
     def run(*arguments, output="main"):
         cli.main([*arguments, f"--output={tmp_path / output}"])

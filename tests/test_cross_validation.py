@@ -123,7 +123,7 @@ def test_the_learning_curve_equals_scoring_the_trees_so_far(fitted, table):
     models = fitted["boosted"].models
     train = with_truth(fitted["boosted"], table).query("split == 'val'")
     for fold, booster in enumerate(models.folds):
-        for side, rows in (("train", train[train.fold != fold]), ("valid", train[train.fold == fold])):
+        for side, rows in train.groupby(np.where(train.fold == fold, "valid", "train")):
             for rounds, point in enumerate(booster.curve[: booster.rounds], start=1):
                 scores = replace(booster, rounds=rounds).predict(encode(models.binning, rows))
                 share_right = np.mean((scores > 0.5) == rows.label)
@@ -158,9 +158,10 @@ def test_training_without_labelled_samples_is_refused(spark, table):
 
 
 def test_bins_are_even_and_keep_rare_values_apart(spark):
-    frame = spark.range(1000).selectExpr("id * id AS skewed", "int(id > 0) AS flag", "id % 7 AS code")
+    frame = spark.range(1000).selectExpr("id * id skewed", "int(id > 0) flag", "id % 7 code")
     numeric = fit_numeric_bins(frame, ["skewed", "flag"], max_bins=10)
-    assert np.bincount(numeric["skewed"].encode(np.arange(1000.0) ** 2)).tolist() == [0] + [100] * 10
+    sizes = np.bincount(numeric["skewed"].encode(np.arange(1000.0) ** 2))
+    assert sizes.tolist() == [0] + [100] * 10
     assert numeric["flag"].encode(np.array([np.nan, 0, 1, 9])).tolist() == [0, 1, 2, 2]
     codes = fit_category_bins(frame, ["code"], max_bins=6)["code"]
     assert codes.encode(np.array([0, 5, 6, 99, np.nan])).tolist() == [1, 6, 0, 0, 0]

@@ -30,7 +30,8 @@ def test_pooling_ranks_by_train_frequency_alone(spark):
     rows = [(str(number), *value) for number, value in enumerate(values)]
     samples = spark.createDataFrame(rows, "sample_id string, split string, kind string")
     pooled = pool_levels(samples, "kind", max_levels=4).select("kind", "train_samples", "level")
-    assert set(pooled.collect()) == {("b", 2, 0), ("c", 2, 1), ("a", 1, 2), ("d", 1, 2), ("z", 0, 3)}
+    expected = {("b", 2, 0), ("c", 2, 1), ("a", 1, 2), ("d", 1, 2), ("z", 0, 3)}
+    assert set(pooled.collect()) == expected
 
 
 @pytest.mark.parametrize("tables", ["awkward_tables", "pump_tables"])
@@ -40,7 +41,7 @@ def test_stratified_folds_cover_and_balance_every_label(spark, many_partitions,
     train = run_sql(features_sql.FEATURE_TABLES, folder).to_pandas().query("split == 'train'")
     for plan in encodings.FOLD_PLANS:
         dealt = folds[(folds.n_folds == plan.count) & (folds.split_seed == plan.seed)]
-        assert sorted(zip(dealt.sample_id, dealt.label)) == sorted(zip(train.sample_id, train.label))
+        assert len(dealt) == len(train) == len(dealt.merge(train, validate="one_to_one"))
         for _, of_label in dealt.groupby("label"):
             sizes = np.bincount(of_label.fold, minlength=plan.count)
             assert len(sizes) == plan.count and np.ptp(sizes) <= 1

@@ -41,7 +41,8 @@ def test_only_the_train_feature_table_has_a_label(spark, awkward_tables, tmp_pat
 
 
 def test_merging_a_delivery_again_changes_no_feature(spark, awkward_tables, tmp_path):
-    tables, store = PumpTables(spark, awkward_tables), feature_tables.feature_store(spark, str(tmp_path))
+    tables = PumpTables(spark, awkward_tables)
+    store = feature_tables.feature_store(spark, str(tmp_path))
     delivered = tables.readings.where("row_pos < 3")
     first, second = (feature_tables.merge_delivery(store, delivered) for _ in range(2))
     assert_same_rows(second, first.replace("inserted", "replaced", "action"))
@@ -51,12 +52,15 @@ def test_merging_a_delivery_again_changes_no_feature(spark, awkward_tables, tmp_
 def test_decisions_are_exported_and_reported_on(spark, awkward_tables, tmp_path, compare):
     tables = PumpTables(spark, awkward_tables)
     decide(tables.scores, str(tmp_path), earlier=tables.earlier_decisions if compare else None)
-    exported, expected = read_exported(tmp_path / "decisions"), run_sql(blends_sql.DECISIONS, awkward_tables)
+    exported = read_exported(tmp_path / "decisions")
+    expected = run_sql(blends_sql.EXPORTED_DECISIONS, awkward_tables).to_pandas()
     assert list(exported.columns) == ["sample_file_name", "label"]
-    assert dict(exported.to_numpy()) == dict(expected.to_pandas()[["sample_id", "label"]].to_numpy())
+    assert sorted(exported.to_numpy().tolist()) == sorted(expected.to_numpy().tolist())
 
     reports = {
-        "incomplete_samples": f"FROM ({blends_sql.FAMILY_MEANS}) WHERE split = 'test' AND missing_runs > 0",
+        "incomplete_samples": (
+            f"FROM ({blends_sql.FAMILY_MEANS}) WHERE split = 'test' AND missing_runs > 0"
+        ),
         "family_correlation": blends_sql.FAMILY_CORRELATIONS,
         "label_counts": blends_sql.LABEL_COUNTS,
     }
@@ -65,7 +69,8 @@ def test_decisions_are_exported_and_reported_on(spark, awkward_tables, tmp_path,
         reports["unmatched_names"] = blends_sql.UNMATCHED_NAMES
     assert {path.name for path in (tmp_path / "reports").iterdir()} == set(reports)
     for name, sql in reports.items():
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/reports/{name}"), run_sql(sql, awkward_tables))
+        report = spark.read.parquet(f"{tmp_path}/reports/{name}")
+        assert_same_rows(report, run_sql(sql, awkward_tables))
 
 
 def test_training_resumes_after_a_run_was_half_saved(spark, planted, tmp_path, monkeypatch):
@@ -105,13 +110,16 @@ def test_end_to_end_resumes_at_the_first_unfinished_stage(spark, planted, tmp_pa
     def run():
         arguments = tables.labels, str(tmp_path), tables.readings, QUICK_RUNS, QUICK_ENSEMBLE
         decisions = run_all(spark, folders, *arguments).toArrow()
-        return decisions, [stored_files(tmp_path / stage) for stage in ("stacked", "features", "scores")]
+        stages = "stacked", "features", "scores"
+        return decisions, [stored_files(tmp_path / stage) for stage in stages]
 
     decisions, written = run()
-    assert len(decisions) == len(read_exported(tmp_path / "decisions")) == TEST_SAMPLES + DELIVERED_PER_SPLIT
+    exported = read_exported(tmp_path / "decisions")
+    assert len(decisions) == len(exported) == TEST_SAMPLES + DELIVERED_PER_SPLIT
     truth = [planted.truth[name] for name in decisions["sample_id"].to_pylist()]
     assert pairwise_auc(truth, decisions["blend"]) > 0.8
-    resent = pd.read_parquet(tmp_path / "features" / "test").set_index("sample_id").loc["test-3.csv"]
+    features = pd.read_parquet(tmp_path / "features" / "test")
+    resent = features.set_index("sample_id").loc["test-3.csv"]
     assert (resent.work_time, resent.num_samples) == (812.5, 1)
     assert len(pd.read_parquet(tmp_path / "reports" / "learning_curves")) == 2 * 9
 

@@ -67,14 +67,15 @@ def test_early_stopping_on_loss(spark, planted):
     curve = models.early_stopping_on_loss(spark, planted.folder).toPandas().sort_values("round")
     assert set(curve.fold) == set(range(10)) and curve.loss.between(-1, 0).all()
     assert_stopped_by_patience(curve.assign(gain=-curve.loss), ["gain"], patience=50)
-    assert all((fold.best_round == best_rounds(-fold.loss)).all() for _, fold in curve.groupby("fold"))
+    for _, fold in curve.groupby("fold"):
+        assert (fold.best_round == best_rounds(-fold.loss)).all()
     assert curve[curve.kept].loss.mean() < -0.75
 
 
 def test_grouped_cross_validation(spark, planted):
     scores = models.cv_grouped_by_entity(spark, planted.folder).toPandas()
     keys = run_sql(encodings_sql.ENTITY_IDS, planted.folder).to_pandas().query("split == 'train'")
-    assert sorted(zip(scores.sample_id, scores.entity_key)) == sorted(zip(keys.sample_id, keys.entity_key))
+    assert len(scores) == len(keys) == len(scores.merge(keys, validate="one_to_one"))
     assert scores.groupby("entity_key").fold.nunique().max() == 1
     assert np.ptp(scores.groupby("fold").entity_key.nunique().to_numpy()) <= 1
     assert (scores.label == scores.sample_id.map(planted.truth)).all()
@@ -90,7 +91,8 @@ def test_feature_set_comparison(spark, planted):
 
 def test_parameter_search(spark, planted):
     rows = models.boosting_parameter_search(spark, planted.folder).collect()
-    assert sorted(row[:3] for row in rows) == [(d, n, TRAIN_SAMPLES) for d in (4, 6) for n in (20, 50)]
+    assert sorted(row[:2] for row in rows) == [(4, 20), (4, 50), (6, 20), (6, 50)]
+    assert {row.samples for row in rows} == {TRAIN_SAMPLES}
     best = max(rows, key=lambda row: (row.micro_f1, -row.max_depth, row.min_leaf_samples))
     assert [row for row in rows if row.chosen] == [best]
     assert min(row.auc for row in rows) > GOOD_AUC
@@ -102,7 +104,8 @@ def test_feature_importance(spark, planted):
     assert ranking.place.tolist() == list(range(1, 40))
     assert ranking.importance.is_monotonic_decreasing
     assert ranking.importance.sum() == pytest.approx(1)
-    assert set(ranking.feature[:4]) == {"work_time", "min_oil_temp", "max_oil_temp", "mean_oil_temp"}
+    causes = {"work_time", "min_oil_temp", "max_oil_temp", "mean_oil_temp"}
+    assert set(ranking.feature[:4]) == causes
     assert ranking.set_index("feature").importance["device_type_6"] == 0
 
 

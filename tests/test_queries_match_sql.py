@@ -34,6 +34,7 @@ SQL = {
     features.sample_features: features_sql.SAMPLE_FEATURES,
     features.extended_sample_features: features_sql.EXTENDED_FEATURES,
     features.build_feature_tables: features_sql.FEATURE_TABLES,
+    features.head_readings: features_sql.HEAD_READINGS,
     features.debug_feature_tables: features_sql.DEBUG_FEATURE_TABLES,
     features.channel_median: features_sql.CHANNEL_MEDIANS,
     features.channel_std: features_sql.CHANNEL_DEVIATIONS,
@@ -54,6 +55,7 @@ SQL = {
     encodings.entity_fold_leakage: encodings_sql.FOLD_LEAKAGE,
     encodings.cv_entity_rate_baseline: encodings_sql.ENTITY_RATE_SCORES,
     runs.replace_run_scores: runs_sql.REPLACED_SCORES,
+    runs.read_scores: runs_sql.PLANNED_TEST_SCORES,
     runs.oof_micro_f1: runs_sql.RUN_MICRO_F1,
     runs.oof_roc_auc: runs_sql.RUN_AUC,
     runs.fold_metrics: runs_sql.FOLD_METRICS,
@@ -67,6 +69,7 @@ SQL = {
     blends.threshold_sweep: blends_sql.CUT_SWEEP,
     blends.threshold_for_count: blends_sql.CUT_FOR_COUNT,
     blends.blend_and_decide: blends_sql.DECISIONS,
+    blends.write_decisions: blends_sql.EXPORTED_DECISIONS,
     blends.decision_label_counts: blends_sql.LABEL_COUNTS,
     blends.decision_diff: blends_sql.CHANGED_DECISIONS,
     blends.decision_key_audit: blends_sql.UNMATCHED_NAMES,

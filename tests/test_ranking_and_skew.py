@@ -5,8 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorlens.operators.ranking import RANGE, running_totals, top, with_position
-from sensorlens.operators.skew import lookup, split_by_size
-from tests.support import assert_same_rows
+from sensorlens.operators.skew import IS_LARGE, flag_large_groups, lookup
+from tests.support import assert_same_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -49,17 +49,16 @@ def test_top_numbers_its_rows(skewed):
     assert [tuple(row) for row in rows] == [(1199, 200, 1), (1399, 200, 2)]
 
 
-def test_split_by_size_separates_exactly_the_large_groups(skewed):
-    small, large = split_by_size(skewed, ["key"], small_rows=10)
-    assert_same_rows(large.select(skewed.columns), skewed.where("key = 0"))
-    assert_same_rows(small.select(skewed.columns), skewed.where("key > 0"))
-    assert split_by_size(skewed, ["key"], small_rows=1000).large is None
+def test_exactly_the_large_groups_are_flagged(skewed):
+    expected = skewed.select("key", "id", (F.col("key") == 0).alias(IS_LARGE))
+    assert_same_rows(flag_large_groups(skewed, ["key"], small_rows=10), expected)
+    assert flag_large_groups(skewed, ["key"], small_rows=1000) is None
 
 
 def test_too_many_large_groups_are_not_broadcast(skewed):
-    small, large = split_by_size(skewed, ["key"], small_rows=9, max_listed=200)
-    assert small.count() == 0
-    assert large is skewed
+    flagged = flag_large_groups(skewed, ["key"], small_rows=10, max_listed=0)
+    assert flagged.where(IS_LARGE).count() == 3000
+    assert "Broadcast" not in physical_plan(flagged)
 
 
 def test_lookup_equals_a_left_join_and_spreads_the_hot_key(spark, skewed):

@@ -22,7 +22,8 @@ readings_values = st.one_of(st.just(np.nan), st.integers(-5, 5).map(float))
 
 @pytest.fixture
 def readings(spark):
-    rows = [("train", "a", 5, 4.0), ("train", "a", 2, None), ("train", "a", 3, 1.0), ("test", "a", 0, 9.0)]
+    rows = [("train", "a", 5, 4.0), ("train", "a", 2, None), ("train", "a", 3, 1.0)]
+    rows.append(("test", "a", 0, 9.0))
     return spark.createDataFrame(rows, "split string, sample_id string, row_pos long, x double")
 
 

@@ -36,7 +36,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_job_settings_are_temporary_and_yield_to_the_users(spark):
-    unset, chosen = "spark.sql.files.openCostInBytes", "spark.sql.shuffle.partitions"
+    unset, chosen = "spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"
     with session_settings(spark, {unset: "1", chosen: "99"}):
         assert (spark.conf.get(unset), spark.conf.get(chosen)) == ("1", "8")
     assert (spark.conf.get(unset, None), spark.conf.get(chosen)) == (None, "8")

@@ -17,6 +17,7 @@ from sensorlens.sources.batch_tables import AppendTable, UpsertTable
 from sensorlens.sources.sample_files import read_lines, split_folders, unpack_files
 from sensorlens.sources.score_store import ScoreStore
 from sensorlens.sources.stacked import accepted, stack
+from sensorlens.sources.storage import write_table
 from sensorlens.sources.tables import PumpTables
 from tests.awkward_tables import FILES, HEADER, LINE
 from tests.support import assert_same_rows, run_sql
@@ -58,10 +59,11 @@ def test_csv_keeps_awkward_text_and_every_digit(spark, tmp_path):
     table = spark.createDataFrame(rows, "sample_id string, mean_oil_temp double").coalesce(1)
     csv_tables.write_csv(table, str(tmp_path))
     assert next(tmp_path.glob("part-*")).read_text().startswith("sample_file_name,mean_液压油温\n")
-    assert csv_tables.read_csv(spark, str(tmp_path), table.schema, multi_line=True).collect() == rows
+    loaded = csv_tables.read_csv(spark, str(tmp_path), table.schema, multi_line=True)
+    assert loaded.collect() == rows
 
 
-@pytest.mark.parametrize("text", ["label,sample_file_name\n1,0\n", "sample_file_name,label\na,yes\n"])
+@pytest.mark.parametrize("text", ["label,sample_file_name\n1,0", "sample_file_name,label\na,yes"])
 def test_csv_with_another_header_or_a_mistyped_value_fails(spark, tmp_path, text):
     (tmp_path / "labels.csv").write_text(text)
     with pytest.raises(JOB_FAILURE):
@@ -78,12 +80,22 @@ def test_untyped_csv_gets_inferred_types_and_our_column_names(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("write", [write_table, csv_tables.write_csv])
+def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path, write):
+    (tmp_path / "a.csv").write_text(HEADER)
+    for path in (tmp_path, tmp_path / "a.csv"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "a.csv").read_text() == HEADER
+
+
 def test_loading_a_run_opens_no_other_runs_files(spark, tmp_path):
     rows = [("rf", run, split, "a", None, 0.5) for run in (1, 2) for split in ("val", "test")]
     store = ScoreStore(spark, str(tmp_path / "scores"))
     assert store.load().collect() == []
     for _ in range(2):
         store.save(spark.createDataFrame(rows, SCORES))
+    # The damage is made up for the test: reading any of these files would fail.
     for path in tmp_path.rglob("part-*"):
         if "run=1/split=test" not in str(path):
             path.write_text("damaged on purpose")
@@ -114,7 +126,7 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(spark, upserts, tmp_p
 
 def test_a_failed_upsert_leaves_the_old_table(spark, upserts):
     upserts.replace_all(spark.createDataFrame([("0", 7)], "key string, value int"))
-    rows = spark.range(4, numPartitions=4).selectExpr("string(id) AS key", "int(6 / (3 - id)) AS value")
+    rows = spark.range(4, numPartitions=4).selectExpr("string(id) key", "int(6 / (3 - id)) value")
     with pytest.raises(JOB_FAILURE):
         upserts.upsert(rows)
     assert upserts.read().collect() == [("0", 7)]

@@ -12,7 +12,7 @@ from sensorlens.schema import CHANNELS, READINGS, SAMPLE_KEY
 from sensorlens.sources.tables import PumpTables
 from tests.support import assert_same_rows, physical_plan, run_sql
 
-NAMES = ("min", "max", "mean", "nuni", "median", "std", "skew", "kurtosis", "num_bins", "normaltest")
+NAMES = "min max mean nuni median std skew kurtosis num_bins normaltest".split()
 WORKED_CASES = [
     (
         [1, 2, 2, 3, 5, 8, 13, 21, 34, 55],
@@ -34,7 +34,8 @@ def statistics_of(spark, all_series, small_rows):
         for value in series
     ]
     frame = spark.createDataFrame(rows, "key int, x double").repartition(3)
-    result = sample_statistics(frame, per_channel(NAMES, ["x"]), keys=["key"], small_rows=small_rows)
+    wanted = per_channel(NAMES, ["x"])
+    result = sample_statistics(frame, wanted, keys=["key"], small_rows=small_rows)
     return [dict(zip(NAMES, row[1:])) for row in sorted(result.collect())]
 
 
@@ -77,7 +78,7 @@ def test_normality_rejects_about_five_percent_of_normal_samples(spark):
 
 
 @pytest.mark.parametrize("rows", [1, 77, 10**9])
-def test_first_readings_cut_each_split_at_the_exact_row(spark, many_partitions, awkward_tables, rows):
+def test_first_readings_end_at_the_exact_row(spark, many_partitions, awkward_tables, rows):
     readings = PumpTables(spark, awkward_tables).readings.select(*READINGS.names)
     expected = f"""
         SELECT split, sample_id, row_pos FROM (FROM pump_readings UNION ALL FROM pump_readings)

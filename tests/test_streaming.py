@@ -1,6 +1,7 @@
 """Streams end with the batch result, however their input is cut up and whenever they restart."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -43,7 +44,8 @@ def run_with_a_crash(monkeypatch):
         raise RuntimeError("stopped on purpose")
 
     def run(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="purpose"):
+        crash = pytest.raises(StreamingQueryException, match="on purpose")
+        with monkeypatch.context() as patch, crash:
             patch.setattr(AppendTable, "write", write_and_die)
             start().awaitTermination()
         start().awaitTermination()
@@ -75,8 +77,9 @@ def feed(spark, awkward_tables, tmp_path, run_with_a_crash):
     return run
 
 
-def test_features(spark, awkward_tables, feed, output):
-    feed("pump_readings", LOGGED_READINGS, lambda stream: readings.start_features(stream, output))
+def test_features_of_short_and_long_samples(spark, awkward_tables, feed, output):
+    start = partial(readings.start_features, output=output, early_rows=10)
+    feed("pump_readings", LOGGED_READINGS, start)
     expected = run_sql(features_sql.SAMPLE_FEATURES, awkward_tables)
     assert_same_rows(readings.features_table(spark, output).read(), expected)
 
@@ -95,10 +98,11 @@ def test_run_metrics(spark, awkward_tables, feed, output):
 
 
 def test_decisions_come_once_with_their_last_score(spark, awkward_tables, feed, output):
-    inbox, restart = feed("run_scores", SCORES, lambda stream: scores.start_decisions(stream, output))
+    inbox, restart = feed("run_scores", SCORES, partial(scores.start_decisions, output=output))
     (inbox / "sent-again.parquet").write_bytes((inbox / "0.parquet").read_bytes())
     restart().awaitTermination()
-    table, expected = scores.decisions_table(spark, output), run_sql(blends_sql.DECISIONS, awkward_tables)
+    table = scores.decisions_table(spark, output)
+    expected = run_sql(blends_sql.DECISIONS, awkward_tables)
     assert table.batches() == [0, 1, 2, 3]
     assert_same_rows(table.read([2]), expected)
     assert_same_rows(table.read(), expected)
@@ -137,7 +141,8 @@ def test_stacking(spark, awkward_tables, feed_files, output):
 def test_scoring_equals_scoring_in_one_batch(spark, awkward_tables, feed_files, output, tmp_path):
     run = Run("rf", 1, FEATURE_SETS["onehot"], forest(seed=1, trees=5), Folds(2))
     models = str(tmp_path / "models")
-    save_models(spark, fit_run(training_samples(PumpTables(spark, awkward_tables)), run).models, models)
+    samples = training_samples(PumpTables(spark, awkward_tables))
+    save_models(spark, fit_run(samples, run).models, models)
     folders = feed_files(lambda folders: files.start_scoring(spark, folders, models, output))
     at_once = score_files(spark, folders, models, str(tmp_path / "batch"))
     expected = at_once.withColumn("warning", at_once.predicted == 1).drop("predicted")

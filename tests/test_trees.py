@@ -80,14 +80,16 @@ def test_a_grove_equals_exhaustive_search_tree_by_tree(seed, settings):
 def test_the_leaf_limit_holds_for_each_tree_of_a_grove():
     bins, derivatives = make_rows(0)
     settings = replace(SETTINGS, max_leaves=5, max_depth=None, min_split_gain=0)
-    grove = grow_grove(bins, derivatives, np.ones((2, 400), bool), np.array([[0, 1], [2, 3]]), settings)
+    drawn, columns = np.ones((2, len(bins)), bool), np.array([[0, 1], [2, 3]])
+    grove = grow_grove(bins, derivatives, drawn, columns, settings)
     nodes = np.frombuffer(grove, NODE)
     assert np.bincount(nodes["tree"][nodes["left"] == np.arange(len(nodes))]).tolist() == [5, 5]
 
 
 def test_a_grove_without_rows_adds_nothing():
     bins, derivatives = make_rows(0)
-    grove = grow_grove(bins[:0], derivatives[:, :0], np.ones((1, 0), bool), np.array([[3]]), SETTINGS)
+    drawn, columns = np.ones((1, 0), bool), np.array([[3]])
+    grove = grow_grove(bins[:0], derivatives[:, :0], drawn, columns, SETTINGS)
     assert not trees.tree_outputs(grove, bins).any()
 
 
