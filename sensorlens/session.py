@@ -27,6 +27,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Boosting takes a checkpoint every few passes; Spark drops those no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Python workers reuse the memory of NumPy's temporaries instead of mapping it anew each time.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(256 * 2**20),
     # Recording the Python call site of every column expression slows wide plans down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

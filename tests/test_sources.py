@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorlens.operators import parsing
 from sensorlens.queries import deliveries_sql
 from sensorlens.queries.inputs import delivery_folders
 from sensorlens.schema import LABELS, SCORES
@@ -43,6 +44,14 @@ def test_files_read_in_blocks_equal_files_read_whole(spark, many_partitions, awk
         assert_same_rows(readings, run_sql(deliveries_sql.STACKED_READINGS, awkward_tables))
 
 
+def test_audits_of_files_in_pieces_equal_those_of_whole_files(spark, awkward_tables):
+    files = PumpTables(spark, awkward_tables).files
+    for size in (1, 60):
+        audit, types = parsing.audit_files(files, size), parsing.infer_column_types(files, size)
+        assert_same_rows(audit, run_sql(deliveries_sql.FILE_AUDIT, awkward_tables))
+        assert_same_rows(types, run_sql(deliveries_sql.INFERRED_TYPES, awkward_tables))
+
+
 def test_a_long_file_keeps_its_line_order_across_blocks(spark, tmp_path):
     lines = [LINE.replace("812.5", str(number)) for number in range(2000)]
     (tmp_path / "long.csv").write_text("\n" * 9000 + "\n\n".join([HEADER, *lines]))
