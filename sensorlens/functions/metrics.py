@@ -1,7 +1,7 @@
 """Metrics of a score against a 0/1 label."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ class Metric:
     """
 
     name: str
-    rule: Callable[[Column, Column], Column] | None
+    rule: Callable[[Column, Column], Column] | None = field(repr=False)
     higher_is_better: bool
 
 

@@ -74,7 +74,7 @@ class Fit:
 class Layout:
     """How the training rows are spread over tasks."""
 
-    min_task_rows: int = 500
+    min_task_rows: int = 2_000
     max_task_rows: int = 250_000
     # One task adds up at most this many partial sums of a grove; more take another shuffle.
     fan_in: int = 64

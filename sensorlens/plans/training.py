@@ -1,10 +1,11 @@
 """Train a list of runs into a score store, going on where an earlier attempt stopped."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.functions.metrics import ROC_AUC, micro_f1
@@ -54,24 +55,35 @@ def model_inputs(samples: DataFrame, runs: Sequence[Run]) -> DataFrame:
     return encoded.withColumn("entity_key", entity_key())
 
 
-def unfinished_runs(store: ScoreStore, samples: DataFrame, runs: Sequence[Run]) -> list[Run]:
-    """The runs whose stored scores do not cover exactly these train and test samples.
+def _names() -> Column:
+    """An aggregate that tells sets of sample names apart without a join: count and checksum."""
+    return F.struct(F.count("*"), F.bit_xor(F.xxhash64("sample_id"))).alias("names")
 
-    Names are compared by their number and a checksum, so the check needs no join.
-    """
-    names = F.struct(F.count("*"), F.bit_xor(F.xxhash64("sample_id")))
-    units = store.load([run.key for run in runs]).groupBy(*RUN_KEY, "split").agg(names).collect()
-    if not units:
-        return list(runs)
-    stored = {(family, run, split): tuple(covered) for family, run, split, covered in units}
-    splits = samples.groupBy("split").agg(names).collect()
-    wanted = {split: tuple(covered) for split, covered in splits}
-    return [
-        run
-        for run in runs
-        if stored.get((*run.key, VAL)) != wanted.get(TRAIN)
-        or stored.get((*run.key, TEST)) != wanted.get(TEST)
-    ]
+
+class Expectation:
+    """What the score store must hold for runs on these samples to count as finished."""
+
+    def __init__(self, samples: DataFrame) -> None:
+        values = F.bit_xor(F.xxhash64(*sorted(samples.columns))).alias("values")
+        splits = samples.groupBy("split").agg(_names(), values).collect()
+        self._names = {row.split: tuple(row.names) for row in splits}
+        self._values = sorted((row.split, row["values"]) for row in splits)
+
+    def origin(self, run: Run) -> str:
+        """A checksum of the run's settings and the samples' values. Metrics count by name."""
+        return hashlib.sha256(repr((run, self._values)).encode()).hexdigest()[:16]
+
+    def unfinished(self, store: ScoreStore, runs: Sequence[Run]) -> list[Run]:
+        """The runs whose stored scores are missing, incomplete or of another origin."""
+        scores = store.load_with_origin([run.key for run in runs])
+        units = scores.groupBy(*RUN_KEY, "split", "origin").agg(_names()).collect()
+        stored = {unit[:-1]: tuple(unit.names) for unit in units}
+
+        def is_finished(run: Run) -> bool:
+            val, test = (stored.get((*run.key, split, self.origin(run))) for split in (VAL, TEST))
+            return bool(val) and (val, test) == (self._names.get(TRAIN), self._names.get(TEST))
+
+        return [run for run in runs if not is_finished(run)]
 
 
 def fit_run(samples: DataFrame, run: Run) -> FittedRun:
@@ -90,22 +102,24 @@ def train_runs(
     """Cross-validate the runs on stored or materialized feature rows and save their scores.
 
     Each run is saved as soon as it is done and replaces only its own earlier scores. With
-    `resume`, runs that are already stored whole are not fitted again; pass False after changing
-    a run's settings or the samples' values. Boosted runs also leave their learning curves, and
-    with `keep_models` every fitted run leaves its fold models at `models_path`.
+    `resume`, a run is not fitted again if it is stored whole, from the same settings and samples.
+    Boosted runs also leave their learning curves, and with `keep_models` every fitted run leaves
+    its fold models at `models_path`.
     """
     spark = samples.sparkSession
-    store = score_store(spark, output)
-    pending = unfinished_runs(store, samples, runs) if resume else list(runs)
+    store, expected = score_store(spark, output), Expectation(samples)
+    pending = expected.unfinished(store, runs) if resume else list(runs)
     logger.info("Fitting %d of %d runs", len(pending), len(runs))
     models = {}
     for finished in cross_validate(model_inputs(samples, pending), pending):
         # Scores go last, because they are what marks a run as finished.
         _save_curves(spark, finished, output)
-        for fitted in finished if keep_models else ():
-            save_models(spark, fitted.models, models_path(output, fitted.run))
-        store.save(union_all(fitted.scores for fitted in finished))
-        models |= {fitted.run.key: fitted.models for fitted in finished}
+        for fitted in finished:
+            models[fitted.run.key] = fitted.models
+            if keep_models:
+                save_models(spark, fitted.models, models_path(output, fitted.run))
+        tagged = (f.scores.withColumn("origin", F.lit(expected.origin(f.run))) for f in finished)
+        store.save(union_all(tagged))
 
     scores = store.load([run.key for run in runs])
     report = evaluate(

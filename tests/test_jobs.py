@@ -13,6 +13,7 @@ from sensorlens.plans.end_to_end import run_all
 from sensorlens.queries import blends_sql
 from sensorlens.queries.inputs import delivery_folders, training_samples
 from sensorlens.schema import FEATURES
+from sensorlens.session import materialize
 from sensorlens.sources.score_store import ScoreStore
 from sensorlens.sources.tables import PumpTables
 from tests.awkward_tables import HEADER, LINE
@@ -96,9 +97,16 @@ def test_training_resumes_after_a_run_was_half_saved(spark, planted, tmp_path, m
     assert all(row.micro_f1 > 0.7 for row in resumed.report.collect())
 
     store = training.score_store(spark, str(tmp_path))
-    assert training.unfinished_runs(store, samples, runs) == []
+    expected = training.Expectation(samples)
+    assert expected.unfinished(store, runs) == []
+    reseeded = replace(runs[0], folds=Folds(2, 99))
+    assert expected.unfinished(store, [reseeded, runs[1]]) == [reseeded]
     renamed = samples.replace("test-0.csv", "other.csv", "sample_id")
-    assert training.unfinished_runs(store, renamed, runs) == runs
+    relabelled = samples.withColumn("label", 1 - samples.label)
+    for changed in (renamed, relabelled):
+        assert training.Expectation(changed).unfinished(store, runs) == runs
+    store.save(materialize(store.load_with_origin([runs[2].key]).where("sample_id > 'test-1'")))
+    assert expected.unfinished(store, runs) == [runs[2]]
 
 
 def test_end_to_end_resumes_at_the_first_unfinished_stage(spark, planted, tmp_path):
