@@ -1,11 +1,12 @@
 """The Spark jobs of boosting. Each serves all folds of all runs that are being trained.
 
-They work on a table with one row per fit and train sample: the sample's bins, label and margin.
+They work on a table of blocks, each with the bins, labels and margins of some samples for one fit.
 Tasks sum gradients over their share of the rows, a shuffle brings each grove's sums together, and
 its trees are split there. Only trees and metrics ever leave the executors.
 """
 
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -14,7 +15,6 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pandas.util import hash_array
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
@@ -34,7 +34,8 @@ from sensorlens.learning.trees import (
 from sensorlens.operators.evaluation import evaluate
 from sensorlens.session import concurrently, materialize
 
-_ROW_COLUMNS = "fit long, label byte, held_out boolean, draw long, margin long, bins binary"
+# A block's `lot` is a pseudo-random number from 0 to below 1 that decides on its partition.
+_BLOCK_COLUMNS = "fit long, lot double, block binary"
 _SCORE_COLUMNS = "fit long, item long, label byte, score double"
 
 # Fit -> finished groves that its stored margins do not include yet.
@@ -74,6 +75,7 @@ class Fit:
 class Layout:
     """How the training rows are spread over tasks."""
 
+    block_rows: int = 1_000
     min_task_rows: int = 2_000
     max_task_rows: int = 250_000
     # One task adds up at most this many partial sums of a grove; more take another shuffle.
@@ -81,8 +83,9 @@ class Layout:
 
     def partitions(self, rows: int, cores: int) -> int:
         """Enough partitions to bound a task's memory and, if the rows allow, to fill the cores."""
-        worthwhile = min(cores, math.ceil(rows / self.min_task_rows))
-        return max(worthwhile, math.ceil(rows / self.max_task_rows))
+        needed = math.ceil(rows / self.max_task_rows)
+        in_full_waves = cores * math.ceil(needed / cores)
+        return max(needed, min(in_full_waves, math.ceil(rows / self.min_task_rows)))
 
 
 class _Share(NamedTuple):
@@ -108,22 +111,20 @@ class _Share(NamedTuple):
                 margin = margin + step
                 yield margin
 
-    def to_batch(self, fit: int) -> pa.RecordBatch:
-        rows, width = self.bins.shape
-        bins = pa.Array.from_buffers(pa.binary(width), rows, [None, pa.py_buffer(self.bins)])
-        columns = self._asdict() | {"bins": bins.cast(pa.binary())}
-        return pa.record_batch({"fit": np.full(rows, fit), **columns})
+    def blocks(self, fit: int, size: int) -> pa.RecordBatch:
+        starts = range(0, len(self.label), size)
+        blocks = [pickle.dumps([column[at : at + size] for column in self]) for at in starts]
+        lots = self.draw[::size] % 2**32 / 2**32
+        return pa.record_batch({"fit": np.full(len(lots), fit), "lot": lots, "block": blocks})
 
 
 def _shares(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Share]]:
-    batches = list(batches)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches)
-    for fit in pc.unique(table["fit"]).to_pylist():
-        rows = table.filter(pc.equal(table["fit"], fit))
-        bins = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(len(rows), -1)
-        yield fit, _Share(*(rows[name].to_numpy() for name in _Share._fields[:-1]), bins)
+    blocks = defaultdict(list)
+    for batch in batches:
+        for row in batch.to_pylist():
+            blocks[row["fit"]].append(pickle.loads(row["block"]))
+    for fit, of_fit in blocks.items():
+        yield fit, _Share(*map(np.concatenate, zip(*of_fit)))
 
 
 def _area_under_curve(fit: int, item: int, labels_by_margin: Tally) -> float:
@@ -147,7 +148,7 @@ class TrainingRows:
                     held_out = batch[fit.fold_column].to_numpy() == fit.fold
                     margin = np.full(len(label), fit.base_margin)
                     share = _Share(label, held_out, draw, margin, binned[fit.binning])
-                    yield share.to_batch(number)
+                    yield share.blocks(number, layout.block_rows)
 
         features = sorted({bins.name for fit in fits for bins in fit.binning})
         needed = train.select(
@@ -156,7 +157,7 @@ class TrainingRows:
             *sorted({fit.fold_column for fit in fits}),
             *[F.col(name).cast("double") for name in features],
         )
-        self._spread(needed.mapInArrow(repeat, _ROW_COLUMNS), range(len(fits)))
+        self._spread(needed.mapInArrow(repeat, _BLOCK_COLUMNS), range(len(fits)))
 
     def _spread(self, rows: DataFrame, fits: Iterable[int]) -> None:
         """Store the rows in equal partitions, fit after fit. Going by fold mixes the runs."""
@@ -164,7 +165,7 @@ class TrainingRows:
         cores = self._spark.sparkContext.defaultParallelism
         self._partitions = self._layout.partitions(self._samples * len(self._active), cores)
         place = F.array_position(F.lit(np.array(self._active)), F.col("fit")) - 1
-        share = (place + F.shiftrightunsigned("draw", 32) / 2**32) / len(self._active)
+        share = (place + F.col("lot")) / len(self._active)
         partition = F.floor(share * self._partitions).cast("int")
         self._rows = materialize(rows.repartitionById(self._partitions, partition))
 
@@ -186,14 +187,15 @@ class TrainingRows:
 
     def advance(self, added: Added) -> None:
         """Store the margins with these groves added, and drop the fits that are not named."""
+        block_rows = self._layout.block_rows
 
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for fit, share in _shares(batches):
                 if fit in shared.value:
-                    yield share.after(shared.value[fit]).to_batch(fit)
+                    yield share.after(shared.value[fit]).blocks(fit, block_rows)
 
         with self._broadcast(added) as shared:
-            rows = self._rows.mapInArrow(advance, _ROW_COLUMNS)
+            rows = self._rows.mapInArrow(advance, _BLOCK_COLUMNS)
             if len(added) < len(self._active):
                 self._spread(rows, added)
             else:

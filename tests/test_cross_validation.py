@@ -113,7 +113,7 @@ def test_random_labels_cannot_be_predicted_out_of_fold(spark, table):
 
 
 def test_results_do_not_depend_on_how_rows_are_spread(spark, fitted, table):
-    scattered = Layout(max_task_rows=150, fan_in=2)
+    scattered = Layout(block_rows=20, max_task_rows=150, fan_in=2)
     again = fit(spark, table[::-1], [RUNS["boosted"], RUNS["forest"]], scattered, partitions=5)
     assert again["boosted"].models == fitted["boosted"].models
     assert_same_rows(again["forest"].scores, fitted["forest"].scores)
