@@ -1,5 +1,7 @@
 """Logger files, CSV exchange and the stores."""
 
+import csv
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorlens.functions.csv_text import line_fields
 from sensorlens.operators import parsing
 from sensorlens.queries import deliveries_sql
 from sensorlens.queries.inputs import delivery_folders
@@ -26,6 +29,13 @@ from tests.support import assert_same_rows, run_sql
 JOB_FAILURE = (Py4JJavaError, PySparkException)
 
 
+def test_lines_are_split_as_by_pythons_csv_reader(spark):
+    lines = ["".join(chars) for size in range(1, 8) for chars in product(',"未', repeat=size)]
+    frame = spark.createDataFrame(zip(lines), "line string")
+    fields = [row[0] for row in frame.select(line_fields(frame.line)).collect()]
+    assert fields == [next(csv.reader([line])) for line in lines]
+
+
 def test_unpacked_files_are_unchanged(spark, awkward_tables):
     for folder in delivery_folders(PumpTables(spark, awkward_tables)).values():
         assert {path.name: path.read_bytes().decode() for path in Path(folder).iterdir()} == FILES
