@@ -3,9 +3,11 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -20,6 +22,11 @@ _ROWS_PER_PARTITION = 100_000
 # Tells MLlib that there are two labels, even if a fold's training samples show only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# PySpark finds a model's params by reading each attribute that is not a plain property. That
+# makes every fit or load of a forest wrap all its trees, at some 20,000 calls into the JVM.
+if isinstance(RandomForestClassificationModel.trees, cached_property):
+    RandomForestClassificationModel.trees = property(RandomForestClassificationModel.trees.func)
+
 
 @dataclass(frozen=True)
 class Classifier:
