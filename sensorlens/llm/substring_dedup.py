@@ -78,10 +78,11 @@ def _count_sequences(size: int, texts: pa.Array) -> dict:
     return dict(zip(("sequence", "texts"), np.unique(once_per_text, return_counts=True)))
 
 
-def _frequent_slots(docs: DataFrame, size: int) -> np.ndarray:
+def frequent_sequences(docs: DataFrame, windows: Windows) -> np.ndarray:
+    """A table of fixed size that marks the possible minimisers that many documents have."""
     sample = docs.sample(fraction=_SAMPLE_SHARE, seed=0)
     frequent = (
-        map_texts(sample, partial(_count_sequences, size), "sequence long, texts long")
+        map_texts(sample, partial(_count_sequences, windows.minimiser), "sequence long, texts long")
         .groupBy("sequence")
         .agg(F.sum("texts").alias("texts"))
         .where(F.col("texts") >= _MIN_SAMPLED_TEXTS)
@@ -153,7 +154,7 @@ def _pack(
     return parcels
 
 
-def _repeated_runs(words: Words, ranks: np.ndarray, width: int, seed: int) -> np.ndarray | None:
+def repeated_runs(words: Words, ranks: np.ndarray, width: int, seed: int) -> np.ndarray | None:
     """The first and end word of each run of windows that a text of lower rank has too.
 
     Gives None if different windows turn out to share a fingerprint under this seed.
@@ -191,7 +192,7 @@ def _resolve_bucket(width: int, parcels: pa.Table) -> pa.Table:
     places, offsets = np.append(0, ends + 1), offsets_of(origins["n_words"])
     words = Words(data, places[offsets], offsets, places[:-1], ends)
 
-    attempts = (_repeated_runs(words, origins["rank"], width, seed) for seed in count())
+    attempts = (repeated_runs(words, origins["rank"], width, seed) for seed in count())
     begins, stops = next(runs for runs in attempts if runs is not None)
     owners = np.searchsorted(offsets, begins, "right") - 1
     found = origins[owners]
@@ -209,7 +210,7 @@ def repeated_spans(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(total_bytes // windows.bucket_bytes, 4 * partitions)
-    frequent = spark.sparkContext.broadcast(_frequent_slots(docs, windows.minimiser))
+    frequent = spark.sparkContext.broadcast(frequent_sequences(docs, windows))
 
     def resolve(parcels: pa.Table) -> pa.Table:
         return _resolve_bucket(windows.width, parcels)
