@@ -2,15 +2,16 @@
 
 A token's score is the log of its rate in toxic texts over its rate in clean ones, both smoothed by
 a Dirichlet prior. Ordinary tokens score a little below zero, so only stretches that are dense in
-toxic tokens add up. Ruzzo and Tompa's scan finds all such stretches in linear time.
+toxic tokens add up. Ruzzo and Tompa's scan finds all such stretches in linear time. Word
+stems are scored too, which catches inflections that are too rare to be judged by themselves.
 
-In a clean text of n tokens, about `rate * n * exp(-decay * s)` segments score above s, so the best
+In a clean text of n tokens, the segments above a score s number about K n exp(-λ s), so the best
 one follows an extreme-value law (Karlin and Altschul). That gives each passage a p-value that
 allows for the length of its text. A text's evidence is the summed surprise of its significant
 passages, and a logistic curve turns it into a probability.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -24,12 +25,13 @@ from pyspark.sql import functions as F
 
 from sensorlens.llm.corpus import BATCH_BYTES, annotate, map_texts
 from sensorlens.llm.logistic import fit_logistic
-from sensorlens.llm.words import Words, changes, lists, offsets_of, structs
+from sensorlens.llm.words import Words, changes, hash_slices, lists, offsets_of, structs
 from sensorlens.session import materialize
 
 # Scores are whole multiples of this, so that sums do not depend on how texts are batched.
 _UNIT = 1e-6
-_FOLDS = (0, 1)
+_FOLDS = (0, 1, 2, 3)
+_STEM_BYTES = (4, 6)
 _COUNTS = ("toxic_uses", "clean_uses", "toxic_texts", "clean_texts")
 _SEGMENTS = "n_tokens long, passages array<struct<start: long, end: long, log_odds: double>>"
 
@@ -49,12 +51,22 @@ class ToxicitySettings:
 
     max_labelled: int = 100_000
     prior_uses: float = 2.0
-    min_g: float = 10.83
-    min_log_odds: float = 1.5
+    min_g: float = 15.1
+    min_log_odds: float = 2.5
     lexicon_size: int = 100_000
     significance: float = 0.05
 
 
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all whole words and of their stems, and the word that each belongs to."""
+    places, hashes = [np.arange(len(words.starts))], [words.hashes()]
+    for size in _STEM_BYTES:
+        places.append(np.flatnonzero(words.ends - words.starts >= size))
+        starts = words.starts[places[-1]]
+        hashes.append(hash_slices(words.data, starts, starts + size, seed=size))
+    return np.concatenate(hashes).view(np.int64), np.concatenate(places)
+
+
 class _Segment(NamedTuple):
     first: int
     last: int
@@ -94,8 +106,12 @@ class Lexicon:
     def segments(self, texts: pa.Array) -> dict:
         """Each text's number of tokens and its maximal-scoring segments."""
         words = Words.folded(texts)
-        entries = pc.index_in(words.hashes().view(np.int64), pa.array(self.tokens, pa.int64()))
-        scores = np.rint(self.log_odds / _UNIT).astype(np.int64)[entries.fill_null(-1).to_numpy()]
+        units = np.rint(self.log_odds / _UNIT).astype(np.int64)
+        tokens, places = _tokens(words)
+        entries = pc.index_in(tokens, pa.array(self.tokens, pa.int64()))
+        # A word scores as the most toxic of its tokens.
+        scores = np.full(len(words.starts), units[-1])
+        np.maximum.at(scores, places[entries.is_valid()], units[entries.drop_null().to_numpy()])
         totals = offsets_of(scores)
         hits = np.flatnonzero(scores > 0)
         owners = np.searchsorted(words.offsets, hits, "right") - 1
@@ -117,16 +133,18 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ChanceLaw:
-    """How often clean text has segments, per token, and how fast high scores become rare."""
+    """Clean text's segments per token that score above `level`, and how fast higher ones get rare."""
 
     rate: float
+    level: float
     decay: float
 
     def weigh(self, segmented: DataFrame, significance: float) -> DataFrame:
         """Keep the significant passages, each with its p-value, and add their `evidence`."""
 
         def surprise(passage: Column) -> Column:
-            return self.decay * passage.log_odds - F.log(self.rate * F.col("n_tokens"))
+            excess = passage.log_odds - self.level
+            return self.decay * excess - F.log(self.rate * F.col("n_tokens"))
 
         tested = F.transform(
             "passages", lambda passage: passage.withField("p", -F.expm1(-F.exp(-surprise(passage))))
@@ -184,14 +202,17 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
 def _tally(texts: pa.Array, toxic: pa.Array, folds: pa.Array) -> dict:
     """Per token, its uses and its texts by fold and class. A null token has the totals."""
     words = Words.folded(texts)
-    encoded = pc.dictionary_encode(words.hashes().view(np.int64))
+    hashes, places = _tokens(words)
+    encoded = pc.dictionary_encode(hashes)
     size = len(encoded.dictionary)
-    pairs, uses = np.unique(words.owners() * size + encoded.indices.to_numpy(), return_counts=True)
+    pairs = words.owners()[places] * size + encoded.indices.to_numpy()
+    pairs, uses = np.unique(pairs, return_counts=True)
     owners, tokens = np.divmod(pairs, max(size, 1))
     toxic, folds = np.asarray(toxic)[owners], np.asarray(folds)[owners]
     counts = {}
     for fold in _FOLDS:
-        for kind, chosen in (("toxic", toxic & (folds == fold)), ("clean", ~toxic & (folds == fold))):
+        for kind, of_kind in (("toxic", toxic), ("clean", ~toxic)):
+            chosen = np.flatnonzero(of_kind & (folds == fold))
             counts[f"{kind}_uses_{fold}"] = np.bincount(tokens[chosen], uses[chosen], size)
             counts[f"{kind}_texts_{fold}"] = np.bincount(tokens[chosen], minlength=size)
     return {
@@ -212,7 +233,7 @@ def _token_counts(sample: DataFrame) -> DataFrame:
     )
 
 
-def _fit_lexicon(counts: DataFrame, folds: Sequence[int], settings: ToxicitySettings) -> Lexicon:
+def _fit_lexicon(counts: DataFrame, folds: Collection[int], settings: ToxicitySettings) -> Lexicon:
     pooled = [sum(F.col(f"{count}_{fold}") for fold in folds).alias(count) for count in _COUNTS]
     counts = counts.select("token", *pooled)
     total = counts.where(F.col("token").isNull()).first()
@@ -251,12 +272,19 @@ def _segments_out_of_fold(lexicons: Sequence[Lexicon], texts: pa.Array, folds: p
 
 
 def _fit_chance_law(clean: DataFrame) -> ChanceLaw:
-    """Maximum likelihood, with one imagined segment of score 1 in case there is no other."""
-    summed = F.aggregate("passages", F.lit(0.0), lambda total, passage: total + passage.log_odds)
-    in_units = F.round(summed / _UNIT).cast("long")
-    totals = clean.agg(F.sum("n_tokens"), F.sum(F.size("passages")), F.sum(in_units)).first()
-    tokens, segments, units = (total or 0 for total in totals)
-    return ChanceLaw((segments + 1) / (tokens + 1), (segments + 1) / (units * _UNIT + 1))
+    """An exponential tail above the median segment.
+
+    Clean texts may have hardly any segments. Two imagined ones at 0 steady the median, and one
+    that exceeds it by 1 steadies the tail.
+    """
+    tokens = clean.agg(F.sum("n_tokens")).first()[0] or 0
+    segments = clean.select(F.explode("passages.log_odds").alias("log_odds"))
+    histogram = segments.groupBy(F.round("log_odds", 1)).count().collect()
+    scores, counts = np.array([(0, 2), *sorted(histogram)], float).T
+    median = scores[np.searchsorted(counts.cumsum(), counts.sum() / 2)]
+    tail = counts[scores > median].sum() + 1
+    decay = tail / (counts @ np.maximum(scores - median, 0) + 1)
+    return ChanceLaw(float(tail / (tokens + 1)), float(median), float(decay))
 
 
 def fit_toxicity(
@@ -264,12 +292,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents to which `labels` (`doc_id`, `label`) gives just one of 0 and 1.
 
-    The calibration sees each half of them through a lexicon learnt from the other half, as it
+    The calibration sees each fold of them through a lexicon learnt from the other folds, as it
     will see new texts. If a class is absent, all texts get the same score: 0.5 without any label.
     """
     sample = _labelled_sample(docs, labels, settings.max_labelled)
     counts = materialize(_token_counts(sample))
-    others = [_fit_lexicon(counts, [1 - fold], settings) for fold in _FOLDS]
+    others = [_fit_lexicon(counts, set(_FOLDS) - {fold}, settings) for fold in _FOLDS]
     segmented = annotate(sample, partial(_segments_out_of_fold, others), _SEGMENTS, sample.fold)
     segmented = materialize(segmented.select("toxic", "n_tokens", "passages"))
     law = _fit_chance_law(segmented.where(~F.col("toxic")))
