@@ -1,22 +1,22 @@
 """A battery of randomness tests on strings, as column expressions.
 
-A string's encoding is the smallest alphabet that has all its characters. Three statistics compare
-it with uniform, independent draws from that alphabet, and each is about standard normal for a
-random key:
+A string's encoding is the smallest alphabet that has all its characters. Three tests compare it
+with uniform, independent draws from that alphabet, by statistics that are about standard
+normal for a random key:
 
-- Pearson's chi-squared for equal use of the symbols, by way of the number of equal pairs of
-  symbols, of which it is a linear function;
+- Pearson's chi-squared for equal use of the alphabet, both symbol by symbol and with the common
+  letters pooled against the rest;
 - the Wald-Wolfowitz number of runs in the lower and upper half of the alphabet;
 - the serial correlation of neighbouring symbols.
 
-Words and identifiers reuse symbols more than keys do, and the longer they are, the farther that
-puts them from the origin of the three statistics. `z_ordinary` is a string's distance from the
+Words and identifiers favour a few letters, and the longer they are, the farther that
+puts them from the origin of these statistics. `z_ordinary` is a string's distance from the
 origin less the distance expected of ordinary text of its length and encoding. A very negative
 value is thus evidence of randomness, and a short string cannot give much of it.
 """
 
 import re
-from math import sqrt
+from math import asin, sqrt
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -40,22 +40,33 @@ ENCODINGS = {
     "base64url": "-_" + digits + ascii_uppercase + ascii_lowercase,
     "mixed": "+/-_" + digits + ascii_uppercase + ascii_lowercase,
 }
-# Two letters of a European language are equal with at least this chance. In small alphabets,
-# ordinary strings are taken to repeat symbols this many times as often as random ones.
-_ORDINARY_COINCIDENCE = 0.06
+_COMMON_LETTERS = "etaoinsrhldu"
+# What ordinary strings have at least: the chance that two symbols are equal, and the share of the
+# common letters. Capitals amid small letters lower both.
+_ORDINARY_IN_ONE_CASE = 0.06, 0.65
+_ORDINARY_IN_MIXED_CASE = 0.04, 0.5
+# In small alphabets, ordinary strings repeat symbols this many times as often as random ones.
 _ORDINARY_EXCESS = 1.5
 
 
-def _ordinary_shift(size: int) -> float:
-    """How far each further symbol of an ordinary string moves the uniformity statistic."""
-    return sqrt(2 * max(_ORDINARY_COINCIDENCE, _ORDINARY_EXCESS / size)) - sqrt(2 / size)
+def _describe(alphabet: str) -> dict[str, str | float]:
+    """An alphabet's `common` letters, and how fast ordinary text moves the chi-squared statistics."""
+    size, has_small, has_capitals = len(alphabet), "z" in alphabet, "Z" in alphabet
+    coincidence, share = _ORDINARY_IN_MIXED_CASE if has_small and has_capitals else _ORDINARY_IN_ONE_CASE
+    common = _COMMON_LETTERS if has_small else _COMMON_LETTERS.upper() if has_capitals else ""
+    return {
+        "alphabet": alphabet,
+        "common": common,
+        "symbol_shift": sqrt(2 * max(coincidence, _ORDINARY_EXCESS / size)) - sqrt(2 / size),
+        "pooled_shift": 2 * (asin(sqrt(share)) - asin(sqrt(len(common) / size))) if common else 0.0,
+    }
 
 
 def infer_encoding(string: Column) -> Column:
-    """The `name` and `alphabet` of the first encoding that fits, and its ordinary `shift`."""
+    """The first encoding that fits, as a struct with its `name` and `alphabet` among others."""
 
     def if_fits(name: str, alphabet: str) -> Column:
-        facts = {"name": name, "alphabet": alphabet, "shift": _ordinary_shift(len(alphabet))}
+        facts = {"name": name, **_describe(alphabet)}
         described = F.struct(*[F.lit(value).alias(field) for field, value in facts.items()])
         return F.when(~string.rlike(f"[^{re.escape(alphabet)}]"), described)
 
@@ -73,7 +84,10 @@ def _neighbour_products(values: Column) -> Column:
 
 
 def uniformity(symbols: Column, size: Column) -> Column:
-    """The chi-squared test, on a root scale on which its variance is about 1 for any string."""
+    """The chi-squared test by symbol, which is linear in the number of equal pairs of symbols.
+
+    On the root scale its variance is about 1 for any kind of string.
+    """
 
     def equal_pairs(symbol: Column) -> Column:
         uses = F.size(symbols) - F.size(F.array_remove(symbols, symbol))
@@ -84,6 +98,16 @@ def uniformity(symbols: Column, size: Column) -> Column:
     return 2 * (F.sqrt(pairs + 0.375) - F.sqrt(n * (n - 1) / 2 / size + 0.375))
 
 
+def pooled_uniformity(string: Column, common: Column, size: Column) -> Column:
+    """The chi-squared test of the `common` symbols against the rest, on the arcsine scale."""
+
+    def angle(share: Column) -> Column:
+        return F.asin(F.sqrt(share))
+
+    n, others = F.length(string), F.call_function("translate", string, common, F.lit(""))
+    return 2 * F.sqrt(n) * (angle(1 - F.length(others) / n) - angle(F.length(common) / size))
+
+
 def runs(symbols: Column, size: Column) -> Column:
     """The runs test. Negative if the string stays in one half of the alphabet for too long."""
     halves = F.transform(symbols, lambda symbol: F.signum(symbol - (size - 1) / 2))
@@ -100,15 +124,17 @@ def battery(string: Column) -> Column:
     """The `encoding` and `z_ordinary` of a string of two or more characters of some encoding."""
 
     def judge(encoding: Column) -> Column:
-        size = F.length(encoding.alphabet)
+        n, size = F.length(string), F.length(encoding.alphabet)
 
         def distance(symbols: Column) -> Column:
-            tests = uniformity, runs, serial_correlation
-            return F.sqrt(sum(F.pow(test(symbols, size), 2) for test in tests))
+            statistics = [test(symbols, size) for test in (uniformity, runs, serial_correlation)]
+            statistics.append(pooled_uniformity(string, encoding.common, size))
+            return F.sqrt(sum(F.pow(statistic, 2) for statistic in statistics))
 
         symbols = F.transform(F.split(string, ""), lambda char: F.instr(encoding.alphabet, char) - 1)
-        expected = F.sqrt(F.pow(encoding.shift * (F.length(string) - 1), 2) + 2)
-        z_ordinary = let(symbols, distance) - expected
+        shift = F.hypot(encoding.symbol_shift * (n - 1), encoding.pooled_shift * F.sqrt(n))
+        # Noise in the three directions across the shift adds to the expected distance.
+        z_ordinary = let(symbols, distance) - F.sqrt(F.pow(shift, 2) + 3)
         return F.struct(encoding["name"].alias("encoding"), z_ordinary.alias("z_ordinary"))
 
     return let(infer_encoding(string), judge)
