@@ -1,8 +1,10 @@
 """Metrics of a score against a 0/1 label."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,11 +20,19 @@ class Metric:
 
     `rule` turns the label and score columns into one aggregate expression. ROC AUC alone has no
     rule, because it needs the scores in order; `operators.evaluation` knows how to compute it.
+
+    `from_counts` optionally gives the same value from the distinct scores, in rising order, and
+    the numbers of sound and of failed samples at each. Boosting then needs no extra pass for it.
     """
 
     name: str
     rule: Callable[[Column, Column], Column] | None = field(repr=False)
     higher_is_better: bool
+    from_counts: Callable[..., float] | None = field(default=None, repr=False)
+
+    def definition(self) -> str:
+        """The rule's expression as text. Unlike the name, it shows parameters such as a cut."""
+        return str(self.rule and self.rule(F.col("label"), F.col("score")))
 
 
 def micro_f1(cut: float, name: str = "micro_f1") -> Metric:
@@ -31,16 +41,24 @@ def micro_f1(cut: float, name: str = "micro_f1") -> Metric:
     def rule(label: Column, score: Column) -> Column:
         return F.avg((predicted_label(score, cut) == label).cast("int"))
 
-    return Metric(name, rule, higher_is_better=True)
+    def from_counts(scores: np.ndarray, sound: np.ndarray, failed: np.ndarray) -> float:
+        return float(np.where(scores > cut, failed, sound).sum() / (sound.sum() + failed.sum()))
+
+    return Metric(name, rule, True, from_counts)
 
 
 def negated(metric: Metric, name: str) -> Metric:
     """The metric with its sign and direction turned, which makes a loss of a gain."""
 
-    def rule(label: Column, score: Column) -> Column:
-        return -metric.rule(label, score)
+    def turned(function: Callable | None) -> Callable | None:
+        return function and (lambda *arguments: -function(*arguments))
+
+    return Metric(name, turned(metric.rule), not metric.higher_is_better, turned(metric.from_counts))
+
 
-    return Metric(name, rule, not metric.higher_is_better)
+def _area_under_curve(scores: np.ndarray, sound: np.ndarray, failed: np.ndarray) -> float:
+    wins = np.sum(failed * (sound.cumsum() - sound / 2))
+    return float(wins / (failed.sum() * sound.sum() or math.nan))
 
 
 def true_label_probability(label: Column, score: Column) -> Column:
@@ -60,7 +78,7 @@ def confusion_counts(label: Column, score: Column, cut: float) -> list[Column]:
     ]
 
 
-ROC_AUC = Metric("auc", None, higher_is_better=True)
+ROC_AUC = Metric("auc", None, higher_is_better=True, from_counts=_area_under_curve)
 LOG_LOSS = Metric(
     "log_loss",
     lambda label, score: F.avg(-F.log(true_label_probability(label, score))),

@@ -1,47 +1,66 @@
 """Replace feature values by one-byte bin numbers, which is all that boosted trees look at."""
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.functions.values import usable
-from sensorlens.operators.encoding import frequent_levels
+from sensorlens.operators.folds import Folds
 from sensorlens.operators.ranking import running_totals
+from sensorlens.operators.skew import lookup
 from sensorlens.operators.statistics import value_counts
+from sensorlens.session import materialize
 
-# Nulls, and categories without a bin of their own. Other bins count from 1.
+# Other bins count from 1.
 MISSING_BIN = 0
 MAX_BINS = 255
+# For categories that have too few training samples to be judged, and for those that have none.
+RARE_BIN, UNSEEN_BIN = MAX_BINS - 1, MAX_BINS
+MIN_CATEGORY_SAMPLES = 10
 
 
 @dataclass(frozen=True)
 class FeatureBins:
-    """A feature's sorted `points`: its bins' upper edges or, if it is unordered, its categories."""
+    """A feature's sorted `points`: its bins' upper edges or, if it is unordered, its categories.
+
+    A feature with more categories than bins has no points. Each fold of the plan `grouped_under`
+    has its own bins for it, which are joined to the samples from a table of `category_groups`.
+    """
 
     name: str
     points: tuple[float, ...]
     unordered: bool
+    grouped_under: str | None = None
+
+    def source(self, fold: int) -> str:
+        """The column that the model of this fold encodes."""
+        return f"{self.name}_{self.grouped_under}_{fold}" if self.grouped_under else self.name
 
     def encode(self, values: np.ndarray) -> np.ndarray:
         """The bin of each value; NaN is missing."""
-        if self.unordered:
-            has_bin = np.isin(values, self.points)
+        if self.grouped_under:
+            bins = values
+        elif self.unordered:
+            known = np.isin(values, self.points)
+            bins = np.where(known, 1 + np.searchsorted(self.points, values), UNSEEN_BIN)
         else:
-            has_bin, values = ~np.isnan(values), values.astype(np.float32)
-        bins = 1 + np.searchsorted(self.points, values)
-        return np.where(has_bin, bins, MISSING_BIN).astype(np.uint8)
+            bins = 1 + np.searchsorted(self.points, values.astype(np.float32))
+        return np.where(np.isnan(values), MISSING_BIN, bins).astype(np.uint8)
 
 
 Binning = tuple[FeatureBins, ...]
+Groupings = Mapping[FeatureBins, DataFrame]
 
 
-def encode(binning: Binning, columns) -> np.ndarray:
-    """A (rows, features) matrix of bins from an Arrow batch or pandas frame of doubles."""
-    return np.column_stack([bins.encode(np.asarray(columns[bins.name], float)) for bins in binning])
+def encode(binning: Binning, columns: Mapping[str, Sequence[float]], fold: int) -> np.ndarray:
+    """A (rows, features) matrix of the bins that the model of one fold sees."""
+    return np.column_stack(
+        [bins.encode(np.asarray(columns[bins.source(fold)], float)) for bins in binning]
+    )
 
 
 def fit_numeric_bins(
@@ -67,9 +86,41 @@ def fit_numeric_bins(
 def fit_category_bins(
     train: DataFrame, features: Collection[str], max_bins: int
 ) -> dict[str, FeatureBins]:
-    """A bin for each of the most frequent category codes. The rest are pooled with the nulls."""
-    fitted = {}
+    """A bin for each category code. Features with more codes than bins are left out."""
+    fitted, room = {}, min(max_bins, RARE_BIN - 1)
     for name in features:
-        levels = frequent_levels(train.select(usable(name).alias(name)), name, max_bins)
-        fitted[name] = FeatureBins(name, tuple(sorted(row[name] for row in levels.collect())), True)
+        distinct = train.select(usable(name).alias("code")).dropna().distinct()
+        codes = distinct.limit(room + 1).collect()
+        if len(codes) <= room:
+            fitted[name] = FeatureBins(name, tuple(sorted(code for (code,) in codes)), True)
     return fitted
+
+
+def category_groups(train: DataFrame, bins: FeatureBins, folds: Folds, max_bins: int) -> DataFrame:
+    """A table with every category's bin for each fold, however many categories there are.
+
+    Categories share a bin if they fail at about the same rate. A fold's own labels have no say in
+    its bins, so they cannot leak into its scores.
+    """
+
+    def bin_for(fold: int) -> Column:
+        trains = F.col(folds.column) != fold
+        samples, failed = F.count_if(trains), F.count_if(trains & (F.col("label") == 1))
+        by_rate = 1 + F.floor((failed + 1) / (samples + 2) * min(max_bins, RARE_BIN - 1))
+        few = F.when(samples == 0, UNSEEN_BIN).when(samples < MIN_CATEGORY_SAMPLES, RARE_BIN)
+        return few.otherwise(by_rate).alias(bins.source(fold))
+
+    return materialize(train.groupBy(bins.name).agg(*map(bin_for, range(folds.count))))
+
+
+def with_groups(samples: DataFrame, groupings: Groupings) -> DataFrame:
+    """Join the bins of the grouped features to stored or materialized samples."""
+    for bins, groups in groupings.items():
+        has_value = usable(bins.name).isNotNull()
+        samples = lookup(samples, groups, [bins.name], spread_by="sample_id").withColumns(
+            {
+                source: F.when(has_value, F.coalesce(source, F.lit(UNSEEN_BIN)))
+                for source in groups.drop(bins.name).columns
+            }
+        )
+    return samples

@@ -2,16 +2,15 @@
 
 MLlib's `GBTClassifier` cannot stop on AUC or micro-F1, has no L2 weight, leaf limit or missing
 values, and runs several Spark jobs for every tree of every fold. Here all fits share each pass
-over the data, and a fit has several groves of trees under construction at different depths. A
-tree's upper splits are then chosen on gradients that are a few passes old; its last splits and
-its leaf values use the current ones. `trees_at_once=1` gives strictly sequential boosting.
+over the data. A pass deepens every fit's current tree by one level, and a fit starts its next tree
+only when that one is finished, so each tree is fitted to the gradients that all earlier ones leave.
 """
 
 import logging
-import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import islice
+from contextlib import closing
+from dataclasses import dataclass, field, replace
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -19,33 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.functions.metrics import ROC_AUC, Metric, micro_f1
-from sensorlens.learning.binning import MAX_BINS, Binning, encode
-from sensorlens.learning.boosting_passes import Fit, Layout, TrainingRows
+from sensorlens.learning.binning import MAX_BINS, Binning, Groupings, encode, with_groups
+from sensorlens.learning.boosting_passes import Fit, Layout, Sapling, TrainingRows
 from sensorlens.learning.stopping import EarlyStopping
-from sensorlens.learning.trees import TreeSettings, is_grown, probability, seedlings, tree_outputs
+from sensorlens.learning.trees import TreeSettings, is_grown, probability, seedling, tree_outputs
 from sensorlens.operators.frames import literal_table
-from sensorlens.session import session_settings
 
 logger = logging.getLogger(__name__)
 
 TRAINING_CUT = 0.5
 
-# By default a grove has as many trees as it takes for their learning rates to add up to this.
-_STEP_PER_GROVE = 0.3
-_MAX_GROVE_SIZE = 25
-# After this many new trees the metrics are checked and the margins are stored.
-_ROUNDS_PER_CHECK = 50
-# A pass's shuffle is of no use once its trees are back, and there are many passes.
-_PASS_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# After this many new trees the metrics of each are checked and the margins are stored.
+_ROUNDS_PER_CHECK = 10
+_TREES_PER_CALL = 25
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """A boosted learner with logistic loss.
 
-    `unordered` names the features that are category codes. Training stops when one of the
-    held-out `stop_on` metrics has gone `patience` rounds without a gain. The same metrics are
-    reported for the training samples every `report_every` rounds.
+    `unordered` names the features that are category codes, of which there may be any number.
+    Training stops when one of the held-out `stop_on` metrics has gone `patience` rounds without a
+    gain. The same metrics are reported for the training samples every `report_every` rounds.
     """
 
     tree: TreeSettings = TreeSettings()
@@ -56,7 +50,6 @@ class BoostedTrees:
     stop_on: tuple[Metric, ...] = (ROC_AUC, micro_f1(TRAINING_CUT))
     report_every: int = 50
     seed: int = 0
-    trees_at_once: int | None = None
 
     def __post_init__(self) -> None:
         if not 2 <= self.max_bins <= MAX_BINS:
@@ -70,14 +63,16 @@ class Booster:
     """One fold's model, which is its first `rounds` trees, and the metrics of all rounds tried."""
 
     base_margin: int
-    groves: tuple[bytes, ...]
+    trees: tuple[bytes, ...]
     rounds: int
     curve: tuple[dict, ...] = ()
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of bins."""
-        steps = (step for grove in self.groves for step in tree_outputs(grove, bins))
-        return probability(sum(islice(steps, self.rounds), self.base_margin))
+        features, margin = np.arange(bins.shape[1]), self.base_margin
+        for trees in batched(self.trees[: self.rounds], _TREES_PER_CALL):
+            margin = margin + tree_outputs(b"".join(trees), bins, features).sum(axis=0)
+        return probability(margin)
 
 
 @dataclass(frozen=True)
@@ -86,6 +81,7 @@ class BoostedModels:
 
     binning: Binning
     folds: tuple[Booster, ...]
+    groupings: Groupings = field(default_factory=dict, compare=False)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -97,15 +93,16 @@ class BoostedModels:
 
         @F.pandas_udf("double")
         def predict(fold: pd.Series, features: pd.DataFrame) -> pd.Series:
-            bins, unassigned = encode(binning, features), fold.isna().to_numpy()
-            total = np.zeros(len(bins))
+            total, unassigned = np.zeros(len(fold)), fold.isna().to_numpy()
             for number, booster in enumerate(boosters):
                 rows = unassigned | (fold.to_numpy() == number)
-                total[rows] += booster.predict(bins[rows])
+                total[rows] += booster.predict(encode(binning, features[rows], number))
             return pd.Series(np.where(unassigned, total / len(boosters), total))
 
-        features = F.struct(*[F.col(name).cast("double").alias(name) for name in self.features])
-        return samples.select(*keep, predict("fold", features).alias("score"))
+        sources = sorted({bins.source(fold) for bins in binning for fold in range(len(boosters))})
+        features = F.struct(*[F.col(name).cast("double").alias(name) for name in sources])
+        grouped = with_groups(samples, self.groupings)
+        return grouped.select(*keep, predict("fold", features).alias("score"))
 
     def learning_curve(self, spark: SparkSession) -> DataFrame:
         """Per fold and boosting round: `train_` and `valid_` metrics, `best_round` and `kept`."""
@@ -130,56 +127,42 @@ class Job:
 
 
 class _Progress:
-    """The groves of one fit: those that are finished, in order, and those still growing."""
+    """The finished trees of one fit, and the one that is growing."""
 
     def __init__(self, job: Job) -> None:
-        learner, tree = job.learner, job.learner.tree
+        learner = job.learner
         self._job = job
-        self._checked: list[tuple[int, bytes]] = []
-        self._unchecked: list[tuple[int, bytes]] = []
-        self._planted = self._finished = 0
+        self._trees: list[bytes] = []
         self._curve: list[dict] = []
-        self.growing: dict[range, bytes] = {}
         self.stopping = EarlyStopping(learner.stop_on, learner.patience, learner.max_rounds)
+        self.growing = self._plant()
 
-        levels = min(math.ceil(math.log2(tree.max_leaves)), tree.max_depth or tree.max_leaves)
-        usual_size = min(max(round(_STEP_PER_GROVE / tree.learning_rate), 1), _MAX_GROVE_SIZE)
-        self._at_once = learner.trees_at_once or usual_size * levels
-        self._grove_size = math.ceil(self._at_once / levels)
+    def _plant(self) -> Sapling:
+        fit, number = self._job.fit, len(self._trees)
+        return Sapling(seedling(), fit.columns_of(number), fit.row_lot_of(number))
 
     @property
-    def unchecked(self) -> list[bytes]:
-        """The finished groves that are in neither the metrics nor the stored margins yet."""
-        return [grove for _, grove in self._unchecked]
+    def unchecked(self) -> bytes:
+        """The finished trees that are in neither the metrics nor the stored margins yet."""
+        return b"".join(self._trees[self.stopping.rounds :])
 
     @property
     def is_due(self) -> bool:
         """Whether it is time to check the metrics."""
-        learner = self._job.learner
-        next_check = self.stopping.rounds + min(_ROUNDS_PER_CHECK, learner.patience)
-        return self._finished >= min(next_check, learner.max_rounds)
-
-    def plant(self) -> None:
-        """Start the next grove, if there is room for one."""
-        end = min(
-            self._planted + self._grove_size,
-            self._finished + self._at_once,
-            self._job.learner.max_rounds,
-        )
-        if trees := range(self._planted, end):
-            self.growing[trees], self._planted = seedlings(len(trees)), end
-
-    def update(self, trees: range, grove: bytes) -> None:
-        """Take a grove back from a pass. Trees count as rounds in the order that they finish."""
-        self.growing[trees] = grove
-        if is_grown(grove):
-            self._unchecked.append((self._finished, self.growing.pop(trees)))
-            self._finished += len(trees)
+        next_check = self.stopping.rounds + _ROUNDS_PER_CHECK
+        return len(self._trees) >= min(next_check, self._job.learner.max_rounds)
+
+    def update(self, nodes: bytes) -> None:
+        """Take the growing tree back from a pass, and start the next one if it is finished."""
+        if is_grown(nodes):
+            self._trees.append(nodes)
+            self.growing = self._plant()
+        else:
+            self.growing = self.growing._replace(nodes=nodes)
 
     def check(self, metrics: Mapping[tuple[int, bool], Mapping[str, float]]) -> None:
         """Follow the metrics, keyed by (round, held out), until they end or call for a stop."""
-        self._checked, self._unchecked = self._checked + self._unchecked, []
-        while self.stopping.rounds < self._finished and not self.stopping.stopped:
+        while self.stopping.rounds < len(self._trees) and not self.stopping.stopped:
             number = self.stopping.rounds + 1
             train, valid = (metrics.get((number, held_out), {}) for held_out in (False, True))
             self.stopping.observe(valid)
@@ -195,8 +178,8 @@ class _Progress:
     def booster(self) -> Booster:
         """The model as of the best round."""
         rounds = self.stopping.best_round
-        groves = tuple(grove for earlier_trees, grove in self._checked if earlier_trees < rounds)
-        return Booster(self._job.fit.base_margin, groves, rounds, tuple(self._curve))
+        trees = tuple(self._trees[:rounds])
+        return Booster(self._job.fit.base_margin, trees, rounds, tuple(self._curve))
 
 
 def boost(
@@ -206,27 +189,24 @@ def boost(
 
     Their learners must agree in `stop_on` and `report_every`.
     """
-    rows = TrainingRows(train, samples, [job.fit for job in jobs], layout)
     active, learner = dict(enumerate(map(_Progress, jobs))), jobs[0].learner
 
-    def unchecked() -> dict[int, list[bytes]]:
+    def unchecked() -> dict[int, bytes]:
         return {number: progress.unchecked for number, progress in active.items()}
 
-    while active:
-        with session_settings(train.sparkSession, _PASS_SETTINGS):
+    with closing(TrainingRows(train, samples, [job.fit for job in jobs], layout)) as rows:
+        while active:
             while not any(progress.is_due for progress in active.values()):
-                for progress in active.values():
-                    progress.plant()
                 growing = {number: progress.growing for number, progress in active.items()}
-                for number, trees, grove in rows.grow_one_level(unchecked(), growing):
-                    active[number].update(trees, grove)
+                for number, nodes in rows.grow_one_level(unchecked(), growing).items():
+                    active[number].update(nodes)
+
             added = unchecked()
             checked = {number: progress.stopping.rounds for number, progress in active.items()}
             metrics = rows.evaluate(added, checked, learner.stop_on, learner.report_every)
-
-        for number, progress in active.items():
-            progress.check(metrics[number])
-        if stopped := [number for number, progress in active.items() if progress.stopping.stopped]:
-            yield {number: active.pop(number).booster() for number in stopped}
-        if active:
-            rows.advance({number: added[number] for number in active})
+            for number, progress in active.items():
+                progress.check(metrics[number])
+            if stopped := [number for number in active if active[number].stopping.stopped]:
+                yield {number: active.pop(number).booster() for number in stopped}
+            if active:
+                rows.advance({number: added[number] for number in active})

@@ -1,28 +1,34 @@
 """The Spark jobs of boosting. Each serves all folds of all runs that are being trained.
 
-They work on a table of blocks, each with the bins, labels and margins of some samples for one fit.
-Tasks sum gradients over their share of the rows, a shuffle brings each grove's sums together, and
-its trees are split there. Only trees and metrics ever leave the executors.
+The samples' bins are stored once, in blocks, and every fit has a column of margins beside them.
+In a pass each task sums gradients over its block, the sums of each tree are brought together, and
+the tree is split on them. Rows never move; only their margins are written again.
+
+Training takes thousands of short passes over the same two tables, lined up partition by partition.
+They are RDDs, which can be zipped without a shuffle and need no planning for each pass.
 """
 
 import math
-import pickle
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pandas.util import hash_array
-from pyspark import Broadcast
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sensorlens.functions.metrics import Metric
-from sensorlens.learning.binning import Binning, encode
-from sensorlens.learning.tallies import TALLY_COLUMNS, Tally, finish_tallies, tally_of, tally_row
+from sensorlens.learning.binning import Binning
+from sensorlens.learning.tallies import (
+    Subject,
+    Tally,
+    finish_collected,
+    finish_shuffled,
+    pack,
+    tally_of,
+)
 from sensorlens.learning.trees import (
     TreeSettings,
     gradient_tally,
@@ -32,16 +38,14 @@ from sensorlens.learning.trees import (
     tree_outputs,
 )
 from sensorlens.operators.evaluation import evaluate
-from sensorlens.session import concurrently, materialize
-
-# A block's `lot` is a pseudo-random number from 0 to below 1 that decides on its partition.
-_BLOCK_COLUMNS = "fit long, lot double, block binary"
-_SCORE_COLUMNS = "fit long, item long, label byte, score double"
+from sensorlens.session import materialize
 
-# Fit -> finished groves that its stored margins do not include yet.
-Added = Mapping[int, Sequence[bytes]]
-# Fit -> the numbers of a growing grove's trees -> that grove.
-Growing = Mapping[int, Mapping[range, bytes]]
+# Fit -> the finished trees that its stored margins do not include yet, end to end.
+Added = Mapping[int, bytes]
+# A block's table has a row of bytes per sample; its draws are hashes of the samples' names.
+_Block = tuple[np.ndarray, np.ndarray]
+_Margins = dict[int, np.ndarray]
+_LABEL = 0
 
 
 @dataclass(frozen=True)
@@ -55,176 +59,162 @@ class Fit:
     fold: int
     base_margin: int
 
-    def columns_of(self, trees: range) -> np.ndarray:
-        """For each tree, a seeded choice of the features that it may split on."""
-        width = len(self.binning)
-        lots = self._random(np.arange(trees.start * width, trees.stop * width)).reshape(-1, width)
-        return lots.argsort(axis=1)[:, : math.ceil(self.settings.column_share * width)]
+    def columns_of(self, tree: int) -> np.ndarray:
+        """A seeded choice of the features that a tree may split on."""
+        count = math.ceil(self.settings.column_share * len(self.binning))
+        return self._random(0, tree).permutation(len(self.binning))[:count]
+
+    def row_lot_of(self, tree: int) -> int:
+        """A seeded odd number. A tree learns from the samples whose draw it scrambles to be low."""
+        return int(self._random(1, tree // self.settings.rounds_per_row_draw).integers(2**63)) * 2 + 1
+
+    def _random(self, *purpose: int) -> np.random.Generator:
+        return np.random.default_rng([self.seed % 2**64, self.fold, *purpose])
 
-    def rows_of(self, trees: range, draws: np.ndarray) -> np.ndarray:
-        """For each tree, flags for a seeded choice of samples, from the hashes of their names."""
-        multipliers = self._random(~(np.array(trees) // self.settings.rounds_per_row_draw)) | 1
-        return np.outer(multipliers, draws.view(np.uint64)) <= self.settings.row_share * 2**64
 
-    def _random(self, counters: np.ndarray) -> np.ndarray:
-        stream = hash_array(hash_array(np.array([self.seed])) + np.uint64(self.fold))
-        return hash_array(stream + counters.astype(np.uint64))
+class Sapling(NamedTuple):
+    """A tree that is still growing, with its choice of features and of samples."""
+
+    nodes: bytes
+    columns: np.ndarray
+    row_lot: int
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How the training rows are spread over tasks."""
+    """How the work is spread over tasks. It has no effect on the models."""
 
-    block_rows: int = 1_000
-    min_task_rows: int = 2_000
-    max_task_rows: int = 250_000
-    # One task adds up at most this many partial sums of a grove; more take another shuffle.
+    min_block_rows: int = 2_000
+    max_block_rows: int = 100_000
+    # One task adds up at most this many partial sums of a tree; more take another shuffle.
     fan_in: int = 64
+    # Up to this many samples times fits, the tasks' sums are small enough to skip the shuffle.
+    max_collected: int = 60_000
 
-    def partitions(self, rows: int, cores: int) -> int:
-        """Enough partitions to bound a task's memory and, if the rows allow, to fill the cores."""
-        needed = math.ceil(rows / self.max_task_rows)
+    def blocks(self, rows: int, cores: int) -> int:
+        """Enough blocks to bound a task's memory and, if the rows allow, to fill the cores."""
+        needed = max(2, math.ceil(rows / self.max_block_rows))
         in_full_waves = cores * math.ceil(needed / cores)
-        return max(needed, min(in_full_waves, math.ceil(rows / self.min_task_rows)))
-
-
-class _Share(NamedTuple):
-    """One fit's rows within a task."""
-
-    label: np.ndarray
-    held_out: np.ndarray
-    draw: np.ndarray
-    margin: np.ndarray
-    bins: np.ndarray
-
-    def side(self, held_out: bool) -> Self:
-        return self._make(column[self.held_out == held_out] for column in self)
+        return max(needed, min(in_full_waves, rows // self.min_block_rows))
 
-    def after(self, groves: Iterable[bytes]) -> Self:
-        steps = (tree_outputs(grove, self.bins).sum(axis=0) for grove in groves)
-        return self._replace(margin=sum(steps, self.margin))
 
-    def margins_along(self, groves: Iterable[bytes]) -> Iterator[np.ndarray]:
-        margin = self.margin
-        for grove in groves:
-            for step in tree_outputs(grove, self.bins):
-                margin = margin + step
-                yield margin
-
-    def blocks(self, fit: int, size: int) -> pa.RecordBatch:
-        starts = range(0, len(self.label), size)
-        blocks = [pickle.dumps([column[at : at + size] for column in self]) for at in starts]
-        lots = self.draw[::size] % 2**32 / 2**32
-        return pa.record_batch({"fit": np.full(len(lots), fit), "lot": lots, "block": blocks})
-
-
-def _shares(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Share]]:
-    blocks = defaultdict(list)
-    for batch in batches:
-        for row in batch.to_pylist():
-            blocks[row["fit"]].append(pickle.loads(row["block"]))
-    for fit, of_fit in blocks.items():
-        yield fit, _Share(*map(np.concatenate, zip(*of_fit)))
-
-
-def _area_under_curve(fit: int, item: int, labels_by_margin: Tally) -> float:
-    negatives, positives = labels_by_margin.sums.astype(float)
-    wins = np.sum(positives * (negatives.cumsum() - negatives / 2))
-    return float(wins / (positives.sum() * negatives.sum() or math.nan))
+def _scorings(views: Mapping[int, tuple], every: int, state: tuple[_Block, _Margins]) -> Iterator:
+    """The labels and margins after each added tree, under the item `2 * round + held_out`."""
+    (table, _), margins = state
+    for fit, (features, fold_place, fold, added, rounds_before) in views.items():
+        along = margins[fit] + tree_outputs(added, table, features).cumsum(axis=0)
+        for held_out in (False, True):
+            rows = np.flatnonzero((table[:, fold_place] == fold) == held_out)
+            for number, margin in enumerate(along, start=rounds_before + 1):
+                if held_out or number % every == 0:
+                    yield (fit, 2 * number + held_out), table[rows, _LABEL], margin[rows]
 
 
 class TrainingRows:
-    """The stored rows of the fits that are still being trained, and the passes over them."""
+    """The stored samples and margins of some fits, and the passes over them."""
 
     def __init__(self, train: DataFrame, samples: int, fits: Sequence[Fit], layout: Layout) -> None:
         self._spark = train.sparkSession
         self._samples, self._fits, self._layout = samples, fits, layout
-
-        def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                binned = {binning: encode(binning, batch) for binning in {f.binning for f in fits}}
-                label, draw = batch["label"].to_numpy(), batch["draw"].to_numpy()
-                for number, fit in enumerate(fits):
-                    held_out = batch[fit.fold_column].to_numpy() == fit.fold
-                    margin = np.full(len(label), fit.base_margin)
-                    share = _Share(label, held_out, draw, margin, binned[fit.binning])
-                    yield share.blocks(number, layout.block_rows)
-
-        features = sorted({bins.name for fit in fits for bins in fit.binning})
-        needed = train.select(
-            F.col("label").cast("byte"),
-            F.xxhash64("sample_id").alias("draw"),
-            *sorted({fit.fold_column for fit in fits}),
-            *[F.col(name).cast("double") for name in features],
-        )
-        self._spread(needed.mapInArrow(repeat, _BLOCK_COLUMNS), range(len(fits)))
-
-    def _spread(self, rows: DataFrame, fits: Iterable[int]) -> None:
-        """Store the rows in equal partitions, fit after fit. Going by fold mixes the runs."""
-        self._active = sorted(fits, key=lambda number: self._fits[number].fold)
-        cores = self._spark.sparkContext.defaultParallelism
-        self._partitions = self._layout.partitions(self._samples * len(self._active), cores)
-        place = F.array_position(F.lit(np.array(self._active)), F.col("fit")) - 1
-        share = (place + F.col("lot")) / len(self._active)
-        partition = F.floor(share * self._partitions).cast("int")
-        self._rows = materialize(rows.repartitionById(self._partitions, partition))
-
-    @contextmanager
-    def _broadcast(self, groves: object) -> Iterator[Broadcast]:
-        """Share groves for one pass. Their number and size follow from settings, not from data."""
-        shared = self._spark.sparkContext.broadcast(groves)
-        try:
-            yield shared
-        finally:
-            shared.destroy()
-
-    def _total(self, tally: Callable, finish: Callable, result_type: str) -> list[Row]:
-        parts = self._rows.mapInArrow(tally, TALLY_COLUMNS)
-        tasks = min(self._partitions, self._spark.sparkContext.defaultParallelism)
-        per_fit = self._partitions / len(self._active)
-        results = finish_tallies(parts, finish, result_type, tasks, per_fit, self._layout.fan_in)
-        return results.collect()
+        self._cores = self._spark.sparkContext.defaultParallelism
+
+        # A row holds the label, the fold under each plan, and each distinct column of bins.
+        plain = ["label", *sorted({fit.fold_column for fit in fits})]
+        uses = [[(bins, bins.source(fit.fold)) for bins in fit.binning] for fit in fits]
+        binned = list(dict.fromkeys(use for of_fit in uses for use in of_fit))
+        places = {use: place for place, use in enumerate(binned, start=len(plain))}
+        self._views = [
+            (np.array([places[use] for use in of_fit]), plain.index(fit.fold_column), fit.fold)
+            for fit, of_fit in zip(fits, uses)
+        ]
+        self._unordered = [np.array([bins.unordered for bins in fit.binning]) for fit in fits]
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                rows = pa.Table.from_batches(batches)
+                columns = [rows[name].to_numpy().astype(np.uint8) for name in plain]
+                columns += [bins.encode(rows[source].to_numpy()) for bins, source in binned]
+                block = {"table": np.column_stack(columns), "draws": rows["draw"].to_numpy()}
+                yield pa.record_batch({name: [part.tobytes()] for name, part in block.items()})
+
+        def unpack(row: Row) -> _Block:
+            draws = np.frombuffer(row.draws, np.uint64)
+            return np.frombuffer(row.table, np.uint8).reshape(len(draws), -1), draws
+
+        sources = [F.col(name).cast("double") for name in sorted({name for _, name in binned})]
+        needed = train.select(F.xxhash64("sample_id").alias("draw"), *plain, *sources)
+        spread = needed.repartition(layout.blocks(samples, self._cores), "draw")
+        self.stored = materialize(spread.mapInArrow(encode, "table binary, draws binary"))
+        self._blocks, self._state = self.stored.rdd.map(unpack), None
+        bases = dict(enumerate(fit.base_margin for fit in fits))
+
+        def start(block: _Block) -> _Margins:
+            return {fit: np.full(len(block[0]), base, np.int32) for fit, base in bases.items()}
+
+        self._store(self._blocks.map(start))
+
+    def _store(self, margins: RDD) -> None:
+        """Write the margins to the shared folder, and cache them together with the blocks."""
+        margins.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        state = self._blocks.zip(margins).persist(StorageLevel.MEMORY_AND_DISK)
+        state.count()
+        margins.unpersist()
+        self.close()
+        self._state = state
+
+    def close(self) -> None:
+        """Free the executors' cache."""
+        if self._state is not None:
+            self._state.unpersist()
+
+    def _finish[R](
+        self, tally: Callable, finish: Callable[[Subject, Tally], R], fits: Collection[int]
+    ) -> dict[Subject, R]:
+        parts = self._state.map(tally)
+        if self._samples * len(fits) <= self._layout.max_collected:
+            return finish_collected(parts, finish)
+        return finish_shuffled(parts, finish, min(len(fits), self._cores), self._layout.fan_in)
 
     def advance(self, added: Added) -> None:
-        """Store the margins with these groves added, and drop the fits that are not named."""
-        block_rows = self._layout.block_rows
-
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fit, share in _shares(batches):
-                if fit in shared.value:
-                    yield share.after(shared.value[fit]).blocks(fit, block_rows)
-
-        with self._broadcast(added) as shared:
-            rows = self._rows.mapInArrow(advance, _BLOCK_COLUMNS)
-            if len(added) < len(self._active):
-                self._spread(rows, added)
-            else:
-                self._rows = materialize(rows)
-
-    def grow_one_level(self, added: Added, growing: Growing) -> list[tuple[int, range, bytes]]:
-        """Deepen every growing grove by one level, on the stored margins plus the added groves."""
-        fits = self._fits
-        tree_numbers = {(fit, trees.start): trees for fit in growing for trees in growing[fit]}
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, share in _shares(batches):
-                fit, (finished, groves) = fits[number], shared.value[number]
-                share = share.side(held_out=False).after(finished)
-                derivatives = gradients(share.label, share.margin)
-                for trees, grove in groves.items():
-                    drawn, columns = fit.rows_of(trees, share.draw), fit.columns_of(trees)
-                    sums = gradient_tally(grove, share.bins, derivatives, drawn, columns)
-                    yield tally_row(number, trees.start, sums)
-
-        def split(number: int, first_tree: int, sums: Tally) -> bytes:
-            fit, trees = fits[number], tree_numbers[number, first_tree]
-            _, groves = shared.value[number]
-            unordered = np.array([bins.unordered for bins in fit.binning])
-            return grow(groves[trees], sums, fit.columns_of(trees), unordered, fit.settings)
-
-        with self._broadcast({fit: (added[fit], growing[fit]) for fit in growing}) as shared:
-            grown = sorted(self._total(tally, split, "binary"))
-        return [(fit, tree_numbers[fit, first], bytes(grove)) for fit, first, grove in grown]
+        """Store the margins with these trees added, and drop the fits that are not named."""
+        steps = {fit: (trees, self._views[fit][0]) for fit, trees in added.items()}
+
+        def advance(state: tuple[_Block, _Margins]) -> _Margins:
+            (table, _), margins = state
+            return {
+                fit: margins[fit] + tree_outputs(trees, table, features).sum(axis=0, dtype=np.int32)
+                for fit, (trees, features) in steps.items()
+            }
+
+        self._store(self._state.map(advance))
+
+    def grow_one_level(self, added: Added, growing: Mapping[int, Sapling]) -> dict[int, bytes]:
+        """Deepen each fit's tree by one level, on the gradients that all its earlier trees leave."""
+        orders = {
+            fit: (*self._views[fit], added[fit], *sapling, self._fits[fit].settings.row_share)
+            for fit, sapling in growing.items()
+        }
+        rules = {
+            fit: (sapling.nodes, sapling.columns, self._unordered[fit], self._fits[fit].settings)
+            for fit, sapling in growing.items()
+        }
+
+        def tally(state: tuple[_Block, _Margins]) -> dict:
+            ((table, draws), margins), parts = state, {}
+            for fit, order in orders.items():
+                features, fold_place, fold, trees, nodes, columns, row_lot, row_share = order
+                drawn = (table[:, fold_place] != fold) & (draws * row_lot <= row_share * 2.0**64)
+                rows = table[drawn]
+                margin = margins[fit][drawn] + tree_outputs(trees, rows, features).sum(axis=0)
+                derivatives = gradients(rows[:, _LABEL], margin)
+                parts[fit, 0] = pack(gradient_tally(nodes, rows, features, derivatives, columns))
+            return parts
+
+        def split(subject: Subject, sums: Tally) -> bytes:
+            nodes, *rest = rules[subject[0]]
+            return grow(nodes, sums, *rest)
+
+        return {fit: nodes for (fit, _), nodes in self._finish(tally, split, growing).items()}
 
     def evaluate(
         self, added: Added, rounds_before: Mapping[int, int], metrics: Sequence[Metric], every: int
@@ -232,36 +222,38 @@ class TrainingRows:
         """Each fit's metrics by (round, held out), leaving out those that are undefined.
 
         Held-out samples are scored after each added tree, training samples after `every` trees.
+        One tally of labels by margin serves all metrics that can be read from counts.
         """
-
-        def scorings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for fit, share in _shares(batches):
-                for held_out in (False, True):
-                    side = share.side(held_out)
-                    margins = side.margins_along(shared.value[fit])
-                    for number, margin in enumerate(margins, start=rounds_before[fit] + 1):
-                        if held_out or number % every == 0:
-                            yield fit, 2 * number + held_out, side.label, margin
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fit, item, label, margin in scorings(batches):
-                yield tally_row(fit, item, tally_of(margin, np.array([1 - label, label], np.int64)))
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fit, item, label, margin in scorings(batches):
-                keys = {"fit": np.full(len(label), fit), "item": np.full(len(label), item)}
-                yield pa.record_batch(keys | {"label": label, "score": probability(margin)})
-
-        def measure(metric: Metric) -> list[Row]:
-            if metric.rule is None:
-                return self._total(tally, _area_under_curve, "double")
-            scores = self._rows.mapInArrow(score, _SCORE_COLUMNS)
-            return evaluate(scores, ["fit", "item"], [metric]).collect()
-
-        results = {fit: defaultdict(dict) for fit in added}
-        with self._broadcast(added) as shared:
-            for metric, values in zip(metrics, concurrently(self._spark, measure, metrics)):
-                for fit, item, value in values:
-                    if value is not None and not math.isnan(value):
-                        results[fit][divmod(item, 2)][metric.name] = value
+        views = {fit: (*self._views[fit], added[fit], rounds_before[fit]) for fit in added}
+        counted = {metric.name: metric.from_counts for metric in metrics if metric.from_counts}
+
+        def tally(state: tuple[_Block, _Margins]) -> dict:
+            return {
+                subject: pack(tally_of(margin, np.array([1 - label, label])))
+                for subject, label, margin in _scorings(views, every, state)
+                if len(label)
+            }
+
+        def measure(_: Subject, labels: Tally) -> dict[str, float]:
+            counts = probability(labels.cells), *labels.sums.astype(float)
+            return {name: from_counts(*counts) for name, from_counts in counted.items()}
+
+        values = self._finish(tally, measure, added)
+        if others := [metric for metric in metrics if not metric.from_counts]:
+            for row in self._evaluate_rules(views, every, others):
+                values[row.fit, row.item] |= {metric.name: row[metric.name] for metric in others}
+        results = {fit: {} for fit in added}
+        for (fit, item), named in values.items():
+            defined = {name: v for name, v in named.items() if v is not None and not math.isnan(v)}
+            results[fit][divmod(item, 2)] = defined
         return results
+
+    def _evaluate_rules(self, views: dict, every: int, metrics: Sequence[Metric]) -> list[Row]:
+        def score(state: tuple[_Block, _Margins]) -> Iterator[tuple]:
+            for subject, label, margin in _scorings(views, every, state):
+                yield *subject, label.tolist(), probability(margin).tolist()
+
+        schema = "fit long, item long, label array<int>, score array<double>"
+        listed = self._spark.createDataFrame(self._state.flatMap(score), schema, verifySchema=False)
+        scores = listed.select("fit", "item", F.inline(F.arrays_zip("label", "score")))
+        return evaluate(scores, ["fit", "item"], metrics).collect()

@@ -3,11 +3,11 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
+from py4j.java_gateway import JavaObject
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -16,24 +16,40 @@ from pyspark.sql import functions as F
 from sensorlens.functions.values import usable
 from sensorlens.operators.folds import Folds
 from sensorlens.operators.frames import union_all
+from sensorlens.operators.ranking import top
 from sensorlens.session import concurrently, materialize
 
-_ROWS_PER_PARTITION = 100_000
+_ROWS_PER_PARTITION = 10_000
 # Tells MLlib that there are two labels, even if a fold's training samples show only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# PySpark finds a model's params by reading each attribute that is not a plain property. That
-# makes every fit or load of a forest wrap all its trees, at some 20,000 calls into the JVM.
-if isinstance(RandomForestClassificationModel.trees, cached_property):
-    RandomForestClassificationModel.trees = property(RandomForestClassificationModel.trees.func)
+
+class _ForestModel(RandomForestClassificationModel):
+    # PySpark finds a model's params by reading each attribute that is not a plain property. For
+    # the inherited `trees`, that would wrap every tree, at some 20,000 calls into the JVM.
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class Forest(RandomForestClassifier):
+    """MLlib's random forest, whose trees get Python wrappers only when they are asked for."""
+
+    def _create_model(self, java_model: JavaObject) -> RandomForestClassificationModel:
+        return _ForestModel(java_model)
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """An MLlib classifier class and the settings to construct it with."""
+    """An MLlib classifier class and the settings to construct it with.
+
+    `max_samples` bounds the labelled samples that a run learns from, for models that grow with
+    their data. They are drawn by a seeded hash of their names. All samples are still scored.
+    """
 
     estimator: type[Estimator]
     settings: Mapping[str, object] = field(default_factory=dict)
+    max_samples: int | None = None
 
 
 @dataclass(frozen=True)
@@ -49,7 +65,8 @@ class ClassifierModels:
         `keep` must identify a row. Every model reads `samples`, so pass a stored frame.
         """
         probability = vector_to_array("probability")[1].alias("score")
-        # Shuffling before the union gives each model its own stage, so a task loads only one.
+        # A deep forest takes hundreds of megabytes in every task that uses it. Shuffling the bare
+        # scores before the union gives each model its own stage, so a task loads only one.
         votes = union_all(
             model.transform(samples.where(F.col("fold").isNull() | (F.col("fold") == fold)))
             .select(*keep, probability)
@@ -93,6 +110,9 @@ def fit_folds(
     train: DataFrame, features: Sequence[str], learner: Classifier, folds: Folds, samples: int
 ) -> ClassifierModels:
     """Fit all folds side by side on the `samples` rows of `train`, each on the other folds only."""
+    if learner.max_samples is not None and samples > learner.max_samples:
+        draw = F.xxhash64(F.lit(folds.seed), "sample_id")
+        train, samples = top(train, [draw, "sample_id"], learner.max_samples), learner.max_samples
     # MLlib draws its bootstrap by partition and row order, so both are made to follow the names.
     arranged = materialize(
         train.repartition(max(2, math.ceil(samples / _ROWS_PER_PARTITION)), "sample_id")

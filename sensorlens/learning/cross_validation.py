@@ -8,7 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlens.learning.binning import Binning, fit_category_bins, fit_numeric_bins
+from sensorlens.learning.binning import (
+    Binning,
+    FeatureBins,
+    Groupings,
+    category_groups,
+    fit_category_bins,
+    fit_numeric_bins,
+    with_groups,
+)
 from sensorlens.learning.boosting import BoostedModels, BoostedTrees, Job, boost
 from sensorlens.learning.boosting_passes import Fit, Layout
 from sensorlens.learning.classifiers import Classifier, ClassifierModels, fit_folds
@@ -19,8 +27,12 @@ from sensorlens.session import in_background, materialize
 
 FoldModels = BoostedModels | ClassifierModels
 
-# MLlib leaves the executors idle between its many short jobs; other runs fill those gaps.
+# On few samples MLlib leaves the executors idle between its many short jobs, and other runs fill
+# those gaps. On more, the models of one run take memory enough.
 _CLASSIFIER_RUNS_AT_ONCE = 3
+_FEW_SAMPLES = 3_000
+# Boosting keeps a sample's fold in one byte.
+_MAX_BOOSTED_FOLDS = 256
 
 
 @dataclass(frozen=True)
@@ -33,6 +45,10 @@ class Run:
     learner: BoostedTrees | Classifier
     folds: Folds = Folds()
 
+    def __post_init__(self) -> None:
+        if isinstance(self.learner, BoostedTrees) and self.folds.count > _MAX_BOOSTED_FOLDS:
+            raise ValueError(f"A boosted run has at most {_MAX_BOOSTED_FOLDS} folds.")
+
     @property
     def key(self) -> tuple[str, int]:
         return self.family, self.number
@@ -79,7 +95,8 @@ def cross_validate(
         return [_fitted(samples, run, models)]
 
     others = [run for run in runs if isinstance(run.learner, Classifier)]
-    yield from in_background(samples.sparkSession, classify, others, _CLASSIFIER_RUNS_AT_ONCE)
+    at_once = _CLASSIFIER_RUNS_AT_ONCE if count <= _FEW_SAMPLES else 1
+    yield from in_background(samples.sparkSession, classify, others, at_once)
 
 
 def _fitted(samples: DataFrame, run: Run, models: FoldModels) -> FittedRun:
@@ -96,16 +113,25 @@ def _fitted(samples: DataFrame, run: Run, models: FoldModels) -> FittedRun:
     return FittedRun(run, models, scores)
 
 
-def _binnings(train: DataFrame, runs: Sequence[Run]) -> list[Binning]:
-    """Each run's bins, fitted once per feature and without looking at labels."""
+def _binnings(train: DataFrame, runs: Sequence[Run]) -> tuple[list[Binning], Groupings]:
+    """Each run's bins, fitted once per feature or, for a grouped one, once per plan of folds."""
     uses = {(name, name in run.learner.unordered) for run in runs for name in run.features}
     max_bins = runs[0].learner.max_bins
     numbers = fit_numeric_bins(train, sorted(name for name, coded in uses if not coded), max_bins)
     categories = fit_category_bins(train, [name for name, coded in uses if coded], max_bins)
-    return [
-        tuple(categories[f] if f in run.learner.unordered else numbers[f] for f in run.features)
-        for run in runs
-    ]
+    groupings = {}
+
+    def bins_of(name: str, run: Run) -> FeatureBins:
+        if name not in run.learner.unordered:
+            return numbers[name]
+        if name in categories:
+            return categories[name]
+        bins = FeatureBins(name, (), unordered=True, grouped_under=run.folds.column)
+        if bins not in groupings:
+            groupings[bins] = category_groups(train, bins, run.folds, max_bins)
+        return bins
+
+    return [tuple(bins_of(name, run) for name in run.features) for run in runs], groupings
 
 
 def _base_margins(train: DataFrame, plans: Sequence[Folds]) -> dict[tuple[Folds, int], int]:
@@ -131,18 +157,26 @@ def _boost_runs(
     train: DataFrame, runs: Sequence[Run], samples: int, layout: Layout
 ) -> Iterator[list[tuple[Run, BoostedModels]]]:
     margins = _base_margins(train, list(dict.fromkeys(run.folds for run in runs)))
+    binnings, groupings = _binnings(train, runs)
+    for bins, groups in groupings.items():
+        train = materialize(with_groups(train, {bins: groups}))
     jobs, waiting = [], []
-    for run, binning in zip(runs, _binnings(train, runs)):
+    for run, binning in zip(runs, binnings):
         learner, folds = run.learner, run.folds
         waiting.append((run, binning, range(len(jobs), len(jobs) + folds.count)))
         for fold in range(folds.count):
             fit = Fit(binning, learner.tree, learner.seed, folds.column, fold, margins[folds, fold])
             jobs.append(Job(f"{run.family} {run.number}, fold {fold}", learner, fit))
     boosters = {}
+
+    def models(binning: Binning, numbers: range) -> BoostedModels:
+        own = {bins: groupings[bins] for bins in binning if bins.grouped_under}
+        return BoostedModels(binning, tuple(boosters[number] for number in numbers), own)
+
     for stopped in boost(train, samples, jobs, layout):
         boosters |= stopped
         finished = [
-            (run, BoostedModels(binning, tuple(boosters[number] for number in numbers)))
+            (run, models(binning, numbers))
             for run, binning, numbers in waiting
             if stopped.keys() & numbers and boosters.keys() >= set(numbers)
         ]

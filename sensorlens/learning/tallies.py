@@ -1,20 +1,19 @@
-"""Sparse integer sums, the unit that boosting tasks exchange through Spark's shuffle.
+"""Sparse integer sums, the unit that boosting tasks exchange.
 
 Being integers, they add up to the same total in any order and under any partitioning.
 """
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import groupby
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD
 
-TALLY_COLUMNS = "fit long, item long, tally binary"
+# What a tally is of: a fit, and an item of that fit.
+Subject = tuple[int, int]
+Packed = list[np.ndarray]
 
 
 class Tally(NamedTuple):
@@ -28,74 +27,53 @@ def tally_of(cells: np.ndarray, values: np.ndarray) -> Tally:
     """Sum the columns of `values` by cell."""
     order = cells.argsort(kind="stable")
     cells = cells[order]
-    starts = np.flatnonzero(np.diff(cells, prepend=cells[:1] - 1))
-    return Tally(cells[starts], np.add.reduceat(values.take(order, axis=1), starts, axis=1))
+    ends = np.flatnonzero(np.diff(cells, append=cells[-1:] + 1))
+    running = values.take(order, axis=1).cumsum(axis=1, dtype=np.int64)
+    return Tally(cells[ends], np.diff(running.take(ends, axis=1), prepend=0))
 
 
-def _add(a: Tally, b: Tally) -> Tally:
-    return tally_of(np.concatenate([a.cells, b.cells]), np.hstack([a.sums, b.sums]))
-
-
-def _pack(tally: Tally) -> bytes:
+def pack(tally: Tally) -> Packed:
+    """The tally in the narrowest integers that hold it."""
     rows = [np.diff(tally.cells, prepend=0), *tally.sums]
-    narrowed = [row.astype(np.min_scalar_type(-1 - np.abs(row).max(initial=0))) for row in rows]
-    return pickle.dumps(narrowed)
-
-
-def _unpack(packed: bytes) -> Tally:
-    rows = np.array(pickle.loads(packed), np.int64)
-    return Tally(rows[0].cumsum(), rows[1:])
+    return [row.astype(np.min_scalar_type(-1 - np.abs(row).max(initial=0))) for row in rows]
 
 
-def tally_row(fit: int, item: int, tally: Tally) -> pa.RecordBatch:
-    """One task's part of the tally for some item of a fit, as a row of `TALLY_COLUMNS`."""
-    return pa.record_batch({"fit": [fit], "item": [item], "tally": [_pack(tally)]})
+def _total(parts: Iterable[Packed]) -> Tally:
+    gaps, *sums = zip(*parts)
+    cells = np.concatenate([part.cumsum(dtype=np.int64) for part in gaps])
+    return tally_of(cells, np.array([np.concatenate(row) for row in sums]))
 
 
-def _totals(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[list[int], Tally]]:
-    parts = (part for batch in batches for part in batch.to_pylist())
-    for key, group in groupby(parts, key=lambda part: [part[name] for name in keys]):
-        yield key, reduce(_add, (_unpack(part["tally"]) for part in group))
+def finish_collected[R](parts: RDD, finish: Callable[[Subject, Tally], R]) -> dict[Subject, R]:
+    """Add up each subject's parts and turn the total into a result. For few, small parts only.
 
-
-def finish_tallies(
-    parts: DataFrame,
-    finish: Callable[[int, int, Tally], object],
-    result_type: str,
-    tasks: int,
-    parts_per_item: float,
-    fan_in: int,
-) -> DataFrame:
-    """Add up each item's parts on one of `tasks` tasks, and turn the total into a `result` there.
-
-    While an item has more than `fan_in` parts, neighbouring parts are added up first.
+    An element of `parts` is one task's dictionary from subject to packed tally.
     """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (fit, item, part), total in _totals(batches, ["fit", "item", "part"]):
-            yield tally_row(fit, item, total).append_column("part", pa.array([part]))
-
-    def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = [
-            {"fit": fit, "item": item, "result": finish(fit, item, total)}
-            for (fit, item), total in _totals(batches, ["fit", "item"])
-        ]
-        if results:
-            yield pa.RecordBatch.from_pylist(results)
-
-    part = F.spark_partition_id()
-    while parts_per_item > fan_in:
-        parts = (
-            parts.withColumn("part", F.floor(part / fan_in))
-            .repartition(tasks, "fit", "item", "part")
-            .sortWithinPartitions("fit", "item", "part")
-            .mapInArrow(combine, f"{TALLY_COLUMNS}, part long")
-        )
-        part, parts_per_item = F.col("part"), parts_per_item / fan_in
-    return (
-        parts.repartition(tasks, "fit", "item")
-        .sortWithinPartitions("fit", "item")
-        .mapInArrow(conclude, f"fit long, item long, result {result_type}")
-    )
+    by_subject = defaultdict(list)
+    for of_task in parts.collect():
+        for subject, part in of_task.items():
+            by_subject[subject].append(part)
+    return {subject: finish(subject, _total(own)) for subject, own in by_subject.items()}
+
+
+def finish_shuffled[R](
+    parts: RDD, finish: Callable[[Subject, Tally], R], tasks: int, fan_in: int
+) -> dict[Subject, R]:
+    """The same on `tasks` tasks. While a subject has over `fan_in` parts, neighbours merge first."""
+
+    def address(task: int, elements: Iterable[dict]) -> Iterator[tuple]:
+        each = (item for of_task in elements for item in of_task.items())
+        return (((*subject, task // fan_in), part) for subject, part in each)
+
+    def merge(group: tuple) -> tuple:
+        (*subject, neighbours), own = group
+        return (*subject, neighbours // fan_in), pack(_total(own))
+
+    def conclude(group: tuple) -> tuple[Subject, R]:
+        (fit, item, _), own = group
+        return (fit, item), finish((fit, item), _total(own))
+
+    addressed, width = parts.mapPartitionsWithIndex(address), parts.getNumPartitions()
+    while width > fan_in:
+        addressed, width = addressed.groupByKey(width).map(merge), math.ceil(width / fan_in)
+    return dict(addressed.groupByKey(tasks, sum).map(conclude).collect())

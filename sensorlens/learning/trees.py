@@ -1,7 +1,7 @@
 """What a boosting task does with trees: sum gradients over its rows, or split on such sums.
 
-Splits and leaf values follow the second-order objective of Chen and Guestrin (2016). Trees are
-handled in groves: a few trees that grow in step, packed as one array of nodes with the roots first.
+Splits and leaf values follow the second-order objective of Chen and Guestrin (2016). A tree is an
+array of nodes with the root first, and several trees are simply laid end to end.
 """
 
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from sensorlens.learning.binning import MAX_BINS, MISSING_BIN
+from sensorlens.learning.binning import MAX_BINS, MIN_CATEGORY_SAMPLES, MISSING_BIN
 from sensorlens.learning.tallies import Tally
 
 _BINS = MAX_BINS + 1
@@ -18,7 +18,6 @@ _BINS = MAX_BINS + 1
 # after that. A leaf points to itself, and is `open` while it may still be split.
 NODE = np.dtype(
     [
-        ("tree", "i2"),
         ("depth", "i2"),
         ("feature", "i2"),
         ("left", "i4"),
@@ -33,9 +32,8 @@ NODE = np.dtype(
 MARGIN_UNIT = 2.0**-16
 # Gradients are whole multiples of this, so that they can be tallied.
 _GRADIENT_UNIT = 2.0**-20
-# Within a node, a category with fewer samples goes with the missing values; the others are
-# ordered by their leaf value, shrunk by the smoothing weight.
-_MIN_CATEGORY_SAMPLES = 10
+# Within a node, a category with few samples goes with the missing values; the others are ordered
+# by their leaf value, shrunk by this weight.
 _CATEGORY_SMOOTHING = 10.0
 
 
@@ -73,58 +71,51 @@ def gradients(labels: np.ndarray, margin: np.ndarray) -> np.ndarray:
     return np.rint(np.array([p - labels, p * (1 - p)]) / _GRADIENT_UNIT).astype(np.int64)
 
 
-def seedlings(count: int) -> bytes:
-    """A grove of trees that are all root."""
-    nodes = np.zeros(count, NODE)
-    nodes["tree"] = nodes["left"] = np.arange(count)
+def seedling() -> bytes:
+    """A tree that is all root."""
+    nodes = np.zeros(1, NODE)
     nodes["open"] = True
     return nodes.tobytes()
 
 
-def _leaves(nodes: np.ndarray, bins: np.ndarray, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The leaf that each row reaches in the tree it is paired with."""
-    onward = (nodes["left"][:, None] + np.unpackbits(nodes["goes_right"], axis=1)).astype(np.intp)
-    feature, row_start = nodes["feature"].astype(np.intp), row * bins.shape[1]
-    node = tree + np.zeros_like(row)
-    for _ in range(nodes["depth"].max()):
-        node = onward.take(node * _BINS + bins.take(row_start + feature.take(node)))
+def _leaves(nodes: np.ndarray, bins: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches in each tree, as (trees, rows)."""
+    is_root = nodes["depth"] == 0
+    roots = np.flatnonzero(is_root)
+    left = nodes["left"] + roots[is_root.cumsum() - 1]
+    goes_right, column = np.unpackbits(nodes["goes_right"]), features[nodes["feature"]]
+    row_start = np.arange(len(bins)) * bins.shape[1]
+    node = roots[:, None] + np.zeros_like(row_start)
+    for _ in range(nodes["depth"].max(initial=0)):
+        reached = node * _BINS + bins.take(row_start + column.take(node))
+        node = left.take(node) + goes_right.take(reached)
     return node
 
 
-def tree_outputs(grove: bytes, bins: np.ndarray) -> np.ndarray:
-    """What each tree adds to each row's margin, as (trees, rows) units."""
-    nodes = np.frombuffer(grove, NODE)
-    roots = np.flatnonzero(nodes["depth"] == 0)
-    return nodes["value"].take(_leaves(nodes, bins, roots[:, None], np.arange(len(bins))))
+def tree_outputs(trees: bytes, bins: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """What each tree adds to each row's margin, as (trees, rows) units.
 
-
-def gradient_tally(
-    grove: bytes, bins: np.ndarray, derivatives: np.ndarray, drawn: np.ndarray, columns: np.ndarray
-) -> Tally:
-    """Both derivatives and the row count per node and, after that, per column, open leaf and bin.
-
-    Each tree has a row of `drawn` flags for the rows and a row of the `columns` it may split on.
+    `features` tells which column of `bins` holds each of the trees' features.
     """
-    nodes = np.frombuffer(grove, NODE)
-
-    def tally(cell: np.ndarray, weights: np.ndarray, offset: int) -> Tally:
-        counts = np.bincount(cell)
-        filled = np.flatnonzero(counts > 0)
-        sums = [np.bincount(cell, weight).take(filled) for weight in weights]
-        return Tally(offset + filled, np.array([*sums, counts.take(filled)], np.int64))
+    nodes = np.frombuffer(trees, NODE)
+    return nodes["value"].take(_leaves(nodes, bins, features))
 
-    tree, row = np.nonzero(drawn)
-    node, weights = _leaves(nodes, bins, tree, row), derivatives.astype(float).take(row, axis=1)
-    parts = [tally(node, weights, 0)]
 
-    in_open_leaf = np.flatnonzero(nodes["open"].take(node))
-    tree, row_start = tree.take(in_open_leaf), row.take(in_open_leaf) * bins.shape[1]
-    leaf_start = ((nodes["open"].cumsum() - 1) * _BINS).take(node.take(in_open_leaf))
-    weights, cells_per_column = weights.take(in_open_leaf, axis=1), nodes["open"].sum() * _BINS
-    for position, column in enumerate(columns.T):
-        cell = leaf_start + bins.take(row_start + column.take(tree))
-        parts.append(tally(cell, weights, len(nodes) + position * cells_per_column))
-    return Tally(*map(np.hstack, zip(*parts)))
+def gradient_tally(
+    tree: bytes, bins: np.ndarray, features: np.ndarray, derivatives: np.ndarray, columns: np.ndarray
+) -> Tally:
+    """Both derivatives and the row count per feature among `columns`, open leaf and bin."""
+    nodes = np.frombuffer(tree, NODE)
+    [node] = _leaves(nodes, bins, features)
+    rows = np.flatnonzero(nodes["open"].take(node))
+    leaf = (nodes["open"].cumsum() - 1).take(node.take(rows))
+    series = np.arange(len(columns))[:, None] * nodes["open"].sum() + leaf
+    cells = (series * _BINS + bins.take(rows, axis=0).T[features[columns]]).ravel()
+    counts = np.bincount(cells)
+    filled = np.flatnonzero(counts > 0)
+    weights = np.tile(derivatives.take(rows, axis=1).astype(float), len(columns))
+    sums = [np.bincount(cells, weight).take(filled) for weight in weights]
+    return Tally(filled, np.array([*sums, counts.take(filled)], np.int64))
 
 
 def _newton_terms(sums: np.ndarray, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +171,7 @@ class _Cuts(NamedTuple):
 def _ordered_cells(histograms: Tally, is_unordered_series: np.ndarray) -> _Cells:
     (series, bins), sums = np.divmod(histograms.cells, _BINS), histograms.sums.copy()
     is_category = is_unordered_series.take(series)
-    pooled = (bins == MISSING_BIN) | (is_category & (sums[2] < _MIN_CATEGORY_SAMPLES))
+    pooled = (bins == MISSING_BIN) | (is_category & (sums[2] < MIN_CATEGORY_SAMPLES))
     coded = np.flatnonzero(is_category)
     tendency = sums[0, coded] / (sums[1, coded] + _CATEGORY_SMOOTHING / _GRADIENT_UNIT)
     order = coded[np.lexsort((tendency, ~pooled[coded], series[coded]))]
@@ -237,35 +228,28 @@ def _goes_right(cells: _Cells, cuts: _Cuts) -> np.ndarray:
     return np.packbits(flags, axis=1)
 
 
-def _highest_gains(tree: np.ndarray, gain: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """The positions of each tree's highest gains, as many as it has room for."""
-    order = np.lexsort((-gain, tree))
-    rank = np.arange(len(order)) - tree[order].searchsorted(tree[order])
-    return order[rank < room[tree[order]]]
-
-
 def grow(
-    grove: bytes, tally: Tally, columns: np.ndarray, unordered: np.ndarray, settings: TreeSettings
+    tree: bytes, tally: Tally, columns: np.ndarray, unordered: np.ndarray, settings: TreeSettings
 ) -> bytes:
-    """Split the open leaves on the `gradient_tally` of all rows, and renew all leaf values.
+    """Split the open leaves on the `gradient_tally` of all rows.
 
-    Where a tree's splits do not all fit within `max_leaves`, those with the highest gain are made.
+    If the splits do not all fit within `max_leaves`, those with the highest gain are made.
     """
-    nodes = np.frombuffer(grove, NODE).copy()
-    boundary = tally.cells.searchsorted(len(nodes))
-    node_sums = np.zeros((3, len(nodes)), np.int64)
-    node_sums[:, tally.cells[:boundary]] = tally.sums[:, :boundary]
-    histograms = Tally(tally.cells[boundary:] - len(nodes), tally.sums[:, boundary:])
+    nodes = np.frombuffer(tree, NODE).copy()
     open_leaves = np.flatnonzero(nodes["open"])
-    nodes["open"], nodes["value"] = False, _leaf_values(node_sums, settings)
-
-    leaf_sums = node_sums[:, open_leaves]
-    feature_of_series = columns[nodes["tree"][open_leaves]].T.ravel()
-    cells = _ordered_cells(histograms, unordered[feature_of_series])
-    cuts = _all_cuts(cells, np.tile(leaf_sums, columns.shape[1]))
+    # The histogram of any one feature holds all rows of a leaf.
+    bounds = tally.cells.searchsorted(np.arange(len(open_leaves) + 1) * _BINS)
+    running = np.zeros((3, bounds[-1] + 1), np.int64)
+    tally.sums[:, : bounds[-1]].cumsum(axis=1, out=running[:, 1:])
+    leaf_sums = np.diff(running[:, bounds])
+    nodes["open"], nodes["value"][open_leaves] = False, _leaf_values(leaf_sums, settings)
+
+    feature_of_series = columns.repeat(len(open_leaves))
+    cells = _ordered_cells(tally, unordered[feature_of_series])
+    cuts = _all_cuts(cells, np.tile(leaf_sums, len(columns)))
     leaves, cuts, gain = _best_cuts(cells, cuts, leaf_sums, settings)
-    room = settings.max_leaves - (np.bincount(nodes["tree"]) + 1) // 2
-    made = _highest_gains(nodes["tree"][open_leaves[leaves]], gain, room)
+    room = settings.max_leaves - (len(nodes) + 1) // 2
+    made = np.argsort(-gain, kind="stable")[:room]
     made = made[gain[made] > settings.min_split_gain]
     parents, cuts = open_leaves[leaves[made]], cuts.only(made)
     nodes["feature"][parents] = feature_of_series[cells.series[cuts.after]]
@@ -273,20 +257,18 @@ def grow(
     nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
 
     child_sums = np.stack([cuts.left_sums, cuts.right_sums], axis=2).reshape(3, -1)
-    has_room = np.bincount(nodes["tree"][parents], minlength=len(room)) < room
     children = np.zeros(2 * len(parents), NODE)
-    children["tree"] = nodes["tree"][parents].repeat(2)
     children["depth"] = nodes["depth"][parents].repeat(2) + 1
     children["left"] = len(nodes) + np.arange(len(children))
     children["value"] = _leaf_values(child_sums, settings)
     children["open"] = (
-        has_room[children["tree"]]
+        (len(parents) < room)
         & (children["depth"] < (settings.max_depth or settings.max_leaves))
         & (child_sums[2] >= 2 * settings.min_leaf_samples)
     )
     return nodes.tobytes() + children.tobytes()
 
 
-def is_grown(grove: bytes) -> bool:
-    """Whether no tree has a leaf left to split."""
-    return not np.frombuffer(grove, NODE)["open"].any()
+def is_grown(tree: bytes) -> bool:
+    """Whether no leaf is left to split."""
+    return not np.frombuffer(tree, NODE)["open"].any()

@@ -91,11 +91,9 @@ def evaluate(
     label, score = F.col("label"), F.col("score")
     ruled = [metric.rule(label, score).alias(metric.name) for metric in metrics if metric.rule]
     blocks = [scored.groupBy(*groups).agg(*also, *ruled)] if also or ruled else []
-    blocks += [
-        roc_auc(scored, groups).select(*groups, F.col("auc").alias(metric.name))
-        for metric in metrics
-        if metric.rule is None
-    ]
+    auc = F.col("auc")
+    if areas := [(auc if m.higher_is_better else -auc).alias(m.name) for m in metrics if not m.rule]:
+        blocks.append(roc_auc(scored, groups).select(*groups, *areas))
     joined = join_blocks(blocks, groups)
     names = [metric.name for metric in metrics]
     return joined.select(*[name for name in joined.columns if name not in names], *names)

@@ -3,11 +3,9 @@
 from dataclasses import replace
 from fractions import Fraction
 
-from pyspark.ml.classification import RandomForestClassifier
-
 from sensorlens.functions.metrics import micro_f1, negated
 from sensorlens.learning.boosting import TRAINING_CUT, BoostedTrees
-from sensorlens.learning.classifiers import Classifier
+from sensorlens.learning.classifiers import Classifier, Forest
 from sensorlens.learning.cross_validation import Run
 from sensorlens.learning.trees import TreeSettings
 from sensorlens.operators.blending import Ensemble, Family
@@ -55,22 +53,22 @@ _ENTITY_BOOSTED = (
 _FORESTS = ((8888, 8888), (2333, 1111), (2017, 2018))
 
 
-def forest(seed: int, trees: int = 250) -> Classifier:
-    """A random forest of deep trees.
+def forest(seed: int, trees: int = 250, max_samples: int | None = 65_000) -> Classifier:
+    """A random forest whose trees grow until their leaves are pure, down to MLlib's depth of 30.
 
-    A leaf keeps at least 0.2% of its tree's draw. That limits a tree to 500 leaves, so the model
-    that is sent to the executors does not grow with the data.
+    Such a forest grows with its data, so a run learns from at most `max_samples` samples.
     """
     settings = {
         "numTrees": trees,
         "featureSubsetStrategy": "sqrt",
         "bootstrap": True,
         "maxDepth": 30,
-        "minWeightFractionPerNode": 0.002,
+        # MLlib shuffles a full histogram for every node, so the cost rises with the bins.
+        "maxBins": 64,
         "cacheNodeIds": True,
         "seed": seed,
     }
-    return Classifier(RandomForestClassifier, settings)
+    return Classifier(Forest, settings, max_samples)
 
 
 def _boosted_runs(family: str, feature_set: str, unordered: tuple, table: tuple) -> tuple[Run, ...]:

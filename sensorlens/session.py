@@ -1,6 +1,7 @@
 """The Spark session and the shared folder in which jobs cut their lineage."""
 
 import operator
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -34,6 +35,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine Python workers can use Unix sockets, on which no short task waits for TCP.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix")}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,7 +45,7 @@ def build_session(
     """Start a session, or join the running one. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("sensorlens")
     if master is not None:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=_LOCAL_SETTINGS if "local[" in master else {})
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

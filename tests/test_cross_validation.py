@@ -8,18 +8,26 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from sensorlens.functions.metrics import LOG_LOSS
-from sensorlens.learning.binning import encode, fit_category_bins, fit_numeric_bins
+from sensorlens.functions.metrics import LOG_LOSS, ROC_AUC, negated
+from sensorlens.learning.binning import (
+    RARE_BIN,
+    UNSEEN_BIN,
+    encode,
+    fit_category_bins,
+    fit_numeric_bins,
+    with_groups,
+)
 from sensorlens.learning.boosting import BoostedTrees
-from sensorlens.learning.boosting_passes import Layout
+from sensorlens.learning.boosting_passes import Fit, Layout, TrainingRows
 from sensorlens.learning.classifiers import Classifier
 from sensorlens.learning.cross_validation import Run, cross_validate
-from sensorlens.learning.trees import TreeSettings
+from sensorlens.learning.trees import MARGIN_UNIT, TreeSettings
 from sensorlens.operators.folds import Folds
 from sensorlens.recipe import forest
 from sensorlens.session import materialize
 from sensorlens.sources.model_store import load_models, save_models
 from tests.support import assert_same_rows, pairwise_auc
+from tests.test_trees import exhaustive_tree
 
 FEATURES = ("wear", "kind", "noise", "dead")
 BOOSTING = BoostedTrees(
@@ -113,7 +121,7 @@ def test_random_labels_cannot_be_predicted_out_of_fold(spark, table):
 
 
 def test_results_do_not_depend_on_how_rows_are_spread(spark, fitted, table):
-    scattered = Layout(block_rows=20, max_task_rows=150, fan_in=2)
+    scattered = Layout(max_block_rows=120, fan_in=3, max_collected=0)
     again = fit(spark, table[::-1], [RUNS["boosted"], RUNS["forest"]], scattered, partitions=5)
     assert again["boosted"].models == fitted["boosted"].models
     assert_same_rows(again["forest"].scores, fitted["forest"].scores)
@@ -125,23 +133,102 @@ def test_the_learning_curve_equals_scoring_the_trees_so_far(fitted, table):
     for fold, booster in enumerate(models.folds):
         for side, rows in train.groupby(np.where(train.fold == fold, "valid", "train")):
             for rounds, point in enumerate(booster.curve[: booster.rounds], start=1):
-                scores = replace(booster, rounds=rounds).predict(encode(models.binning, rows))
+                scores = replace(booster, rounds=rounds).predict(encode(models.binning, rows, fold))
                 share_right = np.mean((scores > 0.5) == rows.label)
                 assert point[f"{side}_auc"] == pytest.approx(pairwise_auc(rows.label, scores))
                 assert point[f"{side}_micro_f1"] == pytest.approx(share_right)
 
 
-def test_overlapping_groves_learn_as_well_as_sequential_trees(spark, table):
-    learner = replace(BOOSTING, stop_on=(LOG_LOSS,), max_rounds=24, patience=24)
+def test_every_round_equals_that_of_a_plain_sequential_booster(spark, table):
+    settings = TreeSettings(learning_rate=0.03, max_depth=3, column_share=1, row_share=1)
+    stop_on = LOG_LOSS, negated(ROC_AUC, "auc_loss")
+    learner = BoostedTrees(settings, ("kind",), 16, max_rounds=14, stop_on=stop_on)
+    run = Run("boosted", 1, ("wear", "noise", "dead", "kind"), learner, Folds(2))
+    fitted = fit(spark, table, [run])["boosted"]
+    rows = with_truth(fitted, table).query("split == 'val'")
+    labels = rows.label.to_numpy()
+
+    for fold, booster in enumerate(fitted.models.folds):
+        bins, trains = encode(fitted.models.binning, rows, fold), rows.fold.to_numpy() != fold
+        margin = np.full(trains.sum(), booster.base_margin * MARGIN_UNIT)
+        assert booster.rounds == len(set(booster.trees)) == 14
+        for rounds, point in enumerate(booster.curve, start=1):
+            p = 1 / (1 + np.exp(-margin))
+            g, h = p - labels[trains], p * (1 - p)
+            margin += 0.03 * exhaustive_tree(bins[trains], g, h, range(4), settings)
+            scores = replace(booster, rounds=rounds).predict(bins)
+            assert np.log(scores / (1 - scores))[trains] == pytest.approx(margin, abs=2e-4)
+            losses = -np.log(np.where(labels == 1, scores, 1 - scores))
+            assert point["valid_log_loss"] == pytest.approx(losses[~trains].mean())
+            auc_loss = -pairwise_auc(labels[~trains], scores[~trains])
+            assert point["valid_auc_loss"] == pytest.approx(auc_loss)
+
+
+def test_the_bins_are_stored_once_however_many_fits_there_are(spark, table):
+    train = spark.createDataFrame(table).withColumn("fold", F.col("kind") % 3)
+    binning = tuple(fit_numeric_bins(train, FEATURES, 255).values())
+    for count in (1, 30):
+        fits = [Fit(binning, TreeSettings(), seed, "fold", seed % 3, 0) for seed in range(count)]
+        rows = TrainingRows(train, len(table), fits, Layout())
+        rows.close()
+        stored_bytes = rows.stored.agg(F.sum(F.length("table"))).first()[0]
+        assert stored_bytes == len(table) * (len(FEATURES) + 2)
+
+
+@pytest.fixture(scope="module")
+def fleet():
+    """1,200 machines with 30 train samples each, of which every other one fails often."""
+    rng = np.random.default_rng(5)
+    machine = np.concatenate([np.arange(1200).repeat(30), [5000, 5000], np.arange(1200), [6000]])
+    return pd.DataFrame(
+        {
+            "split": np.where(np.arange(len(machine)) < 36_002, "train", "test"),
+            "sample_id": [f"{number}.csv" for number in range(len(machine))],
+            "machine": machine,
+            "noise": rng.integers(0, 9, len(machine)),
+            "label": (rng.random(len(machine)) < 0.2 + 0.6 * (machine % 2)).astype(int),
+        }
+    )
+
+
+def fleet_run(name, *features):
+    tree = TreeSettings(learning_rate=0.3, max_depth=2, column_share=1)
+    return Run(name, 1, features, BoostedTrees(tree, ("machine",), max_rounds=5), Folds(3))
+
+
+def test_every_machine_reaches_the_model(spark, fleet, tmp_path):
+    fitted = fit(spark, fleet, [fleet_run("with", "noise", "machine"), fleet_run("without", "noise")])
+    scores = {name: with_truth(one, fleet).query("machine >= 1000") for name, one in fitted.items()}
+    for split in ("val", "test"):
+        assert auc(scores["with"], split) > 0.72 and auc(scores["without"], split) < 0.6
+
+    save_models(spark, fitted["with"].models, str(tmp_path))
+    loaded, samples = load_models(spark, str(tmp_path)), spark.createDataFrame(fleet[-50:])
+    samples = samples.withColumn("fold", F.lit(None).cast("int"))
+    assert_same_rows(*(one.score(samples, ["sample_id"]) for one in (loaded, fitted["with"].models)))
+
+    probes = spark.createDataFrame(enumerate([1199, 5000, 6000, None]), "sample_id int, machine long")
+    known, rare, unseen, null = (set(row[2:]) for row in sorted(with_groups(probes, loaded.groupings).collect()))
+    assert 0 < min(known) <= max(known) < RARE_BIN and RARE_BIN in rare
+    assert (unseen, null) == ({UNSEEN_BIN}, {None})
+
+
+def test_machine_groups_leak_no_held_out_label(spark, fleet):
+    shuffled = fleet.assign(label=np.random.default_rng(0).permutation(fleet.label))
+    [one] = fit(spark, shuffled, [fleet_run("with", "machine")]).values()
+    assert auc(with_truth(one, shuffled)[:6000], "val") == pytest.approx(0.5, abs=0.03)
+
+
+def test_forest_trees_grow_with_their_samples_up_to_the_given_bound(spark, fleet):
+    table = fleet[:12_000].assign(noise=np.random.default_rng(1).random(12_000))
     runs = [
-        replace(RUNS["boosted"], family=name, learner=replace(learner, trees_at_once=at_once))
-        for name, at_once in (("overlapping", None), ("sequential", 1))
+        Run(str(bound), 1, ("noise", "machine"), forest(1, trees=2, max_samples=bound), Folds(2))
+        for bound in (1000, None)
     ]
-    losses = {
-        name: np.mean([booster.curve[23]["valid_log_loss"] for booster in one.models.folds])
-        for name, one in fit(spark, table, runs).items()
-    }
-    assert losses["overlapping"] == pytest.approx(losses["sequential"], abs=0.01)
+    bounded, whole = fit(spark, table, runs).values()
+    leaves = [one.models.folds[0].stages[-1].totalNumNodes / 4 for one in (bounded, whole)]
+    assert leaves[0] < 250 and leaves[1] > 500
+    assert bounded.scores.count() == len(table)
 
 
 @pytest.mark.parametrize("labels", [[0, 1], [0, 0, 0]], ids=["empty folds", "one label"])
@@ -163,5 +250,6 @@ def test_bins_are_even_and_keep_rare_values_apart(spark):
     sizes = np.bincount(numeric["skewed"].encode(np.arange(1000.0) ** 2))
     assert sizes.tolist() == [0] + [100] * 10
     assert numeric["flag"].encode(np.array([np.nan, 0, 1, 9])).tolist() == [0, 1, 2, 2]
-    codes = fit_category_bins(frame, ["code"], max_bins=6)["code"]
-    assert codes.encode(np.array([0, 5, 6, 99, np.nan])).tolist() == [1, 6, 0, 0, 0]
+    codes = fit_category_bins(frame, ["code"], max_bins=7)["code"]
+    assert codes.encode(np.array([0, 5, 6, 99, np.nan])).tolist() == [1, 6, 7, UNSEEN_BIN, 0]
+    assert fit_category_bins(frame, ["code"], max_bins=6) == {}

@@ -12,6 +12,7 @@ from sensorlens.learning.trees import MARGIN_UNIT, NODE, TreeSettings
 
 SETTINGS = TreeSettings(learning_rate=1.0, max_depth=3, min_leaf_samples=8, min_split_gain=0.3)
 UNORDERED = np.array([False, False, False, True])
+FEATURES = np.arange(len(UNORDERED))
 
 
 def make_rows(seed, rows=400):
@@ -23,12 +24,12 @@ def make_rows(seed, rows=400):
     return bins, trees.gradients(signal > 1.4, rng.normal(size=rows) / MARGIN_UNIT)
 
 
-def grow_grove(bins, derivatives, drawn, columns, settings):
-    grove = trees.seedlings(len(drawn))
-    while not trees.is_grown(grove):
-        tally = trees.gradient_tally(grove, bins, derivatives, drawn, columns)
-        grove = trees.grow(grove, tally, columns, UNORDERED, settings)
-    return grove
+def grow_tree(bins, derivatives, columns, settings):
+    tree = trees.seedling()
+    while not trees.is_grown(tree):
+        tally = trees.gradient_tally(tree, bins, FEATURES, derivatives, columns)
+        tree = trees.grow(tree, tally, columns, UNORDERED, settings)
+    return tree
 
 
 def exhaustive_tree(bins, g, h, columns, settings):
@@ -66,31 +67,29 @@ def exhaustive_tree(bins, g, h, columns, settings):
 
 @pytest.mark.parametrize("seed", range(8))
 @pytest.mark.parametrize("settings", [SETTINGS, replace(SETTINGS, l1=1.5, l2=4, min_split_gain=3)])
-def test_a_grove_equals_exhaustive_search_tree_by_tree(seed, settings):
+def test_trees_equal_exhaustive_search(seed, settings):
     bins, derivatives = make_rows(seed)
     drawn = np.random.default_rng(seed).random((4, len(bins))) < [[1], [0.8], [0.03], [0]]
     columns = np.array([[0, 1, 3], [3, 2, 0], [1, 2, 3], [0, 1, 2]])
-    outputs = trees.tree_outputs(grow_grove(bins, derivatives, drawn, columns, settings), bins)
+    grown = [grow_tree(bins[r], derivatives[:, r], own, settings) for r, own in zip(drawn, columns)]
+    outputs = trees.tree_outputs(b"".join(grown), bins, FEATURES)
     for output, rows, own_columns in zip(outputs, drawn, columns, strict=True):
         g, h = derivatives[:, rows] / 2**20
         expected = exhaustive_tree(bins[rows], g, h, own_columns, settings)
         assert output[rows] * MARGIN_UNIT == pytest.approx(expected, abs=MARGIN_UNIT)
 
 
-def test_the_leaf_limit_holds_for_each_tree_of_a_grove():
-    bins, derivatives = make_rows(0)
+@pytest.mark.parametrize("columns", [[0, 1], [2, 3]])
+def test_the_leaf_limit_holds(columns):
     settings = replace(SETTINGS, max_leaves=5, max_depth=None, min_split_gain=0)
-    drawn, columns = np.ones((2, len(bins)), bool), np.array([[0, 1], [2, 3]])
-    grove = grow_grove(bins, derivatives, drawn, columns, settings)
-    nodes = np.frombuffer(grove, NODE)
-    assert np.bincount(nodes["tree"][nodes["left"] == np.arange(len(nodes))]).tolist() == [5, 5]
+    nodes = np.frombuffer(grow_tree(*make_rows(0), np.array(columns), settings), NODE)
+    assert np.count_nonzero(nodes["left"] == np.arange(len(nodes))) == 5
 
 
-def test_a_grove_without_rows_adds_nothing():
+def test_a_tree_without_rows_adds_nothing():
     bins, derivatives = make_rows(0)
-    drawn, columns = np.ones((1, 0), bool), np.array([[3]])
-    grove = grow_grove(bins[:0], derivatives[:, :0], drawn, columns, SETTINGS)
-    assert not trees.tree_outputs(grove, bins).any()
+    tree = grow_tree(bins[:0], derivatives[:, :0], np.array([3]), SETTINGS)
+    assert not trees.tree_outputs(tree, bins, FEATURES).any()
 
 
 @pytest.mark.parametrize(
