@@ -10,7 +10,8 @@ from sensorlens.operators.labels import attach_labels
 from sensorlens.recipe import ENSEMBLE
 from sensorlens.schema import SAMPLE_KEY, TEST
 from sensorlens.session import materialize, scratch_folder
-from sensorlens.sources.sample_files import Folders, split_folders, unpack_files
+from sensorlens.sources.direct_files import unpack_files
+from sensorlens.sources.sample_files import Folders, split_folders
 from sensorlens.sources.tables import PumpTables
 
 

@@ -22,6 +22,20 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of the place that Spark takes this path to mean."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
+def files_named(spark: SparkSession, folder: str, pattern: str) -> Iterator[tuple[str, int, int]]:
+    """The name, length and time of change of a folder's files whose names match a pattern."""
+    file_system, path = _locate(spark, folder)
+    for entry in file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)):
+        if entry.isFile():
+            yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime()
+
+
 def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The existing paths that match a pattern."""
     file_system, path = _locate(spark, pattern)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from sensorlens.plans.reports import write_reports
 from sensorlens.plans.scoring import score_readings
 from sensorlens.recipe import REPORT_CUT
 from sensorlens.schema import DELIVERY_SCORES
 from sensorlens.session import SMALL_FILE_SETTINGS
 from sensorlens.sources.batch_tables import AppendTable
 from sensorlens.sources.model_store import load_models
-from sensorlens.sources.sample_files import Folders, read_listed_lines, watch_listing
+from sensorlens.sources.sample_files import Folders, read_listed_lines, skipped_files, watch_listing
 from sensorlens.sources.stacked import PARTITIONING, STACKED, accepted, stack
 from sensorlens.streaming.common import FILES_PER_BATCH, start, watcher
 
@@ -28,6 +29,16 @@ def warnings_table(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/warnings", _WARNINGS)
 
 
+def _report_skipped(spark: SparkSession, folders: Folders, output: str) -> None:
+    write_reports(output, {"skipped_files": skipped_files(spark, folders, watched=True)})
+
+
+def _stack_batch(listing: DataFrame, batch: int, folders: Folders, output: str) -> None:
+    spark = listing.sparkSession
+    stacked_table(spark, output).write(stack(read_listed_lines(listing, folders)), batch)
+    _report_skipped(spark, folders, output)
+
+
 def start_stacking(
     spark: SparkSession,
     folders: Folders,
@@ -35,12 +46,15 @@ def start_stacking(
     every: str | None = None,
     max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append each arriving file to the stacked readings once, quarantining its bad lines."""
-    table = stacked_table(spark, output)
+    """Append each arriving file to the stacked readings once, quarantining its bad lines.
+
+    A file with a hidden name counts as incomplete. It is reported until it gets another name.
+    """
 
     def store(listing: DataFrame, batch: int) -> None:
-        table.write(stack(read_listed_lines(listing)), batch)
+        _stack_batch(listing, batch, folders, output)
 
+    _report_skipped(spark, folders, output)
     files = watch_listing(watcher(spark, max_files), folders)
     return start(files, store, output, every, SMALL_FILE_SETTINGS)
 
@@ -59,9 +73,10 @@ def start_scoring(
     stacked, warnings = stacked_table(spark, output), warnings_table(spark, output)
 
     def store(listing: DataFrame, batch: int) -> None:
-        stacked.write(stack(read_listed_lines(listing)), batch)
+        _stack_batch(listing, batch, folders, output)
         scores = score_readings(accepted(stacked.read([batch])), models)
         warnings.write(scores.withColumn("warning", F.col("score") > cut), batch)
 
+    _report_skipped(spark, folders, output)
     files = watch_listing(watcher(spark, max_files), folders)
     return start(files, store, output, every, SMALL_FILE_SETTINGS)

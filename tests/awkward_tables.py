@@ -136,3 +136,13 @@ def write_awkward_tables(folder: Path) -> str:
 
 def write_empty_tables(folder: Path) -> str:
     return write_tables(folder, {})
+
+
+# Names that Spark's own readers hide, cannot open or take for an order to decompress.
+UNUSUAL_NAMES = ("_b.csv", ".d.csv", "c._COPYING_", "log 12:00.csv", "x.gz")
+
+
+def numbered_lines(count: int) -> str:
+    """A logger file in which each reading has its own position as work time."""
+    lines = (LINE.replace("812.5", str(number)) for number in range(count))
+    return "\ufeff" + "\r\n".join([HEADER, *lines])

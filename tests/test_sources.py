@@ -16,14 +16,15 @@ from sensorlens.queries import deliveries_sql
 from sensorlens.queries.inputs import delivery_folders
 from sensorlens.schema import LABELS, SCORES
 from sensorlens.session import session_settings
-from sensorlens.sources import csv_tables
+from sensorlens.sources import csv_tables, sample_files
 from sensorlens.sources.batch_tables import AppendTable, UpsertTable
-from sensorlens.sources.sample_files import read_lines, split_folders, unpack_files
+from sensorlens.sources.direct_files import unpack_files
+from sensorlens.sources.sample_files import list_files, read_lines, skipped_files, split_folders
 from sensorlens.sources.score_store import ScoreStore
 from sensorlens.sources.stacked import accepted, stack
-from sensorlens.sources.storage import write_table
+from sensorlens.sources.storage import qualified, write_table
 from sensorlens.sources.tables import PumpTables
-from tests.awkward_tables import FILES, HEADER, LINE
+from tests.awkward_tables import FILES, HEADER, LINE, UNUSUAL_NAMES, numbered_lines
 from tests.support import assert_same_rows, run_sql
 
 JOB_FAILURE = (Py4JJavaError, PySparkException)
@@ -72,6 +73,29 @@ def test_a_long_file_keeps_its_line_order_across_blocks(spark, tmp_path):
     assert all(row.row_pos == row.work_time for row in readings)
 
 
+def test_every_file_is_read_or_reported_whatever_its_name(spark, tmp_path, monkeypatch):
+    for name in ("a.csv", *UNUSUAL_NAMES):
+        (tmp_path / name).write_text(numbered_lines(300))
+    folders = {"train": str(tmp_path)}
+    readings = stack(read_lines(spark, folders, whole_file_bytes=1000))
+    found = sorted(readings.select("sample_id", "row_pos", "work_time").collect())
+    assert found == [(name, n, n) for name in sorted(["a.csv", *UNUSUAL_NAMES]) for n in range(300)]
+    assert list_files(spark, folders).count() == 1 + len(UNUSUAL_NAMES)
+    assert skipped_files(spark, folders).isEmpty()
+
+    monkeypatch.setattr(sample_files, "can_open", lambda spark, folder: False)
+    read = {row.sample_id for row in read_lines(spark, folders).collect()}
+    reported = [row.sample_id for row in skipped_files(spark, folders).collect()]
+    assert "a.csv" in read and sorted([*read, *reported]) == sorted(["a.csv", *UNUSUAL_NAMES])
+
+
+def test_a_path_without_scheme_is_resolved_as_spark_does(spark, tmp_path):
+    assert qualified(spark, f"{tmp_path}/a b") == f"file://{tmp_path}/a%20b"
+    files = spark.createDataFrame([("test", "x", "y")], ["split", "sample_id", "content"])
+    unpack_files(files, split_folders(f"{tmp_path}/a b"))
+    assert (tmp_path / "a b" / "test" / "x").read_text() == "y"
+
+
 def test_csv_keeps_awkward_text_and_every_digit(spark, tmp_path):
     texts = [" pad ", "a,b", '"', 'say ""hi""', "\\", "#x", "\ttab", "two\nlines", "null", "补传"]
     rows = [(text, 0.1 * 10.0 ** (3 * power - 9) / 3) for power, text in enumerate(texts)]
