@@ -1,7 +1,7 @@
 """Run the caller's own Python functions on each sample.
 
-A plain function gets a sample whole, so samples are checked against a size limit first. A
-`Piecewise` function has no limit: long samples are summarized in pieces all over the cluster.
+A plain function gets every sample whole, so the columns that it asks for must fit into one task.
+A `Piecewise` function has no such need: long samples are summarized in pieces all over the cluster.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -20,12 +20,10 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from sensorlens.functions.series import Piecewise
 from sensorlens.operators.frames import join_blocks
 from sensorlens.operators.ranking import RANGE
-from sensorlens.operators.skew import IS_LARGE, SMALL_GROUP_ROWS, flag_large_groups
+from sensorlens.operators.skew import IS_LARGE, SMALL_GROUP_ROWS, find_large_groups
 from sensorlens.operators.statistics import sample_statistics
 from sensorlens.schema import SAMPLE_KEY
 
-# The longest sample that is handed to a plain function.
-WHOLE_SAMPLE_ROWS = 1_000_000
 _SAMPLES_PER_BATCH = 500
 
 # A pandas DataFrame, or a mapping from column name to values of equal length.
@@ -44,14 +42,15 @@ def apply_per_sample(
     """Call `function` with each sample's `columns` in `order`, missing numbers as NaN.
 
     It returns rows with the columns that the DDL string `output` declares; the keys are added.
-    Samples above `whole_rows` are processed in pieces, or refused if the function cannot be.
+    A `Piecewise` function gets the samples above `whole_rows` in pieces. For a plain function
+    there is no limit unless `whole_rows` is given, and then a longer sample is an error.
     """
     piecewise = isinstance(function, Piecewise)
-    if whole_rows is None:
-        whole_rows = SMALL_GROUP_ROWS if piecewise else WHOLE_SAMPLE_ROWS
+    if piecewise and whole_rows is None:
+        whole_rows = SMALL_GROUP_ROWS
     keys = list(keys)
-    flagged = flag_large_groups(readings, keys, whole_rows)
-    if flagged is not None and not piecewise:
+    long = None if whole_rows is None else find_large_groups(readings, keys, whole_rows)
+    if long is not None and not piecewise:
         raise ValueError(
             f"A sample has more than {whole_rows:,} readings; pass the function as a Piecewise."
         )
@@ -75,19 +74,18 @@ def apply_per_sample(
         results = ((key, function.finish(merged(parts))) for key, parts in _samples(batches, keys))
         return _result_batches(results, keys, schema.names)
 
-    short = readings if flagged is None else flagged.where(~F.col(IS_LARGE))
+    short = readings if long is None else long.flagged.where(~F.col(IS_LARGE))
     of_short = (
         short.repartition(*keys)
         .sortWithinPartitions(*keys, order)
         .select(*keys, *columns)
         .mapInPandas(call, schema)
     )
-    if flagged is None:
+    if long is None:
         return of_short
     # Copies of one reading tie in `order`; their input partition lets them part ways too.
     of_long = (
-        flagged.where(IS_LARGE)
-        .withColumn("_source", F.spark_partition_id())
+        long.rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*keys, order, "_source")
         .sortWithinPartitions(*keys, order)
         .select(*keys, *columns)
@@ -111,12 +109,14 @@ def aggregate_column(
     """Named aggregates of one column per sample.
 
     Each is the name of a standard statistic, which stays in the JVM, or a function from the
-    sample's values in `order` to one number. All functions share one pass over the data.
+    sample's values in `order` to one number. The plain functions share one pass over the data,
+    and the `Piecewise` ones another.
     """
     standard = {name: (how, column) for name, how in aggregates.items() if isinstance(how, str)}
-    own = {name: how for name, how in aggregates.items() if name not in standard}
     blocks = [sample_statistics(readings, standard, keys=keys)] if standard else []
-    if own:
+    piecewise = {name: how for name, how in aggregates.items() if isinstance(how, Piecewise)}
+    plain = {name: how for name, how in aggregates.items() if name not in standard | piecewise}
+    for own in filter(None, (plain, piecewise)):
         output = ", ".join(f"`{name}` double" for name in own)
         function = _bundle(column, own)
         applied = apply_per_sample(readings, [column], function, output, keys, order, whole_rows)

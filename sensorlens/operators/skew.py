@@ -1,14 +1,19 @@
 """Ways to keep one oversized group from landing in one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlens.operators.frames import literal_table
+from sensorlens.session import materialize
+
 # A group up to this size may be held in memory whole.
 SMALL_GROUP_ROWS = 5_000
-# At most this many keys are broadcast to tell large groups from small ones.
-MAX_LISTED_GROUPS = 100_000
+# Up to this many large groups are named in a filter, and up to this many keys are broadcast.
+MAX_NAMED_GROUPS = 1_000
+MAX_BROADCAST_GROUPS = 100_000
 # A key outside the most frequent 1,000 has under 0.1% of the rows, which a shuffle can carry.
 MAX_SALTED_KEYS = 1_000
 ROWS_PER_SALT = 100_000
@@ -16,26 +21,42 @@ ROWS_PER_SALT = 100_000
 IS_LARGE = "_is_large"
 
 
-def flag_large_groups(
+@dataclass(frozen=True)
+class LargeGroups:
+    """A table in two views: all rows `flagged` with `IS_LARGE`, and the large groups' `rows`."""
+
+    flagged: DataFrame
+    rows: DataFrame
+
+
+def find_large_groups(
     frame: DataFrame,
     keys: Sequence[str],
     small_rows: int = SMALL_GROUP_ROWS,
-    max_listed: int = MAX_LISTED_GROUPS,
-) -> DataFrame | None:
-    """Add `IS_LARGE`, false just for groups proven to have at most `small_rows` rows.
+    max_named: int = MAX_NAMED_GROUPS,
+    max_broadcast: int = MAX_BROADCAST_GROUPS,
+) -> LargeGroups | None:
+    """Tell apart the groups with more than `small_rows` rows. Returns None if there are none.
 
-    Returns None if that holds for all. Counting reads only the key columns, which must not be
-    null, and the rows are not shuffled. With too many large groups to list, all rows are flagged.
+    Counting reads only the key columns, which must not be null. A few large groups are named in
+    a filter that reaches the scan, which then skips the parts of the table without them. More are
+    joined to the rows, by broadcast while they are few enough for that.
     """
-    oversized = frame.groupBy(*keys).count().where(F.col("count") > small_rows).select(*keys)
-    listed = oversized.limit(max_listed + 1).toArrow()
-    if listed.num_rows == 0:
+    keys = list(keys)
+    large = frame.groupBy(*keys).count().where(F.col("count") > small_rows).select(*keys)
+    named, candidates = large.limit(max_named + 1).collect(), frame
+    if not named:
         return None
-    if listed.num_rows > max_listed:
-        return frame.withColumn(IS_LARGE, F.lit(True))
-    large_keys = frame.sparkSession.createDataFrame(listed, oversized.schema)
-    flags = F.broadcast(large_keys.withColumn(IS_LARGE, F.lit(True)))
-    return frame.join(flags, list(keys), "left").withColumn(IS_LARGE, F.col(IS_LARGE).isNotNull())
+    if len(named) <= max_named:
+        large = F.broadcast(literal_table(frame.sparkSession, named, large.schema))
+        for key, values in zip(keys, zip(*named)):
+            candidates = candidates.where(F.col(key).isin(*set(values)))
+    else:
+        large = materialize(large)
+        large = F.broadcast(large) if large.count() <= max_broadcast else large.hint("merge")
+    marked = frame.join(large.withColumn(IS_LARGE, F.lit(True)), keys, "left")
+    flagged = marked.withColumn(IS_LARGE, F.col(IS_LARGE).isNotNull())
+    return LargeGroups(flagged, candidates.join(large, keys, "left_semi"))
 
 
 def lookup(

@@ -15,7 +15,7 @@ from sensorlens.functions import statistics
 from sensorlens.functions.values import usable
 from sensorlens.operators.frames import union_all
 from sensorlens.operators.ranking import running_totals
-from sensorlens.operators.skew import IS_LARGE, SMALL_GROUP_ROWS, flag_large_groups, lookup
+from sensorlens.operators.skew import IS_LARGE, SMALL_GROUP_ROWS, find_large_groups, lookup
 from sensorlens.schema import SAMPLE_KEY
 from sensorlens.session import materialize
 
@@ -79,10 +79,15 @@ def per_channel(names: Sequence[str], channels: Sequence[str]) -> Wanted:
     return {f"{name}_{channel}": (name, channel) for channel in channels for name in names}
 
 
-def value_counts(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """How often each `value` occurs per key and `series`, its column's position in `columns`."""
+def series_values(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each non-null `value` with its keys and `series`, its column's position in `columns`."""
     values = frame.select(*keys, F.posexplode(F.array(*columns)).alias("series", "value"))
-    return values.where(F.col("value").isNotNull()).groupBy(*keys, "series", "value").count()
+    return values.where(F.col("value").isNotNull())
+
+
+def value_counts(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """How often each of the `series_values` occurs."""
+    return series_values(frame, keys, columns).groupBy(*keys, "series", "value").count()
 
 
 def sample_statistics(
@@ -98,21 +103,21 @@ def sample_statistics(
     """
     readings = readings.withColumns({column: usable(column) for _, column in wanted.values()})
     by_value = {output: what for output, what in wanted.items() if STATISTICS[what[0]].from_counts}
-    flagged = flag_large_groups(readings, keys, small_rows) if by_value else None
+    long = find_large_groups(readings, keys, small_rows) if by_value else None
 
     def aggregate(output: str) -> Column:
         name, column = wanted[output]
         values = F.col(column)
-        if flagged is not None and output in by_value:
+        if long is not None and output in by_value:
             values = F.when(~F.col(IS_LARGE), values)
         return STATISTICS[name].aggregate(values).alias(output)
 
     aggregates = [*map(aggregate, wanted), *[own.alias(name) for name, own in (also or {}).items()]]
-    if flagged is None:
+    if long is None:
         return readings.groupBy(*keys).agg(*aggregates)
 
-    samples = flagged.groupBy(*keys).agg(*aggregates)
-    of_long = _from_value_counts(flagged.where(IS_LARGE), keys, by_value)
+    samples = long.flagged.groupBy(*keys).agg(*aggregates)
+    of_long = _from_value_counts(long.rows, keys, by_value)
     completed = {
         output: F.coalesce(F.col("results")[position].cast(samples.schema[output].dataType), output)
         for position, output in enumerate(by_value)

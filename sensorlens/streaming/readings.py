@@ -4,25 +4,20 @@ Upload batches come days late and in any order, and every one must count. There
 watermark, and state is kept for as long as the job's output folder.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType
 
 from sensorlens.functions.values import usable
 from sensorlens.operators.features import STANDARD_STATISTICS, attribute_aggregates, device_code
 from sensorlens.operators.frames import union_all
-from sensorlens.operators.skew import SMALL_GROUP_ROWS
-from sensorlens.operators.statistics import STATISTICS, value_counts
+from sensorlens.operators.statistics import STATISTICS, series_values
 from sensorlens.plans.feature_tables import feature_store
 from sensorlens.schema import CHANNELS, SAMPLE_KEY, struct_of
-from sensorlens.session import materialize
-from sensorlens.sources.batch_tables import AppendTable, UpsertTable
+from sensorlens.sources.batch_tables import UpsertTable
 from sensorlens.streaming.common import LARGE_STATE_SETTINGS, start
 
-_VALUES = struct_of(
-    split=StringType(), sample_id=StringType(), series=IntegerType(), value=DoubleType()
-)
 _INTAKE = struct_of(
     day=DateType(),
     device_type=StringType(),
@@ -42,64 +37,28 @@ def intake_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/intake", _INTAKE, ["day", "device_type"])
 
 
-def _running_features(readings: DataFrame, is_early: Column) -> DataFrame:
-    """Each sample's features, with distinct values counted among its early readings only.
+def _running_features(readings: DataFrame) -> DataFrame:
+    """Each sample's features so far.
 
-    If it has later readings too, `early_values` lists the values counted for each channel.
+    A sample's state has a fixed size. The values that it has shown are state rows of their own,
+    spread over all tasks, and a value adds to its channel's distinct count when it is first seen.
     """
-    early_values = [F.collect_set(F.when(is_early, F.col(channel))) for channel in CHANNELS]
+    readings = readings.withColumns({channel: usable(channel) for channel in CHANNELS})
+    new_values = series_values(readings, SAMPLE_KEY, CHANNELS).dropDuplicates()
     aggregates = attribute_aggregates()
     for output, (name, channel) in STANDARD_STATISTICS.items():
-        counted = F.when(is_early, F.col(channel)) if name == "nuni" else F.col(channel)
-        aggregates[output] = STATISTICS[name].aggregate(counted)
-    aggregates["early_values"] = F.when(~F.every(is_early), F.array(*early_values))
-    return readings.groupBy(*SAMPLE_KEY).agg(*[a.alias(name) for name, a in aggregates.items()])
-
-
-def _with_later_values(features: DataFrame, later_values: DataFrame) -> DataFrame:
-    """Count the distinct values of long samples again, over their early and later values."""
-    key, long = list(SAMPLE_KEY), features.where(F.col("early_values").isNotNull())
-    per_channel = long.select(*key, F.posexplode("early_values").alias("series", "values"))
-    early_values = per_channel.select(*key, "series", F.explode("values").alias("value"))
-    counts = [F.count_if(F.col("series") == series) for series in range(len(CHANNELS))]
-    recounted = (
-        early_values.unionByName(later_values.join(long, key, "left_semi"))
-        .distinct()
-        .groupBy(*key)
-        .agg(F.array(*counts).alias("counts"))
-    )
-    return features.join(recounted, key, "left").withColumns(
-        {
-            f"nuni_{channel}": F.coalesce(F.col("counts")[series], f"nuni_{channel}")
-            for series, channel in enumerate(CHANNELS)
-        }
-    )
-
-
-def start_features(
-    readings: DataFrame, output: str, every: str | None = None, early_rows: int = SMALL_GROUP_ROWS
-) -> StreamingQuery:
-    """After each batch, upsert the feature rows of the samples that it touched.
-
-    A sample's state holds the distinct values of its first `early_rows` positions, which bounds
-    it. The values that long samples show after that are kept in a table, one row for each.
-    """
-    spark = readings.sparkSession
-    table = features_table(spark, output)
-    later_values = AppendTable(spark, f"{output}/values", _VALUES)
-    readings = readings.withColumns({channel: usable(channel) for channel in CHANNELS})
-    is_early = F.col("row_pos") < early_rows
-
-    def store(updates: DataFrame, batch: int) -> None:
-        updates, is_reading = materialize(updates), F.isnull("num_samples")
-        known = later_values.read([number for number in later_values.batches() if number < batch])
-        arrived = value_counts(updates.where(is_reading), SAMPLE_KEY, CHANNELS)
-        later_values.write(arrived.join(known, _VALUES.names, "left_anti"), batch)
-        table.upsert(_with_later_values(updates.where(~is_reading), later_values.read()), batch)
-
-    later_readings = readings.where(~is_early).select(*SAMPLE_KEY, *CHANNELS)
-    updates = union_all([_running_features(readings, is_early), later_readings])
-    return start(updates, store, output, every, LARGE_STATE_SETTINGS)
+        if name == "nuni":
+            aggregates[output] = F.count_if(F.col("series") == CHANNELS.index(channel))
+        else:
+            aggregates[output] = STATISTICS[name].aggregate(F.col(channel))
+    by_sample = union_all([readings, new_values]).groupBy(*SAMPLE_KEY)
+    return by_sample.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+
+
+def start_features(readings: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """After each batch, upsert the feature rows of the samples that it touched."""
+    table = features_table(readings.sparkSession, output)
+    return start(_running_features(readings), table.upsert, output, every, LARGE_STATE_SETTINGS)
 
 
 def daily_intake(readings: DataFrame) -> DataFrame:

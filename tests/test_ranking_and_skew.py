@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorlens.operators.ranking import RANGE, running_totals, top, with_position
-from sensorlens.operators.skew import IS_LARGE, flag_large_groups, lookup
+from sensorlens.operators.skew import IS_LARGE, find_large_groups, lookup
 from tests.support import assert_same_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -49,16 +49,18 @@ def test_top_numbers_its_rows(skewed):
     assert [tuple(row) for row in rows] == [(1199, 200, 1), (1399, 200, 2)]
 
 
-def test_exactly_the_large_groups_are_flagged(skewed):
+@pytest.mark.parametrize("limits", [(1, 1), (0, 1), (0, 0)], ids=["named", "broadcast", "shuffled"])
+def test_exactly_the_large_groups_are_flagged(skewed, limits):
     expected = skewed.select("key", "id", (F.col("key") == 0).alias(IS_LARGE))
-    assert_same_rows(flag_large_groups(skewed, ["key"], small_rows=10), expected)
-    assert flag_large_groups(skewed, ["key"], small_rows=1000) is None
+    large = find_large_groups(skewed, ["key"], 10, *limits)
+    assert_same_rows(large.flagged, expected)
+    assert_same_rows(large.rows, expected.where(IS_LARGE).drop(IS_LARGE))
+    assert find_large_groups(skewed, ["key"], 1000, *limits) is None
 
 
 def test_too_many_large_groups_are_not_broadcast(skewed):
-    flagged = flag_large_groups(skewed, ["key"], small_rows=10, max_listed=0)
-    assert flagged.where(IS_LARGE).count() == 3000
-    assert "Broadcast" not in physical_plan(flagged)
+    large = find_large_groups(skewed, ["key"], small_rows=10, max_named=0, max_broadcast=0)
+    assert "Broadcast" not in physical_plan(large.flagged) + physical_plan(large.rows)
 
 
 def test_lookup_equals_a_left_join_and_spreads_the_hot_key(spark, skewed):

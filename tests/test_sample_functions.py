@@ -42,7 +42,14 @@ def test_standard_plain_and_piecewise_aggregates_mix(readings):
     assert sorted(result.collect()) == [("test", "a", 9, 9, 9), ("train", "a", 4, 4, None)]
 
 
-def test_a_sample_too_long_for_a_plain_function_is_refused(readings):
+def test_a_very_long_sample_is_whole_for_a_plain_function_only(spark, many_partitions):
+    long = spark.range(1_000_001).selectExpr("'a' AS key", "id AS row_pos", "double(id) AS x")
+    aggregates = {"whole": len, "largest_piece": Piecewise(len, max, float)}
+    [(_, whole, largest_piece)] = aggregate_column(long, "x", aggregates, ["key"]).collect()
+    assert whole == 1_000_001 and largest_piece < 250_000
+
+
+def test_a_sample_above_the_callers_own_limit_is_refused(readings):
     with pytest.raises(ValueError, match="Piecewise"):
         aggregate_column(readings, "x", {"size": len}, whole_rows=2)
 

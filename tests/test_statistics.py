@@ -1,5 +1,7 @@
 """Per-sample statistics: worked cases, pandas as a second opinion, and the long-sample route."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from sensorlens.functions.statistics import correlation
 from sensorlens.operators.features import first_readings, sample_attributes, sample_features
 from sensorlens.operators.statistics import per_channel, sample_statistics
 from sensorlens.schema import CHANNELS, READINGS, SAMPLE_KEY
+from sensorlens.session import session_settings
 from sensorlens.sources.tables import PumpTables
 from tests.support import assert_same_rows, physical_plan, run_sql
 
@@ -93,6 +96,14 @@ def test_features_of_short_samples_take_one_shuffle_and_no_python(spark, tiny_ta
     assert not any(step in plan for step in ("Expand", "Join", "Python", "logged_at"))
 
 
+def test_with_a_long_sample_only_one_scan_reads_every_row(spark, pump_tables):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = physical_plan(sample_features(PumpTables(spark, pump_tables).readings))
+    pushed = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan)
+    assert sorted("EqualTo(sample_id," in filters for filters in pushed) == [False, True]
+    assert not any(step in plan for step in ("Expand", "Python", "logged_at"))
+
+
 def test_attributes_read_no_channel(spark, tiny_tables):
     plan = physical_plan(sample_attributes(PumpTables(spark, tiny_tables).readings))
     assert not any(channel in plan for channel in CHANNELS)

@@ -18,12 +18,12 @@ from sensorlens.recipe import FEATURE_SETS, forest
 from sensorlens.schema import LOGGED_READINGS, SCORES
 from sensorlens.sources.batch_tables import AppendTable
 from sensorlens.sources.model_store import save_models
-from sensorlens.sources.sample_files import split_folders
+from sensorlens.sources.sample_files import WHOLE_FILE_BYTES, split_folders
 from sensorlens.sources.stacked import accepted, rejected
 from sensorlens.sources.tables import PumpTables
 from sensorlens.streaming import files, monitors_sql, readings, scores
 from sensorlens.streaming.common import watch_table
-from tests.awkward_tables import FILES
+from tests.awkward_tables import FILES, UNUSUAL_NAMES, numbered_lines
 from tests.support import assert_same_rows, run_sql
 
 YEAR = 365 * 24 * 3600
@@ -78,7 +78,7 @@ def feed(spark, awkward_tables, tmp_path, run_with_a_crash):
 
 
 def test_features_of_short_and_long_samples(spark, awkward_tables, feed, output):
-    start = partial(readings.start_features, output=output, early_rows=10)
+    start = partial(readings.start_features, output=output)
     feed("pump_readings", LOGGED_READINGS, start)
     expected = run_sql(features_sql.SAMPLE_FEATURES, awkward_tables)
     assert_same_rows(readings.features_table(spark, output).read(), expected)
@@ -138,6 +138,20 @@ def test_stacking(spark, awkward_tables, feed_files, output):
     assert_same_rows(rejected(stacked), run_sql(deliveries_sql.QUARANTINED_LINES, awkward_tables))
 
 
+def test_every_arriving_file_is_read_or_reported(spark, tmp_path, output):
+    inbox, lines = tmp_path / "inbox", dict.fromkeys(UNUSUAL_NAMES, 3) | {"x.gz": 100_000}
+    inbox.mkdir()
+    for name, count in lines.items():
+        (inbox / name).write_text(numbered_lines(count))
+    assert (inbox / "x.gz").stat().st_size > WHOLE_FILE_BYTES
+    files.start_stacking(spark, {"test": str(inbox)}, output).awaitTermination()
+    read = accepted(files.stacked_table(spark, output).read()).where("row_pos = work_time")
+    sizes = dict(read.groupBy("sample_id").count().collect())
+    assert sizes == {"log 12:00.csv": 3, "x.gz": 100_000}
+    reported = spark.read.parquet(f"{output}/reports/skipped_files").select("sample_id", "reason")
+    assert dict(reported.collect()) == dict.fromkeys(UNUSUAL_NAMES[:3], "hidden_name")
+
+
 def test_scoring_equals_scoring_in_one_batch(spark, awkward_tables, feed_files, output, tmp_path):
     run = Run("rf", 1, FEATURE_SETS["onehot"], forest(seed=1, trees=5), Folds(2))
     models = str(tmp_path / "models")
