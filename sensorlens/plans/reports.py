@@ -18,6 +18,12 @@ def report_path(output: str, name: str) -> str:
     return f"{output}/reports/{name}"
 
 
+def log_report(path: str, stored: DataFrame) -> None:
+    """Show the first rows of a stored report."""
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s\n%s", path, stored.limit(_LOGGED_ROWS).toPandas().to_string(index=False))
+
+
 def write_reports(output: str, reports: Mapping[str, DataFrame]) -> None:
     """Write each report in full, replacing the earlier one."""
     spark = next(iter(reports.values())).sparkSession
@@ -25,8 +31,6 @@ def write_reports(output: str, reports: Mapping[str, DataFrame]) -> None:
     def write(name: str) -> None:
         path = report_path(output, name)
         write_table(reports[name], path)
-        if logger.isEnabledFor(logging.INFO):
-            first_rows = read_table(spark, path, reports[name].schema).limit(_LOGGED_ROWS)
-            logger.info("%s\n%s", path, first_rows.toPandas().to_string(index=False))
+        log_report(path, read_table(spark, path, reports[name].schema))
 
     concurrently(spark, write, reports)

@@ -9,17 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.functions.metrics import ROC_AUC, micro_f1
-from sensorlens.learning.boosting import BoostedModels
+from sensorlens.learning.boosting import BoostedModels, BoostedTrees
 from sensorlens.learning.cross_validation import FittedRun, FoldModels, Run, cross_validate
 from sensorlens.operators.encoding import entity_key, with_device_indicators, with_entity_ids
 from sensorlens.operators.evaluation import evaluate
 from sensorlens.operators.frames import union_all
 from sensorlens.operators.labels import out_of_fold
-from sensorlens.plans.reports import report_path, write_reports
+from sensorlens.plans.reports import log_report, report_path
 from sensorlens.recipe import REPORT_CUT
 from sensorlens.schema import RUN_KEY, TEST, TRAIN, VAL
-from sensorlens.sources.model_store import save_models
-from sensorlens.sources.score_store import ScoreStore
+from sensorlens.sources.model_store import load_models, save_models, saved_origin
+from sensorlens.sources.score_store import ScoreStore, of_runs
 from sensorlens.sources.storage import read_table, replace_partitions
 
 logger = logging.getLogger(__name__)
@@ -29,7 +29,8 @@ logger = logging.getLogger(__name__)
 class Training:
     """The outcome of `train_runs`.
 
-    `scores` and `report` cover all requested runs. `models` has those that were fitted this time.
+    `scores` and `report` cover all requested runs. `models` has those that were fitted this time
+    or, with `keep_models`, all of them.
     """
 
     scores: DataFrame
@@ -70,8 +71,10 @@ class Expectation:
         self._values = sorted((row.split, row["values"]) for row in splits)
 
     def origin(self, run: Run) -> str:
-        """A checksum of the run's settings and the samples' values. Metrics count by name."""
-        return hashlib.sha256(repr((run, self._values)).encode()).hexdigest()[:16]
+        """A checksum of the run's settings, its stopping metrics and the samples' values."""
+        metrics = run.learner.stop_on if isinstance(run.learner, BoostedTrees) else ()
+        facts = run, [metric.definition() for metric in metrics], self._values
+        return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
     def unfinished(self, store: ScoreStore, runs: Sequence[Run]) -> list[Run]:
         """The runs whose stored scores are missing, incomplete or of another origin."""
@@ -103,25 +106,33 @@ def train_runs(
 
     Each run is saved as soon as it is done and replaces only its own earlier scores. With
     `resume`, a run is not fitted again if it is stored whole, from the same settings and samples.
-    Boosted runs also leave their learning curves, and with `keep_models` every fitted run leaves
-    its fold models at `models_path`.
+    Boosted runs also leave their learning curves. With `keep_models` every run leaves its fold
+    models at `models_path`, and is fitted again if they are not there.
     """
     spark = samples.sparkSession
     store, expected = score_store(spark, output), Expectation(samples)
     pending = expected.unfinished(store, runs) if resume else list(runs)
-    logger.info("Fitting %d of %d runs", len(pending), len(runs))
     models = {}
+    if keep_models:
+        for run in runs:
+            path = models_path(output, run)
+            if run not in pending and saved_origin(spark, path) == expected.origin(run):
+                models[run.key] = load_models(spark, path)
+        pending = [run for run in runs if run.key not in models]
+    logger.info("Fitting %d of %d runs", len(pending), len(runs))
     for finished in cross_validate(model_inputs(samples, pending), pending):
         # Scores go last, because they are what marks a run as finished.
         _save_curves(spark, finished, output)
         for fitted in finished:
             models[fitted.run.key] = fitted.models
             if keep_models:
-                save_models(spark, fitted.models, models_path(output, fitted.run))
+                path = models_path(output, fitted.run)
+                save_models(spark, fitted.models, path, expected.origin(fitted.run))
         tagged = (f.scores.withColumn("origin", F.lit(expected.origin(f.run))) for f in finished)
         store.save(union_all(tagged))
 
-    scores = store.load([run.key for run in runs])
+    keys = [run.key for run in runs]
+    scores = store.load(keys)
     report = evaluate(
         out_of_fold(scores, samples.where(F.col("split") == TRAIN)),
         RUN_KEY,
@@ -129,8 +140,10 @@ def train_runs(
         also=[F.count("*").alias("samples")],
     )
     path = report_path(output, "out_of_fold")
-    write_reports(output, {"out_of_fold": report})
-    return Training(scores, read_table(spark, path, report.schema), models)
+    replace_partitions(report, path, RUN_KEY)
+    report = of_runs(read_table(spark, path, report.schema), keys)
+    log_report(path, report)
+    return Training(scores, report, models)
 
 
 def _save_curves(spark: SparkSession, finished: Sequence[FittedRun], output: str) -> None:

@@ -5,7 +5,10 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from sensorlens.functions.metrics import micro_f1
+from sensorlens.operators.blending import Ensemble, Family
 from sensorlens.operators.folds import Folds
 from sensorlens.plans import feature_tables, stacking, training
 from sensorlens.plans.deciding import decide
@@ -41,6 +44,17 @@ def test_only_the_train_feature_table_has_a_label(spark, awkward_tables, tmp_pat
     assert list(test.columns) == FEATURES.names and test.empty
 
 
+def test_debug_mode_stops_within_a_sample_at_the_row_limit(spark, planted, tmp_path):
+    reading = PumpTables(spark, planted.folder).readings.dropna(subset="work_time").limit(1)
+    readings = reading.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(299_999))))
+    place = {"split": F.lit("test"), "sample_id": F.expr("string(number div 70000)")}
+    readings = readings.withColumns(place | {"row_pos": F.col("number").cast("long")})
+    labels = PumpTables(spark, planted.folder).labels
+    features = feature_tables.make_feature_tables(readings, labels, str(tmp_path), debug=True)
+    sizes = dict(features.select("sample_id", "num_samples").collect())
+    assert sizes == {"0": 70_000, "1": 70_000, "2": 60_000}
+
+
 def test_merging_a_delivery_again_changes_no_feature(spark, awkward_tables, tmp_path):
     tables = PumpTables(spark, awkward_tables)
     store = feature_tables.feature_store(spark, str(tmp_path))
@@ -109,6 +123,29 @@ def test_training_resumes_after_a_run_was_half_saved(spark, planted, tmp_path, m
     assert expected.unfinished(store, runs) == [runs[2]]
 
 
+def test_saved_runs_hand_back_their_models_and_keep_their_reports(spark, planted, tmp_path):
+    samples, output = training_samples(PumpTables(spark, planted.folder)), str(tmp_path)
+    boosted, logistic = QUICK_RUNS
+    training.train_runs(samples, [boosted], output)
+    refitted = training.train_runs(samples, [boosted], output, keep_models=True)
+    stored = stored_files(tmp_path / "scores")
+    loaded = training.train_runs(samples, [boosted], output, keep_models=True)
+    assert stored_files(tmp_path / "scores") == stored
+    assert loaded.models[boosted.key].folds[0].trees == refitted.models[boosted.key].folds[0].trees
+
+    assert training.train_runs(samples, [logistic], output).report.count() == 1
+    reported = pd.read_parquet(tmp_path / "reports" / "out_of_fold")
+    assert sorted(reported.family) == ["gbt", "logistic"]
+
+
+def test_another_cut_in_the_stopping_metric_makes_another_run(spark, planted):
+    samples = training_samples(PumpTables(spark, planted.folder))
+    expected, run = training.Expectation(samples), QUICK_RUNS[0]
+    learners = [replace(run.learner, stop_on=(micro_f1(cut),)) for cut in (0.5, 0.5, 0.2)]
+    first, same, other = (expected.origin(replace(run, learner=one)) for one in learners)
+    assert first == same != other
+
+
 def test_end_to_end_resumes_at_the_first_unfinished_stage(spark, planted, tmp_path):
     tables = PumpTables(spark, planted.folder)
     folders = delivery_folders(tables)
@@ -137,3 +174,21 @@ def test_end_to_end_resumes_at_the_first_unfinished_stage(spark, planted, tmp_pa
     redone, rewritten = run()
     assert [now == before for now, before in zip(rewritten, written)] == [True, False, False]
     assert_same_rows(redone, decisions)
+
+
+def test_end_to_end_redoes_the_stages_whose_inputs_have_changed(spark, planted, tmp_path):
+    tables = PumpTables(spark, planted.folder)
+    ensemble = Ensemble((Family("logistic", (1,), 1),), 0.5)
+    folders = delivery_folders(tables)
+
+    def blends(labels):
+        decisions = run_all(spark, folders, labels, str(tmp_path), None, QUICK_RUNS[1:], ensemble)
+        return decisions.toPandas().set_index("sample_id").blend
+
+    before, stacked = blends(tables.labels), stored_files(tmp_path / "stacked")
+    flipped = tables.labels.withColumn("label", 1 - F.col("label"))
+    assert blends(flipped).corr(before) < -0.9
+    assert stored_files(tmp_path / "stacked") == stacked
+
+    (Path(folders["test"]) / "late.csv").write_text(f"{HEADER}\n{LINE}")
+    assert set(blends(flipped).index) == {*before.index, "late.csv"}
