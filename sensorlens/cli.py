@@ -6,11 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlens.plans import deciding, end_to_end, feature_tables, scoring, stacking, training
+from sensorlens.plans import (
+    deciding,
+    end_to_end,
+    exchange,
+    feature_tables,
+    scoring,
+    stacking,
+    training,
+)
 from sensorlens.recipe import ENSEMBLE, RUNS
 from sensorlens.schema import LABELS, READINGS, SPLITS, TEST
 from sensorlens.session import build_session
-from sensorlens.sources.csv_tables import read_csv
+from sensorlens.sources.csv_tables import read_csv_by_header
 from sensorlens.sources.sample_files import Folders
 from sensorlens.sources.stacked import accepted
 from sensorlens.sources.storage import read_table
@@ -21,8 +29,12 @@ def _folders(args: argparse.Namespace) -> Folders:
     return {split: getattr(args, split) for split in SPLITS if getattr(args, split)}
 
 
+def _csv_tables(args: argparse.Namespace) -> exchange.CsvTables:
+    return {split: path for split in SPLITS if (path := getattr(args, f"{split}_csv"))}
+
+
 def _label_file(spark: SparkSession, path: str | None) -> DataFrame | None:
-    return None if path is None else read_csv(spark, path, LABELS)
+    return None if path is None else read_csv_by_header(spark, path, LABELS)
 
 
 def _stack(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -31,17 +43,34 @@ def _stack(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Reduce the stacked readings to the train and test feature tables."""
-    readings = accepted(stacking.stacked_delivery(spark, args.output))
-    labels = stacking.stored_labels(spark, args.output)
-    feature_tables.make_feature_tables(readings, labels, args.output, args.debug)
+    """Reduce the stacked readings, or exchanged CSV tables of them, to the feature tables."""
+    if tables := _csv_tables(args):
+        exchange.features_from_csv(spark, tables, args.labels_csv, args.output, args.debug)
+    else:
+        readings = accepted(stacking.stacked_delivery(spark, args.output))
+        labels = stacking.stored_labels(spark, args.output)
+        feature_tables.make_feature_tables(readings, labels, args.output, args.debug)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cross-validate the runs on the feature tables and save their scores."""
-    samples = feature_tables.read_feature_tables(spark, args.output)
+    """Cross-validate the runs on the feature tables, or on exchanged ones, and save the scores."""
     runs = [run for run in RUNS if run.family in (args.family or ENSEMBLE.names)]
-    training.train_runs(samples, runs, args.output, not args.refit, args.keep_models)
+    how = runs, args.output, not args.refit, args.keep_models
+    if tables := _csv_tables(args):
+        exchange.train_from_csv(spark, tables, *how)
+    else:
+        training.train_runs(feature_tables.read_feature_tables(spark, args.output), *how)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the stacked readings and labels, or the feature tables, as CSV below OUTPUT/csv."""
+    if args.tables == "features":
+        samples = feature_tables.read_feature_tables(spark, args.output)
+        exchange.export_features(samples, args.output)
+    else:
+        readings = accepted(stacking.stacked_delivery(spark, args.output))
+        exchange.export_readings(readings, args.output)
+        exchange.export_labels(stacking.stored_labels(spark, args.output), args.output)
 
 
 def _decide(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -51,7 +80,7 @@ def _decide(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _all(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stack, make features, train and decide, resuming after the last finished stage."""
+    """Stack, make features, train and decide, redoing only what is unfinished or outdated."""
     history = None if args.history is None else read_table(spark, args.history, READINGS)
     labels = _label_file(spark, args.labels)
     end_to_end.run_all(spark, _folders(args), labels, args.output, history, RUNS, ENSEMBLE)
@@ -85,6 +114,10 @@ _OPTIONS = {
     "--train": {"help": "folder of train logger files"},
     "--test": {"help": "folder of test logger files"},
     "--labels": {"required": True, "help": "CSV with the header sample_file_name,label"},
+    "--train-csv": {"help": "start from this CSV table of the train split"},
+    "--test-csv": {"help": "start from this CSV table of the test split"},
+    "--labels-csv": {"help": "the label list that goes with CSV tables of readings"},
+    "tables": {"choices": ["readings", "features"]},
     "--history": {"help": "Parquet table of readings from earlier deliveries"},
     "--debug": {"action": "store_true", "help": "use only the first readings of each split"},
     "--family": {"action": "append", "choices": ENSEMBLE.names, "help": "default: all"},
@@ -98,8 +131,9 @@ _OPTIONS = {
 }
 _COMMANDS = {
     "stack": (_stack, ["--train", "--test", "--labels"]),
-    "features": (_features, ["--debug"]),
-    "train": (_train, ["--family", "--refit", "--keep-models"]),
+    "features": (_features, ["--debug", "--train-csv", "--test-csv", "--labels-csv"]),
+    "train": (_train, ["--family", "--refit", "--keep-models", "--train-csv", "--test-csv"]),
+    "export": (_export, ["tables"]),
     "decide": (_decide, ["--earlier"]),
     "all": (_all, ["--train", "--test", "--labels", "--history"]),
     "merge": (_merge, ["--train", "--test", "--store"]),
@@ -120,6 +154,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if "train" in args and not _folders(args):
         parser.error("give --train, --test or both")
+    if "labels_csv" in args and bool(args.labels_csv) != bool(_csv_tables(args)):
+        parser.error("--labels-csv and CSV tables of readings go together")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("sensorlens").setLevel(logging.INFO)

@@ -53,7 +53,8 @@ def negated(metric: Metric, name: str) -> Metric:
     def turned(function: Callable | None) -> Callable | None:
         return function and (lambda *arguments: -function(*arguments))
 
-    return Metric(name, turned(metric.rule), not metric.higher_is_better, turned(metric.from_counts))
+    rule, from_counts = turned(metric.rule), turned(metric.from_counts)
+    return Metric(name, rule, not metric.higher_is_better, from_counts)
 
 
 def _area_under_curve(scores: np.ndarray, sound: np.ndarray, failed: np.ndarray) -> float:

@@ -1,4 +1,4 @@
-"""Python functions of one sample's readings, written so that they also work piece by piece."""
+"""Python functions of one sample's readings. Where they can, they also work piece by piece."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -125,3 +125,27 @@ def pair_correlations(channels: Sequence[str]) -> Piecewise:
         }
 
     return Piecewise(summarize, _merge_pair_moments, finish)
+
+
+STROKE_RHYTHM_COLUMNS = "level double, strokes long, longest_stroke long, stroke_period double"
+
+
+def stroke_rhythm(pressure: pd.Series) -> dict[str, list]:
+    """The pump strokes of a whole sample: its stretches strictly above its own median.
+
+    The period is the median distance between their starts. Missing values take up no place.
+    """
+
+    def median(values: np.ndarray) -> float:
+        return np.median(values) if len(values) else np.nan
+
+    values = pressure.dropna().to_numpy(dtype=float)
+    level = median(values)
+    edges = np.flatnonzero(np.diff(values > level, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    return {
+        "level": [level + 0.0],
+        "strokes": [len(starts)],
+        "longest_stroke": [(ends - starts).max(initial=0)],
+        "stroke_period": [median(np.diff(starts))],
+    }

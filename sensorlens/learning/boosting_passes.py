@@ -66,7 +66,8 @@ class Fit:
 
     def row_lot_of(self, tree: int) -> int:
         """A seeded odd number. A tree learns from the samples whose draw it scrambles to be low."""
-        return int(self._random(1, tree // self.settings.rounds_per_row_draw).integers(2**63)) * 2 + 1
+        random = self._random(1, tree // self.settings.rounds_per_row_draw)
+        return 2 * int(random.integers(2**63)) + 1
 
     def _random(self, *purpose: int) -> np.random.Generator:
         return np.random.default_rng([self.seed % 2**64, self.fold, *purpose])
@@ -189,7 +190,7 @@ class TrainingRows:
         self._store(self._state.map(advance))
 
     def grow_one_level(self, added: Added, growing: Mapping[int, Sapling]) -> dict[int, bytes]:
-        """Deepen each fit's tree by one level, on the gradients that all its earlier trees leave."""
+        """Deepen each fit's tree by one level, on the gradients that its earlier trees leave."""
         orders = {
             fit: (*self._views[fit], added[fit], *sapling, self._fits[fit].settings.row_share)
             for fit, sapling in growing.items()

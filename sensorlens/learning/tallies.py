@@ -59,7 +59,7 @@ def finish_collected[R](parts: RDD, finish: Callable[[Subject, Tally], R]) -> di
 def finish_shuffled[R](
     parts: RDD, finish: Callable[[Subject, Tally], R], tasks: int, fan_in: int
 ) -> dict[Subject, R]:
-    """The same on `tasks` tasks. While a subject has over `fan_in` parts, neighbours merge first."""
+    """The same on `tasks` tasks. Over `fan_in` parts of a subject are first merged in groups."""
 
     def address(task: int, elements: Iterable[dict]) -> Iterator[tuple]:
         each = (item for of_task in elements for item in of_task.items())

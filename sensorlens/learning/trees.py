@@ -102,7 +102,11 @@ def tree_outputs(trees: bytes, bins: np.ndarray, features: np.ndarray) -> np.nda
 
 
 def gradient_tally(
-    tree: bytes, bins: np.ndarray, features: np.ndarray, derivatives: np.ndarray, columns: np.ndarray
+    tree: bytes,
+    bins: np.ndarray,
+    features: np.ndarray,
+    derivatives: np.ndarray,
+    columns: np.ndarray,
 ) -> Tally:
     """Both derivatives and the row count per feature among `columns`, open leaf and bin."""
     nodes = np.frombuffer(tree, NODE)

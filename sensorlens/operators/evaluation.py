@@ -92,7 +92,8 @@ def evaluate(
     ruled = [metric.rule(label, score).alias(metric.name) for metric in metrics if metric.rule]
     blocks = [scored.groupBy(*groups).agg(*also, *ruled)] if also or ruled else []
     auc = F.col("auc")
-    if areas := [(auc if m.higher_is_better else -auc).alias(m.name) for m in metrics if not m.rule]:
+    areas = [(auc if m.higher_is_better else -auc).alias(m.name) for m in metrics if not m.rule]
+    if areas:
         blocks.append(roc_auc(scored, groups).select(*groups, *areas))
     joined = join_blocks(blocks, groups)
     names = [metric.name for metric in metrics]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.metrics import confusion_counts
 from sensorlens.operators import blend_tuning, blending, entities, reconciliation, thresholds
+from sensorlens.operators.calibration import calibrate
 from sensorlens.operators.features import sample_attributes
 from sensorlens.operators.labels import out_of_fold
 from sensorlens.plans.deciding import decide
@@ -46,6 +47,13 @@ def oof_blend_report(spark: SparkSession, folder: str) -> DataFrame:
     return blending.compare_scorers(labelled, [*ENSEMBLE.names, "blend"], ENSEMBLE.cut)
 
 
+def calibrate_blend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each test sample's failure probability: the out-of-fold failure rate at its blend."""
+    tables = PumpTables(spark, folder)
+    blends = decisions(tables).select("sample_id", "blend")
+    return calibrate(_labelled_blends(tables), blends, "blend")
+
+
 def blend_errors_by_device(spark: SparkSession, folder: str) -> DataFrame:
     """The blend's out-of-fold hits and misses per device type."""
     tables = PumpTables(spark, folder)

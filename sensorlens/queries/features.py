@@ -111,6 +111,16 @@ def channel_correlations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sample_stroke_rhythm(spark: SparkSession, folder: str) -> DataFrame:
+    """The number, greatest length and period of each sample's strokes, from a plain function."""
+    return apply_per_sample(
+        PumpTables(spark, folder).readings,
+        ["pumping_pressure"],
+        lambda sample: series.stroke_rhythm(sample["pumping_pressure"]),
+        series.STROKE_RHYTHM_COLUMNS,
+    )
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature's distribution in test is from that in train."""
     return screening.feature_drift(sample_features(spark, folder), features.NUMERIC_FEATURES)

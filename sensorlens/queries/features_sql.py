@@ -128,6 +128,26 @@ SELECT split, sample_id, list_avg(usable) AS mean_pressure, logged[1] AS first_p
 FROM series
 """
 
+STROKE_RHYTHMS = f"""
+WITH levels AS (
+    SELECT split, sample_id, median(pumping_pressure) AS level FROM {READINGS} GROUP BY ALL
+), series AS (
+    SELECT split, sample_id, pumping_pressure > level AS above,
+        row_number() OVER (PARTITION BY split, sample_id ORDER BY row_pos) AS place
+    FROM {READINGS} JOIN levels USING (split, sample_id) WHERE pumping_pressure IS NOT NULL
+), strokes AS (
+    SELECT split, sample_id, count(*) AS size,
+        min(place) - lag(min(place)) OVER (PARTITION BY split, sample_id ORDER BY stroke) AS gap
+    FROM (
+        SELECT *, place - row_number() OVER (PARTITION BY split, sample_id ORDER BY place) AS stroke
+        FROM series WHERE above
+    ) GROUP BY split, sample_id, stroke
+)
+SELECT split, sample_id, level, count(size) AS strokes, coalesce(max(size), 0) AS longest_stroke,
+    median(gap) AS stroke_period
+FROM levels LEFT JOIN strokes USING (split, sample_id) GROUP BY ALL
+"""
+
 CHANNEL_CORRELATIONS = " UNION ALL ".join(
     f"""SELECT split, sample_id, '{a}' AS channel_a, '{b}' AS channel_b,
         count({a} + {b}) AS pairs, {pearson(a, b)} AS correlation

@@ -4,10 +4,12 @@ import pandas as pd
 import pytest
 
 from sensorlens import cli
+from sensorlens.plans.feature_tables import read_feature_tables
+from sensorlens.plans.training import score_store
 from sensorlens.queries.inputs import delivery_folders
 from sensorlens.sources.tables import PumpTables
 from tests.planted_tables import DELIVERED_PER_SPLIT, QUICK_ENSEMBLE, QUICK_RUNS
-from tests.support import read_exported, stored_files
+from tests.support import assert_same_rows, read_exported, stored_files
 
 
 def test_stages_hand_over_through_the_output_folder(spark, planted, tmp_path, monkeypatch, caplog):
@@ -33,6 +35,15 @@ def test_stages_hand_over_through_the_output_folder(spark, planted, tmp_path, mo
     run("all", *folders, f"--labels={labels}")
     assert stored_files(main / "scores") == trained
 
+    sent = run("export", "readings") / "csv"
+    readings = [f"--{split}-csv={sent}/readings/{split}" for split in delivery]
+    made = run("features", *readings, f"--labels-csv={sent}/labels", output="from-readings")
+    assert_same_rows(*(read_feature_tables(spark, str(folder)) for folder in (made, main)))
+    run("export", "features")
+    features = [f"--{split}-csv={sent}/features/{split}" for split in delivery]
+    made = run("train", *features, output="from-features")
+    assert_same_rows(*(score_store(spark, str(folder)).load() for folder in (made, main)))
+
     models = main / "models" / "gbt-1"
     tables = [
         run("score", *folders, f"--models={models}", output="score") / "delivery_scores",

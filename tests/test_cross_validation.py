@@ -197,7 +197,8 @@ def fleet_run(name, *features):
 
 
 def test_every_machine_reaches_the_model(spark, fleet, tmp_path):
-    fitted = fit(spark, fleet, [fleet_run("with", "noise", "machine"), fleet_run("without", "noise")])
+    runs = [fleet_run("with", "noise", "machine"), fleet_run("without", "noise")]
+    fitted = fit(spark, fleet, runs)
     scores = {name: with_truth(one, fleet).query("machine >= 1000") for name, one in fitted.items()}
     for split in ("val", "test"):
         assert auc(scores["with"], split) > 0.72 and auc(scores["without"], split) < 0.6
@@ -205,10 +206,12 @@ def test_every_machine_reaches_the_model(spark, fleet, tmp_path):
     save_models(spark, fitted["with"].models, str(tmp_path))
     loaded, samples = load_models(spark, str(tmp_path)), spark.createDataFrame(fleet[-50:])
     samples = samples.withColumn("fold", F.lit(None).cast("int"))
-    assert_same_rows(*(one.score(samples, ["sample_id"]) for one in (loaded, fitted["with"].models)))
+    saved = fitted["with"].models
+    assert_same_rows(loaded.score(samples, ["sample_id"]), saved.score(samples, ["sample_id"]))
 
-    probes = spark.createDataFrame(enumerate([1199, 5000, 6000, None]), "sample_id int, machine long")
-    known, rare, unseen, null = (set(row[2:]) for row in sorted(with_groups(probes, loaded.groupings).collect()))
+    probes = spark.createDataFrame(enumerate([1199, 5000, 6000, None]), ["sample_id", "machine"])
+    grouped = sorted(with_groups(probes, loaded.groupings).collect())
+    known, rare, unseen, null = (set(row[2:]) for row in grouped)
     assert 0 < min(known) <= max(known) < RARE_BIN and RARE_BIN in rare
     assert (unseen, null) == ({UNSEEN_BIN}, {None})
 

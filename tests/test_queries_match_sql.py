@@ -45,6 +45,7 @@ SQL = {
     features.channel_pair_corr: features_sql.SPEED_CORRELATION,
     features.pressure_aggregates: features_sql.PRESSURE_AGGREGATES,
     features.channel_correlations: features_sql.CHANNEL_CORRELATIONS,
+    features.sample_stroke_rhythm: features_sql.STROKE_RHYTHMS,
     features.feature_drift: features_sql.FEATURE_DRIFT,
     features.feature_label_auc: features_sql.FEATURE_LABEL_AUC,
     features.failure_rate_by_work_time: features_sql.FAILURE_RATES,
