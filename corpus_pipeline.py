@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Their tables go to the cluster's shared folder."""
+    """Apply all stages to the folder's documents. Their tables go to the shared folder."""
     docs, folder = read(spark, sf_dir), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
