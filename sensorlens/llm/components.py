@@ -28,7 +28,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node with a parent has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
-    degrees = ends.groupBy("node").agg(F.bool_or("is_child").alias("is_child"), F.count("*").alias("n"))
+    is_child = F.bool_or("is_child").alias("is_child")
+    degrees = ends.groupBy("node").agg(is_child, F.count("*").alias("n"))
     return degrees.where("is_child AND n > 1").isEmpty()
 
 

@@ -77,7 +77,7 @@ def _longest_match(item: Unmarked, doc: Unmarked, lengths: range) -> int | None:
 
 
 def greedy_tiles(item: Unmarked, doc: Unmarked, min_tile: int) -> Iterator[Tile]:
-    """The tiles, longest first. Among equals, the earlier place in the item, then in the document."""
+    """The tiles, longest first. Ties go by the place in the item, then in the document."""
     length = min(len(item.words), len(doc.words)) + 1
     while length := _longest_match(item, doc, range(length - 1, min_tile - 1, -1)):
         in_doc = defaultdict(deque)
@@ -106,7 +106,7 @@ def _split_items(min_tile: int, texts: pa.Array) -> dict:
 
 
 def _bloom_filter(items: DataFrame) -> np.ndarray:
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _BIT_SHIFTS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in _BIT_SHIFTS)
     filled = (
         items.select(F.explode("seeds").alias("seed"))
         .groupBy(F.pmod("seed", _FILTER_CELLS).alias("cell"))
@@ -165,7 +165,8 @@ def _telling_seeds(items: DataFrame, min_tile: int) -> DataFrame:
 def _tile_pairs(min_tile: int, items: pa.Array, words: pa.Array, places: pa.Array) -> pa.Array:
     def tile(*pair: pa.ListScalar) -> list[Tile]:
         item, *excerpt = (column.values.to_numpy() for column in pair)
-        return list(greedy_tiles(Unmarked(item, np.arange(len(item))), Unmarked(*excerpt), min_tile))
+        whole_item = Unmarked(item, np.arange(len(item)))
+        return list(greedy_tiles(whole_item, Unmarked(*excerpt), min_tile))
 
     tile_type = pa.struct([(name, pa.int64()) for name in Tile._fields])
     return pa.array(list(map(tile, items, words, places)), pa.list_(tile_type))

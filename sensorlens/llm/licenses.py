@@ -45,7 +45,7 @@ class _Known:
 
 
 class _Blocks:
-    """The overlapping blocks of one size as sets: a row per block and distinct word, rarest first."""
+    """The overlapping blocks of one size: a row per block and distinct word, rarest first."""
 
     def __init__(self, known: _Known, counts: np.ndarray, stride: int, n_ranks: int):
         self.known = known
@@ -64,7 +64,8 @@ def _match_template(blocks: _Blocks, template: np.ndarray, percent: int) -> tupl
     """The text, first and last matching word and containment of each block that matches."""
     needed = -(-len(template) * percent // 100)
     # Prefix filter: a match cannot lack all of the template's rarest words.
-    rows = np.flatnonzero(np.isin(blocks.ranks, template[: len(template) - needed + 1], kind="sort"))
+    prefix = template[: len(template) - needed + 1]
+    rows = np.flatnonzero(np.isin(blocks.ranks, prefix, kind="sort"))
     rows = rows[changes(blocks.block[rows])]
     # Length and positional filter: from the first shared word on, enough must be left to share.
     left = blocks.ends[blocks.block[rows]] - rows
@@ -88,7 +89,8 @@ def _match_phrase(known: _Known, phrase: np.ndarray) -> tuple[np.ndarray, ...]:
     at = np.flatnonzero(known.ranks[: max(len(known.ranks) - len(phrase) + 1, 0)] == phrase[0])
     for step, rank in enumerate(phrase):
         in_line = known.places[at + step] == known.places[at] + step
-        at = at[in_line & (known.owners[at + step] == known.owners[at]) & (known.ranks[at + step] == rank)]
+        in_text = known.owners[at + step] == known.owners[at]
+        at = at[in_line & in_text & (known.ranks[at + step] == rank)]
     return known.owners[at], known.places[at], known.places[at] + len(phrase) - 1, np.ones(len(at))
 
 

@@ -16,7 +16,7 @@ def _byte_letters() -> list[str]:
 
 
 class Merges:
-    """In each step, every word merges its pair that comes first in the list; of equals, the left."""
+    """In each step, every word merges its pair that is listed first; of equal pairs, the left."""
 
     def __init__(self, vocab: Mapping[str, int], merges: Sequence[str | Sequence[str]]):
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]

@@ -30,7 +30,7 @@ class Similarity:
 
     @property
     def min_collisions(self) -> int:
-        """The coordinates in which a pair must agree. Their number is binomial in the similarity."""
+        """The coordinates in which a pair must agree. The agreeing ones are binomial in number."""
         n, p = self.coordinates, self.percent / 100
         at_most = accumulate(comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return max(1, sum(chance <= self.miss_rate for chance in at_most))

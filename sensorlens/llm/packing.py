@@ -119,7 +119,8 @@ def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = Pack
         "curve_key long, doc_tokens long, ids binary",
         batch_bytes=TOKENIZING_BYTES,
     )
-    tokenized = materialize(tokenized.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    numbered = tokenized.drop("text").withColumn("row", F.monotonically_increasing_id())
+    tokenized = materialize(numbered)
     sizes = materialize(tokenized.select("curve_key", KEY, "row", "doc_tokens"))
     places = running_totals(sizes, [], ["curve_key", KEY, "row"], ["doc_tokens"])
     placed = tokenized.join(places.select("row", F.col("doc_tokens_before").alias("begin")), "row")
@@ -142,7 +143,9 @@ def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = Pack
     )
 
 
-def assemble_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: its `ids`, its `n_tokens` before padding and its pieces' `doc_ids`.
 
     A sequence is padded to the full length, unless its own length is a power of two.

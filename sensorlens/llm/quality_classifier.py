@@ -118,7 +118,9 @@ def minimise_risk(
     return _descend(gradient_at, design.shape[1])
 
 
-def fit_quality(profiled: DataFrame, trusted: DataFrame, prior: float | None = None) -> QualityModel:
+def fit_quality(
+    profiled: DataFrame, trusted: DataFrame, prior: float | None = None
+) -> QualityModel:
     """Learn from all rows of `profiled`, of which `trusted` lists some good ones by `doc_id`.
 
     The prior is estimated unless it is given. Null, unknown and repeated ids in `trusted` add

@@ -52,7 +52,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, and the passages that make it so."""
     docs = read(spark, folder)
     model = fit_toxicity(docs, _training_labels(spark, folder, "toxic"))
-    return model.score(docs).select(*_prediction(TOXIC_FROM), F.to_json("passages").alias("passages"))
+    passages = F.to_json("passages").alias("passages")
+    return model.score(docs).select(*_prediction(TOXIC_FROM), passages)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,15 +75,12 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
-
-
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document's tokens lie in sequences of 2,048."""
-    return piece_digests(pack_pieces(read(spark, folder), load_vocabulary(PACKING_TOKENIZER)))
+    """Where each document's tokens lie in sequences of 2,048, with a checksum of each piece."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(read(spark, folder), load_vocabulary(PACKING_TOKENIZER)).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,9 +50,10 @@ _ORDINARY_EXCESS = 1.5
 
 
 def _describe(alphabet: str) -> dict[str, str | float]:
-    """An alphabet's `common` letters, and how fast ordinary text moves the chi-squared statistics."""
+    """An alphabet's `common` letters, and how fast ordinary text moves the chi-squared tests."""
     size, has_small, has_capitals = len(alphabet), "z" in alphabet, "Z" in alphabet
-    coincidence, share = _ORDINARY_IN_MIXED_CASE if has_small and has_capitals else _ORDINARY_IN_ONE_CASE
+    is_mixed = has_small and has_capitals
+    coincidence, share = _ORDINARY_IN_MIXED_CASE if is_mixed else _ORDINARY_IN_ONE_CASE
     common = _COMMON_LETTERS if has_small else _COMMON_LETTERS.upper() if has_capitals else ""
     return {
         "alphabet": alphabet,
@@ -131,7 +132,7 @@ def battery(string: Column) -> Column:
             statistics.append(pooled_uniformity(string, encoding.common, size))
             return F.sqrt(sum(F.pow(statistic, 2) for statistic in statistics))
 
-        symbols = F.transform(F.split(string, ""), lambda char: F.instr(encoding.alphabet, char) - 1)
+        symbols = F.transform(F.split(string, ""), lambda c: F.instr(encoding.alphabet, c) - 1)
         shift = F.hypot(encoding.symbol_shift * (n - 1), encoding.pooled_shift * F.sqrt(n))
         # Noise in the three directions across the shift adds to the expected distance.
         z_ordinary = let(symbols, distance) - F.sqrt(F.pow(shift, 2) + 3)

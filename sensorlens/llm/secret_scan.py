@@ -99,11 +99,13 @@ def secret_spans(text: Column, cutoffs: Mapping[str, int]) -> Column:
         return F.filter(matches(text, shape.pattern), is_long)
 
     def is_random(match: Column) -> Column:
-        return let(_graded(match.text), lambda it: it.grade <= F.try_element_at(cutoff_of, it.stratum))
+        return let(_graded(match.text), lambda it: it.grade <= cutoff_of[it.stratum])
 
     def numbered(number: int, found: Column) -> Column:
         kind = F.lit(number).alias("kind")
-        return F.transform(found, lambda it: F.struct(it.start.alias("start"), kind, it.end.alias("end")))
+        return F.transform(
+            found, lambda match: F.struct(match.start.alias("start"), kind, match.end.alias("end"))
+        )
 
     def named(span: Column) -> Column:
         kind = F.lit(KINDS)[span.kind].alias("kind")

@@ -17,11 +17,12 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def scan(items: Column) -> Column:
         steps = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(items), F.lit(1)))))
-        return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), items, widen)
+        reaches = F.transform(steps, lambda step: F.pow(2, step).cast("int"))
+        return F.aggregate(reaches, items, widen)
 
     def widen(items: Column, reach: Column) -> Column:
         return F.transform(
-            items, lambda item, i: F.when(i < reach, item).otherwise(combine(items[i - reach], item))
+            items, lambda own, i: F.when(i < reach, own).otherwise(combine(items[i - reach], own))
         )
 
     return let(values, scan)
@@ -40,7 +41,8 @@ def matches(text: Column, pattern: str) -> Column:
         return F.when(F.size(found) > 0, located).otherwise(F.array())
 
     def describe(match: Column, end: Column) -> Column:
-        return F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("text"))
+        start = end - F.length(match)
+        return F.struct(start.alias("start"), end.alias("end"), match.alias("text"))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
@@ -56,7 +58,8 @@ def replace_spans(text: Column, spans: Column, mark: str) -> Column:
             return lambda place: F.when(place > start, letters[place - 1])
 
         def up_to_mark(span: Column, i: Column) -> Column:
-            return F.when(span.start >= reached[i], F.concat(between(reached[i], span.start), F.lit(mark)))
+            marked = F.concat(between(reached[i], span.start), F.lit(mark))
+            return F.when(span.start >= reached[i], marked)
 
         tail = between(F.element_at(reached, -1), F.size(letters))
         return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), tail)

@@ -11,6 +11,7 @@ so a window that has anything rare in it is placed by that. And of the copies of
 one batch only the earliest document's travels; the others are known to be repeats on the spot.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, pairwise
@@ -131,7 +132,8 @@ def _pack(
     words = Words.split(texts)
     owners, starts, sizes, minimisers = super_kmers(words, windows, frequent.value)
     ranks, text_hashes = (field.to_numpy()[owners] for field in keys.flatten())
-    origins = np.rec.fromarrays([ranks, text_hashes, starts - words.offsets[owners], sizes], _ORIGIN)
+    fields = [ranks, text_hashes, starts - words.offsets[owners], sizes]
+    origins = np.asarray(np.rec.fromarrays(fields, _ORIGIN))
     spelt = _spell(words, starts, sizes)
 
     kinds = pa.array(spelt, pa.large_binary()).dictionary_encode().indices.to_numpy()
@@ -143,7 +145,7 @@ def _pack(
 
     order = np.argsort(buckets, kind="stable")
     cuts = np.flatnonzero(changes(buckets[order])).tolist()
-    origins, compressor = np.asarray(origins), zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level=1)
     parcels = {"bucket": buckets[order[cuts]], "repeats": [], "origins": [], "packed": []}
     for begin, end in pairwise([*cuts, len(order)]):
         members = order[begin:end]
@@ -175,8 +177,9 @@ def repeated_runs(words: Words, ranks: np.ndarray, width: int, seed: int) -> np.
     sizes = np.diff(first, append=len(copies)) + width - 1
     copies, sources = copies[first], sources[first]
 
-    def spelt(begins: np.ndarray) -> map:
-        return map(words.data.__getitem__, map(slice, words.starts[begins], words.ends[begins + sizes - 1]))
+    def spelt(begins: np.ndarray) -> Iterator[bytes]:
+        spans = zip(words.starts[begins], words.ends[begins + sizes - 1])
+        return (words.data[start:end] for start, end in spans)
 
     confirmed = all(copy == source for copy, source in zip(spelt(copies), spelt(sources)))
     return np.stack([copies, copies + sizes]) if confirmed else None
@@ -205,7 +208,7 @@ def _resolve_bucket(width: int, parcels: pa.Table) -> pa.Table:
 
 
 def repeated_spans(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """Spans of words (`doc_key`, `start`, `end`) whose windows a smaller id has. They may overlap."""
+    """Spans of words (`doc_key`, `start`, `end`) whose windows a smaller id has. Some overlap."""
     spark = docs.sparkSession
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

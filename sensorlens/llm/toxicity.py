@@ -98,7 +98,7 @@ def maximal_segments(before: Sequence[int], after: Sequence[int]) -> list[tuple[
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Token hashes and their log-odds. The one extra log-odds at the end is for all other tokens."""
+    """Token hashes and their log-odds. One more log-odds at the end is for all other tokens."""
 
     tokens: np.ndarray
     log_odds: np.ndarray
@@ -133,7 +133,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ChanceLaw:
-    """Clean text's segments per token that score above `level`, and how fast higher ones get rare."""
+    """Clean text's segments per token that score above `level`, and how fast they thin out."""
 
     rate: float
     level: float
@@ -173,7 +173,8 @@ class ToxicityModel:
         p-value `p`. Each row is scored by its text alone. A null or empty text has no evidence
         and gets the same score as any other text without.
         """
-        weighed = self.law.weigh(annotate(docs, self.lexicon.segments, _SEGMENTS), self.significance)
+        segmented = annotate(docs, self.lexicon.segments, _SEGMENTS)
+        weighed = self.law.weigh(segmented, self.significance)
         margin = self.intercept + self.slope * F.log1p("evidence")
         return weighed.withColumn("score", 1 / (1 + F.exp(-margin)))
 
@@ -266,7 +267,7 @@ def _fit_lexicon(counts: DataFrame, folds: Collection[int], settings: ToxicitySe
 
 def _segments_out_of_fold(lexicons: Sequence[Lexicon], texts: pa.Array, folds: pa.Array) -> dict:
     members = [np.flatnonzero(np.asarray(folds) == fold) for fold in _FOLDS]
-    parts = [pa.table(lexicon.segments(texts.take(rows))) for lexicon, rows in zip(lexicons, members)]
+    parts = [pa.table(one.segments(texts.take(rows))) for one, rows in zip(lexicons, members)]
     found = pa.concat_tables(parts).take(np.argsort(np.concatenate(members)))
     return {name: found[name].combine_chunks() for name in found.column_names}
 

@@ -24,17 +24,20 @@ def folder(spark, tmp_path):
 
 def test_every_stage_takes_effect(spark, folder):
     stays = {2: prose(2, 200), 5: f"{prose(5, 90)} {SECRET} end", 8: prose(8, 1500)}
-    goes = {1: prose(2, 200).upper(), 3: prose(2, 200), 4: prose(2, 190), 6: f"{prose(6, 99)} {ITEM}", 7: None}
+    goes = {1: prose(2, 200).upper(), 3: prose(2, 200), 4: prose(2, 190), 7: None}
+    goes[6] = f"{prose(6, 99)} {ITEM}"
     frame(spark, (stays | goes).items()).write.parquet(f"{folder}/documents.parquet")
     packed = {}
     for piece in run(spark, folder).orderBy("start").collect():
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, ID_TYPE).tolist())
     encode = library_encoder(PACKING_TOKENIZER)
-    assert packed == {n: [*encode(text.replace(SECRET, "[SECRET]")), 1] for n, text in stays.items()}
+    masked = {doc_id: text.replace(SECRET, "[SECRET]") for doc_id, text in stays.items()}
+    assert packed == {doc_id: [*encode(text), 1] for doc_id, text in masked.items()}
 
 
 def test_masking_keeps_the_length_column_true(spark, folder):
-    docs = frame(spark, [(1, f"é {SECRET}"), (2, None)]).withColumn("n_chars", F.lit(9).cast("long"))
+    rows = [(1, f"é {SECRET}", 30), (2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     masked = mask_secrets(spark, docs, folder)
     assert masked.dtypes == docs.dtypes
     assert masked.collect() == [(1, "é [SECRET]", 10), (2, None, None)]

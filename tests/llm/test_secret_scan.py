@@ -19,7 +19,11 @@ from tests.llm.texts import ODD_DOCS, frame, prose, prose_words
 from tests.support import physical_plan
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-PLAIN_SHAPES = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+PLAIN_SHAPES = [
+    ("assign", ASSIGNMENT, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 
 def plain_spans(text):
@@ -35,7 +39,7 @@ def plain_spans(text):
 @pytest.fixture(scope="module")
 def littered(spark):
     rng = random.Random(4)
-    parts = "token= Api_Key\": ' secret : = ſecret= 😀 é AKIA 0123456789 abcdef XYZ".split() + [" ", "\n"]
+    parts = "token=|Api_Key\":|'|secret|:|=|ſecret=|😀|é|AKIA|0123456789|abcdef|XYZ| |\n".split("|")
     texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(400)]
     texts += ["token=token = aaaabbbbccccdddd", "é 0123456789abcdef" * 3000]
     return frame(spark, [*ODD_DOCS, *enumerate(texts)])

@@ -27,7 +27,8 @@ def assert_equals_brute_force(spark, docs, windows):
     rows = remove_repeated_passages(frame(spark, docs), windows).collect()
     assert len(rows) == len(docs)
     for row in rows:
-        starts = [i for i, one in enumerate(windows_of(row.text)) if earliest[one] < rank(row.doc_id)]
+        own = enumerate(windows_of(row.text))
+        starts = [start for start, window in own if earliest[window] < rank(row.doc_id)]
         removed = {start + step for start in starts for step in range(windows.width)}
         words = words_of(row.text)
         assert (row.n_words, row.n_removed) == (len(words), len(removed))
@@ -36,13 +37,16 @@ def assert_equals_brute_force(spark, docs, windows):
     return rows
 
 
-@pytest.mark.parametrize("windows", [Windows(7, 2), Windows(6, 6), Windows(1, 1), Windows(9, 1, 50)])
+@pytest.mark.parametrize(
+    "windows", [Windows(7, 2), Windows(6, 6), Windows(1, 1), Windows(9, 1, bucket_bytes=50)]
+)
 def test_random_texts_over_few_words(spark, windows):
     rng = random.Random(1)
 
     def text():
         words = rng.choices(["a", "A", "é"], k=rng.randrange(40))
-        return "".join(word + rng.choice([" ", "\n", " \t"]) for word in words)[: rng.choice([-1, None])]
+        spaced = "".join(word + rng.choice([" ", "\n", " \t"]) for word in words)
+        return spaced[: rng.choice([-1, None])]
 
     docs = [(rng.randrange(500), text()) for _ in range(150)]
     assert_equals_brute_force(spark, docs, windows)
@@ -54,7 +58,8 @@ def test_odd_rows(spark):
 
 
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
-    docs = [(n, f"w{n} {prose(0, 50 if n % 4 else 49)} z{n} {prose(n, 30)}") for n in range(1, 1500)]
+    shared = {n: prose(0, 50 if n % 4 else 49) for n in range(1, 1500)}
+    docs = [(n, f"w{n} {passage} z{n} {prose(n, 30)}") for n, passage in shared.items()]
     rows = assert_equals_brute_force(spark, docs[::-1], Windows())
     assert all(row.n_removed == (50 if row.doc_id % 4 and row.doc_id > 1 else 0) for row in rows)
 

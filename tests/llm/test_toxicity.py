@@ -20,7 +20,8 @@ def segments_by_definition(scores, begin, end):
     best = max(stretches, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=None)
     if best is None or sum(scores[best[0] : best[1]]) <= 0:
         return []
-    before, after = (segments_by_definition(scores, *side) for side in ((begin, best[0]), (best[1], end)))
+    before = segments_by_definition(scores, begin, best[0])
+    after = segments_by_definition(scores, best[1], end)
     return [*before, (best[0], best[1] - 1), *after]
 
 

@@ -14,7 +14,7 @@ from sensorlens.llm.measures import Measures
 from sensorlens.llm.words import RunningHash, Words
 from tests.llm.texts import words_of
 
-PIECES = ["a", "B", "é", "😀", "\x00", "long" * 3, "x" * 33, " ", " ", "\n", "\r", "\u00a0", "#", "7."]
+PIECES = [*"aBé😀\x00  \n\r #", "7.", "long" * 3, "x" * 33]
 TEXTS = st.lists(
     st.lists(st.sampled_from([*PIECES, "a b c d e "]), max_size=40).map("".join), min_size=1
 )
@@ -47,7 +47,7 @@ def plain_measures(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     uses = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+    repeated = {i + k for i, window in enumerate(windows) if uses[window] > 1 for k in range(5)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
