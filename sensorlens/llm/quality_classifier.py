@@ -41,14 +41,14 @@ _LEARNING_RATE = 0.05
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Log-odds of good quality: `bias` plus one of `weights` per share, chosen by its level."""
+    """A text's margin is `bias` plus one of `weights` per share, chosen by its level."""
 
     prior: float
     bias: float
     weights: list[list[float]]
 
     def score(self, profile: Column) -> Column:
-        """The probability that a text with this profile is good."""
+        """From 0 to 1: how sure the model is that a text with this profile is good."""
         terms = (F.lit(levels)[profile[share]] for share, levels in enumerate(self.weights))
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.bias))))
 
@@ -101,18 +101,20 @@ def _descend(gradient_at: Callable[[np.ndarray], np.ndarray], size: int) -> np.n
 def minimise_risk(
     design: np.ndarray, trusted: np.ndarray, texts: np.ndarray, prior: float
 ) -> np.ndarray:
-    """The weights with the least non-negative risk under the logistic loss."""
+    """The weights with the least non-negative risk.
+
+    The loss is the sigmoid, a smooth count of errors. Being bounded, it lets no profile gain much
+    from the chance that the trusted texts lack it.
+    """
     good = prior * trusted / trusted.sum()
     # What is left of the corpus once the good texts are taken out. By chance it can be negative.
     bad = texts / texts.sum() - good
     ridge = np.append(0, np.full(design.shape[1] - 1, 0.3 / trusted.sum()))
 
     def gradient_at(weights: np.ndarray) -> np.ndarray:
-        margins = design @ weights
-        scores = sigmoid(margins)
+        scores = sigmoid(design @ weights)
         # A negative loss on the bad texts can only be overfitting, so that step undoes it.
-        overfitted = bad @ np.logaddexp(0, margins) < 0
-        slopes = -bad * scores if overfitted else bad * scores - good * (1 - scores)
+        slopes = (-bad if bad @ scores < 0 else bad - good) * scores * (1 - scores)
         return slopes @ design + ridge * weights
 
     return _descend(gradient_at, design.shape[1])

@@ -19,18 +19,18 @@ GOOD, BAD = np.array([0.8, 0.2, 0]), np.array([0, 0.5, 0.5])
 
 
 @pytest.mark.parametrize("prior", [0.2, 0.6, 0.9])
-def test_the_prior_and_the_true_odds_are_recovered(prior):
+def test_the_prior_and_the_best_decisions_are_recovered(prior):
     corpus = prior * GOOD + (1 - prior) * BAD
     trusted, texts = GOOD * 1e5, corpus * 1e6
     assert estimate_prior(DESIGN, trusted, texts) == pytest.approx(prior)
     scores = sigmoid(DESIGN @ minimise_risk(DESIGN, trusted, texts, prior))
-    assert scores == pytest.approx(prior * GOOD / corpus, abs=0.02)
+    assert scores == pytest.approx(np.rint(prior * GOOD / corpus), abs=0.02)
 
 
 def test_too_high_a_prior_cannot_drive_the_risk_below_zero():
     corpus = 0.5 * GOOD + 0.5 * BAD
     margins = DESIGN @ minimise_risk(DESIGN, GOOD * 1e5, corpus * 1e6, prior=0.7)
-    assert (corpus - 0.7 * GOOD) @ np.logaddexp(0, margins) == pytest.approx(0, abs=0.01)
+    assert (corpus - 0.7 * GOOD) @ sigmoid(margins) == pytest.approx(0, abs=0.01)
 
 
 def text_of(number):
