@@ -1,12 +1,28 @@
 """What must hold for the results of training, whatever the learner and the data."""
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
+from pyspark.sql import SparkSession
 
 from sensorlens.queries import features_sql
 from tests.support import pairwise_auc, run_sql
 
 
+def side_by_side(spark: SparkSession, folder: str, queries: Iterable[Callable]) -> Iterator:
+    """A fixture's body that gives each query's result. Boosting mostly waits, so three overlap."""
+
+    def run(query: Callable) -> pd.DataFrame:
+        return query(spark, folder).toPandas()
+
+    pool = ThreadPoolExecutor(3)
+    started = {query: pool.submit(run, query) for query in queries}
+    yield lambda query: started[query].result() if query in started else run(query)
+    pool.shutdown(cancel_futures=True)
+
+
 def modelled_samples(folder: str) -> pd.DataFrame:
     """The labelled train samples and the test samples, filed as their scores should be."""
     samples = run_sql(features_sql.FEATURE_TABLES, folder).to_pandas()

@@ -5,13 +5,36 @@ import pytest
 
 from sensorlens.queries import deliveries_sql, encodings_sql, models
 from sensorlens.recipe import FEATURE_SETS
-from tests.model_laws import assert_stopped_by_patience, best_rounds, checked_auc, modelled_samples
+from tests.model_laws import (
+    assert_stopped_by_patience,
+    best_rounds,
+    checked_auc,
+    modelled_samples,
+    side_by_side,
+)
 from tests.planted_tables import DELIVERED_PER_SPLIT, TEST_SAMPLES, TRAIN_SAMPLES
 from tests.support import pairwise_auc, run_sql
 
 pytestmark = pytest.mark.slow
 
 GOOD_AUC = 0.8
+BOOSTED = [
+    models.train_boosted_family,
+    models.train_entity_boosted_family,
+    models.cv_boosted_trees,
+    models.cv_boosted_trees_depthwise,
+    models.files_to_decisions,
+    models.learning_curve,
+    models.early_stopping_on_loss,
+    models.cv_grouped_by_entity,
+    models.feature_set_comparison,
+    models.boosting_parameter_search,
+]
+
+
+@pytest.fixture(scope="module")
+def result(spark, planted):
+    yield from side_by_side(spark, planted.folder, BOOSTED)
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +58,8 @@ def true_auc(planted, rows, score="score"):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_runs_score_every_sample_and_find_the_cause(spark, planted, samples, query, runs, folds):
-    scores = query(spark, planted.folder).toPandas()
+def test_runs_score_every_sample_and_find_the_cause(result, planted, samples, query, runs, folds):
+    scores = result(query)
     names = scores.iloc[:, :-4].to_numpy()
     assert sorted(set(map(tuple, names))) == runs
     for run in runs:
@@ -45,8 +68,8 @@ def test_runs_score_every_sample_and_find_the_cause(spark, planted, samples, que
         assert true_auc(planted, of_run[of_run.split == "test"]) > GOOD_AUC
 
 
-def test_files_to_decisions(spark, planted):
-    decisions = models.files_to_decisions(spark, planted.folder).toPandas()
+def test_files_to_decisions(result, planted):
+    decisions = result(models.files_to_decisions)
     assert decisions.sample_id.nunique() == len(decisions) == TEST_SAMPLES + DELIVERED_PER_SPLIT
     blend = 0.45 * decisions.gbt + 0.15 * decisions.gbt_entity + 0.40 * decisions.rf
     assert np.allclose(decisions.blend, blend, rtol=0, atol=1e-9)
@@ -54,8 +77,8 @@ def test_files_to_decisions(spark, planted):
     assert true_auc(planted, decisions, "blend") > GOOD_AUC
 
 
-def test_learning_curve(spark, planted):
-    curve = models.learning_curve(spark, planted.folder).toPandas().sort_values("round")
+def test_learning_curve(result):
+    curve = result(models.learning_curve).sort_values("round")
     assert set(curve.fold) == set(range(5)) and curve.notna().all(axis=None)
     assert_stopped_by_patience(curve, ["valid_auc", "valid_micro_f1"], patience=100)
     assert curve[curve.kept].valid_auc.mean() > GOOD_AUC
@@ -63,8 +86,8 @@ def test_learning_curve(spark, planted):
     assert (train_auc.last() > train_auc.first()).all()
 
 
-def test_early_stopping_on_loss(spark, planted):
-    curve = models.early_stopping_on_loss(spark, planted.folder).toPandas().sort_values("round")
+def test_early_stopping_on_loss(result):
+    curve = result(models.early_stopping_on_loss).sort_values("round")
     assert set(curve.fold) == set(range(10)) and curve.loss.between(-1, 0).all()
     assert_stopped_by_patience(curve.assign(gain=-curve.loss), ["gain"], patience=50)
     for _, fold in curve.groupby("fold"):
@@ -72,8 +95,8 @@ def test_early_stopping_on_loss(spark, planted):
     assert curve[curve.kept].loss.mean() < -0.75
 
 
-def test_grouped_cross_validation(spark, planted):
-    scores = models.cv_grouped_by_entity(spark, planted.folder).toPandas()
+def test_grouped_cross_validation(result, planted):
+    scores = result(models.cv_grouped_by_entity)
     keys = run_sql(encodings_sql.ENTITY_IDS, planted.folder).to_pandas().query("split == 'train'")
     assert len(scores) == len(keys) == len(scores.merge(keys, validate="one_to_one"))
     assert scores.groupby("entity_key").fold.nunique().max() == 1
@@ -82,15 +105,15 @@ def test_grouped_cross_validation(spark, planted):
     assert true_auc(planted, scores) > GOOD_AUC
 
 
-def test_feature_set_comparison(spark, planted):
-    report = models.feature_set_comparison(spark, planted.folder).toPandas()
+def test_feature_set_comparison(result):
+    report = result(models.feature_set_comparison)
     sizes = {"base": 33, "onehot": 39, "entity": 34, "extended": 76}
     assert dict(zip(report.feature_set, report.n_features)) == sizes
     assert (report.samples == TRAIN_SAMPLES).all() and report.auc.min() > GOOD_AUC
 
 
-def test_parameter_search(spark, planted):
-    rows = models.boosting_parameter_search(spark, planted.folder).collect()
+def test_parameter_search(result):
+    rows = models.boosting_parameter_search(result, planted.folder).collect()
     assert sorted(row[:2] for row in rows) == [(4, 20), (4, 50), (6, 20), (6, 50)]
     assert {row.samples for row in rows} == {TRAIN_SAMPLES}
     best = max(rows, key=lambda row: (row.micro_f1, -row.max_depth, row.min_leaf_samples))
@@ -98,8 +121,8 @@ def test_parameter_search(spark, planted):
     assert min(row.auc for row in rows) > GOOD_AUC
 
 
-def test_feature_importance(spark, planted):
-    ranking = models.feature_importance(spark, planted.folder).toPandas().sort_values("place")
+def test_feature_importance(result):
+    ranking = result(models.feature_importance).sort_values("place")
     assert sorted(ranking.feature) == sorted(FEATURE_SETS["onehot"])
     assert ranking.place.tolist() == list(range(1, 40))
     assert ranking.importance.is_monotonic_decreasing
@@ -109,8 +132,8 @@ def test_feature_importance(spark, planted):
     assert ranking.set_index("feature").importance["device_type_6"] == 0
 
 
-def test_score_delivery(spark, planted):
-    scores = models.score_delivery(spark, planted.folder).toPandas()
+def test_score_delivery(result, planted):
+    scores = result(models.score_delivery)
     lines = run_sql(deliveries_sql.STACKED_READINGS, planted.folder).to_pandas()
     sizes = lines.groupby("sample_id").work_time.count()
     assert sorted(zip(scores.sample_id, scores.num_samples)) == sorted(sizes.items())
