@@ -56,6 +56,8 @@ def _apply(
     for rows in slices(inputs[0], batch_bytes):
         found = kernel(*[column[rows] for column in inputs])
         yield pa.record_batch([found[name] for name in schema.names], schema=schema)
+    # Workers outlive their tasks, and Arrow would keep its peak memory from the other operators.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -12,18 +12,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.llm.corpus import KEY, annotate, doc_key, slices
 from sensorlens.llm.vocabularies import TOKENIZING_BYTES, Vocabulary
-from sensorlens.llm.words import Words, offsets_of, sums
+from sensorlens.llm.words import ALPHANUMERIC, Words, offsets_of, sums
 from sensorlens.operators.ranking import running_totals
 from sensorlens.session import materialize
 
 # Results hold ids as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-_WORD_BUCKETS = 512
+_WORD_BUCKETS = 2**9
 
 
 @dataclass(frozen=True)
@@ -59,8 +60,8 @@ def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
 
 def _project(texts: pa.Array, directions: np.ndarray) -> np.ndarray:
     """Unit vectors of damped word counts, seen along random directions: about standard normal."""
-    words = Words.folded(texts)
-    cells = words.owners() * _WORD_BUCKETS + (words.hashes() % _WORD_BUCKETS).astype(np.int64)
+    words = Words.split(pc.ascii_lower(texts), ALPHANUMERIC)
+    cells = words.owners() * _WORD_BUCKETS + (words.hashes().view(np.int64) & (_WORD_BUCKETS - 1))
     counts = np.bincount(cells, minlength=len(texts) * _WORD_BUCKETS).reshape(len(texts), -1)
     # Whole numbers add up exactly, in whatever order a machine sums them.
     vectors = np.ceil(np.sqrt(counts))

@@ -22,17 +22,18 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from sensorlens.llm.corpus import slices
 from sensorlens.llm.merges import Merges
-from sensorlens.llm.words import offsets_of, strings, utf8
+from sensorlens.llm.words import byte_class, in_class, offsets_of, strings, utf8
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# The larger a batch, the more often its pre-tokens repeat.
-TOKENIZING_BYTES = 16 * 2**20
-_CALL_BYTES = 2**18
+# The larger a batch, the more often its pre-tokens repeat. A task needs ten times this memory.
+TOKENIZING_BYTES = 8 * 2**20
+_CALL_BYTES = 2**16
 _SPACE = ord(" ")
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # Latin or Cyrillic letters, which every version of Unicode agrees on.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]{1,32}$"
-_UNCUT_TOKEN = re.compile(r"<[^ ,.]*>")
+_PUNCTUATION = "[!-/:;?]"
+_VISIBLE, _LETTER, _STOP = map(byte_class, (b"[!-~]", b"[A-Za-z]", _PUNCTUATION.encode()))
 
 
 def _inside_texts(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -137,8 +138,9 @@ class JsonVocabulary(Vocabulary):
     """A file of the `tokenizers` library.
 
     The pattern of byte-level BPE always begins a new match at a space that follows anything but
-    white space, and at punctuation that follows a letter. A plain word is a single match, so the
-    file's merges apply to it directly, which takes a fraction of the library's time.
+    white space, at punctuation that follows a letter, and at a letter that follows a lone line
+    end. A plain word is a single match, so the file's merges apply to it directly, which takes a
+    fraction of the library's time.
     """
 
     @cached_property
@@ -166,10 +168,12 @@ class JsonVocabulary(Vocabulary):
         if not self.separable:
             return super().encode(texts)
         plain = np.asarray(pc.match_substring_regex(texts, _PLAIN_WORD))
-        words = texts.filter(plain)
+        # Words of one length finish merging at about the same step.
+        sizes = np.where(plain, pc.binary_length(texts), 0).astype(np.uint8)
+        order = np.argsort(sizes, kind="stable")
+        others, words = (texts.take(part) for part in np.split(order, [(~plain).sum()]))
         merged = [self._merges.apply(words[rows]) for rows in slices(words, _CALL_BYTES)]
-        both = pa.concat_arrays([super().encode(texts.filter(~plain)), *merged])
-        return both.take(np.where(plain, (~plain).sum() + plain.cumsum(), (~plain).cumsum()) - 1)
+        return pa.concat_arrays([super().encode(others), *merged]).take(np.argsort(order))
 
     def _is_separable(self) -> bool:
         spec = json.loads(self._content)
@@ -184,20 +188,21 @@ class JsonVocabulary(Vocabulary):
             and not any(map(model.get, variations))
             and model["vocab"].keys() >= set(ByteLevel.alphabet())
             and all(
-                _UNCUT_TOKEN.fullmatch(added["content"])
+                not re.search(rf"\s|\w{_PUNCTUATION}", added["content"])
                 and not (added["lstrip"] or added["rstrip"] or added["single_word"])
                 for added in spec.get("added_tokens", [])
             )
         )
 
     def _cut(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        before, at_cut = data[:-1], np.zeros(len(data), bool)
-        # Visible ASCII and the two-byte characters from U+00C0 are certainly not white space.
-        at_cut[1:] = (before > _SPACE) & (before < 0x7F)
-        at_cut[2:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-        at_cut &= data == _SPACE
-        stops = (data == ord(",")) | (data == ord("."))
-        at_cut[1:] |= stops[1:] & (before >= ord("a")) & (before <= ord("z"))
+        visible, letter, stop = (in_class(bytes(data), kind) for kind in (_VISIBLE, _LETTER, _STOP))
+        # The characters from U+00C0 to U+00FF are letters, except for × and ÷.
+        ends_letter = letter.copy()
+        ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] & 0x1F != 0x17)
+        ends_visible = visible | ends_letter
+        at_cut = np.zeros(len(data), bool)
+        at_cut[1:] = (ends_visible[:-1] & (data[1:] == _SPACE)) | (ends_letter[:-1] & stop[1:])
+        at_cut[2:] |= ends_visible[:-2] & (data[1:-1] == ord("\n")) & letter[2:]
         return data, bounds, np.flatnonzero(_inside_texts(at_cut, bounds))
 
 

@@ -17,7 +17,7 @@ from tests.llm.texts import ODD_DOCS, frame
 
 SEPARABLE = {"piece_bpe_32k.model": True, "byte_bpe_50k.json": True, "word_bpe_49k.json": False}
 TRICKY = [
-    *"the ing aaaa é я Z 7 . , ! ' 's ▁ 😀 <|endoftext|> <s> <0x0A>".split(),
+    *"the ing aaaa é × ÷ я Z 7 . , ! * ' 's ▁ 😀 <|endoftext|> <s> <0x0A>".split(),
     *[" ", " ", "  ", "\n", "\r", "\t", "\u00a0", "\u0085", "\u2003", "\u3000"],
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=1)
