@@ -22,9 +22,9 @@ from sensorlens.llm.corpus import KEY, annotate, attach, broadcast_if_few, doc_k
 from sensorlens.llm.minhash import Similarity, link_cell, shingle_sets, sketch
 from sensorlens.session import materialize
 
-BLOCK_NODES = 2000
+BLOCK_NODES = 500
 # A node with more shingles than this takes the room of several in a block.
-_SHINGLES_PER_NODE = 500
+_SHINGLES_PER_NODE = 2000
 
 
 def _prefix_posts(nodes: DataFrame, min_collisions: int) -> DataFrame:
@@ -78,11 +78,13 @@ def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _within_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
+def _within_blocks(members: DataFrame, split: DataFrame) -> DataFrame:
+    """Deal the nodes of each `split` hub into its number of `blocks`, and the hub into all."""
     is_hub = F.col("node") == F.col("hub")
     blocks = F.when(is_hub, F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_one_of("blocks")))
     return (
-        members.join(sizes, "hub")
+        members.join(split, "hub", "left")
+        .fillna({"blocks": 1})
         .withColumn("block", F.explode(blocks))
         .withColumns({"partner": F.col("block"), "component": F.col("node")})
     )
@@ -90,12 +92,16 @@ def _within_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _labelled(frame: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
     """Add the component of a column of nodes."""
-    return frame.join(components.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+    joined = frame.join(components.toDF(node, name), node, "left")
+    return joined.withColumn(name, F.coalesce(name, node))
 
 
-def _across_blocks(members: DataFrame, components: DataFrame, block_nodes: int) -> DataFrame:
+def _across_blocks(
+    members: DataFrame, split: DataFrame, components: DataFrame, block_nodes: int
+) -> DataFrame:
     """Pair every block of nodes outside their hub's component with every block of that hub."""
-    members = _labelled(_labelled(members, components, "node", "component"), components, "hub", "home")
+    homes = broadcast_if_few(_labelled(split, components, "hub", "home"))
+    members = materialize(_labelled(members.join(homes, "hub"), components, "node", "component"))
     outside = F.col("component") != F.col("home")
     sizes = members.groupBy("hub").agg(
         _blocks(block_nodes, outside).alias("outer"), _blocks(block_nodes, ~outside).alias("inner")
@@ -103,7 +109,7 @@ def _across_blocks(members: DataFrame, components: DataFrame, block_nodes: int)
     block = F.when(outside, _one_of("outer")).otherwise(F.col("outer") + _one_of("inner"))
     partners = F.col("outer") + F.when(outside, F.col("inner")).otherwise(0)
     return (
-        members.join(materialize(sizes.where(sizes.outer > 0)), "hub")
+        members.join(broadcast_if_few(sizes.where(sizes.outer > 0)), "hub")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     )
@@ -116,6 +122,8 @@ def _links(cells: DataFrame, similarity: Similarity) -> DataFrame:
     pair = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     return (
         cells.select("hub", *pair, "block", "component", "centrality", "posts", "shingles")
+        # An earlier partitioning by hub would do for the grouping, but not spread the blocks.
+        .repartition("hub", "low", "high")
         .groupBy("hub", "low", "high")
         .applyInArrow(link, "a long, b long")
     )
@@ -126,12 +134,13 @@ def _node_components(
 ) -> DataFrame:
     members = materialize(_by_hub(materialize(_prefix_posts(nodes, similarity.min_collisions))))
     members = materialize(_with_sets(members, nodes, docs, similarity.shingle_words))
-    sizes = materialize(members.groupBy("hub").agg(_blocks(block_nodes, F.lit(True)).alias("blocks")))
-    components = connected_components(_links(_within_blocks(members, sizes), similarity))
-    split = sizes.where("blocks > 1")
+    # Reaching the hub is all that counts at first, and small blocks waste fewer comparisons on it.
+    blocks = _blocks(max(block_nodes // 4, 1), F.lit(True)).alias("blocks")
+    split = broadcast_if_few(members.groupBy("hub").agg(blocks).where("blocks > 1"))
+    components = connected_components(_links(_within_blocks(members, split), similarity))
     if split.isEmpty():
         return components
-    cells = _across_blocks(members.join(split, "hub", "left_semi"), components, block_nodes)
+    cells = _across_blocks(members, split, components, block_nodes)
     return connected_components(components.toDF("a", "b").union(_links(cells, similarity)))
 
 
@@ -173,9 +182,8 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each group of near duplicates, even if that row itself is repeated."""
-    surplus = materialize(
-        near_duplicates(docs, similarity).groupBy(KEY, "kept").count().where("NOT kept OR count > 1")
-    )
+    verdicts = near_duplicates(docs, similarity).groupBy(KEY, "kept").count()
+    surplus = materialize(verdicts.where("NOT kept OR count > 1"))
     single, repeated = without(docs, surplus), surplus.where("kept").select(KEY)
     if repeated.isEmpty():
         return single
