@@ -9,6 +9,7 @@ Only keys and lengths take part in the range sort. The token ids are stored once
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -97,9 +98,16 @@ def _tokenize(vocabulary: Vocabulary, packing: Packing, stored: np.dtype, texts:
     }
 
 
-def _widen(ids: pa.Array) -> pa.Array:
-    widened = (np.frombuffer(piece, "<u2").astype(ID_TYPE).tobytes() for piece in ids.to_pylist())
-    return pa.array(widened, pa.binary(), size=len(ids))
+def _cut(length: int, stored: np.dtype, ids: pa.Array, begins: pa.Array) -> pa.Array:
+    """Each document's pieces as `start` and `ids`, given how many tokens are laid before it."""
+
+    def pieces(packed: bytes, begin: int) -> list[tuple[int, bytes]]:
+        own = np.frombuffer(packed, stored).astype(ID_TYPE)
+        cuts = [0, *range(length - begin % length, len(own), length), len(own)]
+        return [(start, own[start:end].tobytes()) for start, end in pairwise(cuts)]
+
+    piece_type = pa.struct({"start": pa.int64(), "ids": pa.binary()})
+    return pa.array(list(map(pieces, ids.to_pylist(), begins.to_pylist())), pa.list_(piece_type))
 
 
 def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = Packing()) -> DataFrame:
@@ -112,8 +120,7 @@ def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = Pack
     Every row is packed, also with a null or repeated id. A null or empty text is the end id
     alone, and a long text spans several sequences. Ties on the curve go by id.
     """
-    narrow = max(vocabulary.size - 1, packing.end_id) < 2**16
-    stored = np.dtype("<u2") if narrow else ID_TYPE
+    stored = np.dtype("<u2") if max(vocabulary.size - 1, packing.end_id) < 2**16 else ID_TYPE
     tokenized = annotate(
         docs.select("doc_id", "text", doc_key().alias(KEY)),
         partial(_tokenize, vocabulary, packing, stored),
@@ -126,21 +133,18 @@ def pack_pieces(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = Pack
     places = running_totals(sizes, [], ["curve_key", KEY, "row"], ["doc_tokens"])
     placed = tokenized.join(places.select("row", F.col("doc_tokens_before").alias("begin")), "row")
 
-    touched = f"sequence(begin div {packing.length}, (begin + doc_tokens - 1) div {packing.length})"
-    origin = F.col("sequence_id") * packing.length
-    first = F.greatest("begin", origin)
-    start = first - F.col("begin")
-    length = F.least(F.col("begin") + F.col("doc_tokens"), origin + packing.length) - first
-    ids = F.substring("ids", start * stored.itemsize + 1, length * stored.itemsize)
-    return placed.withColumn("sequence_id", F.explode(F.expr(touched))).select(
-        "doc_id",
-        "doc_tokens",
-        "curve_key",
-        start.alias("start"),
-        length.alias("length"),
-        (F.arrow_udf(_widen, "binary")(ids) if narrow else ids).alias("ids"),
-        "sequence_id",
-        (first - origin).alias("offset"),
+    @F.arrow_udf("array<struct<start: long, ids: binary>>")
+    def cut(ids: pa.Array, begins: pa.Array) -> pa.Array:
+        return _cut(packing.length, stored, ids, begins)
+
+    of_document = "doc_id", "doc_tokens", "curve_key"
+    return placed.select(*of_document, "begin", F.inline_outer(cut("ids", "begin"))).selectExpr(
+        *of_document,
+        "start",
+        f"octet_length(ids) div {ID_TYPE.itemsize} AS length",
+        "ids",
+        f"(begin + start) div {packing.length} AS sequence_id",
+        f"(begin + start) % {packing.length} AS offset",
     )
 
 
