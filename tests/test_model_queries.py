@@ -113,7 +113,7 @@ def test_feature_set_comparison(result):
 
 
 def test_parameter_search(result):
-    rows = models.boosting_parameter_search(result, planted.folder).collect()
+    rows = list(result(models.boosting_parameter_search).itertuples(index=False))
     assert sorted(row[:2] for row in rows) == [(4, 20), (4, 50), (6, 20), (6, 50)]
     assert {row.samples for row in rows} == {TRAIN_SAMPLES}
     best = max(rows, key=lambda row: (row.micro_f1, -row.max_depth, row.min_leaf_samples))
