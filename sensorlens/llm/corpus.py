@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,8 @@ from sensorlens.session import materialize
 KEY = "doc_key"
 KEY_FIELD = f"{KEY} struct<rank: long, text_hash: long>"
 BATCH_BYTES = 2**20
+# Spark's default of 64 MB is held several times over, outside the heap, for every running task.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 # About 50 MB as a hash table.
 MAX_BROADCAST_KEYS = 500_000
 
@@ -35,10 +37,17 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def _unused_name() -> str:
+def unused_name() -> str:
+    """A column name that no table has."""
     return f"_{uuid.uuid4().hex}"
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless the user has chosen a size."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 def _inputs(columns: tuple[Column, ...]) -> list[Column]:
     return [column.alias(f"_{place}") for place, column in enumerate([whole_text(), *columns])]
 
@@ -64,6 +73,7 @@ def map_texts(
     docs: DataFrame, kernel: Kernel, schema: str, *columns: Column, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows, any number of them, that `kernel` makes of the texts and of `columns`."""
+    _limit_transfers(docs.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,6 +87,7 @@ def annotate(
     docs: DataFrame, kernel: Kernel, schema: str, *columns: Column, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Add the columns that `kernel` computes for each row. Other columns stay in the JVM."""
+    _limit_transfers(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -87,14 +98,14 @@ def annotate(
 
     # Without the mark, a filter on the result would be given its own copy of the call.
     once = F.arrow_udf(run, fields).asNondeterministic()
-    name = _unused_name()
+    name = unused_name()
     annotated = docs.withColumn(name, once(F.struct(*_inputs(columns))))
     return annotated.withColumns({field: F.col(name)[field] for field in fields.names}).drop(name)
 
 
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     """Join a table with at most one row per `doc_key` to the documents."""
-    name = _unused_name()
+    name = unused_name()
     others = docs.drop(*[column for column in facts.columns if column != KEY])
     return others.join(facts.withColumnRenamed(KEY, name), doc_key() == F.col(name), how).drop(name)
 
