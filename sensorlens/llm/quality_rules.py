@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlens.llm.corpus import annotate, map_texts
+from sensorlens.llm.corpus import annotate, map_texts, unused_name
 from sensorlens.llm.measures import Measures
 
 
@@ -92,7 +92,9 @@ def plan_cascade(
     return [rules[rule] for rule in order]
 
 
-def _run_cascade(cascade: Sequence[Rule], report: Sequence[str], texts: pa.Array) -> dict:
+def _run_cascade(
+    cascade: Sequence[Rule], report: Sequence[str], verdict: str, texts: pa.Array
+) -> dict:
     measures = Measures(texts)
     reported = {name: measures[name] for name in report}
     left = np.arange(len(texts))
@@ -104,21 +106,27 @@ def _run_cascade(cascade: Sequence[Rule], report: Sequence[str], texts: pa.Array
             break
         if broken.any():
             left, measures = left[~broken], measures.where(~broken)
-    return {**reported, "rejected_by": rejected_by}
+    return {**reported, verdict: rejected_by}
 
 
-def apply_rules(docs: DataFrame, cascade: Sequence[Rule], report: Sequence[str] = ()) -> DataFrame:
-    """Add `rejected_by`, the first rule of `cascade` that a text breaks, or null if it is sound.
+def apply_rules(
+    docs: DataFrame,
+    cascade: Sequence[Rule],
+    report: Sequence[str] = (),
+    verdict: str = "rejected_by",
+) -> DataFrame:
+    """Add as `verdict` the first rule of `cascade` that a text breaks, or null if it is sound.
 
     The measures named in `report` are added for every text; all others are computed only for the
     texts that reach a rule that needs them. Each row is judged alone, whatever its id. A null or
     empty text has 0 of every measure, which the standard rules reject as too short.
     """
-    schema = ", ".join([*(f"{name} long" for name in report), "rejected_by string"])
-    return annotate(docs, partial(_run_cascade, cascade, report), schema)
+    schema = ", ".join([*(f"{name} long" for name in report), f"{verdict} string"])
+    return annotate(docs, partial(_run_cascade, cascade, report, verdict), schema)
 
 
 def drop_junk(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows, unchanged, whose text breaks no rule."""
-    judged = apply_rules(docs.select("text", F.struct("*").alias("row")), plan_cascade(docs, rules))
-    return judged.where(F.col("rejected_by").isNull()).select("row.*")
+    verdict = unused_name()
+    judged = apply_rules(docs, plan_cascade(docs, rules), verdict=verdict)
+    return judged.where(F.isnull(verdict)).drop(verdict)
