@@ -41,6 +41,7 @@ from sensorlens.llm.words import (
 
 # Where a super-k-mer was cut: the document's key, its first word there and its number of words.
 _ORIGIN = np.dtype([("rank", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("n_words", "<i4")])
+_BUCKETS_PER_TASK = 4
 _SPAN_SCHEMA = f"{KEY_FIELD}, start long, end long"
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
@@ -141,7 +142,7 @@ def _pack(
     np.minimum.at(earliest, kinds, ranks)
     repeats = ranks > earliest[kinds]
     routes = np.where(repeats, (ranks ^ text_hashes).view(np.uint64), minimisers)
-    buckets = (mix(routes) % n_buckets).astype(np.int64)
+    buckets = (mix(routes) % n_buckets).astype(np.int32)
 
     order = np.argsort(buckets, kind="stable")
     cuts = np.flatnonzero(changes(buckets[order])).tolist()
@@ -211,8 +212,8 @@ def repeated_spans(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Spans of words (`doc_key`, `start`, `end`) whose windows a smaller id has. Some overlap."""
     spark = docs.sparkSession
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(total_bytes // windows.bucket_bytes, 4 * partitions)
+    needed = total_bytes // (_BUCKETS_PER_TASK * windows.bucket_bytes)
+    tasks = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     frequent = spark.sparkContext.broadcast(frequent_sequences(docs, windows))
 
     def resolve(parcels: pa.Table) -> pa.Table:
@@ -220,12 +221,14 @@ def repeated_spans(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
 
     parcels = map_texts(
         docs,
-        partial(_pack, windows, n_buckets, frequent),
-        "bucket long, repeats binary, origins binary, packed binary",
+        partial(_pack, windows, _BUCKETS_PER_TASK * tasks, frequent),
+        "bucket int, repeats binary, origins binary, packed binary",
         doc_key(),
         batch_bytes=4 * BATCH_BYTES,
     )
-    return parcels.groupBy("bucket").applyInArrow(resolve, _SPAN_SCHEMA)
+    # Buckets are about equal, so dealing them out in turn is more even than hashing them.
+    dealt = parcels.repartitionById(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(resolve, _SPAN_SCHEMA)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> dict:
