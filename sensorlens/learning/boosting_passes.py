@@ -11,6 +11,7 @@ They are RDDs, which can be zipped without a shuffle and need no planning for ea
 import math
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.metrics import Metric
 from sensorlens.learning.binning import Binning
+from sensorlens.learning.short_tasks import PickledOnce, freeze_imports
 from sensorlens.learning.tallies import (
     Subject,
     Tally,
@@ -99,6 +101,30 @@ class Layout:
         return max(needed, min(in_full_waves, rows // self.min_block_rows))
 
 
+def _gradient_tallies(
+    views: Sequence[tuple], added: Added, saplings: Mapping, state: tuple[_Block, _Margins]
+) -> dict:
+    """One block's sums for the open leaves of each fit's sapling."""
+    freeze_imports()
+    ((table, draws), margins), parts = state, {}
+    for fit, (nodes, columns, row_lot) in saplings.items():
+        features, fold_place, fold, row_share = views[fit]
+        is_drawn = (table[:, fold_place] != fold) & (draws * row_lot <= row_share * 2.0**64)
+        drawn = np.flatnonzero(is_drawn)
+        rows = table.take(drawn, axis=0)
+        margin = margins[fit].take(drawn) + tree_outputs(added[fit], rows, features).sum(axis=0)
+        derivatives = gradients(rows[:, _LABEL], margin)
+        parts[fit, 0] = pack(gradient_tally(nodes, rows, features, derivatives, columns))
+    return parts
+
+
+def _split(rules: Sequence[tuple], saplings: Mapping, subject: Subject, sums: Tally) -> bytes:
+    """A fit's sapling, one level deeper."""
+    fit, _ = subject
+    nodes, columns, _ = saplings[fit]
+    return grow(nodes, sums, columns, *rules[fit])
+
+
 def _scorings(views: Mapping[int, tuple], every: int, state: tuple[_Block, _Margins]) -> Iterator:
     """The labels and margins after each added tree, under the item `2 * round + held_out`."""
     (table, _), margins = state
@@ -117,7 +143,9 @@ class TrainingRows:
     def __init__(self, train: DataFrame, samples: int, fits: Sequence[Fit], layout: Layout) -> None:
         self._spark = train.sparkSession
         self._samples, self._fits, self._layout = samples, fits, layout
-        self._cores = self._spark.sparkContext.defaultParallelism
+        cores = self._spark.sparkContext.defaultParallelism
+        blocks = layout.blocks(samples, cores)
+        self._tasks = min(blocks, cores)
 
         # A row holds the label, the fold under each plan, and each distinct column of bins.
         plain = ["label", *sorted({fit.fold_column for fit in fits})]
@@ -128,7 +156,10 @@ class TrainingRows:
             (np.array([places[use] for use in of_fit]), plain.index(fit.fold_column), fit.fold)
             for fit, of_fit in zip(fits, uses)
         ]
-        self._unordered = [np.array([bins.unordered for bins in fit.binning]) for fit in fits]
+        drawing = [(*view, fit.settings.row_share) for view, fit in zip(self._views, fits)]
+        rules = [(np.array([bins.unordered for bins in fit.binning]), fit.settings) for fit in fits]
+        self._tally = PickledOnce(partial(_gradient_tallies, drawing))
+        self._split = PickledOnce(partial(_split, rules))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
@@ -144,7 +175,7 @@ class TrainingRows:
 
         sources = [F.col(name).cast("double") for name in sorted({name for _, name in binned})]
         needed = train.select(F.xxhash64("sample_id").alias("draw"), *plain, *sources)
-        spread = needed.repartition(layout.blocks(samples, self._cores), "draw")
+        spread = needed.repartition(blocks, "draw")
         self.stored = materialize(spread.mapInArrow(encode, "table binary, draws binary"))
         self._blocks, self._state = self.stored.rdd.map(unpack), None
         bases = dict(enumerate(fit.base_margin for fit in fits))
@@ -174,7 +205,7 @@ class TrainingRows:
         parts = self._state.map(tally)
         if self._samples * len(fits) <= self._layout.max_collected:
             return finish_collected(parts, finish)
-        return finish_shuffled(parts, finish, min(len(fits), self._cores), self._layout.fan_in)
+        return finish_shuffled(parts, finish, min(len(fits), self._tasks), self._layout.fan_in)
 
     def advance(self, added: Added) -> None:
         """Store the margins with these trees added, and drop the fits that are not named."""
@@ -191,30 +222,8 @@ class TrainingRows:
 
     def grow_one_level(self, added: Added, growing: Mapping[int, Sapling]) -> dict[int, bytes]:
         """Deepen each fit's tree by one level, on the gradients that its earlier trees leave."""
-        orders = {
-            fit: (*self._views[fit], added[fit], *sapling, self._fits[fit].settings.row_share)
-            for fit, sapling in growing.items()
-        }
-        rules = {
-            fit: (sapling.nodes, sapling.columns, self._unordered[fit], self._fits[fit].settings)
-            for fit, sapling in growing.items()
-        }
-
-        def tally(state: tuple[_Block, _Margins]) -> dict:
-            ((table, draws), margins), parts = state, {}
-            for fit, order in orders.items():
-                features, fold_place, fold, trees, nodes, columns, row_lot, row_share = order
-                drawn = (table[:, fold_place] != fold) & (draws * row_lot <= row_share * 2.0**64)
-                rows = table[drawn]
-                margin = margins[fit][drawn] + tree_outputs(trees, rows, features).sum(axis=0)
-                derivatives = gradients(rows[:, _LABEL], margin)
-                parts[fit, 0] = pack(gradient_tally(nodes, rows, features, derivatives, columns))
-            return parts
-
-        def split(subject: Subject, sums: Tally) -> bytes:
-            nodes, *rest = rules[subject[0]]
-            return grow(nodes, sums, *rest)
-
+        saplings = {fit: tuple(sapling) for fit, sapling in growing.items()}
+        tally, split = partial(self._tally, added, saplings), partial(self._split, saplings)
         return {fit: nodes for (fit, _), nodes in self._finish(tally, split, growing).items()}
 
     def evaluate(
