@@ -32,7 +32,7 @@ from sensorlens.session import materialize
 _UNIT = 1e-6
 _FOLDS = (0, 1, 2, 3)
 _STEM_BYTES = (4, 6)
-_COUNTS = ("toxic_uses", "clean_uses", "toxic_texts", "clean_texts")
+_COUNTS = ("toxic_uses", "clean_uses", "toxic_mentions", "clean_mentions", "toxic_texts")
 _SEGMENTS = "n_tokens long, passages array<struct<start: long, end: long, log_odds: double>>"
 
 
@@ -43,7 +43,9 @@ class ToxicitySettings:
     Attributes:
         max_labelled: The most labelled documents to learn from, chosen by a hash of their ids.
         prior_uses: The Dirichlet prior, as uses of each token that are spread evenly over all text.
-        min_g: The G statistic, over texts, from which a token counts as leaning toxic.
+        min_g: The G statistic from which a token of several toxic texts counts as leaning toxic.
+            It is taken over mentions: a text's different words that are the token or have it as
+            their stem. Saying one word over and over is thus no evidence, but varying a stem is.
         min_log_odds: The least log-odds of such a token. All other tokens are pooled as one.
         lexicon_size: The size of the model: the most tokens that get a score of their own.
         significance: The largest p-value of a reported passage.
@@ -201,13 +203,16 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
 
 
 def _tally(texts: pa.Array, toxic: pa.Array, folds: pa.Array) -> dict:
-    """Per token, its uses and its texts by fold and class. A null token has the totals."""
+    """Per token, its uses, mentions and texts by fold and class. A null token has the totals."""
     words = Words.folded(texts)
     hashes, places = _tokens(words)
     encoded = pc.dictionary_encode(hashes)
     size = len(encoded.dictionary)
     pairs = words.owners()[places] * size + encoded.indices.to_numpy()
-    pairs, uses = np.unique(pairs, return_counts=True)
+    pairs, first_uses, pair_of_use, uses = np.unique_all(pairs)
+    # Whole words come first among the tokens, so a word's place is also that of its own token.
+    in_new_word = np.bincount(first_uses, minlength=len(places))[places]
+    mentions = np.bincount(pair_of_use, in_new_word)
     owners, tokens = np.divmod(pairs, max(size, 1))
     toxic, folds = np.asarray(toxic)[owners], np.asarray(folds)[owners]
     counts = {}
@@ -215,6 +220,7 @@ def _tally(texts: pa.Array, toxic: pa.Array, folds: pa.Array) -> dict:
         for kind, of_kind in (("toxic", toxic), ("clean", ~toxic)):
             chosen = np.flatnonzero(of_kind & (folds == fold))
             counts[f"{kind}_uses_{fold}"] = np.bincount(tokens[chosen], uses[chosen], size)
+            counts[f"{kind}_mentions_{fold}"] = np.bincount(tokens[chosen], mentions[chosen], size)
             counts[f"{kind}_texts_{fold}"] = np.bincount(tokens[chosen], minlength=size)
     return {
         "token": pa.concat_arrays([encoded.dictionary, pa.nulls(1, pa.int64())]),
@@ -246,14 +252,15 @@ def _fit_lexicon(counts: DataFrame, folds: Collection[int], settings: ToxicitySe
         return (toxic / total.toxic_uses + prior_rate) / (clean / total.clean_uses + prior_rate)
 
     def deviance(kind: str) -> Column:
-        share = total[kind] / (total.toxic_texts + total.clean_texts)
-        expected = share * (counts.toxic_texts + counts.clean_texts)
+        share = total[kind] / (total.toxic_mentions + total.clean_mentions)
+        expected = share * (counts.toxic_mentions + counts.clean_mentions)
         return F.coalesce(2 * counts[kind] * F.log(F.try_divide(kind, expected)), F.lit(0.0))
 
-    g = deviance("toxic_texts") + deviance("clean_texts")
+    g = deviance("toxic_mentions") + deviance("clean_mentions")
     leaning = F.log(odds(counts.toxic_uses, counts.clean_uses)) >= settings.min_log_odds
     chosen = (
-        counts.where(counts.token.isNotNull() & leaning & (g >= settings.min_g))
+        counts.where(counts.token.isNotNull() & (counts.toxic_texts > 1))
+        .where(leaning & (g >= settings.min_g))
         .orderBy(g.desc(), "token")
         .limit(settings.lexicon_size)
         .toArrow()

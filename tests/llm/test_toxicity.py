@@ -81,6 +81,18 @@ def test_texts_without_evidence_share_a_low_score(model, odd_docs):
     assert 0 < score < 0.1
 
 
+def test_a_varied_stem_is_learnt_from_few_texts_but_a_repeated_word_is_not(spark):
+    # Made-up words: an insult that never has the same ending twice, and a harmless refrain.
+    texts = {number: text_of(number) for number in range(300)}
+    for number in (0, 5, 10):
+        texts[number] += "".join(f" skrunk{number}{ending} lalala" for ending in "aeiou")
+    labels = labels_for(spark, [(number, int(number % 5 == 0)) for number in texts])
+    model = fit_toxicity(frame(spark, texts.items()), labels)
+    probes = [(1, f"{prose(1, 40)} skrunkish skrunker"), (2, f"{prose(1, 40)} lalala lalala")]
+    varied, repeated = model.score(frame(spark, probes)).orderBy("doc_id").collect()
+    assert varied.score > 0.5 and repeated.score < 0.1
+
+
 def test_the_labelled_sample_is_bounded(spark, docs):
     labels = labels_for(spark, [(number, int(number % 5 == 0)) for number in range(300)])
     assert len(fit_toxicity(docs, labels, ToxicitySettings(max_labelled=3)).lexicon.tokens) == 0
