@@ -8,7 +8,8 @@
    a node's full set travels once or twice, not once per list. There collisions are counted, pairs
    are confirmed on the full sets, and only a spanning forest of the links is sent on.
 4. A hub with too many nodes for one task is split into blocks, each with the hub in it. That
-   settles all nodes that reach the hub. Only those left outside are compared across blocks.
+   settles all nodes that reach the hub. Counting the shingles that a node has to itself settles
+   those that merely share a template. Only the rest are compared across blocks.
 """
 
 from functools import partial
@@ -96,12 +97,37 @@ def _labelled(frame: DataFrame, components: DataFrame, node: str, name: str) ->
     return joined.withColumn(name, F.coalesce(name, node))
 
 
+def linkable(members: DataFrame, percent: int) -> DataFrame:
+    """The `hub` and `node` of all members whose `shingles` may be similar to another's of that hub.
+
+    A shingle that only one member has adds to the union of all its pairs and to no intersection.
+    That bounds a member's similarity with any other from above, without looking at a single pair.
+    """
+    own = (
+        members.select("hub", "node", F.explode("shingles").alias("shingle"))
+        .groupBy("hub", "shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("hub", "node")
+        .agg(F.count("*").alias("own"))
+    )
+    sizes = members.select("hub", "node", F.size("shingles").alias("size"))
+    sizes = materialize(sizes.join(own, ["hub", "node"], "left").fillna({"own": 0}))
+    fewest = broadcast_if_few(sizes.groupBy("hub").agg(F.min("own").alias("fewest_own")))
+    intersection, union = F.col("size") - F.col("own"), F.col("size") + F.col("fewest_own")
+    within_reach = 100 * intersection >= percent * union
+    return sizes.join(fewest, "hub").where(within_reach).select("hub", "node")
+
+
 def _across_blocks(
-    members: DataFrame, split: DataFrame, components: DataFrame, block_nodes: int
+    members: DataFrame, split: DataFrame, components: DataFrame, percent: int, block_nodes: int
 ) -> DataFrame:
     """Pair every block of nodes outside their hub's component with every block of that hub."""
     homes = broadcast_if_few(_labelled(split, components, "hub", "home"))
-    members = materialize(_labelled(members.join(homes, "hub"), components, "node", "component"))
+    # A hub was in every block, so it has been compared with all its nodes already.
+    members = members.join(homes, "hub").where("node <> hub")
+    members = members.join(broadcast_if_few(linkable(members, percent)), ["hub", "node"], "semi")
+    members = materialize(_labelled(members, components, "node", "component"))
     outside = F.col("component") != F.col("home")
     sizes = members.groupBy("hub").agg(
         _blocks(block_nodes, outside).alias("outer"), _blocks(block_nodes, ~outside).alias("inner")
@@ -140,7 +166,7 @@ def _node_components(
     components = connected_components(_links(_within_blocks(members, split), similarity))
     if split.isEmpty():
         return components
-    cells = _across_blocks(members, split, components, block_nodes)
+    cells = _across_blocks(members, split, components, similarity.percent, block_nodes)
     return connected_components(components.toDF("a", "b").union(_links(cells, similarity)))
 
 

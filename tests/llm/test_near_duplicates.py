@@ -9,7 +9,7 @@ import pytest
 
 from sensorlens.llm.components import connected_components
 from sensorlens.llm.minhash import Similarity, shingle_sets, signatures
-from sensorlens.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from sensorlens.llm.near_duplicates import drop_near_duplicates, linkable, near_duplicates
 from tests.llm.texts import frame, lower_ascii, prose, prose_words, words_of
 
 
@@ -57,6 +57,33 @@ def test_groups_equal_those_from_all_pairs(spark, many_partitions, block_nodes):
     assert sorted(row[:4] for row in rows) == expected
 
 
+def test_sets_that_only_share_a_template_are_ruled_out_and_no_linked_one_is(spark):
+    def page(node, own):
+        return {*range(80), *range(1000 * node, 1000 * node + own)}
+
+    rng = random.Random(4)
+    hubs = {
+        1: {node: page(node, 11) for node in range(1, 40)},
+        2: {node: page(node, own) for node, own in enumerate([0, 20, 21, 60], start=1)},
+        3: {node: page(node, own) for node, own in enumerate([8, 12, 13], start=1)},
+    }
+    for hub in range(4, 60):
+        extras = [rng.sample(range(20, 45), rng.randrange(7)) for _ in range(5)]
+        hubs[hub] = {n: {*rng.sample(range(20), 19), *extra} for n, extra in enumerate(extras)}
+    rows = [(hub, node, list(one)) for hub, sets in hubs.items() for node, one in sets.items()]
+    members = spark.createDataFrame(rows, "hub long, node long, shingles array<long>")
+    found = set(map(tuple, linkable(members, 80).collect()))
+
+    assert {(hub, node) for hub, node in found if hub <= 3} == {(2, 1), (2, 2), (3, 1), (3, 2)}
+    assert found >= {
+        (hub, node)
+        for hub, sets in hubs.items()
+        for a, b in combinations(sets, 2)
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+        for node in (a, b)
+    }
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     sizes = {1: (1, 104), 2: (1, 84), 3: (2, 104), 4: (2, 83)}
     rows = near_duplicates(frame(spark, [(n, prose(*size)) for n, size in sizes.items()])).collect()
