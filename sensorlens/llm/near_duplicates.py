@@ -97,8 +97,8 @@ def _labelled(frame: DataFrame, components: DataFrame, node: str, name: str) ->
     return joined.withColumn(name, F.coalesce(name, node))
 
 
-def linkable(members: DataFrame, percent: int) -> DataFrame:
-    """The `hub` and `node` of all members whose `shingles` may be similar to another's of that hub.
+def unlinkable(members: DataFrame, percent: int) -> DataFrame:
+    """The `hub` and `node` of members whose `shingles` cannot be similar to others of that hub.
 
     A shingle that only one member has adds to the union of all its pairs and to no intersection.
     That bounds a member's similarity with any other from above, without looking at a single pair.
@@ -115,8 +115,8 @@ def linkable(members: DataFrame, percent: int) -> DataFrame:
     sizes = materialize(sizes.join(own, ["hub", "node"], "left").fillna({"own": 0}))
     fewest = broadcast_if_few(sizes.groupBy("hub").agg(F.min("own").alias("fewest_own")))
     intersection, union = F.col("size") - F.col("own"), F.col("size") + F.col("fewest_own")
-    within_reach = 100 * intersection >= percent * union
-    return sizes.join(fewest, "hub").where(within_reach).select("hub", "node")
+    out_of_reach = 100 * intersection < percent * union
+    return sizes.join(fewest, "hub").where(out_of_reach).select("hub", "node")
 
 
 def _across_blocks(
@@ -126,12 +126,15 @@ def _across_blocks(
     homes = broadcast_if_few(_labelled(split, components, "hub", "home"))
     # A hub was in every block, so it has been compared with all its nodes already.
     members = members.join(homes, "hub").where("node <> hub")
-    members = members.join(broadcast_if_few(linkable(members, percent)), ["hub", "node"], "semi")
     members = materialize(_labelled(members, components, "node", "component"))
     outside = F.col("component") != F.col("home")
-    sizes = members.groupBy("hub").agg(
-        _blocks(block_nodes, outside).alias("outer"), _blocks(block_nodes, ~outside).alias("inner")
-    )
+    outer = _blocks(block_nodes, outside).alias("outer")
+    # A single outer block meets each of the others once, which is linear work already.
+    crowded = broadcast_if_few(members.groupBy("hub").agg(outer).where(F.col("outer") > 1))
+    if not crowded.isEmpty():
+        settled = broadcast_if_few(unlinkable(members.join(crowded, "hub", "semi"), percent))
+        members = materialize(members.join(settled, ["hub", "node"], "anti"))
+    sizes = members.groupBy("hub").agg(outer, _blocks(block_nodes, ~outside).alias("inner"))
     block = F.when(outside, _one_of("outer")).otherwise(F.col("outer") + _one_of("inner"))
     partners = F.col("outer") + F.when(outside, F.col("inner")).otherwise(0)
     return (

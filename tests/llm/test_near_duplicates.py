@@ -9,7 +9,7 @@ import pytest
 
 from sensorlens.llm.components import connected_components
 from sensorlens.llm.minhash import Similarity, shingle_sets, signatures
-from sensorlens.llm.near_duplicates import drop_near_duplicates, linkable, near_duplicates
+from sensorlens.llm.near_duplicates import drop_near_duplicates, near_duplicates, unlinkable
 from tests.llm.texts import frame, lower_ascii, prose, prose_words, words_of
 
 
@@ -72,7 +72,7 @@ def test_sets_that_only_share_a_template_are_ruled_out_and_no_linked_one_is(spar
         hubs[hub] = {n: {*rng.sample(range(20), 19), *extra} for n, extra in enumerate(extras)}
     rows = [(hub, node, list(one)) for hub, sets in hubs.items() for node, one in sets.items()]
     members = spark.createDataFrame(rows, "hub long, node long, shingles array<long>")
-    found = set(map(tuple, linkable(members, 80).collect()))
+    found = {row[:2] for row in rows} - set(map(tuple, unlinkable(members, 80).collect()))
 
     assert {(hub, node) for hub, node in found if hub <= 3} == {(2, 1), (2, 2), (3, 1), (3, 2)}
     assert found >= {
