@@ -116,3 +116,27 @@ def test_a_loss_improves_downwards():
         assert not stopping.stopped
         stopping.observe({"loss": loss})
     assert stopping.stopped and stopping.best_round == 2
+
+
+@pytest.mark.parametrize("trunk_levels", [1, 2, 3])
+@pytest.mark.parametrize(("leaves", "depth"), [(64, 6), (31, None), (11, None), (3, None)])
+@pytest.mark.parametrize("seed", range(6))
+def test_grafted_branches_give_the_tree_that_levels_give(seed, leaves, depth, trunk_levels):
+    settings = replace(SETTINGS, max_leaves=leaves, max_depth=depth, min_leaf_samples=1 + seed)
+    (bins, derivatives), columns = make_rows(seed, rows=900), np.array([3, 1, 0])
+    if seed % 2:
+        # Equal margins, as in a first tree, make gains tie.
+        derivatives = trees.gradients(derivatives[0] < 0, np.zeros(len(bins)))
+    tree = trees.seedling()
+    for _ in range(trunk_levels):
+        if not trees.is_grown(tree):
+            tally = trees.gradient_tally(tree, bins, FEATURES, derivatives, columns)
+            tree = trees.grow(tree, tally, columns, UNORDERED, settings)
+    branches = {
+        leaf: trees.grow_branch(
+            tree, leaf, bins[rows][:, columns], derivatives[:, rows], columns, UNORDERED, settings
+        )
+        for leaf, rows in trees.open_leaf_rows(tree, bins, FEATURES).items()
+    }
+    tree = trees.graft(tree, branches, leaves) if branches else tree
+    assert tree == grow_tree(bins, derivatives, columns, settings)
