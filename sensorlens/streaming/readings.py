@@ -7,15 +7,17 @@ watermark, and state is kept for as long as the job's output folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType
 
 from sensorlens.functions.values import usable
 from sensorlens.operators.features import STANDARD_STATISTICS, attribute_aggregates, device_code
 from sensorlens.operators.frames import union_all
+from sensorlens.operators.skew import SMALL_GROUP_ROWS
 from sensorlens.operators.statistics import STATISTICS, series_values
 from sensorlens.plans.feature_tables import feature_store
 from sensorlens.schema import CHANNELS, SAMPLE_KEY, struct_of
-from sensorlens.sources.batch_tables import UpsertTable
+from sensorlens.session import materialize
+from sensorlens.sources.batch_tables import AppendTable, UpsertTable
 from sensorlens.streaming.common import LARGE_STATE_SETTINGS, start
 
 _INTAKE = struct_of(
@@ -25,6 +27,11 @@ _INTAKE = struct_of(
     readings=LongType(),
     incomplete_readings=LongType(),
 )
+_TAIL_VALUES = struct_of(
+    sample=struct_of(**dict.fromkeys(SAMPLE_KEY, StringType())),
+    series=IntegerType(),
+    value=DoubleType(),
+)
 
 
 def features_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -38,27 +45,58 @@ def intake_table(spark: SparkSession, output: str) -> UpsertTable:
 
 
 def _running_features(readings: DataFrame) -> DataFrame:
-    """Each sample's features so far.
+    """Each sample's features so far, and rows with the `value`s first seen in a sample's tail.
 
-    A sample's state has a fixed size. The values that it has shown are state rows of their own,
-    spread over all tasks, and a value adds to its channel's distinct count when it is first seen.
+    A sample's head is its first `SMALL_GROUP_ROWS` positions, which is all that most samples have.
+    The head's values are sets in the sample's one state row, and only they are counted here. The
+    values of the tail are state rows of their own, spread over all tasks.
     """
     readings = readings.withColumns({channel: usable(channel) for channel in CHANNELS})
-    new_values = series_values(readings, SAMPLE_KEY, CHANNELS).dropDuplicates()
+    in_head = F.col("row_pos").between(0, SMALL_GROUP_ROWS - 1).eqNullSafe(True)
+    heads = {channel: F.when(in_head, F.col(channel)) for channel in CHANNELS}
     aggregates = attribute_aggregates()
     for output, (name, channel) in STANDARD_STATISTICS.items():
-        if name == "nuni":
-            aggregates[output] = F.count_if(F.col("series") == CHANNELS.index(channel))
-        else:
-            aggregates[output] = STATISTICS[name].aggregate(F.col(channel))
-    by_sample = union_all([readings, new_values]).groupBy(*SAMPLE_KEY)
-    return by_sample.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        values = heads[channel] if name == "nuni" else F.col(channel)
+        aggregates[output] = STATISTICS[name].aggregate(values)
+    aggregates["head"] = F.when(F.bool_or(~in_head), F.array(*map(F.collect_set, heads.values())))
+    by_sample = readings.groupBy(*SAMPLE_KEY)
+    samples = by_sample.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    tails = series_values(readings.where(~in_head), SAMPLE_KEY, CHANNELS).dropDuplicates()
+    return union_all([samples, tails]).withColumn("sample", F.struct(*SAMPLE_KEY))
+
+
+def _with_tails(samples: DataFrame, tails: DataFrame) -> DataFrame:
+    """Add the values that only a sample's tail has shown to its distinct counts."""
+    long = samples.where(F.col("head").isNotNull())
+    if long.isEmpty():
+        return samples
+    heads = long.select("sample", F.posexplode("head").alias("series", "values"))
+    heads = heads.select("sample", "series", F.explode("values").alias("value"))
+    counts = [F.count_if(F.col("series") == series) for series in range(len(CHANNELS))]
+    further = (
+        tails.join(long.select("sample"), "sample", "left_semi")
+        .join(heads, _TAIL_VALUES.names, "left_anti")
+        .groupBy("sample")
+        .agg(F.array(*counts).alias("further"))
+    )
+    totals = {
+        f"nuni_{channel}": F.col(f"nuni_{channel}") + F.coalesce(F.col("further")[series], F.lit(0))
+        for series, channel in enumerate(CHANNELS)
+    }
+    return samples.join(further, "sample", "left").withColumns(totals)
 
 
 def start_features(readings: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """After each batch, upsert the feature rows of the samples that it touched."""
     table = features_table(readings.sparkSession, output)
-    return start(_running_features(readings), table.upsert, output, every, LARGE_STATE_SETTINGS)
+    tails = AppendTable(readings.sparkSession, f"{output}/tail_values", _TAIL_VALUES)
+
+    def store(changes: DataFrame, batch: int) -> None:
+        changes, is_value = materialize(changes), F.col("value").isNotNull()
+        tails.write(changes.where(is_value), batch)
+        table.upsert(_with_tails(changes.where(~is_value), tails.read()), batch)
+
+    return start(_running_features(readings), store, output, every, LARGE_STATE_SETTINGS)
 
 
 def daily_intake(readings: DataFrame) -> DataFrame:

@@ -162,3 +162,22 @@ def test_scoring_equals_scoring_in_one_batch(spark, awkward_tables, feed_files,
     expected = at_once.withColumn("warning", at_once.predicted == 1).drop("predicted")
     assert expected.count() == 16
     assert_same_rows(files.warnings_table(spark, output).read(), expected)
+
+
+def test_only_the_tail_of_a_long_sample_takes_state_rows_per_value(spark, tmp_path, output):
+    inbox = str(tmp_path / "inbox")
+
+    def arrive(*given):
+        rows = [dict(zip(("sample_id", "row_pos", "oil_temp"), row), split="test") for row in given]
+        spark.createDataFrame(rows, LOGGED_READINGS).write.parquet(inbox, mode="append")
+        job = readings.start_features(watch_table(spark, inbox, LOGGED_READINGS), output)
+        job.awaitTermination()
+        counts = readings.features_table(spark, output).read().select("sample_id", "nuni_oil_temp")
+        state_rows = sum(state.numRowsTotal for state in job.lastProgress.stateOperators)
+        return dict(counts.collect()), state_rows
+
+    short = [("short", position, float(position)) for position in range(50)]
+    tail = ("long", 10**6, 1.0), ("long", 10**6 + 1, -0.0)
+    assert arrive(*short, *tail) == ({"short": 50, "long": 2}, 4)
+    assert arrive(("long", 0, 0.0), ("long", 1, 2.0)) == ({"short": 50, "long": 3}, 4)
+    assert arrive(("long", 10**7, 2.0), ("long", 10**8, 3.0)) == ({"short": 50, "long": 4}, 6)
