@@ -7,7 +7,7 @@ A `Piecewise` function has no such need: long samples are summarized in pieces a
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import batched, groupby, pairwise
-from operator import itemgetter
+from operator import iadd, itemgetter
 from typing import Any
 
 import numpy as np
@@ -25,6 +25,8 @@ from sensorlens.operators.statistics import sample_statistics
 from sensorlens.schema import SAMPLE_KEY
 
 _SAMPLES_PER_BATCH = 500
+# A longer sample is sorted by many tasks and reaches a plain function as packed columns.
+_SORTED_IN_ONE_TASK = 200_000
 
 # A pandas DataFrame, or a mapping from column name to values of equal length.
 Rows = pd.DataFrame | Mapping[str, Sequence]
@@ -54,6 +56,9 @@ def apply_per_sample(
         raise ValueError(
             f"A sample has more than {whole_rows:,} readings; pass the function as a Piecewise."
         )
+    if whole_rows is None:
+        long = find_large_groups(readings, keys, _SORTED_IN_ONE_TASK)
+    in_pieces = function if piecewise else _gathering(function)
     key_fields = [readings.schema[key] for key in keys]
     schema = StructType([*key_fields, *StructType.fromDDL(output)])
 
@@ -63,15 +68,15 @@ def apply_per_sample(
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, pieces in _samples(batches, keys):
-            summary = reduce(function.merge, map(function.summarize, pieces))
+            summary = reduce(in_pieces.merge, map(in_pieces.summarize, pieces))
             yield pd.DataFrame([(*key, cloudpickle.dumps(summary))], columns=[*keys, "summary"])
 
     def merged(pieces: Iterable[pd.DataFrame]) -> Any:
         summaries = (cloudpickle.loads(blob) for piece in pieces for blob in piece["summary"])
-        return reduce(function.merge, summaries)
+        return reduce(in_pieces.merge, summaries)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        results = ((key, function.finish(merged(parts))) for key, parts in _samples(batches, keys))
+        results = ((key, in_pieces.finish(merged(parts))) for key, parts in _samples(batches, keys))
         return _result_batches(results, keys, schema.names)
 
     short = readings if long is None else long.flagged.where(~F.col(IS_LARGE))
@@ -124,6 +129,11 @@ def aggregate_column(
     return join_blocks(blocks, keys).select(*keys, *aggregates)
 
 
+def _gathering(function: Callable[[pd.DataFrame], Rows]) -> Piecewise:
+    """A plain function, called once all pieces of its sample have been put together again."""
+    return Piecewise(lambda piece: [piece], iadd, lambda pieces: function(_whole(pieces)))
+
+
 def _bundle(column: str, functions: Mapping[str, Callable]) -> Callable[[pd.DataFrame], Rows]:
     """Several functions of one column as a single function that returns one row."""
     names, parts = list(functions), list(functions.values())

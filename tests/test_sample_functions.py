@@ -14,7 +14,7 @@ from sensorlens.queries import features_sql
 from sensorlens.schema import CHANNELS
 from sensorlens.session import session_settings
 from sensorlens.sources.tables import PumpTables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 readings_values = st.one_of(st.just(np.nan), st.integers(-5, 5).map(float))
@@ -96,3 +96,14 @@ def test_merging_two_pieces_equals_pandas_on_the_whole(rows, data):
     assert change == pytest.approx(frame["x"].dropna().diff().abs().mean(), nan_ok=True)
     [r] = in_pieces(series.pair_correlations(["x", "y"]), frame)["correlation"]
     assert r == pytest.approx(frame.corr().loc["x", "y"], abs=1e-9, nan_ok=True)
+
+
+def test_a_very_long_sample_is_sorted_by_many_tasks_for_a_plain_function(spark, many_partitions):
+    def in_place(frame):
+        return {"rows": [len(frame)], "placed": [(frame["x"] == frame.index).sum()]}
+
+    positions = spark.range(300_000).selectExpr("'a' AS key", "id * 7 % 300000 AS row_pos")
+    long = positions.withColumn("x", F.col("row_pos").cast("double"))
+    result = apply_per_sample(long, ["x"], in_place, "rows long, placed long", ["key"])
+    assert "rangepartitioning" in physical_plan(result)
+    assert result.collect() == [("a", 300_000, 300_000)]
