@@ -17,9 +17,13 @@ from sensorlens.functions.values import usable
 from sensorlens.operators.folds import Folds
 from sensorlens.operators.frames import union_all
 from sensorlens.operators.ranking import top
-from sensorlens.session import concurrently, materialize
+from sensorlens.session import in_background, materialize
 
-_ROWS_PER_PARTITION = 10_000
+# MLlib runs a great many tasks on every partition, so beyond the first few they are made large.
+_SMALL_PARTITION_ROWS, _MAX_SMALL_PARTITIONS = 10_000, 12
+_LARGE_PARTITION_ROWS = 200_000
+# Every fit caches its own copy of the samples.
+_MAX_FOLDS_AT_ONCE, _CACHED_ROWS = 10, 8_000_000
 # Tells MLlib that there are two labels, even if a fold's training samples show only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -111,6 +115,11 @@ def _median_filler(training: DataFrame, features: Sequence[str]) -> SQLTransform
     return SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")
 
 
+def _partitions(samples: int) -> int:
+    small = min(math.ceil(samples / _SMALL_PARTITION_ROWS), _MAX_SMALL_PARTITIONS)
+    return max(2, small, math.ceil(samples / _LARGE_PARTITION_ROWS))
+
+
 def fit_folds(
     train: DataFrame, features: Sequence[str], learner: Classifier, folds: Folds, samples: int
 ) -> ClassifierModels:
@@ -120,7 +129,7 @@ def fit_folds(
         train, samples = top(train, [draw, "sample_id"], learner.max_samples), learner.max_samples
     # MLlib draws its bootstrap by partition and row order, so both are made to follow the names.
     arranged = materialize(
-        train.repartition(max(2, math.ceil(samples / _ROWS_PER_PARTITION)), "sample_id")
+        train.repartition(_partitions(samples), "sample_id")
         .sortWithinPartitions("sample_id")
         .select(*features, folds.column, F.col("label").alias("label", metadata=_BINARY_LABEL))
     )
@@ -134,5 +143,6 @@ def fit_folds(
         ]
         return Pipeline(stages=stages).fit(training)
 
-    models = concurrently(train.sparkSession, fit, range(folds.count))
+    at_once = min(_MAX_FOLDS_AT_ONCE, math.ceil(_CACHED_ROWS / samples))
+    models = in_background(train.sparkSession, fit, range(folds.count), at_once)
     return ClassifierModels(tuple(features), tuple(models))
