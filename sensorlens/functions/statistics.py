@@ -117,9 +117,14 @@ def bin_edges(low: Column, high: Column) -> list[Column]:
     return [step * width + low for step in range(1, RANGE_BINS)]
 
 
-def distinct_count(values: Column) -> Column:
+def listed_set(values: Column) -> Column:
+    """The distinct values, from the list that `median` collects, if that is wanted anyway."""
+    return F.array_distinct(F.collect_list(values))
+
+
+def distinct_count(values: Column, collect: Callable[[Column], Column] = F.collect_set) -> Column:
     """Exact number of distinct values. Holds them in memory, so the series must be short."""
-    return F.size(F.collect_set(values)).cast("long")
+    return F.size(collect(values)).cast("long")
 
 
 def median(values: Column) -> Column:
@@ -130,11 +135,18 @@ def median(values: Column) -> Column:
     return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
 
 
-def occupied_bins(values: Column) -> Column:
+def occupied_bins(values: Column, collect: Callable[[Column], Column] = F.collect_set) -> Column:
     """Number of non-empty equal-width bins. Holds the values, so the series must be short."""
-    edges = [F.lit(float("-inf")), *bin_edges(F.min(values), F.max(values)), F.lit(float("inf"))]
-    bins = F.arrays_zip(F.array(*edges[:-1]).alias("low"), F.array(*edges[1:]).alias("high"))
-    distinct = F.collect_set(values)
-    return F.size(
-        F.filter(bins, lambda b: F.exists(distinct, lambda v: (v >= b["low"]) & (v < b["high"])))
-    )
+    inner = bin_edges(F.min(values), F.max(values))
+    upper_edges = F.sort_array(F.array(*inner, F.greatest(inner[-1], F.lit(float("inf")))))
+
+    def values_below(edges: Column) -> Column:
+        def by_edge(merged: Column) -> Column:
+            place = F.array_position
+            return F.transform(edges, lambda edge: place(merged, edge) - place(edges, edge))
+
+        return _let(F.sort_array(F.concat(collect(values), edges)), by_edge)
+
+    # The number of values below a bin's upper edge rises just where that bin is occupied.
+    below = F.array_compact(_let(upper_edges, values_below))
+    return F.size(F.array_distinct(F.array_remove(below, 0)))

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from sensorlens.functions.statistics import correlation, pair_count
 from sensorlens.functions.values import category_code, usable
 from sensorlens.operators.ranking import running_totals
-from sensorlens.operators.statistics import per_channel, sample_statistics
+from sensorlens.operators.statistics import per_channel, sample_statistics, series_statistics
 from sensorlens.schema import CHANNELS, DEVICE_TYPES, FEATURES, SAMPLE_KEY, SWITCHES
 
 STANDARD_STATISTICS = per_channel(("min", "max", "mean", "nuni"), CHANNELS)
-OPTIONAL_STATISTICS = per_channel(
-    ("median", "std", "skew", "kurtosis", "normaltest", "num_bins"), CHANNELS
-)
+_FROM_MOMENTS = ("std", "skew", "kurtosis", "normaltest")
+OPTIONAL_STATISTICS = per_channel(("median", *_FROM_MOMENTS, "num_bins"), CHANNELS)
 NUMERIC_FEATURES = ("work_time", "num_samples", *STANDARD_STATISTICS)
 OPTIONAL_FEATURES = (*OPTIONAL_STATISTICS, "speed_corr")
 
@@ -57,12 +56,15 @@ def speed_correlation(readings: DataFrame) -> DataFrame:
 
 
 def extended_features(readings: DataFrame) -> DataFrame:
-    """The standard features followed by all optional ones, from the same aggregation."""
-    features = sample_statistics(
+    """The standard features followed by all optional ones."""
+    others = sample_statistics(
         readings,
-        {**STANDARD_STATISTICS, **OPTIONAL_STATISTICS},
+        {**STANDARD_STATISTICS, **per_channel(("median", "num_bins"), CHANNELS)},
         also=attribute_aggregates() | _speed_aggregates(),
     )
+    sample = F.struct(*SAMPLE_KEY).alias("sample")
+    moments = series_statistics(readings, _FROM_MOMENTS, CHANNELS).select("*", sample)
+    features = others.select("*", sample).join(moments.drop(*SAMPLE_KEY), "sample")
     return features.select(*FEATURES.names, *OPTIONAL_FEATURES)
 
 

@@ -28,7 +28,7 @@ class Statistic:
     series from its rows of `value` and `count`.
     """
 
-    aggregate: Callable[[Column], Column]
+    aggregate: Callable[..., Column]
     from_counts: Callable[[DataFrame, list[str]], DataFrame] | None = None
 
 
@@ -90,6 +90,27 @@ def value_counts(frame: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return series_values(frame, keys, columns).groupBy(*keys, "series", "value").count()
 
 
+def series_statistics(
+    readings: DataFrame, names: Sequence[str], channels: Sequence[str]
+) -> DataFrame:
+    """Each sample's `per_channel` statistics, which must not hold values in memory.
+
+    The channels are stacked, so that one narrow aggregation serves them all. Spark does not fuse
+    one with over 100 running values into the scan, and it then runs several times slower.
+    """
+    values = F.posexplode(F.array(*map(usable, channels))).alias("series", "value")
+    by_series = (
+        readings.select(*SAMPLE_KEY, values)
+        .groupBy(*SAMPLE_KEY, "series")
+        .agg(*[STATISTICS[name].aggregate(F.col("value")).alias(name) for name in names])
+    )
+    picked = [
+        F.max(F.when(F.col("series") == channels.index(channel), F.col(name))).alias(output)
+        for output, (name, channel) in per_channel(names, channels).items()
+    ]
+    return by_series.groupBy(*SAMPLE_KEY).agg(*picked)
+
+
 def sample_statistics(
     readings: DataFrame,
     wanted: Wanted,
@@ -110,6 +131,8 @@ def sample_statistics(
         values = F.col(column)
         if long is not None and output in by_value:
             values = F.when(~F.col(IS_LARGE), values)
+        if name in ("nuni", "num_bins") and ("median", column) in wanted.values():
+            return STATISTICS[name].aggregate(values, statistics.listed_set).alias(output)
         return STATISTICS[name].aggregate(values).alias(output)
 
     aggregates = [*map(aggregate, wanted), *[own.alias(name) for name, own in (also or {}).items()]]
