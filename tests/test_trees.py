@@ -1,5 +1,6 @@
 """Tree growth against exhaustive search, and the stopping rule on worked cases."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -140,3 +141,32 @@ def test_grafted_branches_give_the_tree_that_levels_give(seed, leaves, depth, tr
     }
     tree = trees.graft(tree, branches, leaves) if branches else tree
     assert tree == grow_tree(bins, derivatives, columns, settings)
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_split_search_needs_little_room_beside_its_histograms():
+    rng, columns = np.random.default_rng(0), np.arange(20)
+    bins = rng.integers(0, 256, (20_000, len(columns)), np.uint8)
+    derivatives = trees.gradients(bins.mean(axis=1) > 128, np.zeros(len(bins)))
+    rules = columns, columns < 0, replace(SETTINGS, max_leaves=32, max_depth=5)
+    peak = peak_bytes(lambda: trees.grow_branch(trees.seedling(), 0, bins, derivatives, *rules))
+    last_level = 16 * len(columns) * 256 * 3 * 8
+    assert peak < 4 * last_level
+
+
+@pytest.mark.parametrize("margin", [0, 30 / MARGIN_UNIT], ids=["second", "first"])
+def test_the_largest_derivatives_of_many_rows_in_one_bin_add_up_exactly(margin):
+    bins = np.full((200_001, len(FEATURES)), 255, np.uint8)
+    derivatives = trees.gradients(np.zeros(len(bins)), np.full(len(bins), margin))
+    derivatives[:, ::3] -= derivatives[:, ::3] > 0
+    tally = trees.gradient_tally(trees.seedling(), bins, FEATURES, derivatives, np.array([1]))
+    assert tally.cells.tolist() == [255]
+    assert tally.sums[:, 0].tolist() == [*derivatives.sum(axis=1), len(bins)]
