@@ -45,3 +45,11 @@ def test_large_leaves_are_split_by_all_tasks_to_the_same_trees(grow):
     grown, jobs = grow(Layout(max_branch_rows=500, max_collected=0), "large leaves")
     assert jobs > 2 * TREES
     assert grown == grow(Layout(), "small leaves")[0]
+
+
+def test_a_root_needs_no_shuffle_however_many_rows_its_few_blocks_have(spark, grow):
+    grown, _ = grow(Layout(max_collected=ROWS // 2), "few blocks")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("few blocks"))
+    assert sum(len(job.stageIds) for job in jobs) == 3 * TREES
+    assert grown == grow(Layout(max_collected=0), "shuffled roots")[0]
