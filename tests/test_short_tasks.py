@@ -2,9 +2,10 @@
 
 import gc
 import pickle
+import time
 import weakref
 
-from sensorlens.learning.short_tasks import PickledOnce, freeze_imports
+from sensorlens.learning.short_tasks import PickledOnce, collect_once, freeze_imports
 
 
 def test_a_function_is_sent_as_it_was_first_pickled():
@@ -31,3 +32,15 @@ def test_the_garbage_of_later_tasks_is_still_collected():
         assert garbage() is None
     finally:
         gc.unfreeze()
+
+
+def test_a_shuffle_is_dropped_once_its_results_are_collected(spark):
+    mapped = spark.sparkContext.accumulator(0)
+    pairs = spark.sparkContext.range(4, numSlices=2).map(lambda n: (n % 2, mapped.add(1)))
+    sizes = pairs.groupByKey(2).mapValues(len)
+    assert dict(collect_once(sizes)) == {0: 2, 1: 2}
+    deadline = time.monotonic() + 10
+    while mapped.value == 4 and time.monotonic() < deadline:
+        time.sleep(0.5)
+        assert dict(sizes.collect()) == {0: 2, 1: 2}
+    assert mapped.value > 4
