@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sensorlens.learning import tallies
 from sensorlens.learning.binning import fit_numeric_bins
 from sensorlens.learning.boosting_passes import Fit, Layout, TrainingRows
 from sensorlens.learning.trees import NODE, TreeSettings
@@ -53,3 +54,15 @@ def test_a_root_needs_no_shuffle_however_many_rows_its_few_blocks_have(spark, gr
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("few blocks"))
     assert sum(len(job.stageIds) for job in jobs) == 3 * TREES
     assert grown == grow(Layout(max_collected=0), "shuffled roots")[0]
+
+
+@pytest.mark.parametrize("spread", [1, 64, 2000, 2**31])
+def test_labels_are_counted_by_margin_and_close_margins_need_no_ranking(spread, monkeypatch):
+    rng = np.random.default_rng(spread)
+    margins, labels = rng.integers(-spread, spread, (3, 900)), rng.integers(0, 2, (3, 900), "u1")
+    if spread <= 2000:
+        monkeypatch.setattr(tallies, "tally_of", None)
+    total = tallies._total(map(tallies.pack, map(tallies.label_tally, margins, labels)))
+    expected = pd.crosstab(labels.ravel(), margins.ravel())
+    assert total.cells.tolist() == expected.columns.tolist()
+    assert total.sums.tolist() == expected.to_numpy().tolist()
