@@ -1,5 +1,6 @@
 """The cross-validation protocol, for boosted trees and MLlib classifiers alike."""
 
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -256,3 +257,18 @@ def test_bins_are_even_and_keep_rare_values_apart(spark):
     codes = fit_category_bins(frame, ["code"], max_bins=7)["code"]
     assert codes.encode(np.array([0, 5, 6, 99, np.nan])).tolist() == [1, 6, 7, UNSEEN_BIN, 0]
     assert fit_category_bins(frame, ["code"], max_bins=6) == {}
+
+
+def test_teams_of_fits_work_side_by_side_and_give_the_same_models(
+    spark, fitted, table, monkeypatch
+):
+    both, grow_trees = threading.Barrier(2, timeout=60), TrainingRows.grow_trees
+
+    def grow_once_both_have_started(rows, numbers):
+        if not any(numbers.values()):
+            both.wait()
+        return grow_trees(rows, numbers)
+
+    monkeypatch.setattr(TrainingRows, "grow_trees", grow_once_both_have_started)
+    again = fit(spark, table, [RUNS["boosted"]], Layout(min_team_fits=1))
+    assert again["boosted"].models == fitted["boosted"].models
