@@ -66,3 +66,8 @@ def test_labels_are_counted_by_margin_and_close_margins_need_no_ranking(spread,
     expected = pd.crosstab(labels.ravel(), margins.ravel())
     assert total.cells.tolist() == expected.columns.tolist()
     assert total.sums.tolist() == expected.to_numpy().tolist()
+
+
+@pytest.mark.parametrize(("rows", "blocks"), [(20_000, 2), (100_000, 4), (10**6, 16), (10**7, 112)])
+def test_blocks_are_bounded_but_large_enough_to_be_worth_a_task(rows, blocks):
+    assert Layout().blocks(rows, cores=16) == blocks
