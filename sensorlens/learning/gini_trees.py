@@ -1,7 +1,7 @@
 """What a forest's task does: grow a tree on a bootstrap draw, or send rows down some trees."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
@@ -11,6 +11,8 @@ NODE = np.dtype([("feature", "i2"), ("left", "i4"), ("value", "f4")])
 # So many rows go down a tree together; they fit into the processor's cache.
 _WALKED_ROWS = 16_384
 _STEPS_PER_SWEEP = 4
+# A weight has the number of draws in this many low bits, and that of drawn failures above them.
+_DRAW_BITS = 32
 
 
 def medians_of(values: np.ndarray) -> np.ndarray:
@@ -41,31 +43,41 @@ def binned(values: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, edges
 
 
+def _counts(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of draws and of drawn failures."""
+    return (weights & (2**_DRAW_BITS - 1)).astype(float), (weights >> _DRAW_BITS).astype(float)
+
+
 def _best_cuts(
-    cells: np.ndarray, weights: np.ndarray, sizes: np.ndarray, failed: np.ndarray, width: int
+    turns: Iterable[np.ndarray], weights: np.ndarray, totals: np.ndarray, width: int
 ) -> tuple[np.ndarray, ...]:
-    """The nodes that a cut makes purer, each with its last cell on the left and the decrease.
+    """Each node's best cut: its turn, last bin and weight on the left, and the decrease or 0.
 
-    `cells` numbers each row's (tried feature, node, bin). A row's weight is complex: how often it
-    was drawn, and how often as a failure.
+    A turn numbers each row's (node, bin) for one tried feature. Its sums fit into the processor's
+    cache, which those of all turns together do not.
     """
-    sums = np.zeros(len(cells) * len(sizes) * width, np.complex64)
-    for of_feature in cells:
-        np.add.at(sums, of_feature, weights)
-    cell = np.flatnonzero(sums.real > 0)
-    series = cell // width
-    node = np.tile(np.arange(len(sizes)), len(cells)).take(series)
-    # One running sum serves all series, once that of the earlier series is taken off.
-    totals = np.tile(sizes + 1j * failed, len(cells))
-    left = sums.take(cell).cumsum(dtype=complex) - (totals.cumsum() - totals).take(series)
-    size = sizes.take(node)
-    surplus = left.imag * size - failed.take(node) * left.real
-    decrease = 2 * surplus**2 / np.maximum(left.real * (size - left.real) * size, 1)
-    highest = np.zeros(len(sizes))
-    np.maximum.at(highest, node, decrease)
-    winners = np.flatnonzero((decrease == highest.take(node)) & (decrease > 0))
-    split, first = np.unique(node[winners], return_index=True)
-    return split, cell[winners[first]], highest[split]
+    nodes, (sizes, failed) = np.arange(len(totals)), _counts(totals)
+    sums, cells, weighed = np.zeros(len(nodes) * width, np.int64), [], []
+    for turn, reached in enumerate(turns):
+        np.add.at(sums, reached, weights)
+        [own] = (sums != 0).nonzero()
+        cells.append(own + turn * len(sums))
+        weighed.append(sums.take(own))
+        sums.fill(0)
+    tries, cell, left = len(cells), np.concatenate(cells), np.concatenate(weighed)
+    bounds = cell.searchsorted(np.arange(tries * len(nodes) + 1) * width)
+    starts, lengths, node = bounds[:-1], np.diff(bounds), np.tile(nodes, tries)
+    # One running sum serves all series, if each starts by taking off the one before.
+    left[starts[1:]] -= totals.take(node[:-1])
+    left_size, left_failed = _counts(left.cumsum(out=left))
+    size = sizes.take(node).repeat(lengths)
+    surplus = left_failed * size - failed.take(node).repeat(lengths) * left_size
+    decrease = 2 * surplus**2 / np.maximum(left_size * (size - left_size) * size, 1)
+    tops = np.maximum.reduceat(decrease, starts)
+    turn = tops.reshape(tries, -1).argmax(axis=0)
+    series, [tied] = turn * len(nodes) + nodes, (decrease == tops.repeat(lengths)).nonzero()
+    won = tied.take(tied.searchsorted(starts.take(series)))
+    return turn, cell.take(won) % width, left.take(won), tops.take(series)
 
 
 def grow_tree(
@@ -78,36 +90,39 @@ def grow_tree(
     """A tree on a bootstrap draw, and each feature's decrease of the weighted Gini impurity."""
     (count, features), width = bins.shape, edges.shape[1]
     drawn = np.bincount(random.integers(max(count, 1), size=count), minlength=count)
-    rows, weights = np.flatnonzero(drawn), (drawn * (1 + 1j * labels)).astype(np.complex64)
-    node, nodes, levels = np.zeros(len(rows), np.intp), 1, []
+    rows = np.flatnonzero(drawn)
+    weights = drawn.take(rows) * (1 + (labels.take(rows).astype(np.int64) << _DRAW_BITS))
+    row_start, node = rows * features, np.zeros(len(rows), np.intp)
+    totals, levels = weights.sum(keepdims=True), []
     decreases, tries = np.zeros(features), math.ceil(math.sqrt(features))
-    while nodes:
-        own = weights.take(rows)
-        sizes, failed = np.bincount(node, own.real, nodes), np.bincount(node, own.imag, nodes)
-        level = np.zeros(nodes, NODE)
+    while len(totals):
+        sizes, failed = _counts(totals)
+        level = np.zeros(len(totals), NODE)
         level["value"] = failed / np.maximum(sizes, 1)
         levels.append(level)
-        is_mixed = (failed > 0) & (failed < sizes)
-        if len(levels) > max_depth or not is_mixed.any():
+        mixed = np.flatnonzero((failed > 0) & (failed < sizes))
+        if len(levels) > max_depth or not len(mixed):
             break
-        mixed, stay = np.flatnonzero(is_mixed), np.flatnonzero(is_mixed.take(node))
-        rows, node = rows.take(stay), (is_mixed.cumsum() - 1).take(node.take(stay))
+        # The two extra places are for the rows whose parent was not split.
+        place = np.full(len(totals) + 2, -1)
+        place[mixed] = np.arange(len(mixed))
+        node = place.take(node)
+        if len(stay := np.flatnonzero(node >= 0)) < len(node):
+            row_start, weights, node = row_start.take(stay), weights.take(stay), node.take(stay)
         tried = random.random((len(mixed), features)).argsort(axis=1)[:, :tries].T.copy()
-        row_start, cells = rows * features, np.empty((tries, len(rows)), np.intp)
-        for turn, feature in enumerate(tried):
-            reached = bins.take(row_start + feature.take(node))
-            np.add((node + turn * len(mixed)) * width, reached, out=cells[turn])
-        split, cell, gain = _best_cuts(cells, own.take(stay), sizes[mixed], failed[mixed], width)
-        feature, last_bin, parents = tried.take(cell // width), cell % width, mixed[split]
+        first_cell = node * width
+        turns = (first_cell + bins.take(row_start + feature.take(node)) for feature in tried)
+        turn, last_bin, left, gain = _best_cuts(turns, weights, totals[mixed], width)
+        feature, split = tried[turn, np.arange(len(mixed))], np.flatnonzero(gain)
         decreases += np.bincount(feature, gain, features)
-        level["feature"][parents], level["value"][parents] = feature, edges[feature, last_bin]
-        level["left"][parents] = sum(map(len, levels)) + 2 * np.arange(len(split))
-
-        cut = np.full(len(mixed), -1)
-        cut[split] = np.arange(len(split))
-        stay = np.flatnonzero((cut >= 0).take(node))
-        rows, cut, nodes = rows.take(stay), cut.take(node.take(stay)), 2 * len(split)
-        node = 2 * cut + (bins.take(rows * features + feature.take(cut)) > last_bin.take(cut))
+        parents, child = mixed[split], np.full(len(mixed), 2 * len(split))
+        child[split] = 2 * np.arange(len(split))
+        level["feature"][parents] = feature[split]
+        level["value"][parents] = edges[feature, last_bin][split]
+        level["left"][parents] = sum(map(len, levels)) + child[split]
+
+        node = child.take(node) + (bins.take(row_start + feature.take(node)) > last_bin.take(node))
+        totals = np.column_stack([left, totals[mixed] - left])[split].ravel()
     return b"".join(level.tobytes() for level in levels), decreases
 
 
