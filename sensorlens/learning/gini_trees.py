@@ -28,10 +28,11 @@ def filled(values: np.ndarray, medians: np.ndarray) -> np.ndarray:
 
 
 def binned(values: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """The values as bins of about equal frequency, and each column's upper edges."""
+    """The complete values as bins of about equal frequency, and each column's upper edges."""
     bins = np.empty(values.shape, np.uint8)
     edges = np.full((values.shape[1], max_bins), np.inf, np.float32)
     for feature, column in enumerate(values.T):
+        column = np.ascontiguousarray(column)
         distinct, counts = np.unique(column, return_counts=True)
         last = np.arange(len(distinct) - 1)
         if len(distinct) > max_bins:
@@ -39,7 +40,9 @@ def binned(values: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
         below, above = distinct[last], distinct[last + 1]
         halfway = below / 2 + above / 2
         edges[feature, : len(last)] = np.where(halfway < above, halfway, below)
-        bins[:, feature] = edges[feature].searchsorted(column)
+        # With so few edges, comparing a value to all of them is faster than a binary search.
+        is_above = column > edges[feature, : len(last), None]
+        bins[:, feature] = is_above.view(np.uint8).sum(axis=0, dtype=np.uint8)
     return bins, edges
 
 
