@@ -6,7 +6,7 @@ import pytest
 
 from sensorlens.learning import tallies
 from sensorlens.learning.binning import fit_numeric_bins
-from sensorlens.learning.boosting_passes import Fit, Layout, TrainingRows
+from sensorlens.learning.boosting_passes import Fit, Layout, TrainingRows, _balanced
 from sensorlens.learning.trees import NODE, TreeSettings
 
 ROWS, TREES = 2000, 3
@@ -71,3 +71,12 @@ def test_labels_are_counted_by_margin_and_close_margins_need_no_ranking(spread,
 @pytest.mark.parametrize(("rows", "blocks"), [(20_000, 2), (100_000, 4), (10**6, 16), (10**7, 112)])
 def test_blocks_are_bounded_but_large_enough_to_be_worth_a_task(rows, blocks):
     assert Layout().blocks(rows, cores=16) == blocks
+
+
+def test_small_leaves_do_not_pile_up_on_one_task():
+    sizes = dict(enumerate([60_000, 55_000, 50_000, 1000, 1000, 1000]))
+    assert np.bincount(list(_balanced(sizes, 3).values())).tolist() == [2, 2, 2]
+
+
+def test_ten_folds_are_trained_in_three_teams():
+    assert list(map(list, Layout().teams(10))) == [[0, 3, 6, 9], [1, 4, 7], [2, 5, 8]]

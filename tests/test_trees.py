@@ -170,3 +170,11 @@ def test_the_largest_derivatives_of_many_rows_in_one_bin_add_up_exactly(margin):
     tally = trees.gradient_tally(trees.seedling(), bins, FEATURES, derivatives, np.array([1]))
     assert tally.cells.tolist() == [255]
     assert tally.sums[:, 0].tolist() == [*derivatives.sum(axis=1), len(bins)]
+
+
+@pytest.mark.parametrize(("least", "cut"), [(1, 0), (2, 1), (5, None)])
+def test_the_best_cut_gives_way_if_a_side_is_too_small(least, cut):
+    sums = np.array([[9, 1, -1, -1], [1, 3, 2, 2], [1, 3, 2, 2]]) * [[2.0**20], [2.0**20], [1]]
+    settings = replace(SETTINGS, min_leaf_samples=least)
+    best, merit = trees._best_cut(sums.cumsum(axis=1), sums.sum(axis=1), settings)
+    assert (best if merit >= 0 else None) == cut
