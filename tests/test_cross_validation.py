@@ -272,3 +272,17 @@ def test_teams_of_fits_work_side_by_side_and_give_the_same_models(
     monkeypatch.setattr(TrainingRows, "grow_trees", grow_once_both_have_started)
     again = fit(spark, table, [RUNS["boosted"]], Layout(min_team_fits=1))
     assert again["boosted"].models == fitted["boosted"].models
+
+
+def test_metrics_are_checked_less_often_while_no_fit_can_stop(spark, table, monkeypatch):
+    checks, evaluate = [], TrainingRows.evaluate
+
+    def note_check(rows, added, rounds_before, *rest):
+        checks.append(set(rounds_before.values()))
+        return evaluate(rows, added, rounds_before, *rest)
+
+    monkeypatch.setattr(TrainingRows, "evaluate", note_check)
+    run = replace(RUNS["boosted"], features=("dead",), learner=replace(BOOSTING, patience=36))
+    folds = fit(spark, table, [run])["boosted"].models.folds
+    assert checks == [{0}, {25}]
+    assert [(booster.rounds, len(booster.curve)) for booster in folds] == [(1, 37)] * 3
