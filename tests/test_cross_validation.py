@@ -286,3 +286,18 @@ def test_metrics_are_checked_less_often_while_no_fit_can_stop(spark, table, monk
     folds = fit(spark, table, [run])["boosted"].models.folds
     assert checks == [{0}, {25}]
     assert [(booster.rounds, len(booster.curve)) for booster in folds] == [(1, 37)] * 3
+
+
+def test_machines_are_grouped_once_for_all_plans_of_folds(spark, fleet, monkeypatch):
+    runs = [replace(fleet_run(str(n), "machine"), folds=Folds(n, seed=n)) for n in (2, 3)]
+    alone, stored = fit(spark, fleet[:9000], runs[1:])["3"], []
+
+    def note_table(frame):
+        stored.append(frame.columns)
+        return materialize(frame)
+
+    monkeypatch.setattr("sensorlens.learning.binning.materialize", note_table)
+    together = fit(spark, fleet[:9000], runs)["3"]
+    assert list(map(len, stored)) == [1 + 2 + 3]
+    assert together.models == alone.models
+    assert_same_rows(*together.models.groupings.values(), *alone.models.groupings.values())
