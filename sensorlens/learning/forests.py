@@ -142,9 +142,10 @@ def fit_forests(
     def grow(rows: pa.Table) -> pa.Table:
         reuse_memory()
         rows, grove, grown = rows.sort_by("sample_id"), rows["grove"][0].as_py(), []
+        columns = np.ascontiguousarray(_matrix(rows).T)
         for model in models:
             trains = rows["fold"].to_numpy() != model
-            values, labels = _matrix(rows)[trains], rows["label"].to_numpy()[trains]
+            values, labels = columns.compress(trains, axis=1).T, rows["label"].to_numpy()[trains]
             medians = medians_of(values)
             bins, edges = binned(filled(values, medians), learner.max_bins)
             trees, shares = [], np.zeros(len(medians))

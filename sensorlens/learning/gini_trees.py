@@ -11,6 +11,8 @@ NODE = np.dtype([("feature", "i2"), ("left", "i4"), ("value", "f4")])
 # So many rows go down a tree together; they fit into the processor's cache.
 _WALKED_ROWS = 16_384
 _STEPS_PER_SWEEP = 4
+# So many bins are fetched together, so that a row is still in the cache for its next feature.
+_FETCHED_BINS = 16_384
 # A weight has the number of draws in this many low bits, and that of drawn failures above them.
 _DRAW_BITS = 32
 
@@ -29,7 +31,7 @@ def filled(values: np.ndarray, medians: np.ndarray) -> np.ndarray:
 
 def binned(values: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
     """The complete values as bins of about equal frequency, and each column's upper edges."""
-    bins = np.empty(values.shape, np.uint8)
+    bins = np.empty(values.shape[::-1], np.uint8)
     edges = np.full((values.shape[1], max_bins), np.inf, np.float32)
     for feature, column in enumerate(values.T):
         column = np.ascontiguousarray(column)
@@ -42,13 +44,22 @@ def binned(values: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
         edges[feature, : len(last)] = np.where(halfway < above, halfway, below)
         # With so few edges, comparing a value to all of them is faster than a binary search.
         is_above = column > edges[feature, : len(last), None]
-        bins[:, feature] = is_above.view(np.uint8).sum(axis=0, dtype=np.uint8)
-    return bins, edges
+        bins[feature] = is_above.view(np.uint8).sum(axis=0, dtype=np.uint8)
+    return np.ascontiguousarray(bins.T), edges
 
 
 def _counts(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of draws and of drawn failures."""
-    return (weights & (2**_DRAW_BITS - 1)).astype(float), (weights >> _DRAW_BITS).astype(float)
+    halves = weights.astype("<i8", copy=False).view("<u4")
+    return halves[::2].astype(float), halves[1::2].astype(float)
+
+
+def _lowest(lots: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's lowest lots in rising order, as (count, rows). Uses the lots up."""
+    places, row_start = np.empty((count, len(lots)), np.intp), np.arange(len(lots)) * lots.shape[1]
+    for place in places:
+        lots.put(row_start + lots.argmin(axis=1, out=place), np.inf)
+    return places
 
 
 def _best_cuts(
@@ -74,13 +85,32 @@ def _best_cuts(
     left[starts[1:]] -= totals.take(node[:-1])
     left_size, left_failed = _counts(left.cumsum(out=left))
     size = sizes.take(node).repeat(lengths)
-    surplus = left_failed * size - failed.take(node).repeat(lengths) * left_size
-    decrease = 2 * surplus**2 / np.maximum(left_size * (size - left_size) * size, 1)
-    tops = np.maximum.reduceat(decrease, starts)
+    surplus = np.multiply(left_failed, size, out=left_failed)
+    surplus -= failed.take(node).repeat(lengths) * left_size
+    spread = np.multiply(left_size, size - left_size, out=left_size)
+    spread *= size
+    # A series' last cut leaves nothing on the right.
+    spread[bounds[1:] - 1] = 1
+    halved = np.divide(np.square(surplus, out=surplus), spread, out=surplus)
+    tops = np.maximum.reduceat(halved, starts)
     turn = tops.reshape(tries, -1).argmax(axis=0)
-    series, [tied] = turn * len(nodes) + nodes, (decrease == tops.repeat(lengths)).nonzero()
+    series, [tied] = turn * len(nodes) + nodes, (halved == tops.repeat(lengths)).nonzero()
     won = tied.take(tied.searchsorted(starts.take(series)))
-    return turn, cell.take(won) % width, left.take(won), tops.take(series)
+    return turn, cell.take(won) % width, left.take(won), 2 * tops.take(series)
+
+
+def _tried_bins(
+    bins: np.ndarray, row_start: np.ndarray, node: np.ndarray, tried: np.ndarray
+) -> np.ndarray:
+    """Each row's bins of the features that its node tries, as (tries, rows)."""
+    found = np.empty((len(tried), len(node)), np.uint8)
+    step = math.ceil(_FETCHED_BINS / len(tried))
+    for start in range(0, len(node), step):
+        rows = slice(start, start + step)
+        places = tried.take(node[rows], axis=1)
+        places += row_start[rows]
+        found[:, rows] = bins.take(places)
+    return found
 
 
 def grow_tree(
@@ -112,9 +142,9 @@ def grow_tree(
         node = place.take(node)
         if len(stay := np.flatnonzero(node >= 0)) < len(node):
             row_start, weights, node = row_start.take(stay), weights.take(stay), node.take(stay)
-        tried = random.random((len(mixed), features)).argsort(axis=1)[:, :tries].T.copy()
-        first_cell = node * width
-        turns = (first_cell + bins.take(row_start + feature.take(node)) for feature in tried)
+        tried = _lowest(random.random((len(mixed), features)), tries)
+        first_cell, found = node * width, _tried_bins(bins, row_start, node, tried)
+        turns = (first_cell + own for own in found)
         turn, last_bin, left, gain = _best_cuts(turns, weights, totals[mixed], width)
         feature, split = tried[turn, np.arange(len(mixed))], np.flatnonzero(gain)
         decreases += np.bincount(feature, gain, features)
@@ -124,7 +154,8 @@ def grow_tree(
         level["value"][parents] = edges[feature, last_bin][split]
         level["left"][parents] = sum(map(len, levels)) + child[split]
 
-        node = child.take(node) + (bins.take(row_start + feature.take(node)) > last_bin.take(node))
+        chosen = found.take((turn * len(node)).take(node) + np.arange(len(node)))
+        node = child.take(node) + (chosen > last_bin.take(node))
         totals = np.column_stack([left, totals[mixed] - left])[split].ravel()
     return b"".join(level.tobytes() for level in levels), decreases
 
