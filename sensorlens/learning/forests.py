@@ -35,6 +35,8 @@ GROVES = struct_of(
 )
 _MIN_GROVES = 24
 _SCORED_PER_BLOCK = 250_000
+# Each block of samples gets its own copy of a forest, which so few samples do not repay.
+_MAX_UNDIVIDED = 20_000
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,9 @@ class ForestModels:
         rows = samples.select(
             *keep, _values(self.features), F.explode(asked.cast("array<int>")).alias("model")
         ).where(F.col("model").isin(*self.folds))
-        blocks = max(2, math.ceil(rows.count() / models / _SCORED_PER_BLOCK))
+        per_model = rows.count() / models
+        least = 2 if per_model > _MAX_UNDIVIDED else 1
+        blocks = max(least, math.ceil(per_model / _SCORED_PER_BLOCK))
         first = F.col("model") * blocks
         rows = rows.withColumn("block", first + F.pmod(F.hash(*keep), F.lit(blocks)))
         groves = self.groves.withColumn("block", F.explode(F.sequence(first, first + blocks - 1)))
