@@ -1,5 +1,7 @@
 """Jobs that watch the folders in which logger files arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from sensorlens.plans.reports import write_reports
 from sensorlens.plans.scoring import score_readings
 from sensorlens.recipe import REPORT_CUT
 from sensorlens.schema import DELIVERY_SCORES
-from sensorlens.session import SMALL_FILE_SETTINGS
+from sensorlens.session import SMALL_FILE_SETTINGS, meanwhile
 from sensorlens.sources.batch_tables import AppendTable
 from sensorlens.sources.model_store import load_models
 from sensorlens.sources.sample_files import Folders, read_listed_lines, skipped_files, watch_listing
@@ -29,14 +31,34 @@ def warnings_table(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/warnings", _WARNINGS)
 
 
-def _report_skipped(spark: SparkSession, folders: Folders, output: str) -> None:
-    write_reports(output, {"skipped_files": skipped_files(spark, folders, watched=True)})
+def _watch(
+    spark: SparkSession,
+    folders: Folders,
+    store: Callable[[DataFrame, int], None],
+    output: str,
+    every: str | None,
+    max_files: int,
+) -> StreamingQuery:
+    """Hand each batch's listing to `store`. Report skipped files at the start and with each batch.
+
+    The report lists the whole folders, which needs no executor, so it runs beside the other work.
+    """
+
+    def report() -> None:
+        write_reports(output, {"skipped_files": skipped_files(spark, folders, watched=True)})
+
+    def store_and_report(listing: DataFrame, batch: int) -> None:
+        with meanwhile(spark, report):
+            store(listing, batch)
+
+    with meanwhile(spark, report):
+        files = watch_listing(watcher(spark, max_files), folders)
+    return start(files, store_and_report, output, every, SMALL_FILE_SETTINGS)
 
 
 def _stack_batch(listing: DataFrame, batch: int, folders: Folders, output: str) -> None:
     spark = listing.sparkSession
     stacked_table(spark, output).write(stack(read_listed_lines(listing, folders)), batch)
-    _report_skipped(spark, folders, output)
 
 
 def start_stacking(
@@ -54,9 +76,7 @@ def start_stacking(
     def store(listing: DataFrame, batch: int) -> None:
         _stack_batch(listing, batch, folders, output)
 
-    _report_skipped(spark, folders, output)
-    files = watch_listing(watcher(spark, max_files), folders)
-    return start(files, store, output, every, SMALL_FILE_SETTINGS)
+    return _watch(spark, folders, store, output, every, max_files)
 
 
 def start_scoring(
@@ -77,6 +97,4 @@ def start_scoring(
         scores = score_readings(accepted(stacked.read([batch])), models)
         warnings.write(scores.withColumn("warning", F.col("score") > cut), batch)
 
-    _report_skipped(spark, folders, output)
-    files = watch_listing(watcher(spark, max_files), folders)
-    return start(files, store, output, every, SMALL_FILE_SETTINGS)
+    return _watch(spark, folders, store, output, every, max_files)

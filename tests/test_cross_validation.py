@@ -262,14 +262,14 @@ def test_bins_are_even_and_keep_rare_values_apart(spark):
 def test_teams_of_fits_work_side_by_side_and_give_the_same_models(
     spark, fitted, table, monkeypatch
 ):
-    both, grow_trees = threading.Barrier(2, timeout=60), TrainingRows.grow_trees
+    teams, grow_trees = threading.Barrier(3, timeout=60), TrainingRows.grow_trees
 
-    def grow_once_both_have_started(rows, numbers):
+    def grow_once_all_have_started(rows, numbers):
         if not any(numbers.values()):
-            both.wait()
+            teams.wait()
         return grow_trees(rows, numbers)
 
-    monkeypatch.setattr(TrainingRows, "grow_trees", grow_once_both_have_started)
+    monkeypatch.setattr(TrainingRows, "grow_trees", grow_once_all_have_started)
     again = fit(spark, table, [RUNS["boosted"]], Layout(min_team_fits=1))
     assert again["boosted"].models == fitted["boosted"].models
 
